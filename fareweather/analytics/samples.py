@@ -11,6 +11,7 @@ from fareweather.functions import clock
 from fareweather.functions.numbers import total
 from fareweather.operators import sampling
 from fareweather.operators.sampling import LOAD_FRACTION, SEED, STAGING_FRACTION, HeadSample
+from fareweather.operators.trips import valid_trips
 from fareweather.sources import inputs
 from fareweather.sources.tables import TRIP_OUTLINE, TRIP_RECORD
 
@@ -41,7 +42,8 @@ def sampled_hourly_estimates(
     These are Horvitz-Thompson estimates: each drawn trip stands for ``1 / fraction`` trips.
     """
     weight = 1 / fraction
-    drawn = datasets.valid_trips(spark, data_dir).where(sampling.is_drawn(fraction, seed))
+    records = inputs.read_trips(spark, data_dir, with_origin=True)
+    drawn = valid_trips(records.where(sampling.is_drawn(fraction, seed)))
     every_hour = spark.range(24, numPartitions=1).selectExpr("int(id) AS pickup_hour")
     fare = F.col("fare_amount")
     return (

@@ -43,8 +43,8 @@ def load_fact_table(
 ) -> TripLoadReport:
     """Replace the fact table with the valid trips among a ``fraction`` of the raw records.
 
-    The input is read once; the counts are taken on the way. Raises ``EmptyLoadError``, and
-    publishes nothing, if no trip is left.
+    To be sampled, records need their ``origin``. They are read once, and counted on the way.
+    Raises ``EmptyLoadError``, and publishes nothing, if no trip is left.
     """
     drawn = F.lit(True) if fraction == 1 else sampling.is_drawn(fraction, seed)
     counts = Observation()
@@ -109,7 +109,7 @@ def trip_batch_load(
         raise ValueError("months can only be chosen together with a year")
     files = None if year is None else MonthlyFiles(year, months or range(1, 13))
     warehouse = Warehouse(spark, output)
-    records = inputs.read_trips(spark, data_dir, files)
+    records = inputs.read_trips(spark, data_dir, files, with_origin=fraction != 1)
     load_fact_table(warehouse, records, inputs.read_payment_types(spark, data_dir), fraction, seed)
     return warehouse.read(FACT_TRIPS).select(FACT_COLUMNS.names)
 

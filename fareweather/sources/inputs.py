@@ -35,10 +35,11 @@ STANDARD_PAYMENT_TYPES = {
 }
 CARD = STANDARD_PAYMENT_TYPES[1]
 
-_TRIP_COLUMN_NAMES = {
+_TRIP_RENAMES = {
     "vendorid": "vendor_id",
     "tpep_pickup_datetime": "pickup_datetime",
     "tpep_dropoff_datetime": "dropoff_datetime",
+    "passenger_count": "passengers_entered",
     "pulocationid": "pickup_location_id",
     "dolocationid": "dropoff_location_id",
 }
@@ -61,17 +62,26 @@ class MonthlyFiles:
 
 
 def read_trips(
-    spark: SparkSession, data_dir: str, files: MonthlyFiles | None = None, name: str = TRIPS
+    spark: SparkSession,
+    data_dir: str,
+    files: MonthlyFiles | None = None,
+    name: str = TRIPS,
+    with_origin: bool = False,
 ) -> DataFrame:
-    """Raw trip records with the ``source_file`` of each, optionally of some months only."""
+    """Raw trip records with the ``source_file`` of each, optionally of some months only.
+
+    ``with_origin`` adds ``origin``, a hash of each record's file and position in it, which tells
+    identical records apart however the file is split into tasks.
+    """
     folder = Folder(spark, data_dir)
     if folder.exists(name):
-        return _read_monthly_files(spark, folder, name, files)
+        scans = _scan_monthly_files(spark, folder, name, files)
+        return reduce(DataFrame.union, (_named(scan, with_origin) for scan in scans))
     trips = spark.read.schema(schemas.TRIP_TABLE).parquet(folder.path(f"{name}.parquet"))
     if files:
         chosen = [F.col("source_file").endswith(ending) for ending in files.endings]
         trips = trips.where(reduce(operator.or_, chosen))
-    return _named(trips)
+    return _named(trips, with_origin)
 
 
 def read_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,25 +136,22 @@ def read_payment_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.range(1).select(F.explode(lookup).alias(*schemas.PAYMENT_TYPES.names))
 
 
-def _named(trips: DataFrame) -> DataFrame:
+def _named(scan: DataFrame, with_origin: bool = False) -> DataFrame:
     """Give the columns of a file scan the warehouse's names.
 
     ``passenger_count`` is cut toward zero, or null if no int holds it; ``passengers_entered``
-    keeps the number as published. ``origin`` hashes the row's file and position in it, which
-    tells identical records apart however the file is split into tasks.
+    keeps the number as published.
     """
-    others = [name for name in schemas.TRIP_TABLE.names if name != "passenger_count"]
-    return trips.selectExpr(
-        *(f"{name} AS {_TRIP_COLUMN_NAMES.get(name, name)}" for name in others),
-        "try_cast(passenger_count AS int) AS passenger_count",
-        "passenger_count AS passengers_entered",
-        "xxhash64(source_file, _metadata.file_name, _metadata.row_index) AS origin",
-    )
+    columns = [f"{name} AS {_TRIP_RENAMES.get(name, name)}" for name in schemas.TRIP_TABLE.names]
+    columns.append("try_cast(passenger_count AS int) AS passenger_count")
+    if with_origin:
+        columns.append("xxhash64(source_file, _metadata.file_name, _metadata.row_index) AS origin")
+    return scan.selectExpr(columns)
 
 
-def _read_monthly_files(
+def _scan_monthly_files(
     spark: SparkSession, folder: Folder, name: str, files: MonthlyFiles | None
-) -> DataFrame:
+) -> list[DataFrame]:
     """One scan per layout, since a single scan fails on a column that changed its number type."""
     paths_by_layout = defaultdict(list)
     for file_name in folder.names_in(name):
@@ -156,12 +163,10 @@ def _read_monthly_files(
         *(F.col(field.name).try_cast(field.dataType) for field in schemas.TRIP_FILE),
     ]
     scans = [
-        _named(spark.read.schema(layout).parquet(*paths).select(declared))
+        spark.read.schema(layout).parquet(*paths).select(declared)
         for layout, paths in paths_by_layout.items()
     ]
-    if not scans:
-        return _named(spark.read.schema(schemas.TRIP_TABLE).parquet())
-    return reduce(DataFrame.unionByName, scans)
+    return scans or [spark.read.schema(schemas.TRIP_TABLE).parquet()]
 
 
 def _layout_of(spark: SparkSession, path: str) -> str:
