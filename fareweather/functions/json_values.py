@@ -1,12 +1,17 @@
 """Strictly typed reading of JSON text.
 
-``from_json`` is too forgiving for a feed that must be audited: it ignores text after the first
-value, reads numbers as strings, and drops a whole array for one bad element. Here text is parsed
-once into variants, which keep each value's JSON type, and every field is then typed on its own.
+``from_json`` is fast, but too forgiving for a feed that must be audited: it ignores text after the
+first value, reads numbers as strings, and drops a whole array for one bad element. So its result
+is taken only where none of that can have happened. The few other texts are parsed again as
+variants, which keep each value's JSON type, and are then typed field by field.
 """
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -37,38 +42,41 @@ _ACCEPTED_KINDS = {
     LongType(): ("BIG",),
 }
 
+_STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 
-def parse_whole(text: Column | str, shape: DataType) -> Column:
-    """Parse ``text`` into ``shape`` with a variant at every leaf; see :func:`typed`.
-
-    Null unless the text is exactly one JSON value of the shape's outer type. The result is a
-    generator of one row, to be selected as a column of its own: Spark would copy a plain
-    expression into every filter on it, and parse the text again each time.
-    """
-    return F.explode(_parse_into_array(text, shape))
-
-
-def is_one_value(text: Column | str) -> Column:
-    """Whether ``text`` is exactly one JSON value, of any type."""
-    return _parse_into_array(text, VariantType())[0].isNotNull()
+# What from_json leaves in a string field that held another JSON type.
+_OTHER_TYPE_AS_TEXT = r"\A(?:[\[{]|(?:-?\d[-+.\deE]*|true|false)\z)"
 
 
-def typed(value: Column, shape: DataType) -> Column:
-    """Give a result of :func:`parse_whole` its declared types.
+def parse_object(text: Column | str, shape: StructType) -> Column:
+    """``text`` as a struct of ``shape``; null unless it is exactly one JSON object.
 
     A value of another JSON type, such as a quoted number, becomes null and spares its neighbours.
+    The result is a generator of one row, to be selected as a column of its own: Spark would copy
+    a plain expression into every filter on it, and parse the text again each time.
     """
-    if isinstance(shape, StructType):
-        fields = [typed(value[field.name], field.dataType).alias(field.name) for field in shape]
-        return F.when(value.isNotNull(), F.struct(*fields))
-    if isinstance(shape, ArrayType):
-        return F.transform(value, lambda element: typed(element, shape.elementType))
-    return F.when(_kind(value).isin(*_ACCEPTED_KINDS[shape]), value.try_cast(shape))
+    element = StructType([*shape, StructField("_end", LongType())])
+    envelope = f"items array<{element.simpleString()}>, fault string"
+    enveloped = F.concat(F.lit('{"items":'), _with_end_mark(text), F.lit("}"))
+
+    def checked(quick: Column) -> Column:
+        value, mark = F.get(quick["items"], 0), F.get(quick["items"], 1)["_end"]
+        trusted = [quick["fault"].isNull(), mark == F.xxhash64(text), _has_true_strings(value, shape)]
+        return F.when(reduce(operator.and_, trusted), value.dropFields("_end")).otherwise(
+            _once(_parse_strictly(text, shape), lambda variants: _typed(variants, shape))
+        )
+
+    quick = F.from_json(enveloped, envelope, _STANDARD_JSON)
+    return F.explode(F.transform(F.array(quick), checked))
 
 
-def is_given(value: Column) -> Column:
-    """Whether a variant is there and is not JSON's ``null``."""
-    return value.isNotNull() & ~F.is_variant_null(value)
+def parse_variant(text: Column | str) -> Column:
+    """``text`` as a variant; null unless it is exactly one JSON value, of any type."""
+    return _parse_strictly(text, VariantType())
 
 
 def json_type(value: Column) -> Column:
@@ -77,24 +85,48 @@ def json_type(value: Column) -> Column:
     return F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))[_kind(value)]
 
 
-def _parse_into_array(text: Column | str, shape: DataType) -> Column:
-    """The parsed value as an array's only element.
+def _with_end_mark(text: Column | str) -> Column:
+    """An array of the text and an end mark that the text cannot forge: its own hash.
 
-    Spark's parser stops after the first value. To notice trailing text, the value is put in
-    brackets before an end mark that the text cannot forge: its own hash.
+    Spark's parsers stop after one value. The mark comes second only if nothing trails the first.
     """
-    end_mark = F.xxhash64(text)
-    bracketed = F.concat(F.lit("["), text, F.lit(","), end_mark.cast("string"), F.lit("]"))
+    return F.concat(F.lit("["), text, F.lit(',{"_end":'), F.xxhash64(text), F.lit("}]"))
 
-    def first_element(parsed: Column) -> Column:
-        complete = F.try_variant_get(parsed, "$[1]", "bigint") == end_mark
-        return F.when(complete, F.try_variant_get(parsed, "$[0]", _untyped(shape).simpleString()))
 
-    return F.transform(F.array(F.try_parse_json(bracketed)), first_element)
+def _parse_strictly(text: Column | str, shape: DataType) -> Column:
+    """``text`` in ``shape``, but with a variant at every leaf."""
 
+    def first_element(items: Column) -> Column:
+        complete = F.try_variant_get(items, "$[1]._end", "bigint") == F.xxhash64(text)
+        return F.when(complete, F.try_variant_get(items, "$[0]", _untyped(shape).simpleString()))
+
+    return _once(F.try_parse_json(_with_end_mark(text)), first_element)
 
-def _kind(value: Column) -> Column:
-    return F.substring(F.schema_of_variant(value), 1, 3)
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed a single time however often it is mentioned."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _has_true_strings(value: Column, shape: DataType) -> Column:
+    """False if some string in a result of ``from_json`` may have been another JSON type."""
+    if isinstance(shape, StructType):
+        fields = [_has_true_strings(value[field.name], field.dataType) for field in shape]
+        return reduce(operator.and_, fields)
+    if isinstance(shape, ArrayType):
+        return value.isNull() | F.forall(value, lambda x: _has_true_strings(x, shape.elementType))
+    if isinstance(shape, StringType):
+        return value.isNull() | ~value.rlike(_OTHER_TYPE_AS_TEXT)
+    return F.lit(True)
+
+
+def _typed(value: Column, shape: DataType) -> Column:
+    if isinstance(shape, StructType):
+        fields = [_typed(value[field.name], field.dataType).alias(field.name) for field in shape]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(shape, ArrayType):
+        return F.transform(value, lambda element: _typed(element, shape.elementType))
+    return F.when(_kind(value).isin(*_ACCEPTED_KINDS[shape]), value.try_cast(shape))
 
 
 def _untyped(shape: DataType) -> DataType:
@@ -103,3 +135,7 @@ def _untyped(shape: DataType) -> DataType:
     if isinstance(shape, ArrayType):
         return ArrayType(_untyped(shape.elementType))
     return VariantType()
+
+
+def _kind(value: Column) -> Column:
+    return F.substring(F.schema_of_variant(value), 1, 3)

@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from fareweather.functions import clock
 from fareweather.functions.weather import RAINY, SNOWY
-from fareweather.session import materialize
+from fareweather.session import cached, materialize
 
 # Spark ML's one-pass solver takes 4,096 features. Levels rarer than the most frequent this many
-# of a column share one effect, as do the levels never seen in training.
+# of a column count as average, like those never seen; their rows still train the other effects.
 _OWN_EFFECTS_PER_COLUMN = 1500
 
+# How each family turns the sum of its terms into a prediction.
+_INVERSE_LINKS = {"gaussian": "{}", "binomial": "1 / (1 + exp(-({})))", "poisson": "exp({})"}
+
 
 @dataclass(frozen=True)
 class LinearModel:
@@ -39,23 +42,29 @@ class LinearModel:
     def fit(self, cells: DataFrame, save_to: str | None = None) -> PipelineModel:
         """Fit to rows of features with a mean ``label`` and a ``weight``.
 
-        The fitted model's ``transform`` adds ``prediction`` to rows with the same features.
+        The fitted model's ``transform`` adds ``prediction`` to rows with the same features. It is
+        one SQL expression, so scoring builds no vectors and stays in generated code.
         """
         cells = materialize(cells, "training-cells")
         levels, trips = self._levels(cells)
-        stages = self._stages(levels, trips) if trips else [self._constant()]
-        model = Pipeline(stages=stages).fit(cells)
+        formula = repr(self.fallback)
+        if trips:
+            with cached(self._encoded(cells, levels)) as features:
+                fitted = self._estimator(self.prior_trips / trips).fit(features)
+            formula = self._formula(levels, fitted.intercept, fitted.coefficients.toArray().tolist())
+        statement = f"SELECT *, double({formula}) AS prediction FROM __THIS__"
+        model = PipelineModel([SQLTransformer(statement=statement)])
         if save_to:
             model.save(save_to)
         return model
 
-    def _levels(self, cells: DataFrame) -> tuple[list[list[str]], float]:
-        """The levels with an effect of their own, per column, and the trips behind the cells."""
+    def _levels(self, cells: DataFrame) -> tuple[dict[str, list[int]], float]:
+        """The hashed levels of each column that varies, commonest first, and all cells' trips."""
         trips = F.col("weight") * (F.col("label") if self.family == "poisson" else 1)
-        texts = F.array(*(F.expr(_as_text(name)) for name in self.categorical))
+        hashes = F.array(*map(F.xxhash64, self.categorical))
         column = Window.partitionBy("column")
         counted = (
-            cells.select(trips.alias("trips"), F.posexplode(texts).alias("column", "level"))
+            cells.select(trips.alias("trips"), F.posexplode(hashes).alias("column", "level"))
             .groupBy("column", "level")
             .agg(F.sum("trips").alias("trips"))
             .withColumn("all_trips", F.sum("trips").over(column))
@@ -63,27 +72,26 @@ class LinearModel:
             .where(F.col("rank") <= _OWN_EFFECTS_PER_COLUMN)
             .collect()
         )
-        levels = [
-            sorted(row.level for row in counted if row.column == place)
-            for place in range(len(self.categorical))
-        ]
-        return levels, counted[0].all_trips if counted else 0
-
-    def _stages(self, levels: list[list[str]], trips: float) -> list:
-        texts, indexes, flags = (
-            [f"_{name}_{step}" for name in self.categorical] for step in ("text", "index", "flags")
-        )
-        as_texts = ", ".join(f"{_as_text(name)} AS _{name}_text" for name in self.categorical)
-        return [
-            SQLTransformer(statement=f"SELECT *, {as_texts} FROM __THIS__"),
-            *(
-                StringIndexerModel.from_labels(labels, text, index, handleInvalid="keep")
-                for labels, text, index in zip(levels, texts, indexes, strict=True)
-            ),
-            OneHotEncoder(inputCols=indexes, outputCols=flags, dropLast=False),
-            VectorAssembler(inputCols=[*self.numeric, *flags], outputCol="features"),
-            self._estimator(self.prior_trips / trips),
-        ]
+        levels = {name: [] for name in self.categorical}
+        for row in sorted(counted, key=lambda row: row.rank):
+            levels[self.categorical[row.column]].append(row.level)
+        varying = {name: found for name, found in levels.items() if len(found) > 1}
+        return varying, counted[0].all_trips if counted else 0
+
+    def _encoded(self, cells: DataFrame, levels: dict[str, list[int]]) -> DataFrame:
+        """The cells with ``features``: the numbers, then a flag for each of the levels."""
+        stages = []
+        for name, found in levels.items():
+            labels = [str(level) for level in found]
+            stages += [
+                StringIndexerModel.from_labels(labels, name, f"{name}_index", handleInvalid="keep"),
+                OneHotEncoder(inputCol=f"{name}_index", outputCol=f"{name}_flags"),
+            ]
+        flags = [f"{name}_flags" for name in levels]
+        stages.append(VectorAssembler(inputCols=[*self.numeric, *flags], outputCol="features"))
+        hashed = cells.withColumns({name: F.xxhash64(name) for name in self.categorical})
+        encoded = Pipeline(stages=stages).fit(hashed).transform(hashed)
+        return encoded.select("features", "label", "weight")
 
     def _estimator(self, penalty: float) -> Estimator:
         if self.family == "gaussian":
@@ -94,9 +102,24 @@ class LinearModel:
             family=self.family, regParam=penalty, weightCol="weight", tol=0.01
         )
 
-    def _constant(self) -> SQLTransformer:
-        prediction = f"CAST({self.fallback!r} AS double) AS prediction"
-        return SQLTransformer(statement=f"SELECT *, {prediction} FROM __THIS__")
+    def _formula(
+        self, levels: dict[str, list[int]], intercept: float, coefficients: list[float]
+    ) -> str:
+        literals = (f"{value!r}D" for value in [intercept, *coefficients])
+        terms = [next(literals), *(f"{next(literals)} * {name}" for name in self.numeric)]
+        for name, found in levels.items():
+            effects = ", ".join(next(literals) for _ in found)
+            hashes = ", ".join(f"{level}L" for level in found)
+            terms.append(f"array(0D, {effects})[array_position(array({hashes}), xxhash64({name}))]")
+        return _INVERSE_LINKS[self.family].format(" + ".join(terms))
+
+
+def cell_weight() -> Column:
+    """The weight of a cell of like trips: the root of their number.
+
+    Their errors are not independent, and a record sent a million times must not outvote a city.
+    """
+    return F.sqrt(F.count("*"))
 
 
 def time_slot(moment: str) -> Column:
@@ -112,7 +135,3 @@ def precipitation() -> Column:
 
 def clamp(value: Column, lowest: float, highest: float) -> Column:
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
-
-
-def _as_text(name: str) -> str:
-    return f"coalesce(concat('=', {name}), 'null')"

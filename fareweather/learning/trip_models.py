@@ -12,7 +12,7 @@ from fareweather import datasets
 from fareweather.functions import clock
 from fareweather.functions.numbers import settled
 from fareweather.functions.trips import MAX_MINUTES
-from fareweather.learning.linear import LinearModel, clamp, precipitation, time_slot
+from fareweather.learning.linear import LinearModel, cell_weight, clamp, precipitation, time_slot
 from fareweather.operators.marts import HIGH_VALUE
 from fareweather.operators.trips import ROUTE, card_trips_with_tip
 from fareweather.operators.weather import with_last_known_weather
@@ -63,7 +63,7 @@ def trip_duration_model(
     cells = earlier.groupBy(*DURATION_MODEL.categorical).agg(
         *(F.avg(name).alias(name) for name in DURATION_MODEL.numeric),
         F.avg(F.log("trip_duration_minutes")).alias("label"),
-        F.count("*").alias("weight"),
+        cell_weight().alias("weight"),
     )
     scored = DURATION_MODEL.fit(cells, save_model).transform(later)
     return scored.select(
@@ -95,12 +95,10 @@ def generous_tip_model(
         }
     )
     earlier, later = _split(trips, training_end)
-    # Weighing by distinct pickups keeps a record that was sent many times from outvoting its zone.
-    cells = earlier.groupBy(
-        *GENEROUS_TIP_MODEL.categorical, F.col("generous").cast("double").alias("label")
-    ).agg(
+    cells = earlier.groupBy(*GENEROUS_TIP_MODEL.categorical).agg(
         F.avg("log_fare").alias("log_fare"),
-        F.approx_count_distinct("pickup_datetime", rsd=0.1).alias("weight"),
+        F.avg(F.col("generous").cast("int")).alias("label"),
+        cell_weight().alias("weight"),
     )
     scored = GENEROUS_TIP_MODEL.fit(cells, save_model).transform(later)
     probability = clamp(F.col("prediction"), _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY)

@@ -10,11 +10,11 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType, VariantType
+from pyspark.sql.types import StructType
 
-from fareweather.functions.json_values import is_given, is_one_value, parse_whole, typed
+from fareweather.functions.json_values import parse_object, parse_variant
 from fareweather.functions.weather import UNKNOWN
-from fareweather.sources.schemas import BIGINT, DOUBLE, INT, STRING, WEATHER_DOCUMENT, struct
+from fareweather.sources.schemas import FLAT_WEATHER_FIELDS, WEATHER_DOCUMENT, WEATHER_ESSENTIALS
 
 READING = ("temperature", "humidity", "wind_speed", "weather_condition", "weather_description")
 
@@ -24,41 +24,19 @@ FALLBACK_TIME = "2023-01-01 00:00:00"
 # Beyond this many seconds from the epoch there is no timestamp, so such a dt counts as mistyped.
 _LARGEST_DT = 9_000_000_000_000
 
-# What an observation needs. ``weather`` stays a variant, to tell a wrong type from an absent one.
-_NESTED_LAYOUT = struct(
-    dt=BIGINT,
-    main=struct(temp=DOUBLE, humidity=INT),
-    wind=struct(speed=DOUBLE),
-    weather=VariantType(),
-)
-_FLAT_LAYOUTS = struct(
-    timestamp=STRING,
-    temp=DOUBLE,
-    temperature=DOUBLE,
-    humidity=INT,
-    wind_speed=DOUBLE,
-    weather_main=STRING,
-    weather_condition=STRING,
-    weather_description=STRING,
-)
+# A value of the wrong type in one of these fields puts a document in quarantine.
+_TYPE_CHECKED = ("main.temp", "main.humidity", "wind.speed", "weather")
 
 
 def file_observations(files: DataFrame) -> DataFrame:
     """One observation per document; other files give no row."""
-    return read_bodies(files).where("timestamp IS NOT NULL").drop("landed_at", "body", "problem")
+    return archive_observations(_parsed(files, WEATHER_ESSENTIALS))
 
 
 def archive_observations(archive: DataFrame) -> DataFrame:
     """One observation per already typed document that has a ``dt``."""
-    return archive.where(F.col("dt").between(-_LARGEST_DT, _LARGEST_DT)).selectExpr(
-        "file_path",
-        "timestamp_seconds(dt) AS timestamp",
-        "main.temp AS temperature",
-        "main.humidity AS humidity",
-        "wind.speed AS wind_speed",
-        "get(weather.main, 0) AS weather_condition",
-        "get(weather.description, 0) AS weather_description",
-    )
+    dated = archive.where(_has_dt()).withColumns(_nested_values())
+    return dated.select("file_path", "timestamp", *READING)
 
 
 def read_bodies(files: DataFrame) -> DataFrame:
@@ -67,8 +45,8 @@ def read_bodies(files: DataFrame) -> DataFrame:
     ``timestamp`` is null exactly for the files that are no document. Columns that the caller
     does not select are never computed.
     """
-    parsed = _parsed(files, _NESTED_LAYOUT)
-    return parsed.withColumns({**_nested_values(), "problem": _problem()}).drop("json")
+    added = {**_nested_values(), "problem": _problem()}
+    return _parsed(files, WEATHER_ESSENTIALS).withColumns(added).select(*files.columns, *added)
 
 
 def rescue_bodies(files: DataFrame) -> DataFrame:
@@ -77,33 +55,26 @@ def rescue_bodies(files: DataFrame) -> DataFrame:
     Each column takes its first candidate that is there and rightly typed, file by file.
     ``timestamp`` is null exactly for the files that are no JSON object.
     """
-    nested = _nested_values()
-    flat = {
-        field.name: typed(F.col("json")[field.name], field.dataType) for field in _FLAT_LAYOUTS
-    }
-    candidates = {
-        "timestamp": [_utc_time(flat["timestamp"]), _utc_time(F.lit(FALLBACK_TIME))],
-        "temperature": [flat["temp"], flat["temperature"], F.lit(0.0)],
-        "humidity": [flat["humidity"], F.lit(0)],
-        "wind_speed": [flat["wind_speed"], F.lit(0.0)],
-        "weather_condition": [flat["weather_main"], flat["weather_condition"], F.lit(UNKNOWN)],
-        "weather_description": [flat["weather_description"], F.lit(UNKNOWN)],
+    later_candidates = {
+        "timestamp": [_utc_time(F.col("timestamp")), _utc_time(F.lit(FALLBACK_TIME))],
+        "temperature": ["temp", "temperature", F.lit(0.0)],
+        "humidity": ["humidity", F.lit(0)],
+        "wind_speed": ["wind_speed", F.lit(0.0)],
+        "weather_condition": ["weather_main", "weather_condition", F.lit(UNKNOWN)],
+        "weather_description": ["weather_description", F.lit(UNKNOWN)],
     }
-    values = {
-        name: F.when(F.isnotnull("json"), F.coalesce(nested[name], *later))
-        for name, later in candidates.items()
-    }
-    parsed = _parsed(files, StructType([*_NESTED_LAYOUT, *_FLAT_LAYOUTS]))
-    return parsed.withColumns({**values, "problem": _problem()}).drop("json")
+    values = [
+        F.when(F.col("is_object"), F.coalesce(nested, *later_candidates[name])).alias(name)
+        for name, nested in _nested_values().items()
+    ]
+    parsed = _parsed(files, StructType([*WEATHER_ESSENTIALS, *FLAT_WEATHER_FIELDS]))
+    return parsed.select(*files.columns, *values, _problem().alias("problem"))
 
 
 def type_bodies(files: DataFrame) -> DataFrame:
-    """Every file with all declared fields. Non-documents have no ``dt`` but a ``problem``."""
-    fields = {
-        field.name: typed(F.col("json")[field.name], field.dataType) for field in WEATHER_DOCUMENT
-    }
-    parsed = _parsed(files, WEATHER_DOCUMENT)
-    return parsed.withColumns({**fields, "dt": _dt(), "problem": _why_no_document()}).drop("json")
+    """Every file with all declared fields and its ``problem``. Only documents have a ``dt``."""
+    added = {"dt": F.when(_has_dt(), F.col("dt")), "problem": _problem()}
+    return _parsed(files, WEATHER_DOCUMENT).withColumns(added).drop("is_object")
 
 
 def keep_unusable_bodies(read: DataFrame, usable: Column) -> DataFrame:
@@ -111,53 +82,46 @@ def keep_unusable_bodies(read: DataFrame, usable: Column) -> DataFrame:
     return read.withColumns({name: F.when(~usable, F.col(name)) for name in ("body", "problem")})
 
 
-def _parsed(files: DataFrame, layout: DataType) -> DataFrame:
-    return files.select("*", parse_whole("body", layout).alias("json"))
+def _parsed(files: DataFrame, layout: StructType) -> DataFrame:
+    """Add the layout's top-level fields as columns, and whether the body ``is_object``."""
+    parsed = files.select("*", _body_as(layout).alias("json"))
+    return parsed.selectExpr(*files.columns, "json.*", "json IS NOT NULL AS is_object")
 
 
 @cache
-def _dt() -> Column:
-    dt = typed(F.col("json.dt"), BIGINT)
-    return F.when(F.col("json.dt").try_cast(BIGINT).between(-_LARGEST_DT, _LARGEST_DT), dt)
+def _body_as(layout: StructType) -> Column:
+    return parse_object("body", layout)
 
 
-@cache
-def _nested_values() -> dict[str, Column]:
-    def leading(name: str) -> Column:
-        return typed(F.try_variant_get("json.weather", f"$[0].{name}", "variant"), STRING)
+def _has_dt() -> Column:
+    return F.col("dt").between(-_LARGEST_DT, _LARGEST_DT)
+
 
+def _nested_values() -> dict[str, Column]:
     return {
-        "timestamp": F.timestamp_seconds(_dt()),
-        "temperature": typed(F.col("json.main.temp"), DOUBLE),
-        "humidity": typed(F.col("json.main.humidity"), INT),
-        "wind_speed": typed(F.col("json.wind.speed"), DOUBLE),
-        "weather_condition": leading("main"),
-        "weather_description": leading("description"),
+        "timestamp": F.when(_has_dt(), F.timestamp_seconds("dt")),
+        "temperature": F.col("main.temp"),
+        "humidity": F.col("main.humidity"),
+        "wind_speed": F.col("wind.speed"),
+        "weather_condition": F.get("weather.main", 0),
+        "weather_description": F.get("weather.description", 0),
     }
 
 
 @cache
-def _why_no_document() -> Column:
-    """Only the few bodies that are no object are parsed a second time."""
+def _problem() -> Column:
+    """A body is looked at again only where the parse gave a null, to tell why it did."""
     body = F.col("body")
     unreadable = (
         F.when(body.isNull() | ~body.rlike(r"[^ \t\r\n]"), "empty")
-        .when(is_one_value(body), "not_object")
-        .otherwise("not_json")
-    )
-    return F.when(F.isnull("json"), unreadable).when(_dt().isNull(), "no_dt")
-
-
-@cache
-def _problem() -> Column:
-    values, weather = _nested_values(), F.col("json.weather")
-    mistyped = (
-        (values["temperature"].isNull() & is_given(F.col("json.main.temp")))
-        | (values["humidity"].isNull() & is_given(F.col("json.main.humidity")))
-        | (values["wind_speed"].isNull() & is_given(F.col("json.wind.speed")))
-        | (weather.try_cast("array<variant>").isNull() & is_given(weather))
+        .when(parse_variant(body).isNull(), "not_json")
+        .otherwise("not_object")
     )
-    return F.coalesce(_why_no_document(), F.when(mistyped, "wrong_type"))
+    problem = F.when(~F.col("is_object"), unreadable).when(~_has_dt().eqNullSafe(True), "no_dt")
+    for path in _TYPE_CHECKED:
+        is_given = F.get_json_object(body, f"$.{path}").isNotNull()
+        problem = problem.when(F.isnull(path) & is_given, "wrong_type")
+    return problem
 
 
 def _utc_time(text: Column) -> Column:

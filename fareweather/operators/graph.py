@@ -5,7 +5,7 @@ Both run as joins and aggregations, and keep their progress in the shared folder
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from fareweather.operators.joins import fits_broadcast, join_lookup
@@ -39,10 +39,11 @@ def walk_shares(edges: DataFrame, follow: float = 0.85, tolerance: float = 1e-9)
     shares = moves.groupBy(F.col("target").alias("node")).agg(
         F.lit(start).alias("previous"), (F.sum("chance") * start).alias("share")
     )
-    small = fits_broadcast(nodes)
+    if fits_broadcast(moves):
+        moves = F.broadcast(moves)
     while True:
         for _ in range(_STEPS_PER_CHECK):
-            shares = _step(moves, F.broadcast(shares) if small else shares)
+            shares = _step(moves, shares)
         progress = Observation()
         shares = shares.observe(
             progress,

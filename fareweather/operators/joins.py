@@ -6,21 +6,20 @@ import operator
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareweather.functions import clock
+from fareweather.functions.numbers import fingerprint
+from fareweather.session import estimated_bytes, materialize
 
 BROADCAST_LIMIT_BYTES = 16 << 20
 _SALTS = 32
 
 
 def fits_broadcast(rows: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
-    """Whether the planner's size for ``rows`` is within ``limit`` bytes; no job runs.
-
-    That size comes from the files read and takes no credit for filters or grouping.
-    """
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    """Whether the files behind ``rows`` are within ``limit`` bytes."""
+    return estimated_bytes(rows) <= limit
 
 
 def join_lookup(
@@ -82,6 +81,22 @@ def join_as_of(
     return rows.join(spans, matches, "left").drop("_bucket", "_successor", *salt)
 
 
+def thinned_to_keys(
+    rows: DataFrame,
+    wanted: DataFrame,
+    keys: Sequence[Column | str],
+    broadcast_limit: int = BROADCAST_LIMIT_BYTES,
+) -> DataFrame:
+    """Every row whose key is in ``wanted``, and perhaps others: a cheap filter before a shuffle.
+
+    Null equals null. If the hashes of the wanted keys are too many to broadcast, all rows stay.
+    """
+    hashes = materialize(wanted.select(fingerprint(keys).alias("_hash")).distinct(), "key-hashes")
+    if not fits_broadcast(hashes, broadcast_limit):
+        return rows
+    return rows.join(F.broadcast(hashes), fingerprint(keys) == F.col("_hash"), "left_semi")
+
+
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``others``; null equals null."""
     theirs = others.select([F.col(key).alias(f"_their_{key}") for key in keys])
@@ -93,6 +108,9 @@ def _distribute(
     rows: DataFrame, lookup: DataFrame, broadcast_limit: int
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Both sides ready to join, and the extra key columns that the join must match."""
+    if not fits_broadcast(lookup, broadcast_limit):
+        # Large files may yield a small lookup, such as a row per hour. Stored, it shows its size.
+        lookup = materialize(lookup, "lookup")
     if fits_broadcast(lookup, broadcast_limit):
         return rows, F.broadcast(lookup), []
     return (

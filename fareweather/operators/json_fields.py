@@ -6,17 +6,17 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from fareweather.functions.json_values import json_type, parse_whole
+from fareweather.functions.json_values import json_type, parse_variant
 from fareweather.functions.numbers import total
 from fareweather.session import cut_lineage
 
-# In valid JSON: a key with its colon, the quotes of a string value, or white space.
-_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
-_KEY_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")|\s++'
-# Once string values are empty: a stretch without numbers outside of keys, then a number.
-_UP_TO_NUMBER = rf'\G((?:"{_STRING_BODY}"|[^"\d-]++)*+)[-\d][-+.\deE]*+'
+# A colon that ends a key, and the plain number or string after it. In valid JSON a quote behind a
+# letter or digit always closes a string, so this never matches inside one.
+_MEMBER_VALUE = (
+    r':(?<=\w":) *+'
+    r'(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}\s])|(")[^"\\\x00-\x1f]*+")'
+)
 
 
 def field_census(files: DataFrame) -> DataFrame:
@@ -24,31 +24,26 @@ def field_census(files: DataFrame) -> DataFrame:
 
     Only bodies that are one JSON object count. A path joins keys with '.', and '[]' stands for
     an array's elements. Files are first grouped by their outline, the text without its values,
-    and only the outlines are taken apart, one level of nesting per step.
+    and only the outlines are parsed and taken apart, one level of nesting per step.
     """
-    objects = files.select("*", parse_whole("body", StructType()).alias("json")).where(
-        "json IS NOT NULL"
-    )
-    outlines = cut_lineage(
-        objects.groupBy(_outline(F.col("body")).alias("outline")).agg(
+    counted = Observation()
+    level = (
+        files.groupBy(_outline(F.col("body")).alias("outline"))
+        .agg(
             F.count("*").alias("files"),
             F.min("landed_at").alias("first_landed"),
             F.max("landed_at").alias("last_landed"),
         )
-    )
-    all_files = outlines.agg(total("files")).first()[0]
-    group = ["group", "files", "first_landed", "last_landed"]
-    level = outlines.withColumn("group", F.monotonically_increasing_id()).select(
-        *group,
-        F.lit(None).cast("string").alias("field_path"),
-        F.parse_json("outline").alias("value"),
+        .withColumns({"group": F.monotonically_increasing_id(), "value": parse_variant("outline")})
+        .where(json_type(F.col("value")) == "object")
+        .observe(counted, total("files").alias("files"))
+        .withColumn("field_path", F.lit(None).cast("string"))
     )
     levels = []
     while True:
         seen = Observation()
-        level = level.select(*group, F.inline(_children())).withColumn(
-            "json_type", json_type(F.col("value"))
-        )
+        level = level.select("group", "files", "first_landed", "last_landed", F.inline(_children()))
+        level = level.withColumn("json_type", json_type(F.col("value")))
         nested = F.count_if(F.col("json_type").isin("object", "array")).alias("nested")
         level = cut_lineage(level.observe(seen, nested))
         levels.append(level.drop("value"))
@@ -60,7 +55,7 @@ def field_census(files: DataFrame) -> DataFrame:
         .groupBy("field_path", "json_type")
         .agg(
             F.sum("files").alias("num_files"),
-            F.try_divide(F.sum("files"), F.lit(all_files)).alias("file_share"),
+            F.try_divide(F.sum("files"), F.lit(counted.get["files"])).alias("file_share"),
             F.min("first_landed").alias("first_landed"),
             F.max("last_landed").alias("last_landed"),
         )
@@ -68,9 +63,8 @@ def field_census(files: DataFrame) -> DataFrame:
 
 
 def _outline(text: Column) -> Column:
-    """Valid JSON with every string value emptied, every number 0, and no white space."""
-    without_strings = F.regexp_replace(text, _KEY_OR_STRING, "$1$2$3")
-    return F.regexp_replace(without_strings, _UP_TO_NUMBER, r"$1\0")
+    """The text with its members' numbers as 0 and strings as "0": valid JSON just if it was."""
+    return F.regexp_replace(text, _MEMBER_VALUE, r":$1\0$1")
 
 
 def _children() -> Column:

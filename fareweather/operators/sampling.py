@@ -75,6 +75,9 @@ def head_sample(
         {"_stratum": _stratum(), "_block": F.floor(F.unix_seconds(order[0]) / clock.MINUTE)}
     )
     cuts = _find_cuts(rows, sample.quota(F.col("_size")))
+    # Unlike the cuts themselves, their common bound can be pushed into the scan.
+    heads_end = F.timestamp_seconds(F.lit((max(cuts.last_block) + 1) * clock.MINUTE))
+    rows = rows.where(F.col("pickup_datetime") < heads_end)
     if max(cuts.largest_block) > max_block_rows:
         rows = _split_by_range(_up_to_cut(rows, cuts), order)
         cuts = _find_cuts(rows, _per_stratum(cuts.quota))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather.functions import clock
+from fareweather.functions import trips as trip
 from fareweather.functions.numbers import total
-from fareweather.operators.trips import fact_rows, valid_trips
-from fareweather.plans.merging import partitions_of
+from fareweather.operators.trips import fact_rows
 from fareweather.sources import inputs
 from fareweather.sources.tables import (
     DAILY_CONTRIBUTIONS,
@@ -26,9 +26,12 @@ log = logging.getLogger(__name__)
 HISTORY_END = "trips_2023"
 
 
-def load_new_files(warehouse: Warehouse, records: DataFrame, payment_types: DataFrame) -> set[str]:
+def load_new_files(
+    warehouse: Warehouse, records: DataFrame, payment_types: DataFrame, after_run: int = 0
+) -> set[str]:
     """Add the monthly files that the ledger lacks to the fact table, and return their names.
 
+    The run is numbered after those in the ledger, and after ``after_run`` if that left no entry.
     Rows are published before their ledger entry, and replace whatever the table has of the same
     file. A stop in between therefore makes the next run load the file again, but not twice.
     """
@@ -41,9 +44,8 @@ def load_new_files(warehouse: Warehouse, records: DataFrame, payment_types: Data
         return set()
 
     draft = warehouse.draft(FACT_TRIPS, fact_rows(new_records, payment_types))
-    entries = _ledger_entries(
-        warehouse.read_draft(draft), rows_read, run=max(run_of_file.values(), default=0) + 1
-    )
+    run = max([after_run, *run_of_file.values()]) + 1
+    entries = _ledger_entries(warehouse.read_draft(draft), rows_read, run)
     warehouse.publish(draft, replacing=rows_read.keys())
     warehouse.append(TRIP_FILE_LEDGER, entries)
     log.info("%s: %d rows added from %d files", FACT_TRIPS.name, draft.row_count, len(rows_read))
@@ -58,27 +60,26 @@ def update_daily_summary(warehouse: Warehouse, delivery: DataFrame) -> None:
     other date is recomputed and no earlier trip is read. The summary is published first: after a
     stop in between, the old contributions still lead a retry to the same dates.
     """
-    files = partitions_of(DAILY_CONTRIBUTIONS, delivery)
-    if not files:
-        return
-    draft = warehouse.draft(DAILY_CONTRIBUTIONS, _contributions(delivery), compact=True)
+    draft = warehouse.draft(DAILY_CONTRIBUTIONS, _contributions(delivery))
     arriving = warehouse.read_draft(draft)
     stored = warehouse.read(DAILY_CONTRIBUTIONS)
-    outdated = F.col("source_file").isin(sorted(files))
+    outdated = F.col("source_file").isin(sorted(draft.partitions))
 
-    days = arriving.union(stored.where(outdated)).select(
-        F.unix_date("pickup_date"), DAILY_SUMMARY.partition()
+    days = (
+        arriving.union(stored.where(outdated))
+        .where("pickup_date IS NOT NULL")
+        .select(F.unix_date("pickup_date"), DAILY_SUMMARY.partition())
     )
-    partition_of_day = dict(days.distinct().collect())  # at most one entry per calendar day
-    if partition_of_day:
-        partitions = set(partition_of_day.values())
-        touched = F.expr(f"unix_date(pickup_date) IN ({', '.join(map(str, partition_of_day))})")
-        recomputed = _summarise(arriving.union(stored.where(~outdated & touched)))
-        carried_over = warehouse.read(DAILY_SUMMARY, partitions).where(~touched)
+    month_of_day = dict(days.distinct().collect())  # at most one entry per calendar day
+    if month_of_day:
+        months = set(month_of_day.values())
+        touched = F.expr(f"unix_date(pickup_date) IN ({', '.join(map(str, month_of_day))})")
+        recomputed = _summarise(arriving.union(stored.where(~outdated)).where(touched))
+        carried_over = warehouse.read(DAILY_SUMMARY, months).where(~touched)
         summary = warehouse.draft(DAILY_SUMMARY, carried_over.union(recomputed), compact=True)
-        warehouse.publish(summary, replacing=partitions)
-    warehouse.publish(draft, replacing=files)
-    log.info("%s: %d dates updated", DAILY_SUMMARY.name, len(partition_of_day))
+        warehouse.publish(summary, replacing=months)
+    warehouse.publish(draft, replacing=draft.partitions)
+    log.info("%s: %d dates updated", DAILY_SUMMARY.name, len(month_of_day))
 
 
 def trip_incremental_load(
@@ -93,7 +94,7 @@ def trip_incremental_load(
     payment_types = inputs.read_payment_types(spark, data_dir)
     history = inputs.read_trips(spark, data_dir).where(F.col("source_file") < history_end)
     load_new_files(warehouse, history, payment_types)
-    while load_new_files(warehouse, inputs.read_trips(spark, data_dir), payment_types):
+    while load_new_files(warehouse, inputs.read_trips(spark, data_dir), payment_types, after_run=1):
         log.info("looking for files that landed in the meantime")
     return warehouse.read(TRIP_FILE_LEDGER)
 
@@ -134,9 +135,10 @@ def _ledger_entries(loaded: DataFrame, rows_read: dict[str, int], run: int) -> D
 
 
 def _contributions(records: DataFrame) -> DataFrame:
-    pickup_date = clock.utc_date("pickup_datetime").alias("pickup_date")
+    """Rejected records count under a null date, so that even a file of nothing else has a row."""
+    pickup_date = F.when(trip.is_valid(), clock.utc_date("pickup_datetime")).alias("pickup_date")
     return (
-        valid_trips(records)
+        records.withColumn("trip_duration_minutes", trip.duration_minutes())
         .groupBy("source_file", pickup_date, "pickup_location_id")
         .agg(
             F.count("*").alias("num_trips"),

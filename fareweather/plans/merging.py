@@ -2,24 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 
 from fareweather.operators.joins import without_keys
+from fareweather.session import cached
 from fareweather.sources.warehouse import Batch, Table, Warehouse
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the length of a block that uses them more than once."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def partitions_of(table: Table, rows: DataFrame) -> set[str]:
     """The table's partitions that ``rows`` fall in: one short name per folder."""
     return {name for (name,) in rows.select(table.partition()).distinct().collect()}

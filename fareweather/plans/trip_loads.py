@@ -9,15 +9,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from fareweather import datasets
 from fareweather.errors import DataCheckError
+from fareweather.functions.trips import is_valid, measures
 from fareweather.operators import sampling
 from fareweather.operators.copies import with_stable_id
-from fareweather.operators.trips import fact_rows
+from fareweather.operators.trips import fact_rows, with_payment_name
 from fareweather.plans.merging import partitions_of
 from fareweather.sources import inputs
 from fareweather.sources.inputs import MonthlyFiles
-from fareweather.sources.tables import FACT_COLUMNS, FACT_TRIPS, KEYED_FACT_TRIPS, TRIP_FILE_LEDGER
+from fareweather.sources.tables import (
+    FACT_COLUMNS,
+    FACT_TRIPS,
+    KEYED_FACT_TRIPS,
+    TRIP_FILE_LEDGER,
+    TRIP_RECORD,
+)
 from fareweather.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -141,5 +147,8 @@ def trip_file_replace(
 
 def fact_trip_ids(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Build the fact table with a primary key that is the same after every reload."""
-    facts = datasets.fact_rows(spark, data_dir).select(FACT_COLUMNS.names)
-    return load_keyed_fact_table(Warehouse(spark, output), with_stable_id(facts))
+    # Ids are given to the raw values; measures and names are added after the shuffles.
+    records = inputs.read_trips(spark, data_dir).where(is_valid()).select(TRIP_RECORD.names)
+    keyed = with_stable_id(records).select("*", *measures())
+    facts = with_payment_name(keyed, inputs.read_payment_types(spark, data_dir))
+    return load_keyed_fact_table(Warehouse(spark, output), facts)

@@ -14,7 +14,8 @@ from fareweather.functions import clock
 from fareweather.functions.clock import FEED_PERIOD
 from fareweather.functions.weather import STORM_AWARE_CATEGORIES
 from fareweather.operators import documents, weather
-from fareweather.plans.merging import cached, upsert
+from fareweather.plans.merging import upsert
+from fareweather.session import cached
 from fareweather.sources import inputs
 from fareweather.sources.tables import (
     DIM_WEATHER,

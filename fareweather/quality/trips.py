@@ -12,6 +12,7 @@ from fareweather.errors import DataCheckError
 from fareweather.functions import clock
 from fareweather.functions.numbers import total
 from fareweather.functions.trips import broken_rules, is_valid
+from fareweather.operators.joins import thinned_to_keys
 from fareweather.sources import inputs
 from fareweather.sources.tables import SCREENED_TRIPS, TRIP_RECORD
 from fareweather.sources.warehouse import Warehouse
@@ -160,9 +161,9 @@ def trip_refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     Validation drops a refund's negative fare but keeps the charge. Pairs are counted from the
     two group sizes, never formed, so many equal records cost no more than one.
     """
-    is_refund = F.col("fare_amount") < 0
+    records, is_refund = inputs.read_trips(spark, data_dir), F.col("fare_amount") < 0
     groups = (
-        inputs.read_trips(spark, data_dir)
+        thinned_to_keys(records, records.where(is_refund), _REFUND_MATCH)
         .where(is_refund | is_valid())
         .groupBy(*_REFUND_MATCH, F.abs("fare_amount").alias("fare"))
         .agg(F.count_if(is_refund).alias("refunds"), F.count_if(~is_refund).alias("charges"))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +14,21 @@ from fareweather.errors import SettingError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# In force while the library writes Parquet, whoever built the session.
+WRITE_SETTINGS = {
+    # INT96, the default, is slow to write and has no statistics for skipping row groups by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A task meets few monthly files or months; open writers spare it a sort by partition.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # INT96, the default, has no statistics, so time filters could not skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A task meets few monthly files or months; open writers spare it a sort by partition.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # With room for a sketch per zone or day, their aggregation need not sort the trips.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Weather files hold under a kilobyte each, so many of them belong in one task.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -57,6 +64,30 @@ def object_store_settings(
     return settings
 
 
+@contextmanager
+def settings_changed(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block, then give the session back as it was."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size for ``rows``; no job runs.
+
+    It comes from the sizes of the files read, and takes no credit for filters or grouping.
+    """
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is a plain local one, without separate executors."""
     master = spark.sparkContext.master
@@ -80,10 +111,20 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.parquet(folder)
+    with settings_changed(spark, WRITE_SETTINGS):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the length of a block that uses them more than once."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder, so that a loop's plan stops growing."""
     spark = rows.sparkSession

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from fareweather.session import estimated_bytes
 from fareweather.sources import schemas
 from fareweather.sources.filesystem import Folder
 
@@ -35,6 +36,8 @@ STANDARD_PAYMENT_TYPES = {
 }
 CARD = STANDARD_PAYMENT_TYPES[1]
 
+_LEAST_BYTES_PER_CORE = 1 << 20
+
 _TRIP_RENAMES = {
     "vendorid": "vendor_id",
     "tpep_pickup_datetime": "pickup_datetime",
@@ -104,7 +107,7 @@ def read_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
     files = _weather_files(spark.read, Folder(spark, data_dir))
     # Bodies pack so tightly that a table can fit in fewer splits than there are cores to parse it.
     cores = spark.sparkContext.defaultParallelism
-    if 2 * files.rdd.getNumPartitions() <= cores:
+    if estimated_bytes(files) < cores * _LEAST_BYTES_PER_CORE:
         return files.repartition(cores, "file_path")
     return files
 

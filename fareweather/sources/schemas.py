@@ -64,5 +64,25 @@ WEATHER_DOCUMENT = struct(
 )
 WEATHER_ARCHIVE = StructType([*struct(file_path=STRING, landed_at=TIMESTAMP), *WEATHER_DOCUMENT])
 
+# The part of a reply that the weather dimension is made of. The parser skips over the rest.
+WEATHER_ESSENTIALS = struct(
+    dt=BIGINT,
+    weather=ArrayType(struct(main=STRING, description=STRING)),
+    main=struct(temp=DOUBLE, humidity=INT),
+    wind=struct(speed=DOUBLE),
+)
+
+# Where the feed's two flat layouts put the same values.
+FLAT_WEATHER_FIELDS = struct(
+    timestamp=STRING,
+    temp=DOUBLE,
+    temperature=DOUBLE,
+    humidity=INT,
+    wind_speed=DOUBLE,
+    weather_main=STRING,
+    weather_condition=STRING,
+    weather_description=STRING,
+)
+
 ZONES = struct(location_id=BIGINT, zone_name=STRING, district=STRING, is_airport=BOOLEAN)
 PAYMENT_TYPES = struct(payment_type_id=BIGINT, payment_type_desc=STRING)

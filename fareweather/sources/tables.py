@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, DecimalType, StructField, StructType
 
 from fareweather.functions import clock
+from fareweather.functions.clock import FEED_PERIOD
 from fareweather.sources.schemas import (
     BIGINT,
     BOOLEAN,
@@ -39,6 +41,11 @@ def _year_of(column: str) -> Column:
     return F.year(clock.utc_date(column)).cast("string")
 
 
+def _month_of(day: Column | str) -> Column:
+    """Stray dates from before the feed began share a partition, instead of one tiny file each."""
+    return clock.month_label(F.greatest(day, F.lit(FEED_PERIOD.start - timedelta(days=1))))
+
+
 _SOURCE_FILE = _columns(source_file=(STRING, "Monthly file that the record came in"))
 _FILE_PATH = _columns(file_path=(STRING, "Weather file that the row came from"))
 
@@ -238,13 +245,13 @@ DAILY_SUMMARY = Table(
         max_fare=(DOUBLE, "Highest fare"),
     ),
     key=("pickup_date", "pickup_location_id"),
-    partition_by="pickup_year",
-    partition_value=lambda: F.year("pickup_date").cast("string"),
+    partition_by="month",
+    partition_value=lambda: _month_of("pickup_date"),
 )
 
 DAILY_CONTRIBUTIONS = Table(
     "daily_zone_contributions",
-    "What each monthly file adds to daily_zone_summary",
+    "What each monthly file adds to daily_zone_summary; its rejected records have no date",
     _columns(
         *_SOURCE_FILE,
         *_DAY_AND_ZONE_TOTALS,
@@ -309,8 +316,8 @@ ZONE_DEMAND = Table(
         fare_total=(DOUBLE, "Sum of their fares"),
     ),
     key=("window_start", "pickup_location_id"),
-    partition_by="year",
-    partition_value=lambda: _year_of("window_start"),
+    partition_by="month",
+    partition_value=lambda: _month_of(clock.utc_date("window_start")),
 )
 
 RAIN_SPELLS = Table(

@@ -12,6 +12,7 @@ is ever deleted. A table takes one writer at a time.
 
 from __future__ import annotations
 
+import bisect
 import json
 import uuid
 from collections.abc import Callable, Collection
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fareweather.errors import EmptyLoadError
-from fareweather.session import scratch_folder
+from fareweather.session import WRITE_SETTINGS, scratch_folder, settings_changed
 from fareweather.sources.filesystem import Folder
 
 # The folder name that Spark gives an empty partition value.
@@ -66,8 +67,12 @@ class Draft:
     """Rows that are written, and can be checked, but that readers do not see yet."""
 
     table: Table
-    folders: list[str]
-    row_count: int
+    folders: list[str] = field(default_factory=list)
+    row_count: int = 0
+
+    @property
+    def partitions(self) -> set[str]:
+        return {_partition_of(name) for name in self.folders}
 
     def require_rows(self) -> Draft:
         if not self.row_count:
@@ -116,7 +121,7 @@ class Warehouse:
 
     def clear(self, table: Table) -> None:
         if not self.is_empty(table):
-            self.publish(Draft(table, folders=[], row_count=0))
+            self.publish(Draft(table))
 
     def draft(self, table: Table, rows: DataFrame, compact: bool = False) -> Draft:
         """Write ``rows`` out of readers' sight.
@@ -131,8 +136,9 @@ class Warehouse:
         if compact:
             rows = rows.hint("rebalance", *partition_by)
         written, target = Observation(), f"write={uuid.uuid4().hex}"
-        writer = rows.observe(written, F.count("*").alias("rows")).write
-        writer.parquet(self.folder.path(f"{table.name}/{target}"), partitionBy=partition_by or None)
+        writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(partition_by)
+        with settings_changed(rows.sparkSession, WRITE_SETTINGS):
+            writer.parquet(self.folder.path(f"{table.name}/{target}"))
         row_count = written.get["rows"]
         if not partition_by:
             return Draft(table, [target] if row_count else [], row_count)
@@ -159,8 +165,7 @@ class Warehouse:
             "folders": kept + draft.folders,
             "batches": before.batches | ({batch.stream: batch.number} if batch else {}),
         }
-        pointer = f"{table.name}/_published/{before.number + 1:010d}.json"
-        self.folder.create_text(pointer, json.dumps(content))
+        self.folder.create_text(_pointer(table, before.number + 1), json.dumps(content))
         self._scan(table, content["folders"]).createOrReplaceTempView(table.name)
 
     def superseded_folders(self, table: Table) -> list[str]:
@@ -170,11 +175,18 @@ class Warehouse:
         return [self.folder.path(f"{table.name}/{name}") for name in writes if name not in used]
 
     def _current(self, table: Table) -> _Version:
-        pointers = self.folder.names_in(f"{table.name}/_published")
-        if not pointers:
+        """Versions are numbered without gaps, so the last of thousands takes a few probes."""
+
+        def is_unused(number: int) -> bool:
+            return not self.folder.exists(_pointer(table, number))
+
+        unused = 1
+        while not is_unused(unused):
+            unused *= 2
+        if unused == 1:
             return _Version()
-        content = json.loads(self.folder.read_text(f"{table.name}/_published/{pointers[-1]}"))
-        return _Version(int(pointers[-1].removesuffix(".json")), **content)
+        last = bisect.bisect_left(range(unused), True, lo=unused // 2 + 1, key=is_unused) - 1
+        return _Version(last, **json.loads(self.folder.read_text(_pointer(table, last))))
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         """Written folders never change, so the last scan of each table is kept and reused."""
@@ -197,6 +209,10 @@ class Warehouse:
         return table.conform(rows)
 
 
+def _pointer(table: Table, number: int) -> str:
+    return f"{table.name}/_published/{number:010d}.json"
+
+
 def _partition_of(folder: str) -> str:
     value = folder.rpartition("=")[2]
     return "" if value == _BLANK_PARTITION else unquote(value)

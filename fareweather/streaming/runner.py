@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareweather.session import runs_in_one_process
+from fareweather.session import runs_in_one_process, settings_changed
 from fareweather.sources.warehouse import Batch, Warehouse
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -30,7 +29,8 @@ def catch_up(
         .option("checkpointLocation", warehouse.folder.path(f"_streams/{name}"))
         .trigger(availableNow=True)
     )
-    with _one_partition_per_local_core(warehouse.spark):
+    spark = warehouse.spark
+    with settings_changed(spark, {_SHUFFLE_PARTITIONS: _state_partitions(spark)}):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -38,17 +38,12 @@ def catch_up(
         query.stop()
 
 
-@contextmanager
-def _one_partition_per_local_core(spark: SparkSession) -> Iterator[None]:
+def _state_partitions(spark: SparkSession) -> int:
     """State partitions are fixed at a stream's first start, and each writes files every batch.
 
     A cluster's setting is left alone; one machine gains nothing from more of them than cores.
     """
-    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+    configured = int(spark.conf.get(_SHUFFLE_PARTITIONS))
     if runs_in_one_process(spark):
-        cores = spark.sparkContext.defaultParallelism
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), cores))
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+        return min(configured, spark.sparkContext.defaultParallelism)
+    return configured

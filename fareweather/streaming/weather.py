@@ -15,7 +15,8 @@ from fareweather.functions.weather import (
 )
 from fareweather.operators import documents, series, weather
 from fareweather.operators.documents import READING
-from fareweather.plans.merging import cached, merge, partitions_of, upsert
+from fareweather.plans.merging import merge, partitions_of, upsert
+from fareweather.session import cached
 from fareweather.sources import inputs
 from fareweather.sources.tables import (
     DIM_WEATHER,

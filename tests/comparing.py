@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from datetime import datetime
 from pathlib import Path
@@ -9,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructType
 
 INPUT_TABLES = (
     "taxi_trips",
@@ -56,6 +58,31 @@ def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | pa.Ta
             assert all(map(_close, got.values(), wanted.values())), f"{got}, expected {wanted}"
 
 
+def parsed_by_python(text: str | None, shape: StructType) -> dict | None:
+    """What strict typing should make of a text, according to Python's own JSON parser."""
+    try:
+        # int refuses NaN and Infinity, as standard JSON does.
+        return _declared(json.loads(text or "", parse_constant=int), shape)
+    except ValueError:
+        return None
+
+
+def _declared(value, kind):
+    if isinstance(kind, StructType):
+        if isinstance(value, dict):
+            return {part.name: _declared(value.get(part.name), part.dataType) for part in kind}
+    elif isinstance(kind, ArrayType):
+        if isinstance(value, list):
+            return [_declared(element, kind.elementType) for element in value]
+    elif isinstance(kind, StringType):
+        return value if isinstance(value, str) else None
+    elif isinstance(kind, DoubleType):
+        return float(value) if type(value) in (int, float) else None
+    elif type(value) is int and abs(value) < 2 ** (31 if isinstance(kind, IntegerType) else 63):
+        return value
+    return None
+
+
 def _close(got, wanted) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         both_nan = math.isnan(got) and math.isnan(wanted)

@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from fareweather.operators import series
 from fareweather.operators.copies import count_copies, number_copies, with_stable_id
-from fareweather.operators.joins import BROADCAST_LIMIT_BYTES, join_as_of, join_lookup
+from fareweather.operators.joins import (
+    BROADCAST_LIMIT_BYTES,
+    join_as_of,
+    join_lookup,
+    thinned_to_keys,
+)
 from tests.comparing import assert_same_rows, column_of
 
 
@@ -35,6 +40,20 @@ def test_lookup_over_the_limit_is_salted_instead_of_broadcast(spark, how):
         assert_same_rows(joined, rows.join(lookup, "key", how))
 
 
+def test_a_small_summary_of_a_large_table_is_still_broadcast(spark):
+    lookup = spark.range(100_000).groupBy((F.col("id") % 3).alias("id")).count()
+    joined = join_lookup(spark.range(4), lookup, "id", broadcast_limit=10_000)
+    assert "broadcast" in plan_of(joined)
+    assert column_of(joined, "count") == [None, 33_333, 33_333, 33_334]
+
+
+@pytest.mark.parametrize(("limit", "kept"), [(10_000, [None, 2]), (10, [None, 1, 2, 3])])
+def test_thinning_never_loses_a_wanted_row(spark, limit, kept):
+    rows = spark.range(4).selectExpr("nullif(id, 0) AS key")
+    wanted = rows.where("key IS NULL OR key = 2")
+    assert column_of(thinned_to_keys(rows, wanted, ["key"], limit), "key") == kept
+
+
 @pytest.mark.parametrize(
     ("bucket", "limit"), [(7, BROADCAST_LIMIT_BYTES), (100, BROADCAST_LIMIT_BYTES), (10, 0)]
 )

@@ -112,6 +112,11 @@ def test_incremental_load_takes_only_new_files(spark, inputs, warehouse, output)
     assert first_files < set(warehouse.read(tables.FACT_TRIPS).inputFiles())
 
 
+def test_an_empty_history_still_counts_as_the_first_run(spark, inputs):
+    ledger = plans.trip_incremental_load(spark, inputs(trips=[trip(source_file=LATER_FILE)]))
+    assert column_of(ledger, "load_run") == [2]
+
+
 def test_stop_between_rows_and_ledger_loses_and_doubles_nothing(spark, inputs, warehouse, output):
     data = inputs(trips=[trip(), trip(source_file=LATER_FILE)])
     with stopped(tables.TRIP_FILE_LEDGER):
@@ -159,6 +164,14 @@ def test_stopped_or_repeated_delivery_counts_nothing_twice(spark, inputs, wareho
     assert len(files_before & set(summary.inputFiles())) == 1
 
 
+def test_a_delivery_rewrites_only_its_own_months(spark, inputs, warehouse):
+    update_daily_summary(warehouse, read_trips(spark, inputs(trips=[trip("2023-04-30")])))
+    april = warehouse.read(tables.DAILY_SUMMARY).inputFiles()
+    may = inputs(trips=[trip("2023-05-01", source_file=LATER_FILE)])
+    update_daily_summary(warehouse, read_trips(spark, may))
+    assert set(april) < set(warehouse.read(tables.DAILY_SUMMARY).inputFiles())
+
+
 def test_quarantined_and_valid_records_make_up_the_input(spark, odd, warehouse, output):
     for _ in range(2):
         quality.trip_quarantine(spark, odd, output=output)

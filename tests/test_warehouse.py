@@ -2,14 +2,15 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fareweather.plans.merging import merge, upsert
 from fareweather.sources.filesystem import Folder
-from fareweather.sources.schemas import BIGINT, STRING, struct
+from fareweather.sources.schemas import BIGINT, STRING, TIMESTAMP, struct
 from fareweather.sources.tables import FACT_TRIPS
-from fareweather.sources.warehouse import Batch, Table, Warehouse
+from fareweather.sources.warehouse import Batch, Draft, Table, Warehouse
 from tests.comparing import column_of
 
 SHELVES = Table(
@@ -38,6 +39,21 @@ def test_readers_see_the_old_table_until_the_new_one_is_published(warehouse, she
     assert column_of(first, "stock") == [1]
 
 
+def test_the_latest_version_is_found_however_many_there_are(warehouse):
+    for number in range(20):
+        assert not warehouse.has_taken(SHELVES, Batch("north", number))
+        warehouse.publish(Draft(SHELVES), batch=Batch("north", number))
+        assert warehouse.has_taken(SHELVES, Batch("north", number))
+
+
+def test_times_are_stored_with_statistics_and_the_session_is_left_alone(spark, warehouse):
+    settings = spark.conf.getAll
+    times = Table("times", "", struct(time=TIMESTAMP))
+    (path,) = warehouse.replace(times, spark.sql("SELECT now() AS time")).inputFiles()
+    assert pq.read_metadata(path).row_group(0).column(0).physical_type == "INT64"
+    assert spark.conf.getAll == settings
+
+
 def test_failed_write_leaves_the_table(spark, warehouse, output, shelves):
     warehouse.replace(SHELVES, shelves(("a", 1, 1)))
     failing = shelves(("a", 1, 2)).withColumn("stock", F.raise_error("disk full").cast("bigint"))

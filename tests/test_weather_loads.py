@@ -1,9 +1,6 @@
 """Loads of the weather dimension and archive, and strict reading of JSON."""
 
-import json
-
 import pytest
-from pyspark.sql.types import ArrayType, DoubleType, IntegerType, StringType, StructType
 
 from fareweather import datasets, plans, quality
 from fareweather.errors import EmptyLoadError
@@ -12,7 +9,7 @@ from fareweather.sources import tables
 from fareweather.sources.inputs import read_weather_files
 from fareweather.sources.schemas import WEATHER_DOCUMENT
 from tests.builders import archived, at, deliver, document, fetched, stopped
-from tests.comparing import assert_same_rows, column_of, rows_of, run_sql
+from tests.comparing import assert_same_rows, column_of, parsed_by_python, rows_of, run_sql
 
 # Broken bodies in this module are made up for the tests.
 CUT_OFF = '{"dt": 1641196800, "main": {"te'
@@ -86,23 +83,6 @@ def test_stopped_merge_is_retried_and_a_second_one_changes_nothing(spark, inputs
     assert_same_rows(second.drop("action"), first.drop("action"))
 
 
-def declared_value(value, kind):
-    """What the archive should hold for a value that Python's own parser read."""
-    if isinstance(kind, StructType):
-        if isinstance(value, dict):
-            return {part.name: declared_value(value.get(part.name), part.dataType) for part in kind}
-    elif isinstance(kind, ArrayType):
-        if isinstance(value, list):
-            return [declared_value(element, kind.elementType) for element in value]
-    elif isinstance(kind, StringType):
-        return value if isinstance(value, str) else None
-    elif isinstance(kind, DoubleType):
-        return float(value) if type(value) in (int, float) else None
-    elif type(value) is int and abs(value) < 2 ** (31 if isinstance(kind, IntegerType) else 63):
-        return value
-    return None
-
-
 @pytest.mark.parametrize("data", ["city", "odd"])
 def test_archive_holds_every_document_and_sets_the_rest_aside(
     spark, request, warehouse, output, data
@@ -110,10 +90,7 @@ def test_archive_holds_every_document_and_sets_the_rest_aside(
     data_dir = request.getfixturevalue(data)
     documents, rejects = [], []
     for file in rows_of(run_sql(data_dir, "SELECT file_path, body FROM weather_files")):
-        try:
-            fields = declared_value(json.loads(file["body"] or ""), WEATHER_DOCUMENT)
-        except ValueError:
-            fields = None
+        fields = parsed_by_python(file["body"], WEATHER_DOCUMENT)
         if fields and fields["dt"] is not None:
             documents.append({"file_path": file["file_path"], **fields})
         else:
