@@ -22,6 +22,7 @@ from fareweather.analytics.durations import (
     duration_distribution,
     duration_percentiles,
 )
+from fareweather.analytics.fares import monthly_tariff
 from fareweather.analytics.routes import (
     approx_busiest_routes,
     approx_distinct_routes,
@@ -53,11 +54,13 @@ from fareweather.analytics.weather import (
 from fareweather.analytics.weather_impact import (
     behaviour_by_weather,
     rain_demand_lift,
+    rain_onset_response,
     route_rain_delay,
     temperature_at_peaks,
+    temperature_demand_curve,
     wind_rain_effect,
 )
-from fareweather.analytics.zones import key_zones, revenue_subtotals
+from fareweather.analytics.zones import key_zones, revenue_subtotals, zone_balance
 
 __all__ = [
     "approx_busiest_routes",
@@ -73,11 +76,13 @@ __all__ = [
     "duration_percentiles",
     "hourly_demand_weather",
     "key_zones",
+    "monthly_tariff",
     "payment_mix",
     "peak_hours",
     "premium_customer_hours",
     "profile_versus_actual_weather",
     "rain_demand_lift",
+    "rain_onset_response",
     "revenue_subtotals",
     "route_rain_delay",
     "rush_hour_comparison",
@@ -85,6 +90,7 @@ __all__ = [
     "sample_ratio_report",
     "sampled_hourly_estimates",
     "temperature_at_peaks",
+    "temperature_demand_curve",
     "tips_by_distance",
     "top_customers",
     "trip_stable_sample",
@@ -96,6 +102,7 @@ __all__ = [
     "weather_profile",
     "weather_tips",
     "wind_rain_effect",
+    "zone_balance",
     "zone_flow_matrix",
     "zone_flow_rank",
     "zone_travel_times",

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareweather import datasets
@@ -63,25 +63,13 @@ def wind_rain_effect(
     spark: SparkSession, data_dir: str, *, period: Period = FEED_PERIOD
 ) -> DataFrame:
     """Trips per hour and their speed, by weather category and wind; tripless hours count too."""
-    traffic = (
-        datasets.valid_trips(spark, data_dir)
-        .where(period.holds("pickup_datetime"))
-        .groupBy(clock.hour_start("pickup_datetime").alias("hour_start"))
-        .agg(
-            F.count("*").alias("trips"),
-            F.sum("trip_duration_minutes").alias("minutes"),
-            F.sum("distance_km").alias("km"),
-        )
-    )
     return (
-        datasets.archived_hours(spark, data_dir)
-        .where(period.holds("hour_start"))
-        .join(traffic, "hour_start", "left")
+        _observed_hours_with_traffic(spark, data_dir, period)
         .groupBy("weather_category", wind_band(F.col("wind_speed")).alias("wind_band"))
         .agg(
             F.count("*").alias("num_hours"),
-            total("trips").alias("num_trips"),
-            (total("trips") / F.count("*")).alias("trips_per_hour"),
+            F.sum("trips").alias("num_trips"),
+            F.avg("trips").alias("trips_per_hour"),
             (F.sum("minutes") / F.sum("trips")).alias("avg_trip_duration"),
             (60 * F.sum("km") / F.sum("minutes")).alias("speed_kmh"),
         )
@@ -95,7 +83,7 @@ def rain_demand_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     trip in a peer adds r / d to the expected trips, which is the same sum.
     """
     peers = Window.partitionBy(clock.month_start("hour_start"), clock.hour_of_day("hour_start"))
-    rainy, dry = F.col("weather_category") == RAINY, F.col("weather_category").isin(CLEAR, OTHER)
+    rainy, dry = _is_rainy(), _is_dry()
     rainy_hours, dry_hours = F.count_if(rainy).over(peers), F.count_if(dry).over(peers)
     hours = datasets.archived_hours(spark, data_dir).select(
         "hour_start",
@@ -113,12 +101,65 @@ def rain_demand_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rain_onset_response(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    period: Period = FEED_PERIOD,
+    hours_before: int = 3,
+    hours_after: int = 6,
+) -> DataFrame:
+    """How fast does demand answer rain, and for how long? Its lift in the hours around each onset.
+
+    An onset is a rainy hour right after a dry one. Expected trips are the mean of the dry hours
+    of the same month and time slot; hours without weather or without such peers are left out.
+    """
+    peers = Window.partitionBy(clock.month_start("hour_start"), clock.time_slot("hour_start"))
+    hours = (
+        _observed_hours_with_traffic(spark, data_dir, period)
+        .withColumn("expected", F.avg(F.when(_is_dry(), F.col("trips"))).over(peers))
+        .where("expected IS NOT NULL")
+    )
+    weather = datasets.archived_hours(spark, data_dir)
+    after_dry = weather.where(_is_dry()).select(_hours_later(F.lit(1)))
+    around_onsets = (
+        weather.where(_is_rainy())
+        .join(after_dry, "hour_start", "left_semi")
+        .withColumn("offset", F.explode(F.sequence(F.lit(-hours_before), F.lit(hours_after))))
+        .select(F.col("offset").alias("hours_from_onset"), _hours_later(F.col("offset")))
+    )
+    return (
+        around_onsets.join(hours, "hour_start")
+        .groupBy("hours_from_onset")
+        .agg(F.avg(_is_rainy().cast("int")).alias("rainy_share"), *_lift_measures())
+    )
+
+
+def temperature_demand_curve(
+    spark: SparkSession, data_dir: str, *, period: Period = FEED_PERIOD, band_degrees: int = 5
+) -> DataFrame:
+    """Does cold or heat fill cabs? Trips per temperature band against those usual for their time.
+
+    Only dry hours with a temperature count, so that rain and snow do not pass for cold. Expected
+    trips are the mean of those hours in the same month and time slot.
+    """
+    peers = Window.partitionBy(clock.month_start("hour_start"), clock.time_slot("hour_start"))
+    return (
+        _observed_hours_with_traffic(spark, data_dir, period)
+        .where(_is_dry() & F.isnotnull("temperature"))
+        .withColumn("expected", F.avg("trips").over(peers))
+        .withColumn("band", F.floor(F.col("temperature") / band_degrees))
+        .groupBy((F.col("band") * float(band_degrees)).alias("band_start"))
+        .agg(*_lift_measures())
+    )
+
+
 def route_rain_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route's exact median minutes in rain and in clear weather, and their ratio."""
     hours = (
         datasets.archived_hours(spark, data_dir)
         .where(F.col("weather_category").isin(RAINY, CLEAR))
-        .select("hour_start", (F.col("weather_category") == RAINY).alias("in_rain"))
+        .select("hour_start", _is_rainy().alias("in_rain"))
     )
     trips = with_pickup_hour_weather(routed(datasets.valid_trips(spark, data_dir)), hours, "inner")
     in_rain = F.col("in_rain")
@@ -134,3 +175,41 @@ def route_rain_delay(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("rainy_trips > 0 AND clear_trips > 0")
         .withColumn("delay_ratio", F.col("rainy_median_minutes") / F.col("clear_median_minutes"))
     )
+
+
+def _observed_hours_with_traffic(spark: SparkSession, data_dir: str, period: Period) -> DataFrame:
+    """The period's hours that have weather, with their ``trips`` and those trips' totals."""
+    traffic = (
+        datasets.valid_trips(spark, data_dir)
+        .where(period.holds("pickup_datetime"))
+        .groupBy(clock.hour_start("pickup_datetime").alias("hour_start"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.sum("trip_duration_minutes").alias("minutes"),
+            F.sum("distance_km").alias("km"),
+        )
+    )
+    observed = datasets.archived_hours(spark, data_dir).where(period.holds("hour_start"))
+    return observed.join(traffic, "hour_start", "left").fillna(0, "trips")
+
+
+def _lift_measures() -> list[Column]:
+    return [
+        F.count("*").alias("num_hours"),
+        F.sum("trips").alias("num_trips"),
+        F.sum("expected").alias("expected_trips"),
+        F.try_divide(F.sum("trips"), F.sum("expected")).alias("lift"),
+    ]
+
+
+def _hours_later(hours: Column) -> Column:
+    seconds = F.unix_seconds("hour_start") + hours * clock.HOUR
+    return F.timestamp_seconds(seconds).alias("hour_start")
+
+
+def _is_rainy() -> Column:
+    return F.col("weather_category") == RAINY
+
+
+def _is_dry() -> Column:
+    return F.col("weather_category").isin(CLEAR, OTHER)

@@ -1,4 +1,4 @@
-"""Where the takings come from."""
+"""Where the takings come from, and where cabs run short."""
 
 from __future__ import annotations
 
@@ -40,6 +40,31 @@ def key_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def zone_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where do empty cabs pile up or run short? Pickups and dropoffs per zone and hour of the day.
+
+    A dropoff counts in the hour in which it happens. ``surplus_since_midnight`` adds up the
+    zone's ``net_inflow`` over the day: the cabs that must leave, or if negative come, empty.
+    """
+    ends = F.stack(
+        F.lit(2),
+        *("pickup_location_id", "pickup_hour", F.lit(-1)),
+        *("dropoff_location_id", clock.hour_of_day("dropoff_datetime"), F.lit(1)),
+    )
+    over_the_day = Window.partitionBy("location_id").orderBy("hour_of_day")
+    return (
+        datasets.valid_trips(spark, data_dir)
+        .select(ends.alias("location_id", "hour_of_day", "cabs"))
+        .groupBy("location_id", "hour_of_day")
+        .agg(
+            F.count_if(F.col("cabs") < 0).alias("pickups"),
+            F.count_if(F.col("cabs") > 0).alias("dropoffs"),
+            F.sum("cabs").alias("net_inflow"),
+        )
+        .withColumn("surplus_since_midnight", F.sum("net_inflow").over(over_the_day))
+    )
+
+
 def revenue_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and takings by month, district and observed weather, with every subtotal.
 

@@ -47,6 +47,11 @@ def is_weekend(moment: Column | str) -> Column:
     return day_of_week(moment).isin(SUNDAY, SATURDAY)
 
 
+def time_slot(moment: Column | str) -> Column:
+    """The hour of the day, counted from 24 on weekends, whose days have another rhythm."""
+    return hour_of_day(moment) + 24 * is_weekend(moment).cast("int")
+
+
 def month_start(moment: Column | str) -> Column:
     """First day of the month, as a date: a cheaper grouping key than its label."""
     return F.trunc(utc_date(moment), "month")

@@ -20,6 +20,11 @@ def two_places(value: Column | str, digits: int = 10) -> Column:
     return settled(value).try_cast(f"decimal({digits},2)")
 
 
+def clamp(value: Column, lowest: float, highest: float) -> Column:
+    """The nearest value between the limits; null gives the lowest and NaN the highest."""
+    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))
+
+
 def total(value: Column | str) -> Column:
     """``sum`` that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))

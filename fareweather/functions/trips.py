@@ -46,6 +46,16 @@ def amount_spent() -> Column:
     return F.col("fare_amount") + F.coalesce("tip_amount", F.lit(0.0))
 
 
+def file_month() -> Column:
+    """First day of the month that ends the name of a record's file; null if none does."""
+    return F.regexp_extract("source_file", r"(\d{4}-\d\d)\.parquet\z", 1).try_cast("date")
+
+
+def is_refund() -> Column:
+    """A refund repeats the record of a ride with the amounts negated."""
+    return F.col("fare_amount") < 0
+
+
 @cache
 def measures() -> tuple[Column, ...]:
     """Every derived column of a trip, named as in the fact table."""

@@ -12,6 +12,9 @@ CLEAR, RAINY, SNOWY, STORMY, OTHER = "Clear", "Rainy", "Snowy", "Stormy", "Other
 # The label for anything that a lookup could not name: weather, a district, a condition.
 UNKNOWN = "Unknown"
 
+# The conditions that the feed reports, as it normally spells them.
+CONDITIONS = ("Clear", "Clouds", "Drizzle", "Fog", "Mist", "Rain", "Snow", "Thunderstorm")
+
 CategoryMap = Mapping[str, Sequence[str]]
 
 # The reported conditions in each category. Backfills, models and analyses use the first map;

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fareweather import datasets
 from fareweather.functions import clock
 from fareweather.functions.numbers import fingerprint
-from fareweather.learning.linear import precipitation, time_slot
+from fareweather.learning.linear import precipitation
 from fareweather.operators.joins import join_lookup
 from fareweather.operators.trips import ROUTE
 from fareweather.session import materialize
@@ -103,7 +103,7 @@ def _aspects() -> list[_Aspect]:
             "minutes",
             measured=minutes,
             unit=1 + km,
-            peer_groups=[[length, time_slot("pickup_datetime"), precipitation()], [length]],
+            peer_groups=[[length, clock.time_slot("pickup_datetime"), precipitation()], [length]],
             least_spread=0.15,
             too_low="too_fast",
             too_high="meter_left_on",

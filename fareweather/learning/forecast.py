@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fareweather import datasets
 from fareweather.functions import clock
 from fareweather.functions.clock import FEED_PERIOD, Period
-from fareweather.learning.linear import LinearModel, precipitation, time_slot
+from fareweather.learning.linear import LinearModel, precipitation
 from fareweather.operators import series
 from fareweather.operators.joins import join_lookup
 from fareweather.operators.trips import with_district
@@ -49,8 +49,8 @@ def hourly_demand_forecast(
     hours = _district_hours(spark, data_dir, period, cutoff).withColumns(
         {
             "seasons_ago": F.greatest(F.floor((-seconds_ahead - 1) / _SEASON_SECONDS), F.lit(0)),
-            "time_slot": time_slot("hour_start"),
-            "district_slot": F.concat_ws(" ", "district", time_slot("hour_start")),
+            "time_slot": clock.time_slot("hour_start"),
+            "district_slot": F.concat_ws(" ", "district", clock.time_slot("hour_start")),
         }
     )
     cells = (

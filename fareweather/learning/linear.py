@@ -12,7 +12,6 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareweather.functions import clock
 from fareweather.functions.weather import RAINY, SNOWY
 from fareweather.session import cached, materialize
 
@@ -122,16 +121,7 @@ def cell_weight() -> Column:
     return F.sqrt(F.count("*"))
 
 
-def time_slot(moment: str) -> Column:
-    """The hour of the day, counted from 24 on weekends, whose days have another rhythm."""
-    return clock.hour_of_day(moment) + 24 * clock.is_weekend(moment).cast("int")
-
-
 def precipitation() -> Column:
     """'Rainy' or 'Snowy' from ``weather_category``; any other weather, or none, counts as dry."""
     category = F.col("weather_category")
     return F.when(category.isin(RAINY, SNOWY), category).otherwise("Dry")
-
-
-def clamp(value: Column, lowest: float, highest: float) -> Column:
-    return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from fareweather import datasets
 from fareweather.functions import clock
-from fareweather.functions.numbers import settled
+from fareweather.functions.numbers import clamp, settled
 from fareweather.functions.trips import MAX_MINUTES
-from fareweather.learning.linear import LinearModel, cell_weight, clamp, precipitation, time_slot
+from fareweather.learning.linear import LinearModel, cell_weight, precipitation
 from fareweather.operators.marts import HIGH_VALUE
 from fareweather.operators.trips import ROUTE, card_trips_with_tip
 from fareweather.operators.weather import with_last_known_weather
@@ -53,7 +53,7 @@ def trip_duration_model(
         datasets.valid_trips(spark, data_dir), datasets.archived_observations(spark, data_dir)
     ).withColumns(
         {
-            "time_slot": time_slot("pickup_datetime"),
+            "time_slot": clock.time_slot("pickup_datetime"),
             "precipitation": precipitation(),
             "log_km": log_km,
             "log_km_squared": log_km * log_km,

@@ -1,12 +1,13 @@
 """Audits of the raw inputs and tests of the warehouse's data."""
 
 from fareweather.quality.data_tests import warehouse_tests
+from fareweather.quality.deliveries import trip_lateness_report, trip_measure_drift
+from fareweather.quality.revenue import revenue_reconciliation, trip_refund_matching
 from fareweather.quality.trips import (
     fact_profile,
     trip_dedupe,
     trip_file_audit,
     trip_quarantine,
-    trip_refund_matching,
     trip_reissue_diff,
     trip_reject_report,
 )
@@ -18,12 +19,16 @@ from fareweather.quality.weather import (
     weather_outages,
     weather_repeat_conflicts,
     weather_schema_survey,
+    weather_value_repairs,
 )
 
 __all__ = [
     "fact_profile",
+    "revenue_reconciliation",
     "trip_dedupe",
     "trip_file_audit",
+    "trip_lateness_report",
+    "trip_measure_drift",
     "trip_quarantine",
     "trip_refund_matching",
     "trip_reissue_diff",
@@ -36,4 +41,5 @@ __all__ = [
     "weather_outages",
     "weather_repeat_conflicts",
     "weather_schema_survey",
+    "weather_value_repairs",
 ]

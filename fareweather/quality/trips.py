@@ -11,8 +11,7 @@ from fareweather import datasets
 from fareweather.errors import DataCheckError
 from fareweather.functions import clock
 from fareweather.functions.numbers import total
-from fareweather.functions.trips import broken_rules, is_valid
-from fareweather.operators.joins import thinned_to_keys
+from fareweather.functions.trips import broken_rules, file_month, is_valid
 from fareweather.sources import inputs
 from fareweather.sources.tables import SCREENED_TRIPS, TRIP_RECORD
 from fareweather.sources.warehouse import Warehouse
@@ -21,16 +20,6 @@ log = logging.getLogger(__name__)
 
 VALID, QUARANTINE = "valid", "quarantine"
 
-# A refund repeats these values of the trip that it cancels.
-_REFUND_MATCH = (
-    "vendor_id",
-    "pickup_datetime",
-    "dropoff_datetime",
-    "pickup_location_id",
-    "dropoff_location_id",
-    "trip_distance",
-)
-
 
 def trip_reject_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per monthly file and validity rule, the records that break it, and that break it first."""
@@ -97,16 +86,15 @@ def trip_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.isnull("tip_amount")).alias("null_tip"),
         )
     )
-    named_month = F.regexp_extract("source_file", r"(\d{4}-\d\d)\.parquet\z", 1).try_cast("date")
-    month, file_month, rows = F.col("month"), F.col("file_month"), F.col("rows")
+    month, named, rows = F.col("month"), F.col("file_month"), F.col("rows")
     return (
-        months.withColumn("file_month", named_month)
+        months.withColumn("file_month", file_month())
         .groupBy("source_file", "file_month")
         .agg(
             F.sum(rows).alias("num_rows"),
-            total(F.when(month == file_month, rows)).alias("in_month"),
-            total(F.when(month < file_month, rows)).alias("before_month"),
-            total(F.when(month > file_month, rows)).alias("after_month"),
+            total(F.when(month == named, rows)).alias("in_month"),
+            total(F.when(month < named, rows)).alias("before_month"),
+            total(F.when(month > named, rows)).alias("after_month"),
             F.min("first_pickup").alias("first_pickup"),
             F.max("last_pickup").alias("last_pickup"),
             total(F.when(month.isNull(), rows)).alias("null_pickup"),
@@ -153,27 +141,3 @@ def trip_reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         total(F.when(old > 0, old * fare)).alias("old_fare_total"),
         total(F.when(new > 0, new * fare)).alias("new_fare_total"),
     )
-
-
-def trip_refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per month, the refunds that cancel a loaded trip, and the revenue overstated by that.
-
-    Validation drops a refund's negative fare but keeps the charge. Pairs are counted from the
-    two group sizes, never formed, so many equal records cost no more than one.
-    """
-    records, is_refund = inputs.read_trips(spark, data_dir), F.col("fare_amount") < 0
-    groups = (
-        thinned_to_keys(records, records.where(is_refund), _REFUND_MATCH)
-        .where(is_refund | is_valid())
-        .groupBy(*_REFUND_MATCH, F.abs("fare_amount").alias("fare"))
-        .agg(F.count_if(is_refund).alias("refunds"), F.count_if(~is_refund).alias("charges"))
-        .where("refunds > 0")
-    )
-    pairs = F.least("refunds", "charges")
-    month = clock.month_label(clock.utc_date("pickup_datetime"))
-    return groups.groupBy(month.alias("pickup_month")).agg(
-        F.sum("refunds").alias("refunds"),
-        F.sum(pairs).alias("matched_refunds"),
-        (F.sum("refunds") - F.sum(pairs)).alias("unmatched_refunds"),
-        total(F.when(pairs > 0, pairs * F.col("fare"))).alias("overstated_fare"),
-    )

@@ -9,13 +9,23 @@ from fareweather import datasets
 from fareweather.functions import clock
 from fareweather.functions.clock import FEED_PERIOD, Period
 from fareweather.functions.numbers import total
-from fareweather.functions.weather import STANDARD_CATEGORIES, STORM_AWARE_CATEGORIES, categorise
+from fareweather.functions.weather import (
+    CONDITIONS,
+    STANDARD_CATEGORIES,
+    STORM_AWARE_CATEGORIES,
+    categorise,
+)
 from fareweather.operators import documents, series
 from fareweather.operators.json_fields import field_census
 from fareweather.sources import inputs
 from fareweather.sources.tables import WEATHER_QUARANTINE
 from fareweather.sources.warehouse import Warehouse
 
+# What a city's station can measure: degrees Celsius, percent, and metres per second.
+PLAUSIBLE_RANGES = {"temperature": (-60, 60), "humidity": (0, 100), "wind_speed": (0, 75)}
+
+_FREEZING_IN_KELVIN = 273.15
+
 
 def weather_bad_files(
     spark: SparkSession, data_dir: str, *, output: str | None = None
@@ -96,6 +106,33 @@ def weather_repeat_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def weather_value_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents with well-typed but implausible values, and what can be put right.
+
+    The loads keep values as reported, so one reading in kelvin spoils a mean, and 'RAIN' falls
+    under 'Other'. ``faults`` names the doubtful columns. A repaired value is null if the reported
+    one cannot be explained.
+    """
+    temperature, condition = F.col("temperature"), F.col("weather_condition")
+    plausible = {name: F.col(name).between(*limits) for name, limits in PLAUSIBLE_RANGES.items()}
+    plausible["weather_condition"] = condition.isin(*CONDITIONS)
+    in_celsius = [
+        F.when(reading.between(*PLAUSIBLE_RANGES["temperature"]), reading)
+        for reading in (temperature, temperature - _FREEZING_IN_KELVIN)
+    ]
+    respelled = [F.when(F.lower(F.trim(condition)) == name.lower(), name) for name in CONDITIONS]
+    checked = datasets.fetched_observations(spark, data_dir).select(
+        "file_path",
+        F.col("timestamp").alias("observed_at"),
+        F.concat_ws(",", *(F.when(~holds, name) for name, holds in plausible.items())).alias("faults"),
+        temperature,
+        F.coalesce(*in_celsius).alias("repaired_temperature"),
+        condition,
+        F.coalesce(*respelled).alias("repaired_condition"),
+    )
+    return checked.where("faults != ''")
+
+
 def weather_category_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reported condition, its category under both maps and the documents that report it."""
     condition = F.col("weather_condition")

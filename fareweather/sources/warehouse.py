@@ -15,6 +15,7 @@ from __future__ import annotations
 import bisect
 import json
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -119,6 +120,17 @@ class Warehouse:
         if not self.has_taken(table, batch):
             self.publish(self.draft(table, rows), replacing=(), batch=batch)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite into few files the partitions that appends have spread over several folders."""
+        folders = self._current(table).folders
+        if table.partition_by:
+            counts = Counter(map(_partition_of, folders))
+            spread = {partition for partition, count in counts.items() if count > 1}
+            if spread:
+                self.publish(self.draft(table, self.read(table, spread), compact=True), spread)
+        elif len(folders) > 1:
+            self.publish(self.draft(table, self.read(table), compact=True))
+
     def clear(self, table: Table) -> None:
         if not self.is_empty(table):
             self.publish(Draft(table))

@@ -27,6 +27,8 @@ measured_editions AS (
         date_trunc('hour', tpep_pickup_datetime) AS hour_start,
         tpep_pickup_datetime::DATE AS pickup_date,
         strftime(tpep_pickup_datetime, '%Y-%m') AS pickup_month,
+        try_cast(regexp_extract(source_file, '(\d{4}-\d\d)\.parquet$', 1) || '-01' AS DATE)
+            AS file_month,
         concat_ws(',',
             if(tpep_pickup_datetime IS NULL, 'pickup_time', NULL),
             if(tpep_dropoff_datetime IS NULL, 'dropoff_time', NULL),
@@ -142,6 +144,15 @@ archived_profile AS (
     GROUP BY ALL
 ),
 trips_with_weather AS (SELECT * FROM valid_trips LEFT JOIN archived_hours USING (hour_start)),
+observed_demand AS (
+    SELECT
+        hour_start, temperature, weather_category, count(pickup_datetime) AS trips,
+        strftime(hour_start, '%Y-%m %H ') || (isodow(hour_start) > 5) AS month_and_slot
+    FROM archived_hours
+    LEFT JOIN valid_trips USING (hour_start)
+    WHERE year(hour_start) IN (2022, 2023)
+    GROUP BY ALL
+),
 feed_hours AS (
     SELECT range AS hour_start
     FROM range(TIMESTAMP '2022-01-01', TIMESTAMP '2024-01-01', INTERVAL 1 HOUR)

@@ -12,6 +12,7 @@ from fareweather.operators import documents, marts
 from fareweather.operators.trips import fact_rows, valid_trips
 from fareweather.operators.weather import with_typical_weather
 from fareweather.plans.merging import merge, upsert
+from fareweather.session import materialize
 from fareweather.sources import inputs
 from fareweather.sources.tables import (
     HIGH_VALUE_CUSTOMERS,
@@ -36,7 +37,9 @@ def stream_trip_enrich(
     warehouse = Warehouse(spark, output)
     records = inputs.stream_trips(spark, data_dir, files_per_batch)
     facts = fact_rows(records, inputs.read_payment_types(spark, data_dir))
-    enriched = with_typical_weather(facts, datasets.archived_profile(spark, data_dir))
+    # Stored, the profile is worked out once per run instead of once per batch.
+    profile = materialize(datasets.archived_profile(spark, data_dir), "weekly-profile")
+    enriched = with_typical_weather(facts, profile)
 
     def store(trips: DataFrame, batch: Batch) -> None:
         warehouse.append(TRIP_ENRICHED, trips, batch)

@@ -1,5 +1,6 @@
 """Publishing tables, and merging into them."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -85,6 +86,17 @@ def test_replayed_batch_is_appended_once_per_stream(warehouse, shelves):
     assert column_of(warehouse.read(SHELVES), "stock") == [0, 0, 1]
 
 
+@pytest.mark.parametrize(("partition_by", "files"), [("shelf", 2), (None, 1)])
+def test_compaction_keeps_rows_and_the_memory_of_batches(warehouse, shelves, partition_by, files):
+    table = replace(SHELVES, partition_by=partition_by)
+    for number, shelf in enumerate("aab"):
+        warehouse.append(table, shelves((shelf, 1, number)), Batch("north", number))
+    warehouse.compact(table)
+    assert column_of(warehouse.read(table), "stock") == [0, 1, 2]
+    assert len(warehouse.read(table).inputFiles()) == files
+    assert warehouse.has_taken(table, Batch("north", 2))
+
+
 def test_replayed_batch_is_merged_once(warehouse, shelves):
     def add(stored, arriving):
         return stored.union(arriving).groupBy("shelf", "item").agg(F.sum("stock").alias("stock"))
