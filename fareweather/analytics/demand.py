@@ -137,7 +137,7 @@ def cabs_in_service(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_demand_trend(
     spark: SparkSession, data_dir: str, *, period: Period = FEED_PERIOD
 ) -> DataFrame:
-    """Trips per district and day, with a seven-day mean, the week-on-week ratio and the year's sum."""
+    """Trips per district and day, with a seven-day mean, week-on-week ratio and year to date."""
     trips = datasets.valid_trips(spark, data_dir).where(period.holds("pickup_datetime"))
     counts = (
         with_district(trips, inputs.read_zones(spark, data_dir))

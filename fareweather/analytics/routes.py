@@ -104,7 +104,7 @@ def zone_flow_rank(spark: SparkSession, data_dir: str, *, follow: float = 0.85)
 
 
 def zone_travel_times(spark: SparkSession, data_dir: str, *, min_trips: int = 3) -> DataFrame:
-    """The quickest time between zones, chaining the medians of routes with ``min_trips`` or more."""
+    """The quickest time between zones, chaining the median times of routes driven often enough."""
     # Medians of whole seconds are whole half seconds. Added as integers, equal paths tie exactly.
     ticks_per_minute = 2 * clock.MINUTE
     ticks = F.round(duration_quantile(0.5) * ticks_per_minute).cast("bigint")

@@ -37,7 +37,7 @@ def trip_stratified_sample(
 def sampled_hourly_estimates(
     spark: SparkSession, data_dir: str, *, fraction: float = LOAD_FRACTION, seed: int = SEED
 ) -> DataFrame:
-    """Trips and fares per hour of the day as estimated from the load's sample, with standard errors.
+    """Trips and fares per hour of the day, estimated from the load's sample, with standard errors.
 
     These are Horvitz-Thompson estimates: each drawn trip stands for ``1 / fraction`` trips.
     """

@@ -28,8 +28,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     settings = object_store_settings(options.s3_endpoint) if options.s3_endpoint else {}
     spark = build_session(options.job, options.master, settings | dict(options.conf))
     job = JOBS[options.job]
+    chosen = {name: getattr(options, name) for name in _own(job)}
     try:
-        result = job(spark, options.data_dir, **{name: getattr(options, name) for name in _own(job)})
+        result = job(spark, options.data_dir, **chosen)
     except JobError as error:
         log.error("%s failed: %s", options.job, error)
         return 1

@@ -17,6 +17,10 @@ class SettingError(JobError):
     """The session lacks a setting that the job needs on a cluster."""
 
 
+class TableInUseError(JobError):
+    """A stream would append rows to a table that another job has filled from the same files."""
+
+
 class ModelRunError(JobError):
     """Some warehouse models failed, and those that depend on them were not built."""
 

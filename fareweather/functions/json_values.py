@@ -65,13 +65,12 @@ def parse_object(text: Column | str, shape: StructType) -> Column:
 
     def checked(quick: Column) -> Column:
         value, mark = F.get(quick["items"], 0), F.get(quick["items"], 1)["_end"]
-        trusted = [quick["fault"].isNull(), mark == F.xxhash64(text), _has_true_strings(value, shape)]
-        return F.when(reduce(operator.and_, trusted), value.dropFields("_end")).otherwise(
-            _once(_parse_strictly(text, shape), lambda variants: _typed(variants, shape))
-        )
+        complete = quick["fault"].isNull() & (mark == F.xxhash64(text))
+        trusted = complete & _has_true_strings(value, shape)
+        strict = _once(_parse_strictly(text, shape), lambda variants: _typed(variants, shape))
+        return F.when(trusted, value.dropFields("_end")).otherwise(strict)
 
-    quick = F.from_json(enveloped, envelope, _STANDARD_JSON)
-    return F.explode(F.transform(F.array(quick), checked))
+    return F.explode(F.array(_once(F.from_json(enveloped, envelope, _STANDARD_JSON), checked)))
 
 
 def parse_variant(text: Column | str) -> Column:

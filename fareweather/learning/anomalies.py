@@ -75,8 +75,8 @@ def trip_anomaly_scores(
             score.alias(f"{aspect.name}_score"),
         ]
         score = F.col(f"{aspect.name}_score")
-        finding = F.when(score > 0, aspect.too_high).otherwise(aspect.too_low)
-        verdicts.append(F.struct(F.zeroifnull(F.abs(score)).alias("size"), finding.alias("finding")))
+        finding = F.when(score > 0, aspect.too_high).otherwise(aspect.too_low).alias("finding")
+        verdicts.append(F.struct(F.zeroifnull(F.abs(score)).alias("size"), finding))
     worst = F.greatest(*verdicts)
     return trips.select(
         *TRIP_OUTLINE.names, "distance_km", "trip_duration_minutes", *shown

@@ -79,8 +79,9 @@ def _district_hours(spark: SparkSession, data_dir: str, period: Period, cutoff:
     known = F.when(F.unix_seconds("hour_start") < cutoff, F.col("trips"))
     district = Window.partitionBy("district")
     ceiling = 2 * F.percentile(known, 0.999).over(district) + 2
+    hourly = timedelta(hours=1)
     hours = (
-        series.fill_with_zeros(counts, "district", "hour_start", "trips", period, timedelta(hours=1))
+        series.fill_with_zeros(counts, "district", "hour_start", "trips", period, hourly)
         .withColumns({"most": F.max(known).over(district), "ceiling": ceiling})
         .where("most > 0")
     )

@@ -50,7 +50,8 @@ class LinearModel:
         if trips:
             with cached(self._encoded(cells, levels)) as features:
                 fitted = self._estimator(self.prior_trips / trips).fit(features)
-            formula = self._formula(levels, fitted.intercept, fitted.coefficients.toArray().tolist())
+            coefficients = fitted.coefficients.toArray().tolist()
+            formula = self._formula(levels, fitted.intercept, coefficients)
         statement = f"SELECT *, double({formula}) AS prediction FROM __THIS__"
         model = PipelineModel([SQLTransformer(statement=statement)])
         if save_to:

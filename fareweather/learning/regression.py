@@ -20,7 +20,7 @@ _DEPENDENCE = 1e-11
 
 
 def weather_effect_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The separate effects of distance, temperature, wind, rain and snow on card tip percentages."""
+    """The separate effects of distance, temperature, wind, rain and snow on card tips."""
     trips = card_trips_with_tip(
         datasets.trips_with_weather(spark, data_dir), inputs.read_payment_types(spark, data_dir)
     ).where("temperature IS NOT NULL AND wind_speed IS NOT NULL")

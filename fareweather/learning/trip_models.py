@@ -82,7 +82,7 @@ def generous_tip_model(
     training_end: date = TRAINING_END,
     save_model: str | None = None,
 ) -> DataFrame:
-    """For card trips from ``training_end`` on, the chance of a tip at the high-value limit or above."""
+    """For card trips from ``training_end`` on, the chance of a tip of 12% or more."""
     log_fare = F.log1p("fare_amount")
     trips = card_trips_with_tip(
         datasets.trips_with_weather(spark, data_dir), inputs.read_payment_types(spark, data_dir)

@@ -49,8 +49,8 @@ def with_stable_id(
         .orderBy(*columns, "first_copy")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    first_id = F.shiftleft("bucket", _POSITION_BITS) + F.sum("copies").over(so_far) - F.col("copies")
-    numbered = chunks.withColumn("first_id", first_id)
+    position = F.sum("copies").over(so_far) - F.col("copies")
+    numbered = chunks.withColumn("first_id", F.shiftleft("bucket", _POSITION_BITS) + position)
     return numbered.select(_count_from(F.col("first_id")).alias("id"), *columns)
 
 

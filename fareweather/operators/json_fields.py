@@ -73,7 +73,8 @@ def _children() -> Column:
     members = F.transform(
         F.map_entries(value.try_cast("map<string, variant>")),
         lambda member: F.struct(
-            F.concat_ws(".", path, member["key"]).alias("field_path"), member["value"].alias("value")
+            F.concat_ws(".", path, member["key"]).alias("field_path"),
+            member["value"].alias("value"),
         ),
     )
     elements = F.transform(

@@ -97,7 +97,9 @@ def with_segment(totals: DataFrame, segments: Sequence[Segment] = SEGMENTS) -> D
 
 
 def customer_mart(
-    trips: DataFrame, keys: Sequence[Column | str] = CUSTOMER, segments: Sequence[Segment] = SEGMENTS
+    trips: DataFrame,
+    keys: Sequence[Column | str] = CUSTOMER,
+    segments: Sequence[Segment] = SEGMENTS,
 ) -> DataFrame:
     """The customers that belong to a segment."""
     labelled = with_segment(customer_totals(trips, keys), segments)

@@ -32,7 +32,7 @@ MAX_BLOCK_ROWS = 250_000
 
 @dataclass(frozen=True)
 class HeadSample:
-    """Per hour and weekday of ``period``, the earliest ``kept_slices`` of ``slices`` equal parts."""
+    """Per hour and weekday of ``period``, the earliest ``kept_slices`` of ``slices`` parts."""
 
     period: Period = FIRST_QUARTER
     slices: int = 1000

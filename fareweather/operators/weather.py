@@ -1,4 +1,4 @@
-"""Observations reduced to one per time, per clock hour or per hour of the week, and met by trips."""
+"""Observations reduced to one per time, clock hour or hour of the week, and joined to trips."""
 
 from __future__ import annotations
 

@@ -61,6 +61,8 @@ def update_daily_summary(warehouse: Warehouse, delivery: DataFrame) -> None:
     stop in between, the old contributions still lead a retry to the same dates.
     """
     draft = warehouse.draft(DAILY_CONTRIBUTIONS, _contributions(delivery))
+    if not draft.row_count:
+        return
     arriving = warehouse.read_draft(draft)
     stored = warehouse.read(DAILY_CONTRIBUTIONS)
     outdated = F.col("source_file").isin(sorted(draft.partitions))
@@ -102,13 +104,15 @@ def trip_incremental_load(
 def daily_summary_incremental(
     spark: SparkSession, data_dir: str, *, output: str | None = None, history_end: str = HISTORY_END
 ) -> DataFrame:
-    """Merge the folder's trip files into the day-by-zone summary, and return it.
+    """Merge the folder's new trip files into the day-by-zone summary, and return it.
 
     They go in as three deliveries: the history before ``history_end``, the later files, and the
-    re-published ones.
+    re-published ones. First editions that an earlier run merged are not read again.
     """
     warehouse = Warehouse(spark, output)
-    records, in_history = inputs.read_trips(spark, data_dir), F.col("source_file") < history_end
+    merged = F.col("source_file").isin(sorted(warehouse.partitions(DAILY_CONTRIBUTIONS)))
+    records = inputs.read_trips(spark, data_dir).where(~merged)
+    in_history = F.col("source_file") < history_end
     update_daily_summary(warehouse, records.where(in_history))
     update_daily_summary(warehouse, records.where(~in_history))
     update_daily_summary(warehouse, inputs.read_reissues(spark, data_dir))

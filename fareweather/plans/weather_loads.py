@@ -129,7 +129,8 @@ def weather_hourly_load(
     """Reload the weather dimension with one row per document and the storm-aware categories."""
     warehouse = Warehouse(spark, output)
     observations = datasets.fetched_observations(spark, data_dir)
-    draft = warehouse.draft(DIM_WEATHER, weather.dimension_rows(observations, STORM_AWARE_CATEGORIES))
+    rows = weather.dimension_rows(observations, STORM_AWARE_CATEGORIES)
+    draft = warehouse.draft(DIM_WEATHER, rows)
     warehouse.publish(draft.require_rows())
     log.info("%s: %d rows written", DIM_WEATHER.name, draft.row_count)
     return warehouse.read(DIM_WEATHER).select(WEATHER_COLUMNS.names)

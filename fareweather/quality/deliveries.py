@@ -72,7 +72,7 @@ def trip_measure_drift(spark: SparkSession, data_dir: str, *, threshold: float =
 
 
 def _monthly_histograms(trips: DataFrame) -> DataFrame:
-    """``trips`` by their file's ``month``, ``measure`` and ``bin``; nulls have a bin of their own."""
+    """``trips`` by their file's ``month``, ``measure`` and ``bin``; nulls form their own bin."""
     bins = [
         F.when(
             F.isnotnull(name),

@@ -1,10 +1,5 @@
 WITH dated AS (
-    SELECT
-        *,
-        try_strptime(regexp_extract(source_file, '(\d{4}-\d\d)\.parquet$', 1), '%Y-%m')::DATE
-            AS file_month,
-        date_trunc('month', pickup_datetime) AS trip_month
-    FROM trip_records
+    SELECT *, date_trunc('month', pickup_datetime) AS trip_month FROM trip_records
 )
 SELECT
     source_file, file_month,

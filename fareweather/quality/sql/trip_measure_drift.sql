@@ -1,7 +1,8 @@
 WITH measured AS (
     SELECT
         file_month,
-        unnest(['fare_amount', 'distance_km', 'trip_duration_minutes', 'tip_percentage']) AS measure,
+        unnest(['fare_amount', 'distance_km', 'trip_duration_minutes', 'tip_percentage'])
+            AS measure,
         unnest([fare_amount, distance_km, trip_duration_minutes, tip_percentage]) AS amount
     FROM valid_trips
     WHERE file_month IS NOT NULL

@@ -44,7 +44,7 @@ def weather_schema_survey(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_hour_coverage(
     spark: SparkSession, data_dir: str, *, period: Period = FEED_PERIOD
 ) -> DataFrame:
-    """Every expected hour as missing, single or repeated, plus observed hours outside the period."""
+    """Every expected hour as missing, single or repeated, plus any observed outside the period."""
     per_time = datasets.fetched_observations(spark, data_dir).groupBy("timestamp").count()
     hours = series.with_empty_hours(
         per_time.select(clock.hour_start("timestamp").alias("hour_start"), "count"), period
@@ -116,6 +116,7 @@ def weather_value_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     temperature, condition = F.col("temperature"), F.col("weather_condition")
     plausible = {name: F.col(name).between(*limits) for name, limits in PLAUSIBLE_RANGES.items()}
     plausible["weather_condition"] = condition.isin(*CONDITIONS)
+    faults = [F.when(~holds, name) for name, holds in plausible.items()]
     in_celsius = [
         F.when(reading.between(*PLAUSIBLE_RANGES["temperature"]), reading)
         for reading in (temperature, temperature - _FREEZING_IN_KELVIN)
@@ -124,7 +125,7 @@ def weather_value_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = datasets.fetched_observations(spark, data_dir).select(
         "file_path",
         F.col("timestamp").alias("observed_at"),
-        F.concat_ws(",", *(F.when(~holds, name) for name, holds in plausible.items())).alias("faults"),
+        F.concat_ws(",", *faults).alias("faults"),
         temperature,
         F.coalesce(*in_celsius).alias("repaired_temperature"),
         condition,

@@ -56,8 +56,6 @@ class Database:
             raise SettingError(f"set {SETTINGS_PREFIX}url to a database all executors can reach")
         system = getattr(spark._jvm, "java.lang.System")
         system.setProperty("derby.stream.error.file", f"{process_folder()}/derby.log")
-        system.setProperty("derby.system.durability", "test")  # it ends with the process anyway
-        system.setProperty("derby.storage.pageSize", "32768")
         return cls(f"jdbc:derby:{process_folder()}/database-{uuid.uuid4().hex};create=true")
 
     def refill(self, table: str, rows: DataFrame) -> ExportReport:

@@ -103,6 +103,9 @@ class Warehouse:
             folders = [name for name in folders if _partition_of(name) in partitions]
         return self._scan(table, folders)
 
+    def partitions(self, table: Table) -> set[str]:
+        return {_partition_of(name) for name in self._current(table).folders}
+
     def is_empty(self, table: Table) -> bool:
         return not self._current(table).folders
 
@@ -211,8 +214,8 @@ class Warehouse:
     def _list_and_scan(self, table: Table, folders: list[str]) -> DataFrame:
         base = self.folder.path(table.name)
         from_path = ["write", table.partition_by] if table.partition_value else ["write"]
-        schema = StructType([*table.schema, *(StructField(name, StringType()) for name in from_path)])
-        reader = self.spark.read.schema(schema)
+        path_fields = [StructField(name, StringType()) for name in from_path]
+        reader = self.spark.read.schema(StructType([*table.schema, *path_fields]))
         if folders:
             reader = reader.option("basePath", base)
         rows = reader.parquet(*(f"{base}/{name}" for name in folders))

@@ -6,8 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareweather.errors import TableInUseError
 from fareweather.session import runs_in_one_process, settings_changed
-from fareweather.sources.warehouse import Batch, Warehouse
+from fareweather.sources.warehouse import Batch, Table, Warehouse
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -38,6 +39,12 @@ def catch_up(
         query.stop()
 
 
+def require_own_table(warehouse: Warehouse, table: Table, name: str) -> None:
+    """A new stream begins with the oldest file, so the table that it appends to must be empty."""
+    if not warehouse.is_empty(table) and not warehouse.has_taken(table, Batch(name, 0)):
+        raise TableInUseError(f"another job has filled {table.name}; {name} would double its rows")
+
+
 def _state_partitions(spark: SparkSession) -> int:
     """State partitions are fixed at a stream's first start, and each writes files every batch.
 

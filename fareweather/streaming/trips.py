@@ -23,7 +23,7 @@ from fareweather.sources.tables import (
     ZONE_DEMAND,
 )
 from fareweather.sources.warehouse import Batch, Warehouse
-from fareweather.streaming.runner import catch_up
+from fareweather.streaming.runner import catch_up, require_own_table
 
 
 def stream_trip_enrich(
@@ -35,6 +35,7 @@ def stream_trip_enrich(
 ) -> DataFrame:
     """Append arriving valid trips to the enriched table, with their hour's typical weather."""
     warehouse = Warehouse(spark, output)
+    require_own_table(warehouse, TRIP_ENRICHED, "trip_enrich")
     records = inputs.stream_trips(spark, data_dir, files_per_batch)
     facts = fact_rows(records, inputs.read_payment_types(spark, data_dir))
     # Stored, the profile is worked out once per run instead of once per batch.
@@ -72,11 +73,14 @@ def stream_zone_demand(
         )
 
     def store(trips: DataFrame, batch: Batch) -> None:
+        # Trips are counted once, per half hour; only those totals go into two windows each.
+        half_hour = clock.floor_time("pickup_datetime", clock.HOUR // 2).alias("half_hour")
         windows = (
-            trips.groupBy(F.window("pickup_datetime", "1 hour", "30 minutes"), "pickup_location_id")
+            trips.groupBy(half_hour, "pickup_location_id")
             .agg(F.count("*").alias("num_trips"), F.sum("fare_amount").alias("fare_total"))
+            .withColumn("window", F.window("half_hour", "1 hour", "30 minutes"))
             .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
-            .drop("window")
+            .drop("half_hour", "window")
         )
         merge(warehouse, ZONE_DEMAND, windows, add_up, batch)
 

@@ -26,7 +26,7 @@ from fareweather.sources.tables import (
     WEATHER_SKIPPED_FILES,
 )
 from fareweather.sources.warehouse import Batch, Warehouse
-from fareweather.streaming.runner import catch_up
+from fareweather.streaming.runner import catch_up, require_own_table
 
 # Rain that pauses for longer than this begins a new spell.
 MAX_RAIN_PAUSE = 2 * clock.HOUR
@@ -41,6 +41,7 @@ def stream_weather_ingest(
 ) -> DataFrame:
     """Append each new document to the weather dimension, and set unusable files aside."""
     warehouse, usable = Warehouse(spark, output), F.isnotnull("timestamp")
+    require_own_table(warehouse, DIM_WEATHER, "weather_ingest")
 
     def store(files: DataFrame, batch: Batch) -> None:
         with cached(files):
@@ -69,7 +70,8 @@ def stream_weather_dedupe(
 
     def store(observations: DataFrame, batch: Batch) -> None:
         earliest = F.min_by(F.struct("file_path", *READING), "file_path").alias("earliest")
-        sightings = observations.groupBy("timestamp").agg(earliest).select("timestamp", "earliest.*")
+        sightings = observations.groupBy("timestamp").agg(earliest)
+        sightings = sightings.select("timestamp", "earliest.*")
         if warehouse.is_empty(DIM_WEATHER):
             warehouse.append(DIM_WEATHER, weather.dimension_rows(sightings), batch)
             return
@@ -89,8 +91,15 @@ def stream_weather_upsert(
     output: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Keep the dimension at the latest fetch of each time, in whatever order fetches arrive."""
-    warehouse = Warehouse(spark, output)
+    """Keep the dimension at the latest fetch of each time, in whatever order fetches arrive.
+
+    Rows of an earlier load stay, but their ``num_fetches`` starts again from 0, since a new stream
+    reads every file.
+    """
+    warehouse, name = Warehouse(spark, output), "weather_upsert"
+    if not warehouse.is_empty(DIM_WEATHER) and not warehouse.has_taken(DIM_WEATHER, Batch(name, 0)):
+        loaded = warehouse.read(DIM_WEATHER)
+        warehouse.replace(DIM_WEATHER, loaded.withColumn("num_fetches", F.lit(0)))
 
     def latest_of_both(stored: DataFrame, arriving: DataFrame) -> DataFrame:
         return weather.weather_dimension(stored.select(arriving.columns).union(arriving))
@@ -98,7 +107,7 @@ def stream_weather_upsert(
     def store(observations: DataFrame, batch: Batch) -> None:
         merge(warehouse, DIM_WEATHER, weather.latest_fetches(observations), latest_of_both, batch)
 
-    catch_up(warehouse, "weather_upsert", _observations(spark, data_dir, files_per_batch), store)
+    catch_up(warehouse, name, _observations(spark, data_dir, files_per_batch), store)
     return warehouse.read(DIM_WEATHER)
 
 
@@ -172,4 +181,5 @@ def stream_rain_spells(
 
 
 def _observations(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    return documents.file_observations(inputs.stream_weather_files(spark, data_dir, files_per_batch))
+    files = inputs.stream_weather_files(spark, data_dir, files_per_batch)
+    return documents.file_observations(files)

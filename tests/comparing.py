@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -31,6 +33,12 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
+def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[dict]:
     """Rows as dictionaries, with times as zoneless UTC whatever the machine's zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

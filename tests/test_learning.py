@@ -45,9 +45,10 @@ def test_regression_equals_least_squares_on_the_rows(spark, request, data):
 @pytest.mark.parametrize("conditions", [("Clear", "Rain"), ("Snow", "Rain")])
 def test_regression_is_null_when_a_term_is_constant_or_implied(spark, inputs, conditions):
     days = [at("2022-01-01") + timedelta(days=day) for day in range(20)]
+    weather = [document(day, conditions[n % 2], n, n % 3) for n, day in enumerate(days)]
     data = inputs(
         trips=[trip(day, km=1 + n % 7, tip_amount=n % 4) for n, day in enumerate(days)],
-        archive=archived(*(document(day, conditions[n % 2], n, n % 3) for n, day in enumerate(days))),
+        archive=archived(*weather),
     )
     fit = learning.weather_effect_regression(spark, data)
     assert {row[1:] for row in fit.collect()} == {(None, None, 20)}
@@ -148,7 +149,8 @@ def test_forecast_is_blind_to_later_trips_and_lists_only_known_districts(spark,
 def test_clusters_are_tight_and_every_customer_is_at_its_nearest_centre(spark, city):
     customers = frame(learning.customer_clusters(spark, city))
     trips = frame(datasets.valid_trips(spark, city).where("passenger_count > 0"))
-    sizes = trips.groupby(["passenger_count", "pickup_location_id"], dropna=False).tip_amount.count()
+    customer = ["passenger_count", "pickup_location_id"]
+    sizes = trips.groupby(customer, dropna=False).tip_amount.count()
     assert sorted(customers.num_trips) == sorted(sizes[sizes >= 5])
 
     points = np.c_[customers.avg_spent, customers.tipped_share, np.log(customers.num_trips)]

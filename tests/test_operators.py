@@ -13,7 +13,7 @@ from fareweather.operators.joins import (
     join_lookup,
     thinned_to_keys,
 )
-from tests.comparing import assert_same_rows, column_of
+from tests.comparing import assert_same_rows, column_of, plan_of
 
 
 def moments(spark, name, seconds):
@@ -23,8 +23,8 @@ def moments(spark, name, seconds):
     )
 
 
-def plan_of(rows):
-    return rows._jdf.queryExecution().optimizedPlan().toString()
+def asks_for_broadcast(rows):
+    return "strategy=broadcast" in plan_of(rows, "extended")
 
 
 @pytest.mark.parametrize("how", ["left", "inner"])
@@ -34,8 +34,8 @@ def test_lookup_over_the_limit_is_salted_instead_of_broadcast(spark, how):
     )
     lookup = spark.range(50).selectExpr("id AS key", "-id AS found")
     small, large = (join_lookup(rows, lookup, "key", how, limit) for limit in (10_000, 10))
-    assert "broadcast" in plan_of(small) and "_salt" not in plan_of(small)
-    assert "broadcast" not in plan_of(large) and "_salt" in plan_of(large)
+    assert asks_for_broadcast(small) and "_salt" not in plan_of(small)
+    assert not asks_for_broadcast(large) and "_salt" in plan_of(large)
     for joined in (small, large):
         assert_same_rows(joined, rows.join(lookup, "key", how))
 
@@ -43,7 +43,7 @@ def test_lookup_over_the_limit_is_salted_instead_of_broadcast(spark, how):
 def test_a_small_summary_of_a_large_table_is_still_broadcast(spark):
     lookup = spark.range(100_000).groupBy((F.col("id") % 3).alias("id")).count()
     joined = join_lookup(spark.range(4), lookup, "id", broadcast_limit=10_000)
-    assert "broadcast" in plan_of(joined)
+    assert asks_for_broadcast(joined)
     assert column_of(joined, "count") == [None, 33_333, 33_333, 33_334]
 
 

@@ -7,14 +7,11 @@ import pytest
 from fareweather import analytics, datasets, plans, quality
 from fareweather.jobs import JOBS
 from fareweather.sources.inputs import MonthlyFiles, read_trips
+from tests.comparing import plan_of
 
 REPORTS = [*analytics.__all__, *quality.__all__]
 
 
-def plan_of(rows) -> str:
-    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
-
-
 def steps_of(rows) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE)
 
@@ -63,7 +60,8 @@ def test_trips_meet_their_lookups_without_a_shuffle(cautious, city, job):
     "job", [analytics.weather_profile, quality.weather_outages, quality.weather_arrival_report]
 )
 def test_each_body_is_parsed_once(spark, city, job):
-    assert plan_of(job(spark, city)).count("parseJson") == 1
+    plan = plan_of(job(spark, city))
+    assert plan.count("from_json") == plan.count("parseJson") == 1
 
 
 @pytest.mark.parametrize(

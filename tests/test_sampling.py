@@ -32,7 +32,9 @@ def counted(result, *columns):
     ("slices", "kept", "max_block_rows"),
     [(10, 3, 1000), (59, 3, 1000), (7, 7, 1000), (1000, 3, 2), (7, 5, 2)],
 )
-def test_head_sample_equals_ntile_also_with_crowded_minutes(spark, odd, slices, kept, max_block_rows):
+def test_head_sample_equals_ntile_also_with_crowded_minutes(
+    spark, odd, slices, kept, max_block_rows
+):
     facts = facts_of(spark, odd)
     stratum = Window.partitionBy("pickup_hour", "pickup_day_of_week").orderBy(facts.columns)
     by_ntile = (
@@ -81,7 +83,8 @@ def test_stratified_sample_depends_neither_on_order_nor_on_the_margin(spark, odd
 def test_stratified_sample_draws_copies_one_by_one(spark, inputs):
     distinct = [trip(at("2022-01-03 08") + timedelta(seconds=second)) for second in range(2000)]
     data = inputs(trips=distinct + [trip(fare_amount=7.0)] * 1000)
-    fares = Counter(column_of(analytics.trip_stratified_sample(spark, data, fraction=0.1), "fare_amount"))
+    sample = analytics.trip_stratified_sample(spark, data, fraction=0.1)
+    fares = Counter(column_of(sample, "fare_amount"))
     assert fares.total() == 300
     assert abs(fares[7.0] - 100) <= 35
 

@@ -4,7 +4,8 @@ import random
 
 import pytest
 
-from fareweather import statements, streaming
+from fareweather import plans, statements, streaming
+from fareweather.errors import TableInUseError
 from fareweather.jobs import JOBS
 from fareweather.sources import tables
 from tests.builders import at, deliver, document, fetched, stopped, trip
@@ -57,7 +58,8 @@ def test_dedupe_keeps_one_whole_document_per_time(spark, inputs, output):
     job = streaming.stream_weather_dedupe
     kept = rows_of(run_with_two_stops(spark, job, tables.DIM_WEATHER, data, output))
     documents = rows_of(run_sql(data, STATEMENTS["stream_weather_ingest"]))
-    assert sorted(row["timestamp"] for row in kept) == sorted({row["timestamp"] for row in documents})
+    times = {row["timestamp"] for row in documents}
+    assert sorted(row["timestamp"] for row in kept) == sorted(times)
     by_path = {row["file_path"]: row for row in documents}
     for row in kept:
         assert row == by_path[row["file_path"]] | {"weather_category": row["weather_category"]}
@@ -80,6 +82,29 @@ def test_ingest_sets_bad_files_aside_and_reads_no_file_twice(spark, inputs, ware
     assert column_of(skipped, "problem") == ["no_dt", "not_json"]
 
 
+@pytest.mark.parametrize(
+    ("load", "stream"),
+    [
+        (plans.weather_hourly_load, streaming.stream_weather_ingest),
+        (plans.trip_enriched, streaming.stream_trip_enrich),
+    ],
+)
+def test_a_new_stream_does_not_append_to_a_loaded_table(spark, inputs, output, load, stream):
+    data = inputs(trips=[trip()], files=fetched(document()))
+    load(spark, data, output=output)
+    with pytest.raises(TableInUseError):
+        stream(spark, data, output=output)
+
+
+def test_upsert_takes_over_from_a_backfill_without_counting_twice(spark, inputs, output):
+    data = inputs(files=fetched(document(), document()))
+    plans.weather_batch_load(spark, data, output=output)
+    deliver(data, files=fetched(document(temp=9), first=2))
+    for _ in range(2):
+        stored = streaming.stream_weather_upsert(spark, data, output=output)
+    assert stored.select("temperature", "num_fetches").collect() == [(9, 3)]
+
+
 def test_late_observation_bridges_two_spells(spark, inputs, output):
     data = inputs(files=fetched(*(document(f"2022-03-01 {hour}", "Rain") for hour in (10, 14))))
     assert streaming.stream_rain_spells(spark, data, output=output).count() == 2

@@ -46,8 +46,9 @@ def test_fact_row_by_hand(spark, inputs):
 
 def test_load_reports_its_counts_and_never_adds_to_old_rows(spark, inputs, warehouse):
     data = inputs(trips=[trip(), trip(), trip(km=0)])
+    records, payment_types = read_trips(spark, data), read_payment_types(spark, data)
     for _ in range(2):
-        report = load_fact_table(warehouse, read_trips(spark, data), read_payment_types(spark, data))
+        report = load_fact_table(warehouse, records, payment_types)
         assert report == TripLoadReport(rows_read=3, rows_sampled=3, rows_written=2)
     assert warehouse.read(tables.FACT_TRIPS).count() == 2
 
@@ -63,7 +64,8 @@ def test_sampled_load_draws_a_hundredth_of_the_first_quarters_files(spark, input
     # Copies of one record are drawn one by one; the April file is left out whatever its pickups.
     march = [trip(source_file="trips_2022-03.parquet")] * 20_000
     april = [trip(source_file="trips_2022-04.parquet", fare_amount=9.0)] * 5_000
-    fares = column_of(plans.trip_batch_load_sampled(spark, inputs(trips=march + april)), "fare_amount")
+    sample = plans.trip_batch_load_sampled(spark, inputs(trips=march + april))
+    fares = column_of(sample, "fare_amount")
     assert set(fares) == {20.0}
     assert abs(len(fares) - 200) <= 4 * math.sqrt(200)
 
@@ -150,7 +152,12 @@ def test_stopped_or_repeated_delivery_counts_nothing_twice(spark, inputs, wareho
     # The reissue lowers a day's highest fare and empties another day.
     late = {"source_file": LATER_FILE}
     data = inputs(
-        trips=[trip(), trip("2021-03-03"), trip(fare_amount=90.0, **late), trip("2023-05-05", **late)],
+        trips=[
+            trip(),
+            trip("2021-03-03"),
+            trip(fare_amount=90.0, **late),
+            trip("2023-05-05", **late),
+        ],
         reissues=[trip(fare_amount=10.0, **late)],
     )
     update_daily_summary(warehouse, read_trips(spark, data))
@@ -172,6 +179,15 @@ def test_a_delivery_rewrites_only_its_own_months(spark, inputs, warehouse):
     assert set(april) < set(warehouse.read(tables.DAILY_SUMMARY).inputFiles())
 
 
+def test_a_later_run_merges_only_the_files_that_are_new(spark, inputs, output):
+    data = inputs(trips=[trip()])
+    first = plans.daily_summary_incremental(spark, data, output=output)
+    deliver(data, trips=[trip("2023-05-01", source_file=LATER_FILE)])
+    second = plans.daily_summary_incremental(spark, data, output=output)
+    assert set(first.inputFiles()) < set(second.inputFiles())
+    assert_same_rows(second, run_sql(data, STATEMENTS["daily_summary_incremental"]))
+
+
 def test_quarantined_and_valid_records_make_up_the_input(spark, odd, warehouse, output):
     for _ in range(2):
         quality.trip_quarantine(spark, odd, output=output)

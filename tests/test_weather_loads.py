@@ -67,7 +67,7 @@ def test_rescue_fills_defaults_records_skipped_files_and_adds_later_ones(spark,
     assert column_of(warehouse.read(tables.WEATHER_SKIPPED_FILES), "body") == [None, CUT_OFF]
 
 
-def test_stopped_merge_is_retried_and_a_second_one_changes_nothing(spark, inputs, warehouse, output):
+def test_stopped_merge_is_retried_and_a_second_changes_nothing(spark, inputs, warehouse, output):
     days = ["2022-01-01", "2022-01-02", "2022-01-03", "2023-01-04"]
     data = inputs(archive=archived(*map(document, days[:3])))
     plans.weather_upsert(spark, data, output=output)
