@@ -1,4 +1,4 @@
-"""The command line: ``python -m fareweather JOB DATA_DIR [options]``."""
+"""The command line: ``python -m fareweather JOB FOLDER [options]``."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from datetime import date
 from types import UnionType
 
+from fareweather import catalog
 from fareweather.errors import JobError
 from fareweather.functions.clock import Period
 from fareweather.jobs import JOBS, Job
@@ -17,6 +18,10 @@ from fareweather.session import build_session, object_store_settings
 
 log = logging.getLogger("fareweather")
 
+# These take the warehouse's folder where a job takes that of the raw inputs.
+_WAREHOUSE_TOOLS = {"sql": catalog.sql, "describe": catalog.describe, "compact": catalog.compact}
+_COMMANDS = JOBS | _WAREHOUSE_TOOLS
+
 _READERS = {date: date.fromisoformat, Period: Period.parse}
 
 
@@ -27,10 +32,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     settings = object_store_settings(options.s3_endpoint) if options.s3_endpoint else {}
     spark = build_session(options.job, options.master, settings | dict(options.conf))
-    job = JOBS[options.job]
+    job = _COMMANDS[options.job]
     chosen = {name: getattr(options, name) for name in _own(job)}
     try:
-        result = job(spark, options.data_dir, **chosen)
+        result = job(spark, options.folder, **chosen)
     except JobError as error:
         log.error("%s failed: %s", options.job, error)
         return 1
@@ -38,13 +43,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
         result.write.parquet(options.save_result)
         result = spark.read.parquet(options.save_result)
     if options.show:
-        result.show(options.show, truncate=40)
+        result.show(options.show, truncate=False)
     return 0
 
 
 def parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     common = argparse.ArgumentParser(add_help=False)
-    common.add_argument("data_dir", help="folder with the raw inputs")
     common.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     common.add_argument("--save-result", metavar="DIR", help="new folder for the result as Parquet")
     common.add_argument("--master", help="Spark master; by default that of spark-submit")
@@ -54,10 +58,12 @@ def parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     )
     parser = argparse.ArgumentParser(prog="fareweather", description="Trip and weather jobs.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in _COMMANDS.items():
         purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, parents=[common], help=summary, description=purpose)
+        content = "warehouse" if name in _WAREHOUSE_TOOLS else "raw inputs"
+        command.add_argument("folder", help=f"folder of the {content}")
         hints = typing.get_type_hints(job)
         for option, default in _own(job).items():
             command.add_argument(

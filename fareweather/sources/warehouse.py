@@ -106,6 +106,9 @@ class Warehouse:
     def partitions(self, table: Table) -> set[str]:
         return {_partition_of(name) for name in self._current(table).folders}
 
+    def exists(self, table: Table) -> bool:
+        return self._current(table).number > 0
+
     def is_empty(self, table: Table) -> bool:
         return not self._current(table).folders
 
@@ -118,10 +121,12 @@ class Warehouse:
         self.publish(self.draft(table, rows))
         return self.read(table)
 
-    def append(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> None:
+    def append(
+        self, table: Table, rows: DataFrame, batch: Batch | None = None, compact: bool = False
+    ) -> None:
         """Add ``rows``, unless they are a stream's batch that the table has taken before."""
         if not self.has_taken(table, batch):
-            self.publish(self.draft(table, rows), replacing=(), batch=batch)
+            self.publish(self.draft(table, rows, compact), replacing=(), batch=batch)
 
     def compact(self, table: Table) -> None:
         """Rewrite into few files the partitions that appends have spread over several folders."""

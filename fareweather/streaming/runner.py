@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from fareweather.errors import TableInUseError
 from fareweather.session import runs_in_one_process, settings_changed
 from fareweather.sources.warehouse import Batch, Table, Warehouse
 
+log = logging.getLogger(__name__)
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -24,8 +27,13 @@ def catch_up(
 
     After a failure the last batch comes again, so ``store`` must be safe to repeat.
     """
+
+    def store_batch(rows: DataFrame, number: int) -> None:
+        store(rows, Batch(name, number))
+        log.info("%s: batch %d stored", name, number)
+
     writer = (
-        stream.writeStream.foreachBatch(lambda rows, number: store(rows, Batch(name, number)))
+        stream.writeStream.foreachBatch(store_batch)
         .outputMode(output_mode)
         .option("checkpointLocation", warehouse.folder.path(f"_streams/{name}"))
         .trigger(availableNow=True)

@@ -78,7 +78,7 @@ def stream_weather_dedupe(
         with cached(sightings):
             seen = warehouse.read(DIM_WEATHER, partitions_of(DIM_WEATHER, sightings))
             unseen = sightings.join(seen, "timestamp", "left_anti")
-            warehouse.append(DIM_WEATHER, weather.dimension_rows(unseen), batch)
+            warehouse.append(DIM_WEATHER, weather.dimension_rows(unseen), batch, compact=True)
 
     catch_up(warehouse, "weather_dedupe", _observations(spark, data_dir, files_per_batch), store)
     return warehouse.read(DIM_WEATHER).select("file_path", *WEATHER_COLUMNS.names)

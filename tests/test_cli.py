@@ -4,11 +4,12 @@ from datetime import date
 
 import pytest
 
-from fareweather import cli
+from fareweather import catalog, cli, plans
 from fareweather.functions.clock import Period
 from fareweather.jobs import JOBS
 from fareweather.sources.tables import FACT_TRIPS
 from tests.builders import trip
+from tests.comparing import column_of
 
 
 @pytest.fixture(autouse=True)
@@ -35,6 +36,27 @@ def test_report_can_be_saved(spark, odd, tmp_path):
     assert spark.read.parquet(target).count() == 10
 
 
+def test_stored_tables_can_be_queried_and_described_in_a_later_session(spark, inputs, output):
+    plans.trip_batch_load(spark, inputs(trips=[trip(), trip()]), output=output)
+    later = spark.newSession()
+    assert column_of(catalog.sql(later, output), "tableName") == ["fact_taxi_trips"]
+    fares = catalog.sql(later, output, statement="SELECT sum(fare_amount) FROM fact_taxi_trips")
+    assert fares.collect() == [(40,)]
+    described = catalog.describe(later, output).collect()
+    assert [row.column_name for row in described] == [None, *FACT_TRIPS.schema.names]
+    assert all(row.description for row in described)
+
+
+def test_compaction_lists_the_folders_it_has_superseded(spark, inputs, output, capsys):
+    assert catalog.compact(spark, output).isEmpty()
+    data = inputs(trips=[trip(), trip(source_file="trips_2023-01.parquet")])
+    ledger = plans.trip_incremental_load(spark, data, output=output)
+    assert cli.main(["compact", output]) == 0
+    printed = capsys.readouterr().out
+    assert all(path.split("/")[-2] in printed for path in ledger.inputFiles())
+    assert FACT_TRIPS.name not in printed
+
+
 def test_dates_periods_and_switches_are_read():
     options = cli.parse(
         "hourly_demand_forecast data --period 2020-01-01..2021-01-01 --forecast-start 2020-12-01"
