@@ -34,19 +34,18 @@ class _Aspect:
     name: str
     measured: Column
     unit: Column
-    peer_groups: list[list[Column | str]]
+    peer_groups: list[list[str]]
     least_spread: float
     too_low: str
     too_high: str
 
-    def value(self) -> Column:
-        return F.log(F.greatest(self.measured, F.lit(0.01)) / self.unit)
+    @property
+    def logarithm(self) -> str:
+        return f"{self.name}_logarithm"
 
-    def group_keys(self) -> list[Column]:
-        return [
-            fingerprint([F.lit(f"{self.name} {level}"), *keys])
-            for level, keys in enumerate(self.peer_groups)
-        ]
+    @property
+    def group_columns(self) -> list[str]:
+        return [f"{self.name}_group_{level}" for level in range(len(self.peer_groups))]
 
 
 def trip_anomaly_scores(
@@ -60,35 +59,26 @@ def trip_anomaly_scores(
     without peers. ``anomaly_score`` is the largest in size; from ``threshold`` on it has a
     ``finding``.
     """
-    trips, aspects = datasets.trips_with_weather(spark, data_dir), _aspects()
+    aspects = _aspects()
+    trips = _with_peer_groups(datasets.trips_with_weather(spark, data_dir), aspects)
     norms = materialize(_learn_norms(trips, aspects, min_peers), "trip-norms")
-    shown, verdicts = [], []
+    shown, verdicts = [*TRIP_OUTLINE.names, "distance_km", "trip_duration_minutes"], []
     for aspect in aspects:
-        found = [f"{aspect.name}_norm_{level}" for level in range(len(aspect.peer_groups))]
-        for name, key in zip(found, aspect.group_keys(), strict=True):
-            keyed = trips.withColumn("peer_group", key)
-            trips = join_lookup(keyed, norms, "peer_group").withColumnRenamed("norm", name)
-        norm = F.coalesce(*found)
-        score = (aspect.value() - norm.median) / F.greatest(norm.spread, F.lit(aspect.least_spread))
-        shown += [
-            (F.exp(norm.median) * aspect.unit).alias(f"expected_{aspect.name}"),
-            score.alias(f"{aspect.name}_score"),
-        ]
+        trips = _with_score(trips, aspect, norms)
+        shown += [f"expected_{aspect.name}", f"{aspect.name}_score"]
         score = F.col(f"{aspect.name}_score")
         finding = F.when(score > 0, aspect.too_high).otherwise(aspect.too_low).alias("finding")
         verdicts.append(F.struct(F.zeroifnull(F.abs(score)).alias("size"), finding))
     worst = F.greatest(*verdicts)
     return trips.select(
-        *TRIP_OUTLINE.names, "distance_km", "trip_duration_minutes", *shown
-    ).withColumns(
-        {"anomaly_score": worst.size, "finding": F.when(worst.size >= threshold, worst.finding)}
+        *shown,
+        worst.size.alias("anomaly_score"),
+        F.when(worst.size >= threshold, worst.finding).alias("finding"),
     )
 
 
 def _aspects() -> list[_Aspect]:
     km, minutes, one = F.col("distance_km"), F.col("trip_duration_minutes"), F.lit(1.0)
-    length, exact_length = F.floor(3 * F.log1p(km)), F.floor(10 * F.log1p(km))
-    tariff = F.year(clock.utc_date("pickup_datetime"))
     return [
         _Aspect(
             "km",
@@ -103,7 +93,7 @@ def _aspects() -> list[_Aspect]:
             "minutes",
             measured=minutes,
             unit=1 + km,
-            peer_groups=[[length, clock.time_slot("pickup_datetime"), precipitation()], [length]],
+            peer_groups=[["rough_length", "time_slot", "precipitation"], ["rough_length"]],
             least_spread=0.15,
             too_low="too_fast",
             too_high="meter_left_on",
@@ -112,7 +102,7 @@ def _aspects() -> list[_Aspect]:
             "fare",
             measured=F.col("fare_amount"),
             unit=one,
-            peer_groups=[[tariff, exact_length, F.floor(5 * F.log1p(minutes))], [exact_length]],
+            peer_groups=[["tariff_year", "length", "duration"], ["length"]],
             least_spread=0.05,
             too_low="undercharge",
             too_high="overcharge",
@@ -120,14 +110,47 @@ def _aspects() -> list[_Aspect]:
     ]
 
 
+def _with_peer_groups(trips: DataFrame, aspects: list[_Aspect]) -> DataFrame:
+    """Add each aspect's logarithm, and a hash for each of the trip's peer groups."""
+    traits = {
+        "rough_length": F.floor(3 * F.log1p("distance_km")),
+        "length": F.floor(10 * F.log1p("distance_km")),
+        "duration": F.floor(5 * F.log1p("trip_duration_minutes")),
+        "time_slot": clock.time_slot("pickup_datetime"),
+        "precipitation": precipitation(),
+        "tariff_year": F.year(clock.utc_date("pickup_datetime")),
+    }
+    added = {}
+    for aspect in aspects:
+        added[aspect.logarithm] = F.log(F.greatest(aspect.measured, F.lit(0.01)) / aspect.unit)
+        for name, keys in zip(aspect.group_columns, aspect.peer_groups, strict=True):
+            added[name] = fingerprint([F.lit(name), *keys])
+    return trips.withColumns(traits).withColumns(added)
+
+
+def _with_score(trips: DataFrame, aspect: _Aspect, norms: DataFrame) -> DataFrame:
+    """Add the expected value and the score, from the first peer group that has a norm."""
+    for name in aspect.group_columns:
+        trips = join_lookup(trips, norms.toDF(name, f"{name}_norm"), name)
+    norm = F.coalesce(*(f"{name}_norm" for name in aspect.group_columns))
+    spread = F.greatest(norm.spread, F.lit(aspect.least_spread))
+    return trips.withColumns(
+        {
+            f"expected_{aspect.name}": F.exp(norm.median) * aspect.unit,
+            f"{aspect.name}_score": (F.col(aspect.logarithm) - norm.median) / spread,
+        }
+    )
+
+
 def _learn_norms(trips: DataFrame, aspects: list[_Aspect], min_peers: int) -> DataFrame:
     """Median and spread of every peer group, in one pass. Outliers hardly move either."""
     entries = [
         F.struct(
-            key.alias("peer_group"), F.floor(aspect.value() * _BINS_PER_UNIT + 0.5).alias("bin")
+            F.col(name).alias("peer_group"),
+            F.floor(F.col(aspect.logarithm) * _BINS_PER_UNIT + 0.5).alias("bin"),
         )
         for aspect in aspects
-        for key in aspect.group_keys()
+        for name in aspect.group_columns
     ]
     quartiles = F.percentile(F.col("bin") / _BINS_PER_UNIT, [0.25, 0.5, 0.75], F.col("count"))
     spread = (quartiles[2] - quartiles[0]) / _QUARTILE_SPAN

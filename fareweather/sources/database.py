@@ -8,7 +8,7 @@ transaction then moves its rows over. The target is never dropped, so views on i
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -58,10 +58,14 @@ class Database:
         system.setProperty("derby.stream.error.file", f"{process_folder()}/derby.log")
         return cls(f"jdbc:derby:{process_folder()}/database-{uuid.uuid4().hex};create=true")
 
-    def refill(self, table: str, rows: DataFrame) -> ExportReport:
-        """Make ``rows`` the table's content, creating it if absent. Refuses to leave it empty."""
+    def refill(self, table: str, rows: DataFrame, optional: Collection[str] = ()) -> ExportReport:
+        """Make ``rows`` the table's content, creating it if absent. Refuses to leave it empty.
+
+        An existing table may lack the ``optional`` columns, and may have more, such as a serial id.
+        """
         rows = _portable(rows)
         self._write(rows.limit(0), table, "ignore")
+        rows = rows.drop(*set(optional) - set(self.read(rows.sparkSession, table).columns))
         return self._publish(table, rows, empty_first=True)
 
     def append(self, table: str, rows: DataFrame, unit: str) -> ExportReport:

@@ -5,6 +5,7 @@ Trips and weather files come in either of two forms, and read alike:
 * packed: one Parquet table, ``taxi_trips.parquet`` or ``weather_files.parquet``, whose rows name
   the file they came in;
 * as landed: a folder ``taxi_trips/`` of monthly Parquet files, or ``weather_files/`` of JSON files.
+  A month too large for one file may be a folder of parts under the file's name.
 """
 
 from __future__ import annotations
@@ -97,8 +98,9 @@ def stream_trips(spark: SparkSession, data_dir: str, files_per_batch: int | None
     folder = Folder(spark, data_dir)
     reader = _stream_reader(spark, files_per_batch)
     if folder.exists(TRIPS):
-        landed = reader.schema(schemas.TRIP_FILE).parquet(folder.path(TRIPS))
-        return _named(landed.withColumn("source_file", F.col("_metadata.file_name")))
+        reader = reader.schema(schemas.TRIP_FILE)
+        landed = reader.parquet(folder.path(TRIPS), recursiveFileLookup=True)
+        return _named(landed.withColumn("source_file", _monthly_file_in(TRIPS)))
     return _named(reader.schema(schemas.TRIP_TABLE).parquet(_packed_pattern(folder, TRIPS)))
 
 
@@ -162,7 +164,7 @@ def _scan_monthly_files(
             path = folder.path(f"{name}/{file_name}")
             paths_by_layout[_layout_of(spark, path)].append(path)
     declared = [
-        F.col("_metadata.file_name").alias("source_file"),
+        _monthly_file_in(name).alias("source_file"),
         *(F.col(field.name).try_cast(field.dataType) for field in schemas.TRIP_FILE),
     ]
     scans = [
@@ -172,6 +174,12 @@ def _scan_monthly_files(
     return scans or [spark.read.schema(schemas.TRIP_TABLE).parquet()]
 
 
+def _monthly_file_in(folder_name: str) -> Column:
+    """The name of the scanned file, or of the month's folder if it is one of several parts."""
+    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    return F.when(parent == folder_name, F.col("_metadata.file_name")).otherwise(parent)
+
+
 def _layout_of(spark: SparkSession, path: str) -> str:
     """The declared trip columns as DDL, with numbers typed as in this file's footer."""
     stored = {name.lower(): kind for name, kind in spark.read.parquet(path).dtypes}

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, DecimalType, StructField, StructType
 
 from fareweather.functions import clock
-from fareweather.functions.clock import FEED_PERIOD
 from fareweather.sources.schemas import (
     BIGINT,
     BOOLEAN,
@@ -25,6 +24,10 @@ from fareweather.sources.warehouse import Table
 
 _TWO_PLACES = DecimalType(10, 2)
 
+# Stray dates beyond these days share their partitions, instead of making a tiny file each. They
+# are part of the stored layout: after a change, the partitioned tables must be rebuilt.
+_FIRST_PARTITION_DAY, _LAST_PARTITION_DAY = date(2021, 12, 31), date(2100, 1, 1)
+
 
 def _columns(*shared: StructField, **own: tuple[DataType, str]) -> StructType:
     described = [
@@ -37,13 +40,16 @@ def _pick(schema: StructType, *names: str) -> list[StructField]:
     return [schema[name] for name in names]
 
 
-def _year_of(column: str) -> Column:
-    return F.year(clock.utc_date(column)).cast("string")
+def _partition_day(day: Column | str) -> Column:
+    return F.least(F.greatest(day, F.lit(_FIRST_PARTITION_DAY)), F.lit(_LAST_PARTITION_DAY))
+
+
+def _year_of(moment: str) -> Column:
+    return F.year(_partition_day(clock.utc_date(moment))).cast("string")
 
 
 def _month_of(day: Column | str) -> Column:
-    """Stray dates from before the feed began share a partition, instead of one tiny file each."""
-    return clock.month_label(F.greatest(day, F.lit(FEED_PERIOD.start - timedelta(days=1))))
+    return clock.month_label(_partition_day(day))
 
 
 _SOURCE_FILE = _columns(source_file=(STRING, "Monthly file that the record came in"))

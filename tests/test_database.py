@@ -53,6 +53,13 @@ def test_refill_keeps_dependent_views(spark, database):
     assert column_of(database.read(spark, "large"), "number") == [2, 2]
 
 
+def test_refill_fits_a_table_with_a_serial_id_and_without_an_optional_column(spark, database):
+    with database.connect(spark) as connection:
+        connection.execute('CREATE TABLE own ("id" INT GENERATED ALWAYS AS IDENTITY, "number" INT)')
+    database.refill("own", numbers(spark, 1).selectExpr("*", "'a' AS note"), optional=["note"])
+    assert sorted(database.read(spark, "own").collect()) == [(1, 0), (2, 0)]
+
+
 def test_rows_of_a_retried_task_arrive_once(spark, database, monkeypatch):
     write = Database._write
 

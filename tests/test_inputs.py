@@ -56,6 +56,20 @@ def test_only_the_chosen_months_are_opened(spark, landed):
         plans.trip_batch_load(spark, str(landed), year=2019)
 
 
+def test_a_month_may_be_a_folder_of_parts(spark, landed):
+    month = landed / "taxi_trips" / "cabs_2022-03.parquet"
+    month.mkdir()
+    part = pa.Table.from_pylist([trip("2022-03-03")], TRIP_LAYOUT).drop_columns("source_file")
+    for name in ("part-0.parquet", "part-1.parquet"):
+        pq.write_table(part, month / name)
+    audit = quality.trip_file_audit(spark, str(landed))
+    assert sorted(audit.select("source_file", "in_month").collect())[1:] == [
+        ("cabs_2022-02.parquet", 1),
+        ("cabs_2022-03.parquet", 2),
+    ]
+    assert sum(column_of(streaming.stream_zone_demand(spark, str(landed)), "num_trips")) == 8
+
+
 def test_months_are_validated():
     with pytest.raises(ValueError, match="between 1 and 12"):
         MonthlyFiles(2022, [0])
