@@ -10,14 +10,9 @@ from pyspark.sql import functions as F
 from fareweather.functions import clock
 from fareweather.functions import trips as trip
 from fareweather.functions.numbers import total
-from fareweather.operators.trips import fact_rows
+from fareweather.plans.trip_loads import load_monthly_files
 from fareweather.sources import inputs
-from fareweather.sources.tables import (
-    DAILY_CONTRIBUTIONS,
-    DAILY_SUMMARY,
-    FACT_TRIPS,
-    TRIP_FILE_LEDGER,
-)
+from fareweather.sources.tables import DAILY_CONTRIBUTIONS, DAILY_SUMMARY, TRIP_FILE_LEDGER
 from fareweather.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,27 +24,10 @@ HISTORY_END = "trips_2023"
 def load_new_files(
     warehouse: Warehouse, records: DataFrame, payment_types: DataFrame, after_run: int = 0
 ) -> set[str]:
-    """Add the monthly files that the ledger lacks to the fact table, and return their names.
-
-    The run is numbered after those in the ledger, and after ``after_run`` if that left no entry.
-    Rows are published before their ledger entry, and replace whatever the table has of the same
-    file. A stop in between therefore makes the next run load the file again, but not twice.
-    """
-    ledger = warehouse.read(TRIP_FILE_LEDGER)
-    run_of_file = dict(ledger.select("source_file", "load_run").collect())
-    new_records = records.where(~F.col("source_file").isin(list(run_of_file)))
-    rows_read = dict(new_records.groupBy("source_file").count().collect())
-    if not rows_read:
-        log.info("%s: no new file", FACT_TRIPS.name)
-        return set()
-
-    draft = warehouse.draft(FACT_TRIPS, fact_rows(new_records, payment_types))
-    run = max([after_run, *run_of_file.values()]) + 1
-    entries = _ledger_entries(warehouse.read_draft(draft), rows_read, run)
-    warehouse.publish(draft, replacing=rows_read.keys())
-    warehouse.append(TRIP_FILE_LEDGER, entries)
-    log.info("%s: %d rows added from %d files", FACT_TRIPS.name, draft.row_count, len(rows_read))
-    return set(rows_read)
+    """Add the monthly files that the ledger lacks to the fact table, and return their names."""
+    loaded = [name for (name,) in warehouse.read(TRIP_FILE_LEDGER).select("source_file").collect()]
+    new_records = records.where(~F.col("source_file").isin(loaded))
+    return load_monthly_files(warehouse, new_records, payment_types, after_run)
 
 
 def update_daily_summary(warehouse: Warehouse, delivery: DataFrame) -> None:
@@ -119,25 +97,6 @@ def daily_summary_incremental(
     return warehouse.read(DAILY_SUMMARY)
 
 
-def _ledger_entries(loaded: DataFrame, rows_read: dict[str, int], run: int) -> DataFrame:
-    sizes = F.map_from_arrays(F.lit(list(rows_read)), F.lit(list(rows_read.values())))
-    files = loaded.sparkSession.range(1, numPartitions=1).select(
-        F.explode(sizes).alias("source_file", "size")
-    )
-    read, stored = F.max("size"), F.count("fare_amount")
-    return (
-        files.unionByName(loaded.select("source_file", "fare_amount"), allowMissingColumns=True)
-        .groupBy("source_file")
-        .agg(
-            F.lit(run).alias("load_run"),
-            read.alias("rows_read"),
-            stored.alias("rows_loaded"),
-            (read - stored).alias("rows_rejected"),
-            total("fare_amount").alias("fare_total"),
-        )
-    )
-
-
 def _contributions(records: DataFrame) -> DataFrame:
     """Rejected records count under a null date, so that even a file of nothing else has a row."""
     pickup_date = F.when(trip.is_valid(), clock.utc_date("pickup_datetime")).alias("pickup_date")

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather.errors import DataCheckError
+from fareweather.functions.numbers import total
 from fareweather.functions.trips import is_valid, measures
 from fareweather.operators import sampling
 from fareweather.operators.copies import with_stable_id
 from fareweather.operators.trips import fact_rows, with_payment_name
-from fareweather.plans.merging import partitions_of
 from fareweather.sources import inputs
 from fareweather.sources.inputs import MonthlyFiles
 from fareweather.sources.tables import (
@@ -72,19 +72,28 @@ def load_fact_table(
     return report
 
 
-def replace_monthly_files(
-    warehouse: Warehouse, editions: DataFrame, payment_types: DataFrame
+def load_monthly_files(
+    warehouse: Warehouse, records: DataFrame, payment_types: DataFrame, after_run: int = 0
 ) -> set[str]:
-    """Let whole new editions of monthly files take the place of their stored rows.
+    """Load whole monthly files in place of what is stored of them, and return their names.
 
-    An edition without a valid trip empties its file. Other files' rows are not rewritten.
-    Returns the names of the files.
+    A file without a valid trip ends up empty, and other files' rows are not rewritten. The ledger
+    entries follow the rows, so a stop in between has a file loaded again, but never twice. The run
+    is numbered after those in the ledger, and after ``after_run`` if that left no entry.
     """
-    files = partitions_of(FACT_TRIPS, editions)
-    draft = warehouse.draft(FACT_TRIPS, fact_rows(editions, payment_types))
-    warehouse.publish(draft, replacing=files)
-    log.info("%s: %d rows now stand for %s", FACT_TRIPS.name, draft.row_count, sorted(files))
-    return files
+    rows_read = dict(records.groupBy("source_file").count().collect())
+    if not rows_read:
+        log.info("%s: no file to load", FACT_TRIPS.name)
+        return set()
+    ledger = warehouse.read(TRIP_FILE_LEDGER)
+    run = F.greatest(ledger.select(F.max("load_run")).scalar(), F.lit(after_run)) + 1
+    draft = warehouse.draft(FACT_TRIPS, fact_rows(records, payment_types))
+    entries = _ledger_entries(warehouse.read_draft(draft), rows_read).withColumn("load_run", run)
+    other_entries = ledger.where(~F.col("source_file").isin(list(rows_read)))
+    warehouse.publish(draft, replacing=rows_read.keys())
+    warehouse.replace(TRIP_FILE_LEDGER, other_entries.unionByName(entries))
+    log.info("%s: %d rows loaded from %d files", FACT_TRIPS.name, draft.row_count, len(rows_read))
+    return set(rows_read)
 
 
 def load_keyed_fact_table(warehouse: Warehouse, keyed_rows: DataFrame) -> DataFrame:
@@ -141,7 +150,7 @@ def trip_file_replace(
     if warehouse.is_empty(FACT_TRIPS):
         first_editions = fact_rows(inputs.read_trips(spark, data_dir), payment_types)
         warehouse.replace(FACT_TRIPS, first_editions)
-    replace_monthly_files(warehouse, inputs.read_reissues(spark, data_dir), payment_types)
+    load_monthly_files(warehouse, inputs.read_reissues(spark, data_dir), payment_types)
     return warehouse.read(FACT_TRIPS)
 
 
@@ -152,3 +161,21 @@ def fact_trip_ids(spark: SparkSession, data_dir: str, *, output: str | None = No
     keyed = with_stable_id(records).select("*", *measures())
     facts = with_payment_name(keyed, inputs.read_payment_types(spark, data_dir))
     return load_keyed_fact_table(Warehouse(spark, output), facts)
+
+
+def _ledger_entries(loaded: DataFrame, rows_read: dict[str, int]) -> DataFrame:
+    sizes = F.map_from_arrays(F.lit(list(rows_read)), F.lit(list(rows_read.values())))
+    files = loaded.sparkSession.range(1, numPartitions=1).select(
+        F.explode(sizes).alias("source_file", "size")
+    )
+    read, stored = F.max("size"), F.count("fare_amount")
+    return (
+        files.unionByName(loaded.select("source_file", "fare_amount"), allowMissingColumns=True)
+        .groupBy("source_file")
+        .agg(
+            read.alias("rows_read"),
+            stored.alias("rows_loaded"),
+            (read - stored).alias("rows_rejected"),
+            total("fare_amount").alias("fare_total"),
+        )
+    )

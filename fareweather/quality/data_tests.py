@@ -9,8 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather import datasets
+from fareweather.errors import DataCheckError
 from fareweather.functions.numbers import total
 from fareweather.operators.joins import join_lookup
+from fareweather.session import materialize
 from fareweather.sources import inputs
 
 # Width of the description column in relational copies of the weather dimension.
@@ -74,8 +76,13 @@ def run_tests(
     return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
 
 
-def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test valid trips and archived weather for gaps, unlisted codes, repeats and long text."""
+def warehouse_tests(
+    spark: SparkSession, data_dir: str, *, must_pass: Sequence[str] = ()
+) -> DataFrame:
+    """Test valid trips and archived weather for gaps, unlisted codes, repeats and long text.
+
+    All tests run and are reported. The job itself fails only for those named in ``must_pass``.
+    """
     zones = inputs.read_zones(spark, data_dir).select("location_id")
     payment_codes = inputs.read_payment_types(spark, data_dir).select("payment_type_id")
     trip_tests = [
@@ -91,6 +98,12 @@ def warehouse_tests(spark: SparkSession, data_dir: str) -> DataFrame:
         Never("description_fits", F.length(F.get("weather.description", 0)) > DESCRIPTION_LENGTH),
     ]
     archive = inputs.read_weather_archive(spark, data_dir)
-    return run_tests(datasets.valid_trips(spark, data_dir), trip_tests).union(
+    results = run_tests(datasets.valid_trips(spark, data_dir), trip_tests).union(
         run_tests(archive, weather_tests, Unique("time_unique", "dt"))
     )
+    if must_pass:
+        results = materialize(results, "test-results")
+        unmet = set(must_pass) - {row.test_name for row in results.collect() if row.passed}
+        if unmet:
+            raise DataCheckError(f"data tests did not pass: {sorted(unmet)}")
+    return results

@@ -13,7 +13,7 @@ from fareweather.functions import clock
 from fareweather.functions.numbers import total
 from fareweather.functions.trips import broken_rules, file_month, is_valid
 from fareweather.sources import inputs
-from fareweather.sources.tables import SCREENED_TRIPS, TRIP_RECORD
+from fareweather.sources.tables import FACT_TRIPS, SCREENED_TRIPS, TRIP_RECORD
 from fareweather.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -63,9 +63,16 @@ def trip_quarantine(spark: SparkSession, data_dir: str, *, output: str | None =
     return warehouse.read(SCREENED_TRIPS).where(F.col("verdict") == QUARANTINE).drop("verdict")
 
 
-def fact_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A one-row check of the fact table: trips, tipped trips and mean minutes."""
-    return datasets.valid_trips(spark, data_dir).agg(
+def fact_profile(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """A one-row check of the fact table: trips, tipped trips and mean minutes.
+
+    It describes the table stored in ``output``; without one, what a full load would store.
+    """
+    if output:
+        trips = Warehouse(spark, output).read(FACT_TRIPS)
+    else:
+        trips = datasets.valid_trips(spark, data_dir)
+    return trips.agg(
         F.count("*").alias("total_trips"),
         F.count_if(F.col("tip_percentage") > 0).alias("trips_with_tips"),
         F.avg("trip_duration_minutes").alias("avg_duration"),

@@ -19,7 +19,7 @@ WRITE_SETTINGS = {
     # INT96, the default, is slow to write and has no statistics for skipping row groups by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A task meets few monthly files or months; open writers spare it a sort by partition.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 DEFAULT_SETTINGS = {

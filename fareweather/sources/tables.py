@@ -122,7 +122,7 @@ KEYED_FACT_TRIPS = Table(
 
 TRIP_FILE_LEDGER = Table(
     "trip_file_ledger",
-    "The monthly files that the incremental load has taken in",
+    "What each monthly file, in its latest loaded edition, contributes to fact_taxi_trips",
     _columns(
         *_SOURCE_FILE,
         load_run=(INT, "Number of the run that loaded the file"),

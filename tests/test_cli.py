@@ -1,5 +1,6 @@
 """The command line."""
 
+import re
 from datetime import date
 
 import pytest
@@ -8,7 +9,7 @@ from fareweather import catalog, cli, plans
 from fareweather.functions.clock import Period
 from fareweather.jobs import JOBS
 from fareweather.sources.tables import FACT_TRIPS
-from tests.builders import trip
+from tests.builders import deliver, document, fetched, trip
 from tests.comparing import column_of
 
 
@@ -30,6 +31,13 @@ def test_failed_job_exits_with_an_error(empty, caplog):
     assert "no usable row" in caplog.text
 
 
+def test_only_the_named_data_tests_decide_the_exit_status(inputs, caplog):
+    data = inputs(trips=[trip(tip_amount=-1.0)])
+    assert cli.main(["warehouse_tests", data, "--must-pass", "payment_listed"]) == 0
+    assert cli.main(["warehouse_tests", data, "--must-pass", "tip_not_negative"]) == 1
+    assert "tip_not_negative" in caplog.text
+
+
 def test_report_can_be_saved(spark, odd, tmp_path):
     target = str(tmp_path / "report")
     cli.main(["duration_distribution", odd, "--bin-minutes", "30", "--save-result", target])
@@ -49,11 +57,15 @@ def test_stored_tables_can_be_queried_and_described_in_a_later_session(spark, in
 
 def test_compaction_lists_the_folders_it_has_superseded(spark, inputs, output, capsys):
     assert catalog.compact(spark, output).isEmpty()
-    data = inputs(trips=[trip(), trip(source_file="trips_2023-01.parquet")])
-    ledger = plans.trip_incremental_load(spark, data, output=output)
+    data = inputs(trips=[trip()])
+    plans.trip_batch_load(spark, data, output=output)
+    for number in range(2):
+        deliver(data, files=fetched(document(), first=number))
+        appended = plans.weather_tolerant_load(spark, data, output=output)
     assert cli.main(["compact", output]) == 0
     printed = capsys.readouterr().out
-    assert all(path.split("/")[-2] in printed for path in ledger.inputFiles())
+    writes = {re.search(r"write=\w+", path)[0] for path in appended.inputFiles()}
+    assert len(writes) == 2 and all(write in printed for write in writes)
     assert FACT_TRIPS.name not in printed
 
 

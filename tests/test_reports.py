@@ -4,7 +4,7 @@ from datetime import date, timedelta
 
 import pytest
 
-from fareweather import analytics, quality
+from fareweather import analytics, plans, quality
 from tests.builders import archived, at, document, fetched, trip
 from tests.comparing import column_of
 
@@ -19,6 +19,13 @@ def test_resent_and_refunded_rides_are_taken_out_of_revenue(spark, inputs):
     ]
 
 
+def test_the_stored_fact_table_can_be_profiled(spark, inputs, output):
+    data = inputs(trips=[trip(), trip(source_file="trips_2023-01.parquet", minutes=30)])
+    plans.trip_batch_load(spark, data, output=output, year=2023)
+    assert quality.fact_profile(spark, data).collect() == [(2, 2, 20)]
+    assert quality.fact_profile(spark, data, output=output).collect() == [(1, 1, 30)]
+
+
 def test_a_month_fills_up_as_later_files_arrive(spark, inputs):
     names = ["trips_2022-01.parquet"] * 2 + ["trips_2022-03.parquet", "undated.parquet"]
     data = inputs(trips=[trip(source_file=name) for name in names])

@@ -147,6 +147,15 @@ def test_reissues_can_be_applied_again_and_spare_other_files(spark, odd, warehou
     assert set(untouched) <= set(facts.inputFiles())
 
 
+def test_a_later_incremental_load_does_not_undo_a_reissue(spark, inputs, warehouse, output):
+    data = inputs(trips=[trip(), trip(source_file=LATER_FILE)], reissues=[trip(fare_amount=9.0)])
+    plans.trip_batch_load(spark, data, output=output)
+    plans.trip_file_replace(spark, data, output=output)
+    ledger = plans.trip_incremental_load(spark, data, output=output)
+    assert column_of(warehouse.read(tables.FACT_TRIPS), "fare_amount") == [9, 20]
+    assert column_of(ledger, "fare_total") == [9, 20]
+
+
 @pytest.mark.parametrize("stop_at", [tables.DAILY_SUMMARY, tables.DAILY_CONTRIBUTIONS])
 def test_stopped_or_repeated_delivery_counts_nothing_twice(spark, inputs, warehouse, stop_at):
     # The reissue lowers a day's highest fare and empties another day.
