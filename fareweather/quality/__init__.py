@@ -1,7 +1,11 @@
 """Audits of the raw inputs and tests of the warehouse's data."""
 
 from fareweather.quality.data_tests import warehouse_tests
-from fareweather.quality.deliveries import trip_lateness_report, trip_measure_drift
+from fareweather.quality.deliveries import (
+    trip_file_coverage,
+    trip_lateness_report,
+    trip_measure_drift,
+)
 from fareweather.quality.revenue import revenue_reconciliation, trip_refund_matching
 from fareweather.quality.trips import (
     fact_profile,
@@ -27,6 +31,7 @@ __all__ = [
     "revenue_reconciliation",
     "trip_dedupe",
     "trip_file_audit",
+    "trip_file_coverage",
     "trip_lateness_report",
     "trip_measure_drift",
     "trip_quarantine",

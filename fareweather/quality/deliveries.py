@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from fareweather import datasets
 from fareweather.functions import clock
-from fareweather.functions.numbers import clamp
+from fareweather.functions.clock import FEED_PERIOD, Period
+from fareweather.functions.numbers import clamp, total
 from fareweather.functions.trips import file_month
+from fareweather.operators import series
+from fareweather.sources import inputs
 
 WATCHED_MEASURES = ("fare_amount", "distance_km", "trip_duration_minutes", "tip_percentage")
 
@@ -17,6 +20,47 @@ _BINS_PER_UNIT = 3
 _LAST_BIN_FROM = 1000.0
 
 
+def trip_file_coverage(
+    spark: SparkSession, data_dir: str, *, period: Period = FEED_PERIOD
+) -> DataFrame:
+    """Which monthly files must be fetched again? Every expected month, and any other that came.
+
+    A month is 'missing' without a file, 'repeated' with several, 'partial' if its file has no
+    pickup on some expected day, else 'complete'. Files of other months, or of none, are 'outside'.
+    """
+    day = F.col("day")
+    delivered = (
+        inputs.read_trips(spark, data_dir)
+        .groupBy("source_file", clock.utc_date("pickup_datetime").alias("day"))
+        .agg(F.count("*").alias("rows"))
+        .withColumn("file_month", file_month())
+    )
+    calendar = series.hours_of(spark, period).select(
+        clock.month_start("hour_start").alias("file_month"),
+        clock.utc_date("hour_start").alias("expected_day"),
+    )
+    is_expected = (F.trunc(day, "month") == F.col("file_month")) & (day >= period.start)
+    covered = F.count_distinct(F.when(is_expected & (day < period.end), day))
+    expected, files = F.count_distinct("expected_day"), F.count_distinct("source_file")
+    status = (
+        F.when(expected == 0, "outside")
+        .when(files == 0, "missing")
+        .when(files > 1, "repeated")
+        .when(covered < expected, "partial")
+        .otherwise("complete")
+    )
+    return (
+        delivered.unionByName(calendar, allowMissingColumns=True)
+        .groupBy("file_month")
+        .agg(
+            files.alias("num_files"),
+            total("rows").alias("num_rows"),
+            (expected - covered).alias("missing_days"),
+            status.alias("status"),
+        )
+    )
+
+
 def trip_lateness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """When is a month complete? Its valid trips by how many monthly files late they came.
 

@@ -7,6 +7,7 @@ transaction then moves its rows over. The target is never dropped, so views on i
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ from fareweather.errors import DataCheckError, EmptyLoadError, SettingError
 from fareweather.operators.joins import join_lookup
 from fareweather.session import materialize, process_folder, runs_in_one_process
 
+log = logging.getLogger(__name__)
+
 # Session settings under this prefix describe the database: url, and JDBC properties such as user.
 SETTINGS_PREFIX = "spark.fareweather.jdbc."
 
@@ -54,6 +57,7 @@ class Database:
             return cls(properties.pop("url"), properties)
         if not runs_in_one_process(spark):
             raise SettingError(f"set {SETTINGS_PREFIX}url to a database all executors can reach")
+        log.warning("%surl is not set; using a trial database in this process", SETTINGS_PREFIX)
         system = getattr(spark._jvm, "java.lang.System")
         system.setProperty("derby.stream.error.file", f"{process_folder()}/derby.log")
         return cls(f"jdbc:derby:{process_folder()}/database-{uuid.uuid4().hex};create=true")

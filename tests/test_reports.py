@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import pytest
 
 from fareweather import analytics, plans, quality
+from fareweather.functions.clock import Period
 from tests.builders import archived, at, document, fetched, trip
 from tests.comparing import column_of
 
@@ -26,6 +27,24 @@ def test_the_stored_fact_table_can_be_profiled(spark, inputs, output):
     assert quality.fact_profile(spark, data, output=output).collect() == [(1, 1, 30)]
 
 
+def test_missing_cut_off_and_doubled_files_are_told_apart(spark, inputs):
+    days_in = {"a_2022-01": 31, "a_2022-02": 20, "a_2022-04": 30, "b_2022-04": 1, "a_2022-05": 2}
+    trips = [
+        trip(f"{name[2:]}-{day + 1:02d}", source_file=f"{name}.parquet")
+        for name, days in days_in.items()
+        for day in range(days)
+    ]
+    period = Period(date(2022, 1, 1), date(2022, 5, 1))
+    coverage = quality.trip_file_coverage(spark, inputs(trips=trips), period=period)
+    assert [(row.status, row.missing_days) for row in sorted(coverage.collect())] == [
+        ("complete", 0),
+        ("partial", 8),
+        ("missing", 31),
+        ("repeated", 0),
+        ("outside", 0),
+    ]
+
+
 def test_a_month_fills_up_as_later_files_arrive(spark, inputs):
     names = ["trips_2022-01.parquet"] * 2 + ["trips_2022-03.parquet", "undated.parquet"]
     data = inputs(trips=[trip(source_file=name) for name in names])
