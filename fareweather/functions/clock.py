@@ -39,8 +39,8 @@ def utc_date(moment: Column | str) -> Column:
 
 
 def day_of_week(moment: Column | str) -> Column:
-    """1 for Sunday to 7 for Saturday."""
-    return F.dayofweek(utc_date(moment))
+    """1 for Sunday to 7 for Saturday. The epoch began on a Thursday, four days into its week."""
+    return (F.pmod(F.unix_seconds(moment) + 4 * DAY, WEEK) / DAY).cast("int") + SUNDAY
 
 
 def is_weekend(moment: Column | str) -> Column:

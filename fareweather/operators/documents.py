@@ -77,11 +77,6 @@ def type_bodies(files: DataFrame) -> DataFrame:
     return _parsed(files, WEATHER_DOCUMENT).withColumns(added).drop("is_object")
 
 
-def keep_unusable_bodies(read: DataFrame, usable: Column) -> DataFrame:
-    """Blank ``body`` and ``problem`` of the usable files, which makes the rows cheap to cache."""
-    return read.withColumns({name: F.when(~usable, F.col(name)) for name in ("body", "problem")})
-
-
 def _parsed(files: DataFrame, layout: StructType) -> DataFrame:
     """Add the layout's top-level fields as columns, and whether the body ``is_object``."""
     parsed = files.select("*", _body_as(layout).alias("json"))

@@ -15,7 +15,6 @@ from fareweather.functions.clock import FEED_PERIOD
 from fareweather.functions.weather import STORM_AWARE_CATEGORIES
 from fareweather.operators import documents, weather
 from fareweather.plans.merging import upsert
-from fareweather.session import cached
 from fareweather.sources import inputs
 from fareweather.sources.tables import (
     DIM_WEATHER,
@@ -68,17 +67,23 @@ def rescue_into_dimension(warehouse: Warehouse, files: DataFrame) -> RescueRepor
 
     The other files are recorded in ``weather_skipped_files``.
     """
-    usable = F.isnotnull("timestamp")
-    with cached(documents.keep_unusable_bodies(documents.rescue_bodies(files), usable)) as read:
-        found, loaded = read.agg(F.count("*"), F.count_if(usable)).first()
-        if not loaded:
-            raise EmptyLoadError(f"none of {found} weather files is usable")
-        rows = weather.dimension_rows(read.where(usable))
-        if not warehouse.is_empty(DIM_WEATHER):
-            rows = rows.join(warehouse.read(DIM_WEATHER), "file_path", "left_anti")
-        upsert(warehouse, WEATHER_SKIPPED_FILES, read.where(~usable))
-        warehouse.append(DIM_WEATHER, rows)
-    report = RescueReport(found, loaded, found - loaded)
+    usable, is_first_load = F.isnotnull("timestamp"), warehouse.is_empty(DIM_WEATHER)
+    read = documents.rescue_bodies(files)
+    if not is_first_load:
+        stored = warehouse.read(DIM_WEATHER).selectExpr("file_path AS stored_path")
+        # Only skipped files need their bodies, so the others' stay out of the join.
+        read = read.withColumn("body", F.when(~usable, F.col("body")))
+        read = read.join(stored, usable & (F.col("file_path") == stored.stored_path), "left_anti")
+    draft, unusable = warehouse.draft_usable(
+        DIM_WEATHER, weather.dimension_rows(read), usable, aside=WEATHER_SKIPPED_FILES
+    )
+    skipped = unusable.count()
+    found = draft.row_count + skipped if is_first_load else files.count()
+    if found == skipped:
+        raise EmptyLoadError(f"none of {found} weather files is usable")
+    upsert(warehouse, WEATHER_SKIPPED_FILES, unusable)
+    warehouse.publish(draft, replacing=())
+    report = RescueReport(found, found - skipped, skipped)
     log.info("%s: %s", DIM_WEATHER.name, report)
     return report
 
@@ -166,14 +171,15 @@ def weather_archive_compaction(
     """
     warehouse = Warehouse(spark, output)
     typed = documents.type_bodies(inputs.read_weather_files(spark, data_dir))
-    usable = F.isnotnull("dt")
     month = clock.month_label(clock.utc_date(F.timestamp_seconds("dt")))
-    with cached(documents.keep_unusable_bodies(typed, usable)) as read:
-        rejects = warehouse.draft(WEATHER_ARCHIVE_REJECTS, read.where(~usable), compact=True)
-        archive = warehouse.draft(
-            WEATHER_ARCHIVE, read.where(usable).withColumn("observed_month", month), compact=True
-        )
-    warehouse.publish(rejects)
+    archive, rejects = warehouse.draft_usable(
+        WEATHER_ARCHIVE,
+        typed.withColumn("observed_month", month),
+        usable=F.isnotnull("dt"),
+        aside=WEATHER_ARCHIVE_REJECTS,
+        compact=True,
+    )
+    warehouse.replace(WEATHER_ARCHIVE_REJECTS, rejects)
     warehouse.publish(archive)
-    log.info("%d documents archived, %d files set aside", archive.row_count, rejects.row_count)
+    log.info("%s: %d documents written", WEATHER_ARCHIVE.name, archive.row_count)
     return warehouse.read(WEATHER_ARCHIVE)

@@ -17,7 +17,7 @@ import json
 import uuid
 from collections import Counter
 from collections.abc import Callable, Collection
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -32,6 +32,8 @@ from fareweather.sources.filesystem import Folder
 # The folder name that Spark gives an empty partition value.
 _BLANK_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+_SET_ASIDE = "set-aside"
+
 
 @dataclass(frozen=True)
 class Table:
@@ -165,6 +167,26 @@ class Warehouse:
         names = self.folder.names_in(f"{table.name}/{target}")
         return Draft(table, [f"{target}/{name}" for name in names], row_count)
 
+    def draft_usable(
+        self, table: Table, rows: DataFrame, usable: Column, aside: Table, compact: bool = False
+    ) -> tuple[Draft, DataFrame]:
+        """Draft the ``usable`` rows, and return the others in the columns of ``aside``.
+
+        ``rows`` is computed once and not cached: the others are written along, as a partition
+        that is never published. So ``table`` must be partitioned, and hold what ``usable`` reads.
+        """
+        extra = [column for column in aside.schema if column.name not in table.schema.names]
+        widened = replace(
+            table,
+            schema=StructType([*table.schema, *extra]),
+            partition_value=lambda: F.when(usable, table.partition()).otherwise(_SET_ASIDE),
+        )
+        blanked = {column.name: F.when(~usable, F.col(column.name)) for column in extra}
+        written = self.draft(widened, rows.withColumns(blanked), compact)
+        kept = [name for name in written.folders if _partition_of(name) != _SET_ASIDE]
+        others = self._list_and_scan(widened, sorted(set(written.folders) - set(kept)))
+        return Draft(table, kept, written.row_count - others.count()), aside.conform(others)
+
     def read_draft(self, draft: Draft) -> DataFrame:
         return self._scan(draft.table, draft.folders)
 
@@ -189,10 +211,12 @@ class Warehouse:
         self._scan(table, content["folders"]).createOrReplaceTempView(table.name)
 
     def superseded_folders(self, table: Table) -> list[str]:
-        """Writes that the table no longer uses, for a retention job to clear while none runs."""
-        used = {name.partition("/")[0] for name in self._current(table).folders}
-        writes = self.folder.names_in(table.name)
-        return [self.folder.path(f"{table.name}/{name}") for name in writes if name not in used]
+        """Folders that the table no longer uses, for a retention job to clear while none runs."""
+        used, unused = set(self._current(table).folders), []
+        for write in set(self.folder.names_in(table.name)) - used:
+            parts = {f"{write}/{name}" for name in self.folder.names_in(f"{table.name}/{write}")}
+            unused += parts - used if parts & used else [write]
+        return [self.folder.path(f"{table.name}/{name}") for name in sorted(unused)]
 
     def _current(self, table: Table) -> _Version:
         """Versions are numbered without gaps, so the last of thousands takes a few probes."""
@@ -218,8 +242,8 @@ class Warehouse:
 
     def _list_and_scan(self, table: Table, folders: list[str]) -> DataFrame:
         base = self.folder.path(table.name)
-        from_path = ["write", table.partition_by] if table.partition_value else ["write"]
-        path_fields = [StructField(name, StringType()) for name in from_path]
+        undeclared = {"write", table.partition_by} - {None, *table.schema.names}
+        path_fields = [StructField(name, StringType()) for name in undeclared]
         reader = self.spark.read.schema(StructType([*table.schema, *path_fields]))
         if folders:
             reader = reader.option("basePath", base)

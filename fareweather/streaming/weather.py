@@ -40,17 +40,20 @@ def stream_weather_ingest(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Append each new document to the weather dimension, and set unusable files aside."""
-    warehouse, usable = Warehouse(spark, output), F.isnotnull("timestamp")
-    require_own_table(warehouse, DIM_WEATHER, "weather_ingest")
+    warehouse, name = Warehouse(spark, output), "weather_ingest"
+    require_own_table(warehouse, DIM_WEATHER, name)
 
     def store(files: DataFrame, batch: Batch) -> None:
-        with cached(files):
-            rows = weather.dimension_rows(files.where(usable), STORM_AWARE_CATEGORIES)
-            warehouse.append(DIM_WEATHER, rows, batch)
-            warehouse.append(WEATHER_SKIPPED_FILES, files.where(~usable), batch)
+        if warehouse.has_taken(DIM_WEATHER, batch):
+            return
+        rows = weather.dimension_rows(documents.read_bodies(files), STORM_AWARE_CATEGORIES)
+        draft, unusable = warehouse.draft_usable(
+            DIM_WEATHER, rows, F.isnotnull("timestamp"), aside=WEATHER_SKIPPED_FILES
+        )
+        warehouse.append(WEATHER_SKIPPED_FILES, unusable, batch)
+        warehouse.publish(draft, replacing=(), batch=batch)
 
-    read = documents.read_bodies(inputs.stream_weather_files(spark, data_dir, files_per_batch))
-    catch_up(warehouse, "weather_ingest", documents.keep_unusable_bodies(read, usable), store)
+    catch_up(warehouse, name, inputs.stream_weather_files(spark, data_dir, files_per_batch), store)
     return warehouse.read(DIM_WEATHER).select("file_path", *WEATHER_COLUMNS.names)
 
 

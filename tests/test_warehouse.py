@@ -80,6 +80,16 @@ def test_replacing_a_partition_can_empty_it_and_spares_the_others(warehouse, she
     assert set(after.inputFiles()) < set(before.inputFiles())
 
 
+def test_rows_set_aside_never_show_in_the_table(warehouse, shelves):
+    notes = Table("notes", "", struct(item=BIGINT, note=STRING))
+    rows = shelves(("a", 1, 5), ("a", 2, None)).withColumn("note", F.lit("uncounted"))
+    draft, others = warehouse.draft_usable(SHELVES, rows, F.isnotnull("stock"), aside=notes)
+    warehouse.publish(draft)
+    assert draft.row_count == 1
+    assert warehouse.read(SHELVES).collect() == [("a", 1, 5)]
+    assert others.collect() == [(2, "uncounted")]
+
+
 def test_replayed_batch_is_appended_once_per_stream(warehouse, shelves):
     for batch in (Batch("north", 0), Batch("north", 0), Batch("south", 0), Batch("north", 1)):
         warehouse.append(SHELVES, shelves(("a", 1, batch.number)), batch)
@@ -122,6 +132,14 @@ def test_superseded_folders_are_listed_but_kept(warehouse, shelves):
     assert Path(folder).exists()
 
 
+def test_a_replaced_partition_is_superseded_without_its_neighbours(warehouse, shelves):
+    warehouse.replace(SHELVES, shelves(("a", 1, 1), ("b", 2, 2)))
+    (old,) = warehouse.read(SHELVES, ["a"]).inputFiles()
+    warehouse.publish(warehouse.draft(SHELVES, shelves(("a", 1, 3))), replacing=["a"])
+    (folder,) = warehouse.superseded_folders(SHELVES)
+    assert folder.endswith("shelf=a") and folder in old
+
+
 def test_a_file_is_never_created_over_another(spark, tmp_path):
     folder = Folder(spark, tmp_path)
     folder.create_text("notes/1.json", "première")
