@@ -31,9 +31,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Weather files hold under a kilobyte each, so many of them belong in one task.
     "spark.sql.files.openCostInBytes": "512k",
-    # Call-site tracking slows every plan's building, and a class loader per session its compiling.
+    # Tracking call sites costs several calls to the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
