@@ -38,12 +38,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
         """Make a new file appear whole or not at all. An existing one is never overwritten."""
         parent, _, _ = name.rpartition("/")
         draft = self._resolve(f"{parent}/_draft-{uuid.uuid4().hex}")
         stream = self._storage.create(draft)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(name) or not self._storage.rename(draft, self._resolve(name)):
