@@ -16,7 +16,7 @@ from fareweather.session import materialize
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a lexicon learned from the folder's labelled ones finds abusive."""
-    return toxicity.drop_toxic(docs, queries.learned_lexicon(spark, sf_dir))
+    return toxicity.drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,7 +15,6 @@ from fareweather.llm import (
     toxicity,
 )
 from fareweather.llm.frames import join_stored
-from fareweather.llm.lexicon import Lexicon
 from fareweather.llm.vocabularies import Vocabulary
 
 TRAINING_VOCABULARY = "word_bpe_49k.json"
@@ -37,14 +36,14 @@ def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet").where(~is_held_out())
 
 
-def learned_lexicon(spark: SparkSession, data_dir: str) -> Lexicon:
-    return toxicity.learn_lexicon(read_documents(spark, data_dir), training_labels(spark, data_dir))
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.Model:
+    return toxicity.learn(read_documents(spark, data_dir), training_labels(spark, data_dir))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a lexicon learned from the training labels."""
-    lexicon = learned_lexicon(spark, data_dir)
-    return toxicity.score_toxicity(read_documents(spark, data_dir), lexicon).select(
+    model = toxicity_model(spark, data_dir)
+    return toxicity.score_toxicity(read_documents(spark, data_dir), model).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",

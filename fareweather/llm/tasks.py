@@ -42,7 +42,8 @@ def computed(compute: Callable[..., Columns], schema: str, *inputs: Column | str
         parts = [_batch(compute(*part.columns), layout) for part in slices(rows)]
         return pa.Table.from_batches(parts, layout).to_struct_array().combine_chunks()
 
-    return F.arrow_udf(run, fields)(*inputs)
+    # Spark would copy a function that it takes for deterministic into each filter on its result.
+    return F.arrow_udf(run, fields).asNondeterministic()(*inputs)
 
 
 def flat_mapped(rows: DataFrame, compute: Callable[..., Columns], schema: str) -> DataFrame:

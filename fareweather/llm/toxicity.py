@@ -3,16 +3,19 @@
 Each word gets the weight of the term that it spells or misspells. Its surroundings then tell use
 from mention: quotation marks and reporting words lower the weight, and addressing somebody raises
 it. Hits within one window of words add up as independent chances, and a document scores as its
-worst window, so neither does a long text dilute abuse nor do faint hits pile up along it.
+worst window. Labelled examples can then shift that score by the weight of all hits and the length
+of the text, as they do where a term alone in a long text is mostly innocent.
 """
 
 from __future__ import annotations
 
 import math
+import operator
 import re
 import string
 from bisect import bisect
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
@@ -24,8 +27,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather.errors import DataCheckError
-from fareweather.functions.numbers import total
-from fareweather.llm.frames import join_stored
+from fareweather.functions.numbers import clamp, total
+from fareweather.llm.frames import join_stored, whole_row
 from fareweather.llm.lexicon import STEM_MARK, Lexicon
 from fareweather.llm.tasks import Columns, computed, flat_mapped
 from fareweather.llm.words import Words, combined, run_bounds
@@ -52,6 +55,8 @@ _PURITY = 0.95
 _LEAST_WEIGHT = 0.2
 _STEM_LETTERS = range(4, 9)
 _MOST_ENTRIES = 1_000_000
+_SUREST = 0.999
+_NEWTON_STEPS = 50
 
 
 @dataclass(frozen=True)
@@ -69,23 +74,39 @@ class Context:
     addressed: float = 2.0
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon, context: Context = Context()) -> DataFrame:
+@dataclass(frozen=True)
+class Model:
+    """The log odds of a score are a sum of four figures, each times its ``calibration`` factor.
+
+    They are the log odds of the worst window, the logarithms of one more than the hits' weight
+    and than the words, and 1. By default, the score is simply that of the worst window.
+    """
+
+    lexicon: Lexicon
+    context: Context = Context()
+    calibration: tuple[float, ...] = (1.0, 0.0, 0.0, 0.0)
+
+
+def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """Per row: ``doc_id``, ``score`` from 0 to 1, ``n_hits`` and how many are ``n_mentions``.
 
-    A null or empty text scores 0. Only the text decides, so repeated rows score alike. No rows
-    give no rows.
+    A text without a hit scores 0, and so does a null or empty one. Only the text decides, so
+    repeated rows score alike. No rows give no rows.
     """
-    scored = docs.select("doc_id", _verdict(lexicon, context).alias("verdict"))
-    return scored.select("doc_id", "verdict.*")
+    return docs.select("doc_id", _hits(model)).select(
+        "doc_id", _score(model).alias("score"), "hits.n_hits", "hits.n_mentions"
+    )
 
 
-def drop_toxic(docs: DataFrame, lexicon: Lexicon, context: Context = Context()) -> DataFrame:
+def drop_toxic(docs: DataFrame, model: Model) -> DataFrame:
     """The rows of ``docs`` that score below 0.5; those without a text stay."""
-    return docs.where(_verdict(lexicon, context)["score"] < THRESHOLD)
+    return docs.select(whole_row(), _hits(model)).where(_score(model) < THRESHOLD).select("row.*")
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = 100_000) -> Lexicon:
-    """The words and stems that mark the documents which ``labels`` calls ``toxic``.
+def learn(
+    docs: DataFrame, labels: DataFrame, context: Context = Context(), max_examples: int = 100_000
+) -> Model:
+    """The words and stems that mark the documents which ``labels`` calls ``toxic``, calibrated.
 
     It learns from at most ``max_examples`` labelled ids, chosen by hash. Null ids and labels are
     ignored, and an id with both labels is toxic. Without examples of both kinds the lexicon is
@@ -99,7 +120,33 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = 100_00
         .orderBy(F.xxhash64("doc_id"))
         .limit(max_examples)
     )
-    examples = join_stored(docs.select("doc_id", "text"), sample, "doc_id").select("text", "toxic")
+    examples = join_stored(docs.select("doc_id", "text"), sample, "doc_id")
+    model = Model(_learned_lexicon(examples.select("text", "toxic")), context)
+    per_example = (
+        examples.select("doc_id", "toxic", _hits(model))
+        .where("hits.n_hits > 0")
+        .groupBy("doc_id")
+        .agg(F.max(F.array(F.col("toxic").cast("double"), *_figures())).alias("values"))
+    )
+    values = np.array(sorted(row.values for row in per_example.collect()))
+    if not len(values):
+        return model
+    return replace(model, calibration=_calibrated(model.calibration, values[:, 1:], values[:, 0]))
+
+
+def _calibrated(prior: Sequence[float], figures: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
+    """Logistic regression that stays near ``prior`` unless the examples say otherwise."""
+    factors = np.array(prior)
+    for _ in range(_NEWTON_STEPS):
+        chances = (1 + np.tanh(figures @ factors / 2)) / 2
+        slope = figures.T @ (toxic - chances) - (factors - prior)
+        curvature = (figures.T * chances * (1 - chances)) @ figures + np.eye(len(prior))
+        step = np.linalg.solve(curvature, slope)
+        factors += step / max(1, 2 * np.abs(step).max())
+    return tuple(factors.tolist())
+
+
+def _learned_lexicon(examples: DataFrame) -> Lexicon:
     evidence = (
         flat_mapped(examples, _sightings, "word string, context long, clean long")
         .groupBy("word")
@@ -126,7 +173,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, max_examples: int = 100_00
     weighed = evidence.unionByName(stem_evidence).select("word", weight)
     terms = dict(_entries(weighed.where(F.col("weight") >= _LEAST_WEIGHT)))
 
-    shared = docs.sparkSession.sparkContext.broadcast(Lexicon(terms))
+    shared = examples.sparkSession.sparkContext.broadcast(Lexicon(terms))
     match = computed(lambda words: {"weight": shared.value.weigh(words)}, "weight double", "word")
     lookalikes = evidence.where("clean > toxic").where(match["weight"] > 0).select("word")
     return Lexicon(terms, frozenset(word for (word,) in _entries(lookalikes)))
@@ -150,10 +197,20 @@ def _entries(rows: DataFrame) -> list[Row]:
     return sorted(rows.collect())
 
 
-def _verdict(lexicon: Lexicon, context: Context) -> Column:
-    shared = SparkSession.active().sparkContext.broadcast(lexicon)
-    judge = partial(_judge, shared, context)
-    return computed(judge, "score double, n_hits long, n_mentions long", "text")
+def _hits(model: Model) -> Column:
+    shared = SparkSession.active().sparkContext.broadcast(model.lexicon)
+    schema = "worst_window double, weight double, n_words long, n_hits long, n_mentions long"
+    return computed(partial(_find_hits, shared, model.context), schema, "text").alias("hits")
+
+
+def _figures() -> list[Column]:
+    worst = clamp(F.col("hits.worst_window"), 1 - _SUREST, _SUREST)
+    return [F.log(worst / (1 - worst)), F.log1p("hits.weight"), F.log1p("hits.n_words"), F.lit(1.0)]
+
+
+def _score(model: Model) -> Column:
+    log_odds = sum(map(operator.mul, _figures(), model.calibration))
+    return F.when(F.col("hits.n_hits") > 0, 1 / (1 + F.exp(-log_odds))).otherwise(0.0)
 
 
 def _plain_words(texts: pa.Array) -> tuple[Words, pa.Array]:
@@ -183,7 +240,7 @@ def _sightings(texts: pa.Array, toxic: pa.Array) -> Columns:
     }
 
 
-def _judge(lexicon: Broadcast, context: Context, texts: pa.Array) -> Columns:
+def _find_hits(lexicon: Broadcast, context: Context, texts: pa.Array) -> Columns:
     words, spellings = _plain_words(texts)
     weights = lexicon.value.weigh(spellings)
     hits = np.flatnonzero((weights > 0)[words.ids])
@@ -206,7 +263,9 @@ def _judge(lexicon: Broadcast, context: Context, texts: pa.Array) -> Columns:
     scores = np.zeros(len(texts))
     np.maximum.at(scores, rows, 1 - np.multiply.reduceat(innocence, windows.ravel())[::2])
     return {
-        "score": scores,
+        "worst_window": scores,
+        "weight": np.bincount(rows, chances * counted, len(texts)),
+        "n_words": words.counts,
         "n_hits": np.bincount(rows, minlength=len(texts)),
         "n_mentions": np.bincount(rows[mentioned], minlength=len(texts)),
     }
