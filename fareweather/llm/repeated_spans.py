@@ -11,8 +11,8 @@ Every window of ``k`` words is an edge, and a document is a walk along such edge
 4. Each path is read back at its source coordinates. It counts as repeated only if its words have
    the same SHA-256 in an earlier document, so a collision of edge hashes removes nothing.
 
-Every grouping is a minimum or maximum that tasks combine before the shuffle, so a passage may be
-in any share of the documents.
+Edges and paths are grouped only for minima and maxima, which tasks combine before the shuffle, so
+a passage may be in any share of the documents.
 """
 
 from __future__ import annotations
@@ -108,9 +108,11 @@ def _repeats(docs: DataFrame, k: int) -> DataFrame:
 def _walks(docs: DataFrame, k: int) -> DataFrame:
     """The stretches that may hold a repeat, each with its ``words``, ``digest`` and ``walk`` id."""
     texts = docs.where(F.isnotnull("doc_id")).select(document_key().alias("key"), "text")
-    runs = flat_mapped(texts, partial(_minimiser_runs, k), f"minimiser long, {_STRETCH}")
-    runs = materialize(runs, "minimisers")
-    stretches = _merged(join_stored(runs, _shared(runs, "minimiser").select("minimiser"), "minimiser"))
+    schema = f"minimiser long, {_STRETCH}"
+    runs = materialize(flat_mapped(texts, partial(_minimiser_runs, k), schema), "minimisers")
+    # A range sort brings equal minimisers together, yet spreads a frequent one over many tasks.
+    ordered = runs.orderBy("minimiser", "key.doc_id")
+    stretches = _merged(flat_mapped(ordered, _runs_in_several_documents, _STRETCH))
     walks = flat_mapped(
         join_stored(texts, stretches, "key"), partial(_read_words, k), f"{_STRETCH}, words string"
     )
@@ -153,18 +155,14 @@ def _nonbranching_paths(walks: DataFrame, k: int) -> DataFrame:
     return materialize(paths, "paths")
 
 
-def _shared(stretches: DataFrame, column: str) -> DataFrame:
-    """The values of ``column`` that several documents have, with the earliest of those."""
-    return (
-        stretches.groupBy(column)
+def _with_source(stretches: DataFrame) -> DataFrame:
+    """Add the earliest document with the same ``digest``; null if only one document has it."""
+    sources = (
+        stretches.groupBy("digest")
         .agg(F.min("key.doc_id").alias("source_doc_id"), F.max("key.doc_id").alias("latest"))
         .where("source_doc_id < latest")
-        .drop("latest")
     )
-
-
-def _with_source(stretches: DataFrame) -> DataFrame:
-    return join_stored(stretches, _shared(stretches, "digest"), "digest", "left")
+    return join_stored(stretches, sources.drop("latest"), "digest", "left")
 
 
 def _merged(stretches: DataFrame) -> DataFrame:
@@ -198,6 +196,17 @@ def _minimiser_runs(k: int, keys: pa.Array, texts: pa.Array) -> Columns:
     }
 
 
+def _runs_in_several_documents(
+    minimisers: pa.Array, keys: pa.Array, firsts: pa.Array, ends: pa.Array
+) -> Columns:
+    """Filter sorted runs. The first and last minimiser may go on in other batches, and so stay."""
+    groups, doc_ids = run_bounds(minimisers.to_numpy()), keys.field("doc_id").to_numpy()
+    shared = doc_ids[groups[:-1]] != doc_ids[groups[1:] - 1]
+    shared[[0, -1]] = True
+    kept = np.repeat(shared, np.diff(groups))
+    return {"key": keys.filter(kept), "first": firsts.filter(kept), "end": ends.filter(kept)}
+
+
 def _read_words(k: int, keys: pa.Array, texts: pa.Array, firsts: pa.Array, ends: pa.Array) -> Columns:
     words = Words.of(texts)
     rows, first, end = _flattened(firsts, ends)
