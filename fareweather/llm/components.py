@@ -24,19 +24,19 @@ def connected_components(links: DataFrame, links_per_task: int = 250_000) -> Dat
     """
     links = materialize(links.toDF("node", "component"), "links")
     while True:
-        shares = links.repartition(max(1, math.ceil(links.count() / links_per_task)))
-        links = materialize(mapped_by_task(shares, _stars, "node long, component long"), "stars")
-        if _are_separate_stars(links):
+        tasks = max(1, math.ceil(links.count() / links_per_task))
+        shares = links.repartition(tasks)
+        contracted = mapped_by_task(shares, _stars_of_task, "node long, component long")
+        links = materialize(contracted, "stars")
+        if tasks == 1 or _are_separate_stars(links):
             return links
         links = materialize(_small_star(materialize(_large_star(links), "links")), "links")
 
 
-def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    ends = [np.column_stack(batch.columns) for batch in batches]
-    if not ends:
-        return
-    nodes, places = np.unique(np.concatenate(ends), return_inverse=True)
-    left, right = places.reshape(-1, 2).T
+def stars(ends: np.ndarray, other_ends: np.ndarray) -> Columns:
+    """``connected_components`` of the links that one task holds."""
+    nodes, places = np.unique(np.concatenate([ends, other_ends]), return_inverse=True)
+    left, right = places[: len(ends)], places[len(ends) :]
     parent = np.arange(len(nodes))
     while (left != right).any():
         np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
@@ -44,7 +44,12 @@ def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             parent = parent[parent]
         left, right = parent[left], parent[right]
     leaves = nodes[parent] != nodes
-    yield {"node": nodes[leaves], "component": nodes[parent][leaves]}
+    return {"node": nodes[leaves], "component": nodes[parent][leaves]}
+
+
+def _stars_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    if links := [np.column_stack(batch.columns) for batch in batches]:
+        yield stars(*np.concatenate(links).T)
 
 
 def _are_separate_stars(links: DataFrame) -> bool:

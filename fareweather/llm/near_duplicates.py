@@ -7,7 +7,8 @@
    everybody. The more crowded the region, the deeper the prefix that a candidate must share.
 4. Candidates are confirmed on their full sets, and the links give components.
 5. Where a crowded region still holds several components, an exact bound on the overlap rules out
-   most of its nodes, and the remaining pairs between components are confirmed too.
+   the nodes with too much text of their own. Those left outside the largest component are
+   compared with the region block by block, as matrices, which yields merges but never pairs.
 
 So no link between nodes that share a region is lost. With the defaults, a pair right at the
 threshold shares none with a chance below 1 in 10,000, and a more similar pair far less often.
@@ -19,6 +20,7 @@ import math
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -26,17 +28,23 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from fareweather.llm.components import connected_components
+from fareweather.functions.numbers import total
+from fareweather.llm.components import connected_components, stars
 from fareweather.llm.frames import document_key, join_stored, whole_row
-from fareweather.llm.tasks import Columns, computed, flat_mapped, lists
-from fareweather.llm.words import Words, combined, ngram_hashes, run_bounds
+from fareweather.llm.tasks import Columns, computed, flat_mapped, lists, mapped_by_group
+from fareweather.llm.words import Words, bounds_of, combined, ngram_hashes, owners, run_bounds
 from fareweather.session import materialize
 
 # Below its region, a node's path in a tree goes on for this many levels of one hex digit each.
 _TAIL_LEVELS = 16
 _SORTED_TOGETHER = 1000
 _SHINGLES_PER_STEP = 256
+_BLOCK_NODES, _BLOCK_SHINGLES = 1024, 1 << 18
+_COLUMNS_PER_STEP = 1024
+
+_Numbers = TypeVar("_Numbers", Column, np.ndarray)
 
 
 @dataclass(frozen=True)
@@ -65,7 +73,7 @@ class Forest:
         chance_per_tree = 1 - self.miss_chance ** (1 / self.trees)
         return math.floor(math.log(chance_per_tree) / math.log(self.percent / 100))
 
-    def is_enough(self, overlap: Column, size: Column, other_size: Column) -> Column:
+    def is_enough(self, overlap: _Numbers, size: _Numbers, other_size: _Numbers) -> _Numbers:
         """Whether sets of these sizes are linked if they have ``overlap`` shingles in common."""
         return 100 * overlap >= self.percent * (size + other_size - overlap)
 
@@ -150,8 +158,8 @@ def _components(nodes: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame
 
     components = connected_components(_confirmed(_neighbours(entries, forest), texts, forest))
     crowded = entries.where(F.col("crowd") > forest.neighbours + 1)
-    remaining = _pairs_between_components(_with_component(crowded, components), texts, forest)
-    return connected_components(components.union(_confirmed(remaining, texts, forest)))
+    undecided = _undecided(_with_component(crowded, components), texts, forest)
+    return connected_components(components.union(_merges(undecided, forest)))
 
 
 def _neighbours(entries: DataFrame, forest: Forest) -> DataFrame:
@@ -179,16 +187,32 @@ def _neighbours(entries: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def _pairs_between_components(members: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
-    """The pairs in a region that lie in different components and could yet be linked.
+def _undecided(members: DataFrame, texts: DataFrame, forest: Forest) -> DataFrame:
+    """The nodes that could yet be linked to another component in one of their regions.
 
-    A node's ``reach`` is the number of its shingles that any other component has. No overlap with
-    a node of another component exceeds it, so the stray edits of a large group drop out unpaired.
+    Regions are merged by their largest component, the ``hub``, so that the trees do not repeat
+    each other's work. A node's ``reach`` is the number of its shingles that any other component
+    has; no overlap with a node of another component exceeds it.
     """
-    members = materialize(_in_mixed_regions(members), "mixed-regions")
-    undecided = join_stored(texts, members.select("node", "component").distinct(), "node")
+    mixed_regions = (
+        members.groupBy("region", "component")
+        .agg(F.count("*").alias("members"), F.min("size").alias("size"))
+        .groupBy("region")
+        .agg(
+            F.count("*").alias("components"),
+            F.min("size").alias("least_size"),
+            F.max(F.struct("members", "component"))["component"].alias("hub"),
+        )
+        .where("components > 1")
+    )
+    in_doubt = (
+        join_stored(members, mixed_regions, "region")
+        .groupBy("node", "component", "size")
+        .agg(F.min("least_size").alias("least_size"), F.collect_set("hub").alias("hubs"))
+    )
+    in_doubt = join_stored(texts, in_doubt, "node")
     shingles = flat_mapped(
-        undecided.select("node", "component", "text"),
+        in_doubt.select("node", "component", "text"),
         partial(_shingle_rows, forest),
         "node long, component long, shingle long",
     )
@@ -198,41 +222,39 @@ def _pairs_between_components(members: DataFrame, texts: DataFrame, forest: Fore
         .where("widespread")
     )
     reaches = join_stored(shingles, widespread, "shingle").groupBy("node").count()
-    reach, size = F.col("reach"), F.col("size")
-    members = (
-        join_stored(members, reaches.toDF("node", "reach"), "node")
-        .where(forest.is_enough(reach, size, F.greatest(reach, "least_size")))
-        .drop("least_size", "largest_component")
-    )
-    members = materialize(_in_mixed_regions(members), "mixed-regions")
-
-    # Members of a region's largest component are never paired with each other.
-    outsiders = members.where("component != largest_component").selectExpr(
-        "region", "struct(node, component, size, reach) AS other"
-    )
-    could_link = forest.is_enough(F.least(reach, "other.reach"), size, F.col("other.size"))
+    reach = F.col("reach")
     return (
-        members.join(outsiders, "region")
-        .where("component = largest_component OR component < other.component")
-        .where(could_link)
-        .select("node", F.col("other.node").alias("other"))
+        join_stored(in_doubt, reaches.toDF("node", "reach"), "node")
+        .where(forest.is_enough(reach, F.col("size"), F.greatest(reach, "least_size")))
+        .select(F.explode("hubs").alias("hub"), "node", "component", "size", "text")
     )
 
 
-def _in_mixed_regions(members: DataFrame) -> DataFrame:
-    """Members of regions with several components, with the least set size and largest component."""
-    mixed = (
-        members.groupBy("region", "component")
-        .agg(F.count("*").alias("members"), F.min("size").alias("size"))
-        .groupBy("region")
-        .agg(
-            F.count("*").alias("components"),
-            F.min("size").alias("least_size"),
-            F.max_by("component", "members").alias("largest_component"),
-        )
-        .where("components > 1")
+def _merges(undecided: DataFrame, forest: Forest) -> DataFrame:
+    """Links between components, from tiles of two blocks of bounded size.
+
+    A hub's outsiders fill the first blocks and its own nodes the rest. Only tiles with a block of
+    outsiders are made, so the work is the number of outsiders times that of all nodes.
+    """
+    is_outsider = F.col("component") != F.col("hub")
+    load = F.greatest("size", F.lit(_BLOCK_SHINGLES // _BLOCK_NODES)) / _BLOCK_SHINGLES
+    counts = undecided.groupBy("hub").agg(
+        F.ceil(total(F.when(is_outsider, load))).alias("outer"),
+        F.ceil(total(F.when(~is_outsider, load))).alias("inner"),
+    )
+    outer, inner, own = F.col("outer"), F.col("inner"), F.col("block")
+    block = F.when(is_outsider, F.pmod(F.xxhash64("node"), outer)).otherwise(
+        outer + F.pmod(F.xxhash64("node"), inner)
     )
-    return join_stored(members, mixed.drop("components"), "region")
+    partners = F.sequence(F.lit(0), F.when(is_outsider, outer + inner).otherwise(outer) - 1)
+    tiles = (
+        join_stored(undecided, counts.where(outer > 0), "hub")
+        .withColumns({"block": block, "partner": F.explode(partners)})
+        .withColumn("tile", F.array("hub", F.least(own, "partner"), F.greatest(own, "partner")))
+        .select("tile", "block", "partner", "component", "text")
+    )
+    schema = StructType.fromDDL("node long, component long")
+    return mapped_by_group(tiles, "tile", partial(_merge_tile, forest), schema)
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -321,3 +343,25 @@ def _overlaps(forest: Forest, texts: pa.Array, other_texts: pa.Array) -> Columns
         "size": [len(shingles) for shingles in ours],
         "other_size": [len(shingles) for shingles in theirs],
     }
+
+
+def _merge_tile(forest: Forest, tile: pa.Table) -> pa.Table:
+    sets = _shingle_sets(forest, tile["text"].combine_chunks())
+    block, partner, component = (tile[name].to_numpy() for name in ("block", "partner", "component"))
+    sizes = np.array([len(shingles) for shingles in sets])
+    ours, theirs = np.flatnonzero(block <= partner), np.flatnonzero(block >= partner)
+
+    # One column per shingle that several sets have, a bounded number of columns at a time.
+    shingles = np.concatenate(sets)
+    order = np.argsort(shingles)
+    holders = np.diff(run_bounds(shingles[order]))
+    rows = np.repeat(np.arange(len(sets)), sizes)[order][np.repeat(holders > 1, holders)]
+    columns = owners(bounds_of(holders[holders > 1]))
+    common = np.zeros((len(ours), len(theirs)))
+    for start, end in pairwise(run_bounds(columns // _COLUMNS_PER_STEP)):
+        holds = np.zeros((len(sets), _COLUMNS_PER_STEP), np.float32)
+        holds[rows[start:end], columns[start:end] % _COLUMNS_PER_STEP] = 1
+        common += holds[ours] @ holds[theirs].T
+
+    one, other = np.nonzero(forest.is_enough(common, sizes[ours, None], sizes[theirs]))
+    return pa.table(stars(component[ours[one]], component[theirs[other]]))

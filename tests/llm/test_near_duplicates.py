@@ -6,6 +6,7 @@ import string
 
 import pytest
 
+from fareweather.llm import near_duplicates
 from fareweather.llm.components import connected_components
 from fareweather.llm.near_duplicates import Forest, drop_near_duplicates, duplicate_groups
 from tests.comparing import assert_same_rows
@@ -37,10 +38,17 @@ def by_all_pairs(texts, size, percent):
     return [(n, len(sets[n]), label[n], label[n] == n) for n in range(len(sets))]
 
 
-def test_groups_equal_those_of_all_pairs(spark, either_join):
+def test_groups_equal_those_of_all_pairs(spark, either_join, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_BLOCK_NODES", 8)
+    monkeypatch.setattr(near_duplicates, "_SORTED_TOGETHER", 40)
     template, other = prose(1, 200), prose(2, 300)
     crowd = [reworded(template, n, n % 9) for n in range(250)]
     rivals = [reworded(reworded(other, n % 2, 4), n, n % 3) for n in range(60)]
+    # These lack different words of one text, so none has a shingle of its own.
+    words = prose(4, 70).split()
+    for n in range(300):
+        gone = random.Random(n).sample(range(0, 70, 4), 3 + n % 3)
+        rivals.append(" ".join(word for place, word in enumerate(words) if place not in gone))
     chain = list(itertools.accumulate(range(40), lambda t, n: reworded(t, n, 4), initial=prose(3, 200)))
     short = ["Two words", "two  WORDS", "Él dijo", "él dijo", "a b c", "a b c a b c a b c", "b c a b c"]
     texts = [*crowd, *rivals, *chain, *short, *HARD_TEXTS * 2, *(prose(n, n) for n in range(9, 60))]
