@@ -23,7 +23,7 @@ from fareweather.sources.filesystem import Folder
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 _PACKAGE = Path(__file__).parents[1]
 _supplied_contexts: WeakSet = WeakSet()
 
