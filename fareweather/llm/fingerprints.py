@@ -8,6 +8,7 @@ Jaccard similarity of the sets (Raff and Nicholas, 2017). It needs no words, so
 from __future__ import annotations
 
 import zlib
+from collections.abc import Mapping
 from functools import partial
 
 import numpy as np
@@ -35,7 +36,16 @@ def phrase_fingerprint(text: Column | str, size: int = SIGNATURE_SIZE) -> Column
 
     Equal texts have equal fingerprints. A null or empty text has no phrases and an empty signature.
     """
-    return computed(partial(_fingerprints, size), "n_phrases long, signature array<int>", text)
+    return phrase_fingerprints({"only": text}, size)["only"]
+
+
+def phrase_fingerprints(texts: Mapping[str, Column | str], size: int = SIGNATURE_SIZE) -> Column:
+    """A struct with the fingerprint of each named text of a row.
+
+    A text that nearby rows hold several times, in whichever of the columns, is parsed once.
+    """
+    schema = ", ".join(f"{name} struct<n_phrases: long, signature: array<int>>" for name in texts)
+    return computed(partial(_fingerprints, size, list(texts)), schema, *texts.values())
 
 
 def likeness(signature: Column | str, other: Column | str, size: int = SIGNATURE_SIZE) -> Column:
@@ -51,8 +61,8 @@ def as_text(signature: Column | str) -> Column:
     return F.lower(F.array_join(digits, ""))
 
 
-def _fingerprints(size: int, texts: pa.Array) -> Columns:
-    distinct = filled(texts).cast(pa.binary()).dictionary_encode()
+def _fingerprints(size: int, names: list[str], *columns: pa.Array) -> Columns:
+    distinct = filled(pa.concat_arrays(columns)).cast(pa.binary()).dictionary_encode()
     counts, signatures = [], []
     for text in distinct.dictionary.to_pylist():
         phrases = _phrases(text)
@@ -60,10 +70,10 @@ def _fingerprints(size: int, texts: pa.Array) -> Columns:
         hashes = np.sort((combined(checksums, np.uint64(1)) >> np.uint64(33)).astype(np.int32))
         counts.append(len(phrases))
         signatures.append(hashes[run_bounds(hashes)[:-1][:size]])
-    return {
-        "n_phrases": pa.array(counts).take(distinct.indices),
-        "signature": pa.array(signatures, pa.list_(pa.int32())).take(distinct.indices),
-    }
+    fields = pa.array(counts), pa.array(signatures, pa.list_(pa.int32()))
+    found = pa.StructArray.from_arrays(fields, ["n_phrases", "signature"])
+    places = np.split(distinct.indices.to_numpy(), len(columns))
+    return dict(zip(names, map(found.take, places), strict=True))
 
 
 def _phrases(text: bytes) -> list[bytes]:
