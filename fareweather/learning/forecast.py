@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fareweather import datasets
 from fareweather.functions import clock
 from fareweather.functions.clock import FEED_PERIOD, Period
-from fareweather.learning.linear import LinearModel, precipitation
+from fareweather.learning.linear import POISSON, LinearModel, precipitation
 from fareweather.operators import series
 from fareweather.operators.joins import join_lookup
 from fareweather.operators.trips import with_district
@@ -20,11 +20,11 @@ from fareweather.sources import inputs
 FORECAST_START = date(2023, 10, 1)
 
 DEMAND_MODEL = LinearModel(
-    "poisson",
+    POISSON,
     categorical=("district", "seasons_ago", "time_slot", "district_slot", "precipitation"),
     numeric=(),
     prior_trips=10,
-    fallback=0.0,
+    fallback=0.01,
 )
 
 _SEASON_SECONDS = 13 * clock.WEEK
@@ -36,6 +36,7 @@ def hourly_demand_forecast(
     *,
     period: Period = FEED_PERIOD,
     forecast_start: date = FORECAST_START,
+    clip_bursts: bool = False,
     save_model: str | None = None,
 ) -> DataFrame:
     """Forecast each district's pickups per hour from ``forecast_start`` to the period's end.
@@ -43,6 +44,9 @@ def hourly_demand_forecast(
     Demand is a product of district, time of day, weather and a level for every 13 weeks. All of
     the history shapes the first three, and the forecast continues the latest level. The weather
     archive stands in for a weather forecast; later trips are only shown, as ``actual_trips``.
+
+    Every training hour counts in full. Only with ``clip_bursts`` is a burst cut down to twice the
+    district's busiest usual hour, so that one flood of records does not pass for a lasting level.
     """
     cutoff = clock.epoch_second(forecast_start)
     seconds_ahead = F.unix_seconds("hour_start") - cutoff
@@ -53,10 +57,12 @@ def hourly_demand_forecast(
             "district_slot": F.concat_ws(" ", "district", clock.time_slot("hour_start")),
         }
     )
-    cells = (
-        hours.where(seconds_ahead < 0)
-        .groupBy(*DEMAND_MODEL.categorical)
-        .agg(F.avg("ordinary_trips").alias("label"), F.count("*").alias("weight"))
+    history = hours.where(seconds_ahead < 0)
+    if clip_bursts:
+        ceiling = 2 * F.percentile("trips", 0.999).over(Window.partitionBy("district")) + 2
+        history = history.withColumn("trips", F.least("trips", ceiling))
+    cells = history.groupBy(*DEMAND_MODEL.categorical).agg(
+        F.avg("trips").alias("label"), F.count("*").alias("weight")
     )
     scored = DEMAND_MODEL.fit(cells, save_model).transform(hours.where(seconds_ahead >= 0))
     return scored.selectExpr(
@@ -65,11 +71,7 @@ def hourly_demand_forecast(
 
 
 def _district_hours(spark: SparkSession, data_dir: str, period: Period, cutoff: int) -> DataFrame:
-    """Every hour of every district that has pickups before ``cutoff``, with trips and weather.
-
-    ``ordinary_trips`` cuts a burst down to twice the district's busiest usual hour, so that one
-    flood of records does not pass for a lasting level.
-    """
+    """Every hour of every district that has pickups before ``cutoff``, with trips and weather."""
     trips = datasets.valid_trips(spark, data_dir).where(period.holds("pickup_datetime"))
     counts = (
         with_district(trips, inputs.read_zones(spark, data_dir))
@@ -77,19 +79,13 @@ def _district_hours(spark: SparkSession, data_dir: str, period: Period, cutoff:
         .agg(F.count("*").alias("trips"))
     )
     known = F.when(F.unix_seconds("hour_start") < cutoff, F.col("trips"))
-    district = Window.partitionBy("district")
-    ceiling = 2 * F.percentile(known, 0.999).over(district) + 2
     hourly = timedelta(hours=1)
     hours = (
         series.fill_with_zeros(counts, "district", "hour_start", "trips", period, hourly)
-        .withColumns({"most": F.max(known).over(district), "ceiling": ceiling})
+        .withColumn("most", F.max(known).over(Window.partitionBy("district")))
         .where("most > 0")
     )
     hours = join_lookup(hours, datasets.archived_hours(spark, data_dir), "hour_start").select(
-        "district",
-        "hour_start",
-        "trips",
-        F.least("trips", "ceiling").alias("ordinary_trips"),
-        precipitation().alias("precipitation"),
+        "district", "hour_start", "trips", precipitation().alias("precipitation")
     )
     return materialize(hours, "district-hours")

@@ -1,26 +1,51 @@
-"""Penalised linear, logistic and Poisson models with categorical effects, fitted by Spark ML."""
+"""Linear, logistic and Poisson models with a shrunken effect for every level of a category.
+
+They are fitted by backfitting: each column's effects are group means of what the other terms leave
+unexplained. Effects stay in DataFrames, so a column may have any number of levels.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Literal
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareweather.functions.numbers import clamp
 from fareweather.functions.weather import RAINY, SNOWY
-from fareweather.session import cached, materialize
+from fareweather.operators.joins import join_lookup
+from fareweather.session import materialize
+
+INTERCEPT = "intercept"
+
+# Keeps a chance away from 0 and 1, where its log odds are infinite.
+_LARGEST_LOG_ODDS = 30
+
+
+@dataclass(frozen=True)
+class Family:
+    """How a mean and the sum of a model's terms turn into each other.
+
+    ``trips`` is the number of trips that a unit of weight stands for, at a given mean.
+    """
+
+    link: Callable[[Column], Column]
+    mean: Callable[[Column], Column]
+    variance: Callable[[Column], Column]
+    trips: Callable[[Column], Column] = lambda mean: F.lit(1.0)
 
-# Spark ML's one-pass solver takes 4,096 features. Levels rarer than the most frequent this many
-# of a column count as average, like those never seen; their rows still train the other effects.
-_OWN_EFFECTS_PER_COLUMN = 1500
 
-# How each family turns the sum of its terms into a prediction.
-_INVERSE_LINKS = {"gaussian": "{}", "binomial": "1 / (1 + exp(-({})))", "poisson": "exp({})"}
+GAUSSIAN = Family(link=lambda mean: mean, mean=lambda terms: terms, variance=lambda mean: F.lit(1.0))
+BINOMIAL = Family(
+    link=lambda mean: F.log(mean / (1 - mean)),
+    mean=lambda terms: 1 / (1 + F.exp(-clamp(terms, -_LARGEST_LOG_ODDS, _LARGEST_LOG_ODDS))),
+    variance=lambda mean: mean * (1 - mean),
+)
+POISSON = Family(link=F.log, mean=F.exp, variance=lambda mean: mean, trips=lambda mean: mean)
 
 
 @dataclass(frozen=True)
@@ -29,89 +54,99 @@ class LinearModel:
 
     Each level of a ``categorical`` column has an effect, pulled toward none as if by
     ``prior_trips`` average trips, so rare levels cannot overfit. ``fallback`` is predicted when
-    there is nothing to learn from.
+    there is nothing to learn from. Fitting goes over all terms ``sweeps`` times.
     """
 
-    family: Literal["gaussian", "binomial", "poisson"]
+    family: Family
     categorical: Sequence[str]
     numeric: Sequence[str]
     prior_trips: float
     fallback: float
+    sweeps: int = 2
 
-    def fit(self, cells: DataFrame, save_to: str | None = None) -> PipelineModel:
-        """Fit to rows of features with a mean ``label`` and a ``weight``.
-
-        The fitted model's ``transform`` adds ``prediction`` to rows with the same features. It is
-        one SQL expression, so scoring builds no vectors and stays in generated code.
-        """
+    def fit(self, cells: DataFrame, save_to: str | None = None) -> FittedModel:
+        """Fit to rows of features with a mean ``label`` and a ``weight``."""
         cells = materialize(cells, "training-cells")
-        levels, trips = self._levels(cells)
-        formula = repr(self.fallback)
-        if trips:
-            with cached(self._encoded(cells, levels)) as features:
-                fitted = self._estimator(self.prior_trips / trips).fit(features)
-            coefficients = fitted.coefficients.toArray().tolist()
-            formula = self._formula(levels, fitted.intercept, coefficients)
-        statement = f"SELECT *, double({formula}) AS prediction FROM __THIS__"
-        model = PipelineModel([SQLTransformer(statement=statement)])
+        # One made-up cell at the fallback keeps the link finite, even if all labels are equal.
+        overall = F.try_divide(F.expr("sum(weight * label)") + self.fallback, F.sum("weight") + 1)
+        (intercept,) = cells.agg(self.family.link(F.coalesce(overall, F.lit(self.fallback)))).first()
+        fitted = FittedModel(self, {INTERCEPT: intercept, **dict.fromkeys(self.numeric, 0.0)})
+        for _ in range(self.sweeps):
+            if self.numeric:
+                fitted = self._refit_coefficients(fitted, cells)
+            for name in self.categorical:
+                fitted = self._refit_effects(fitted, cells, name)
         if save_to:
-            model.save(save_to)
-        return model
-
-    def _levels(self, cells: DataFrame) -> tuple[dict[str, list[int]], float]:
-        """The hashed levels of each column that varies, commonest first, and all cells' trips."""
-        trips = F.col("weight") * (F.col("label") if self.family == "poisson" else 1)
-        hashes = F.array(*map(F.xxhash64, self.categorical))
-        column = Window.partitionBy("column")
-        counted = (
-            cells.select(trips.alias("trips"), F.posexplode(hashes).alias("column", "level"))
-            .groupBy("column", "level")
-            .agg(F.sum("trips").alias("trips"))
-            .withColumn("all_trips", F.sum("trips").over(column))
-            .withColumn("rank", F.row_number().over(column.orderBy(F.desc("trips"), "level")))
-            .where(F.col("rank") <= _OWN_EFFECTS_PER_COLUMN)
-            .collect()
+            fitted.terms(cells.sparkSession).write.parquet(save_to)
+        return fitted
+
+    def load(self, spark: SparkSession, path: str) -> FittedModel:
+        """A model of this form that ``fit`` has saved."""
+        terms, term = spark.read.parquet(path), F.col("term")
+        coefficients = terms.where(term.isin(INTERCEPT, *self.numeric)).select("term", "effect")
+        effects = {name: terms.where(term == name) for name in self.categorical}
+        return FittedModel(self, dict(coefficients.collect()), effects)
+
+    def _refit_coefficients(self, fitted: FittedModel, cells: DataFrame) -> FittedModel:
+        """One Newton step for the intercept and the numeric columns."""
+        names = [INTERCEPT, *self.numeric]
+        values = [F.lit(1.0), *map(F.col, self.numeric)]
+        error = F.expr("weight * (label - prediction)")
+        weight = F.col("weight") * self.family.variance(F.col("prediction"))
+        sums = fitted.transform(cells).agg(
+            F.array(*(F.sum(error * one) for one in values)),
+            F.array(*(F.sum(weight * one * other) for one in values for other in values)),
         )
-        levels = {name: [] for name in self.categorical}
-        for row in sorted(counted, key=lambda row: row.rank):
-            levels[self.categorical[row.column]].append(row.level)
-        varying = {name: found for name, found in levels.items() if len(found) > 1}
-        return varying, counted[0].all_trips if counted else 0
-
-    def _encoded(self, cells: DataFrame, levels: dict[str, list[int]]) -> DataFrame:
-        """The cells with ``features``: the numbers, then a flag for each of the levels."""
-        stages = []
-        for name, found in levels.items():
-            labels = [str(level) for level in found]
-            stages += [
-                StringIndexerModel.from_labels(labels, name, f"{name}_index", handleInvalid="keep"),
-                OneHotEncoder(inputCol=f"{name}_index", outputCol=f"{name}_flags"),
-            ]
-        flags = [f"{name}_flags" for name in levels]
-        stages.append(VectorAssembler(inputCols=[*self.numeric, *flags], outputCol="features"))
-        hashed = cells.withColumns({name: F.xxhash64(name) for name in self.categorical})
-        encoded = Pipeline(stages=stages).fit(hashed).transform(hashed)
-        return encoded.select("features", "label", "weight")
-
-    def _estimator(self, penalty: float) -> Estimator:
-        if self.family == "gaussian":
-            return LinearRegression(
-                solver="normal", standardization=False, regParam=penalty, weightCol="weight"
+        slope, curvature = sums.first()
+        if None in slope:
+            return fitted
+        before = np.array([fitted.coefficients[name] for name in names])
+        penalty = np.diag([1.0] + [self.prior_trips] * len(self.numeric))
+        pull = penalty @ np.r_[0, before[1:]]
+        step = np.linalg.solve(np.reshape(curvature, penalty.shape) + penalty, slope - pull)
+        return replace(fitted, coefficients=dict(zip(names, (before + step).tolist(), strict=True)))
+
+    def _refit_effects(self, fitted: FittedModel, cells: DataFrame, name: str) -> FittedModel:
+        others = {column: own for column, own in fitted.effects.items() if column != name}
+        expected = F.expr("sum(weight * prediction) / sum(weight)")
+        prior = self.prior_trips / self.family.trips(expected)
+        observed = (F.expr("sum(weight * label)") + prior * expected) / (F.sum("weight") + prior)
+        effects = (
+            replace(fitted, effects=others)
+            .transform(cells)
+            .groupBy(name)
+            .agg((self.family.link(observed) - self.family.link(expected)).alias("effect"))
+            .selectExpr(
+                f"'{name}' AS term", f"string({name}) AS level", f"xxhash64({name}) AS key", "effect"
             )
-        return GeneralizedLinearRegression(
-            family=self.family, regParam=penalty, weightCol="weight", tol=0.01
         )
+        return replace(fitted, effects=others | {name: materialize(effects, "effects")})
+
 
-    def _formula(
-        self, levels: dict[str, list[int]], intercept: float, coefficients: list[float]
-    ) -> str:
-        literals = (f"{value!r}D" for value in [intercept, *coefficients])
-        terms = [next(literals), *(f"{next(literals)} * {name}" for name in self.numeric)]
-        for name, found in levels.items():
-            effects = ", ".join(next(literals) for _ in found)
-            hashes = ", ".join(f"{level}L" for level in found)
-            terms.append(f"array(0D, {effects})[array_position(array({hashes}), xxhash64({name}))]")
-        return _INVERSE_LINKS[self.family].format(" + ".join(terms))
+@dataclass(frozen=True)
+class FittedModel:
+    form: LinearModel
+    coefficients: Mapping[str, float]
+    effects: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction``. Null is a level like any other; one never seen has no effect."""
+        terms = F.lit(self.coefficients[INTERCEPT])
+        for name in self.form.numeric:
+            terms += self.coefficients[name] * F.col(name)
+        joined = rows
+        for name, effects in self.effects.items():
+            key, effect = f"_{name}_key", f"_{name}_effect"
+            lookup = effects.select("key", "effect").toDF(key, effect)
+            joined = join_lookup(joined.withColumn(key, F.xxhash64(name)), lookup, key)
+            terms += F.coalesce(effect, F.lit(0.0))
+        return joined.select(*rows.columns, self.form.family.mean(terms).alias("prediction"))
+
+    def terms(self, spark: SparkSession) -> DataFrame:
+        """The whole model as a table: per ``term`` and ``level``, its ``effect``."""
+        own = pa.table({"term": list(self.coefficients), "effect": list(self.coefficients.values())})
+        effects = reduce(DataFrame.unionByName, self.effects.values())
+        return effects.unionByName(spark.createDataFrame(own), allowMissingColumns=True)
 
 
 def cell_weight() -> Column:

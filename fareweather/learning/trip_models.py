@@ -12,7 +12,7 @@ from fareweather import datasets
 from fareweather.functions import clock
 from fareweather.functions.numbers import clamp, settled
 from fareweather.functions.trips import MAX_MINUTES
-from fareweather.learning.linear import LinearModel, cell_weight, precipitation
+from fareweather.learning.linear import BINOMIAL, GAUSSIAN, LinearModel, cell_weight, precipitation
 from fareweather.operators.marts import HIGH_VALUE
 from fareweather.operators.trips import ROUTE, card_trips_with_tip
 from fareweather.operators.weather import with_last_known_weather
@@ -23,14 +23,14 @@ TRAINING_END = date(2023, 7, 1)
 
 # Fitted to the logarithm of minutes: delays multiply, and the prediction is a median.
 DURATION_MODEL = LinearModel(
-    "gaussian",
+    GAUSSIAN,
     categorical=(*ROUTE, "time_slot", "precipitation"),
     numeric=("log_km", "log_km_squared"),
     prior_trips=5,
     fallback=math.log(15),
 )
 GENEROUS_TIP_MODEL = LinearModel(
-    "binomial",
+    BINOMIAL,
     categorical=("pickup_location_id", "pickup_hour", "precipitation", "fare_band"),
     numeric=("log_fare",),
     prior_trips=20,

@@ -1,13 +1,14 @@
 """Models against exact solutions or held-out accuracy, and for leaks from the scored trips."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
 from fareweather import datasets, learning
+from fareweather.learning.trip_models import DURATION_MODEL
 from fareweather.operators.trips import with_district
 from fareweather.sources.inputs import read_zones
 from tests.builders import archived, at, document, trip
@@ -62,7 +63,26 @@ def test_duration_model_beats_a_line_on_later_trips(spark, city, tmp_path):
     assert len(scored) == len(trips) - len(earlier)
     error = (scored.predicted_minutes - scored.trip_duration_minutes).abs().mean()
     assert error < 0.92 * (line(scored.distance_km) - scored.trip_duration_minutes).abs().mean()
-    assert PipelineModel.load(str(tmp_path / "model")).stages
+    assert DURATION_MODEL.load(spark, str(tmp_path / "model")).coefficients["log_km"] > 0
+
+
+def test_each_of_five_thousand_zones_has_its_own_effect_also_when_saved(spark, tmp_path):
+    cells = spark.range(5000).selectExpr("nullif(id, 0) AS zone", "id % 7 AS label", "95 AS weight")
+    form = replace(DURATION_MODEL, categorical=["zone"], numeric=[], fallback=3.0)
+    scored = form.fit(cells, str(tmp_path / "model")).transform(cells)
+    for row in scored.collect():
+        assert row.prediction == pytest.approx(0.95 * row.label + 0.05 * 3, abs=0.001)
+    assert_same_rows(form.load(spark, str(tmp_path / "model")).transform(cells), scored)
+
+
+def test_forecast_clips_a_burst_only_when_asked_to(spark, inputs):
+    usual = [trip(at("2023-06-01") + timedelta(hours=5 * step)) for step in range(500)]
+    data = inputs(trips=usual + [trip("2023-09-04 08:00")] * 5000)
+    whole, clipped = (
+        sum(column_of(learning.hourly_demand_forecast(spark, data, **options), "predicted_trips"))
+        for options in ({}, {"clip_bursts": True})
+    )
+    assert whole > 4000 and clipped < 500
 
 
 def test_tip_model_beats_the_overall_share_on_later_trips(spark, city):
