@@ -89,12 +89,20 @@ def thinned_to_keys(
 ) -> DataFrame:
     """Every row whose key is in ``wanted``, and perhaps others: a cheap filter before a shuffle.
 
-    Null equals null. If the hashes of the wanted keys are too many to broadcast, all rows stay.
+    Null equals null. The keys go into a Bloom filter of at most ``broadcast_limit`` bytes, four bits
+    in one 64-bit word each. With the default it lets 1% of the other rows through at ten million
+    keys and a tenth at twenty-five million; however full, it never loses a wanted row.
     """
-    hashes = materialize(wanted.select(fingerprint(keys).alias("_hash")).distinct(), "key-hashes")
-    if not fits_broadcast(hashes, broadcast_limit):
-        return rows
-    return rows.join(F.broadcast(hashes), fingerprint(keys) == F.col("_hash"), "left_semi")
+    hashed = fingerprint(keys)
+    word = F.pmod(F.shiftright(hashed, 24), F.lit(max(1, broadcast_limit // 8)))
+    shifts = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(4))
+    bits = reduce(
+        lambda one, other: one.bitwiseOR(other),
+        (F.call_function("shiftleft", F.lit(1).cast("long"), shift) for shift in shifts),
+    )
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_be_wanted = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), may_be_wanted, "left_semi")
 
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:

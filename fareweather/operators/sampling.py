@@ -14,7 +14,8 @@ from fareweather.functions import clock
 from fareweather.functions.clock import Period
 from fareweather.functions.numbers import fingerprint, uniform_draw
 from fareweather.operators.copies import count_copies, number_copies
-from fareweather.session import cut_lineage
+from fareweather.operators.joins import join_lookup
+from fareweather.session import cut_lineage, materialize
 
 # The trip load's sample and the share that the staging sample aims at.
 SEED = 42
@@ -91,24 +92,30 @@ def stratified_sample(
 
     Each row, and each copy of a repeated row, gets a random number, and the lowest win. Only rows
     within ``margin`` standard deviations of the expected last winner are ranked; if that leaves
-    a stratum short, the margin is widened, so it never changes the result.
+    a stratum short, the margin is widened, so it never changes the result. Repeats are found by
+    counting hashes, so whole rows are shuffled only if one of their copies can win.
     """
     share = F.lit(Decimal(str(_checked(fraction))))
     sizes = trips.groupBy(_stratum().alias("_stratum")).count()
     sizes = sizes.select("_stratum", "count", F.ceil(F.col("count") * share).cast("bigint"))
     size, quota = _by_stratum(sizes)
 
+    hashed = trips.withColumns({"_stratum": _stratum(), "_hash": fingerprint(trips.columns)})
+    repeated = count_copies(hashed.select("_stratum", "_hash")).where("copies > 1")
+
     def draw(copy_number: Column) -> Column:
-        return uniform_draw(seed, fingerprint(trips.columns), copy_number.cast("bigint"))
+        return uniform_draw(seed, "_hash", copy_number.cast("bigint"))
 
     while True:
         bar = _per_stratum(
             [(k + margin * (k**0.5 + margin)) / max(n, 1) for n, k in zip(size, quota, strict=True)]
         )
-        counted = count_copies(trips).withColumn("_stratum", _stratum())
-        hopeful = counted.where((F.col("copies") > 1) | (draw(F.lit(0)) < bar))
+        lucky = number_copies(repeated).where(draw(F.col("copy_number")) < bar)
+        lucky = lucky.select("_hash", F.lit(True).alias("_lucky")).distinct()
+        hopeful = join_lookup(hashed, materialize(lucky, "lucky-repeats"), "_hash")
+        hopeful = hopeful.where(F.col("_lucky") | (draw(F.lit(0)) < bar)).drop("_lucky")
         candidates = cut_lineage(
-            number_copies(hopeful)
+            number_copies(count_copies(hopeful))
             .withColumn("_draw", draw(F.col("copy_number")))
             .where(F.col("_draw") < bar)
             .withColumn("_block", F.floor(F.col("_draw") * _per_stratum(size) / MAX_BLOCK_ROWS))

@@ -47,11 +47,13 @@ def test_a_small_summary_of_a_large_table_is_still_broadcast(spark):
     assert column_of(joined, "count") == [None, 33_333, 33_333, 33_334]
 
 
-@pytest.mark.parametrize(("limit", "kept"), [(10_000, [None, 2]), (10, [None, 1, 2, 3])])
-def test_thinning_never_loses_a_wanted_row(spark, limit, kept):
-    rows = spark.range(4).selectExpr("nullif(id, 0) AS key")
-    wanted = rows.where("key IS NULL OR key = 2")
-    assert column_of(thinned_to_keys(rows, wanted, ["key"], limit), "key") == kept
+@pytest.mark.parametrize(("limit", "most"), [(100_000, 1000), (1600, 1200), (10, 10_000)])
+def test_thinning_never_loses_a_wanted_row(spark, limit, most):
+    rows = spark.range(10_000).selectExpr("nullif(id, 0) AS key")
+    wanted = rows.where("key IS NULL OR key % 10 = 0")
+    kept = column_of(thinned_to_keys(rows, wanted, ["key"], limit), "key")
+    assert set(column_of(wanted, "key")) <= set(kept)
+    assert len(kept) <= most
 
 
 @pytest.mark.parametrize(
