@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fareweather import datasets
 from fareweather.functions import clock
+from fareweather.functions.numbers import variance
 
 # Distance and time cannot be told apart when less of their variance than this is independent.
 _LEAST_INDEPENDENCE = 1e-6
@@ -22,11 +23,11 @@ def monthly_tariff(
     from longer trips.
     """
     fare, km, minutes = "fare_amount", "distance_km", "trip_duration_minutes"
-    variances, shared = F.var_pop(km) * F.var_pop(minutes), F.covar_pop(km, minutes)
+    variances, shared = variance(km) * variance(minutes), F.covar_pop(km, minutes)
     determinant = variances - shared * shared
     divisor = F.when(determinant > _LEAST_INDEPENDENCE * variances, determinant)
     per_km, per_minute = (
-        (F.covar_pop(fare, own) * F.var_pop(other) - F.covar_pop(fare, other) * shared) / divisor
+        (F.covar_pop(fare, own) * variance(other) - F.covar_pop(fare, other) * shared) / divisor
         for own, other in ((km, minutes), (minutes, km))
     )
     base = F.avg(fare) - per_km * F.avg(km) - per_minute * F.avg(minutes)

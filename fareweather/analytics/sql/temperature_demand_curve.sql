@@ -1,7 +1,11 @@
-WITH dry AS (
-    SELECT *, avg(trips) OVER (PARTITION BY month_and_slot) AS expected
+WITH repaired AS (
+    SELECT * REPLACE (if(temperature > 60, temperature - 273.15, temperature) AS temperature)
     FROM observed_demand
-    WHERE weather_category IN ('Clear', 'Other') AND temperature IS NOT NULL
+),
+dry AS (
+    SELECT *, avg(trips) OVER (PARTITION BY month_and_slot) AS expected
+    FROM repaired
+    WHERE weather_category IN ('Clear', 'Other') AND abs(temperature) <= 60
 )
 SELECT
     5 * floor(temperature / 5) AS band_start,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fareweather import datasets
 from fareweather.functions import clock
-from fareweather.functions.numbers import total
+from fareweather.functions.numbers import total, variance
 from fareweather.functions.weather import or_unknown
 from fareweather.operators.trips import with_payment_name
 from fareweather.sources import inputs
@@ -37,11 +37,11 @@ def distance_tip_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     def line(trip_set: str, belongs: Column) -> Column:
         tip, km = F.when(belongs, F.col("tip_percentage")), F.when(belongs, F.col("distance_km"))
         covariance = F.covar_pop(tip, km)
-        slope = F.try_divide(covariance, F.var_pop(km))
+        slope = F.try_divide(covariance, variance(km))
         return F.struct(
             F.lit(trip_set).alias("trip_set"),
             F.count(tip).alias("num_trips"),
-            F.try_divide(covariance, F.sqrt(F.var_pop(tip) * F.var_pop(km))).alias("correlation"),
+            F.try_divide(covariance, F.sqrt(variance(tip) * variance(km))).alias("correlation"),
             slope.alias("slope"),
             (F.avg(tip) - slope * F.avg(km)).alias("intercept"),
         )

@@ -10,7 +10,7 @@ from fareweather.functions import clock
 from fareweather.functions.clock import FEED_PERIOD, Period
 from fareweather.functions.numbers import total
 from fareweather.functions.trips import SHORT_KM
-from fareweather.functions.weather import CLEAR, OTHER, RAINY, or_unknown, wind_band
+from fareweather.functions.weather import CLEAR, OTHER, RAINY, in_celsius, or_unknown, wind_band
 from fareweather.operators.quantiles import duration_histogram, duration_quantile
 from fareweather.operators.trips import ROUTE, routed
 from fareweather.operators.weather import with_pickup_hour_weather
@@ -140,12 +140,14 @@ def temperature_demand_curve(
 ) -> DataFrame:
     """Does cold or heat fill cabs? Trips per temperature band against those usual for their time.
 
-    Only dry hours with a temperature count, so that rain and snow do not pass for cold. Expected
-    trips are the mean of those hours in the same month and time slot.
+    Only dry hours with a plausible temperature count, so that rain and snow do not pass for cold;
+    a reading in kelvin is converted. Expected trips are the mean of those hours in the same month
+    and time slot.
     """
     peers = Window.partitionBy(clock.month_start("hour_start"), clock.time_slot("hour_start"))
     return (
         _observed_hours_with_traffic(spark, data_dir, period)
+        .withColumn("temperature", in_celsius(F.col("temperature")))
         .where(_is_dry() & F.isnotnull("temperature"))
         .withColumn("expected", F.avg("trips").over(peers))
         .withColumn("band", F.floor(F.col("temperature") / band_degrees))

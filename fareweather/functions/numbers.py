@@ -30,6 +30,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def variance(value: Column | str) -> Column:
+    """``var_pop`` that is exactly 0 for a constant, where merged partial moments leave noise."""
+    return F.when(F.min(value) == F.max(value), 0.0).otherwise(F.var_pop(value))
+
+
 def fingerprint(columns: Sequence[Column | str]) -> Column:
     """64-bit hash of a row's values.
 

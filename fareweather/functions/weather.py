@@ -15,6 +15,11 @@ UNKNOWN = "Unknown"
 # The conditions that the feed reports, as it normally spells them.
 CONDITIONS = ("Clear", "Clouds", "Drizzle", "Fog", "Mist", "Rain", "Snow", "Thunderstorm")
 
+# What a city's station can measure: degrees Celsius, percent, and metres per second.
+PLAUSIBLE_RANGES = {"temperature": (-60, 60), "humidity": (0, 100), "wind_speed": (0, 75)}
+
+_FREEZING_IN_KELVIN = 273.15
+
 CategoryMap = Mapping[str, Sequence[str]]
 
 # The reported conditions in each category. Backfills, models and analyses use the first map;
@@ -52,3 +57,10 @@ def wind_band(speed: Column) -> Column:
         .when(speed < STRONG_WIND, "moderate")
         .otherwise("strong")
     )
+
+
+def in_celsius(reported: Column) -> Column:
+    """A plausible temperature as it is, one in kelvin converted, and null for any other."""
+    readings = reported, reported - _FREEZING_IN_KELVIN
+    limits = PLAUSIBLE_RANGES["temperature"]
+    return F.coalesce(*(F.when(reading.between(*limits), reading) for reading in readings))

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather import datasets
+from fareweather.functions.numbers import variance
 from fareweather.functions.weather import RAINY, SNOWY
 from fareweather.operators.trips import card_trips_with_tip
 from fareweather.sources import inputs
@@ -50,7 +51,7 @@ def least_squares(rows: DataFrame, response: Column, terms: Mapping[str, Column]
         .agg(
             F.count("*"),
             F.array(*map(F.avg, names)),
-            F.array(*(F.covar_pop(names[one], names[other]) for one, other in pairs)),
+            F.array(*(_moment(names[one], names[other]) for one, other in pairs)),
         )
         .first()
     )
@@ -68,6 +69,10 @@ def least_squares(rows: DataFrame, response: Column, terms: Mapping[str, Column]
     return rows.sparkSession.createDataFrame(pa.table(fit))
 
 
+def _moment(one: str, other: str) -> Column:
+    return variance(one) if one == other else F.covar_pop(one, other)
+
+
 def _solve(
     count: int, means: np.ndarray, covariance: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray] | None:

@@ -19,6 +19,8 @@ WATCHED_MEASURES = ("fare_amount", "distance_km", "trip_duration_minutes", "tip_
 _BINS_PER_UNIT = 3
 _LAST_BIN_FROM = 1000.0
 
+_NOISE_DEVIATIONS = 3
+
 
 def trip_file_coverage(
     spark: SparkSession, data_dir: str, *, period: Period = FEED_PERIOD
@@ -85,7 +87,8 @@ def trip_measure_drift(spark: SparkSession, data_dir: str, *, threshold: float =
     """Did fares, distances, durations or tips shift from one monthly file to the next?
 
     A changed unit or tariff passes validation row by row, but shows in the distribution. The
-    population stability index measures the shift, and from ``threshold`` on it counts as drift.
+    population stability index measures the shift. It counts as drift from ``threshold`` on, if it
+    also exceeds ``noise_limit``, which two samples of these sizes seldom reach by chance alone.
     Months without valid trips in their own or the previous month's file are not listed.
     """
     both_sides = F.expr(
@@ -102,6 +105,12 @@ def trip_measure_drift(spark: SparkSession, data_dir: str, *, threshold: float =
     now, before = (
         (F.col(side) + 0.5) / F.sum(F.col(side) + 0.5).over(histogram) for side in ("now", "before")
     )
+    # Without a shift, the index is (1/n + 1/m) times a chi-squared variable.
+    freedom = F.count("*") - 1
+    noise_limit = (freedom + _NOISE_DEVIATIONS * F.sqrt(2 * freedom)) * sum(
+        F.try_divide(F.lit(1), F.sum(side)) for side in ("now", "before")
+    )
+    index = F.col("stability_index")
     return (
         bins.withColumn("shift", (now - before) * F.log(now / before))
         .groupBy("file_month", "measure")
@@ -109,9 +118,10 @@ def trip_measure_drift(spark: SparkSession, data_dir: str, *, threshold: float =
             F.sum("now").alias("num_trips"),
             F.sum("before").alias("previous_trips"),
             F.sum("shift").alias("stability_index"),
+            noise_limit.alias("noise_limit"),
         )
         .where("file_month IS NOT NULL AND num_trips > 0 AND previous_trips > 0")
-        .withColumn("drifted", F.col("stability_index") >= threshold)
+        .withColumn("drifted", (index >= threshold) & (index > F.col("noise_limit")))
     )
 
 

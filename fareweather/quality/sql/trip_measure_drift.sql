@@ -30,7 +30,9 @@ shares AS (
 SELECT
     file_month, measure, sum(trips)::BIGINT AS num_trips, sum(before)::BIGINT AS previous_trips,
     sum((share - share_before) * ln(share / share_before)) AS stability_index,
-    stability_index >= 0.1 AS drifted
+    (count(*) - 1 + 3 * sqrt(2 * (count(*) - 1))) * (1 / num_trips + 1 / previous_trips)
+        AS noise_limit,
+    stability_index >= 0.1 AND stability_index > noise_limit AS drifted
 FROM shares
 GROUP BY file_month, measure
 HAVING num_trips > 0 AND previous_trips > 0

@@ -1,13 +1,14 @@
 """Reports and audits find what was planted in a few made-up rows."""
 
+import os
 from datetime import date, timedelta
 
 import pytest
 
-from fareweather import analytics, plans, quality
+from fareweather import analytics, learning, plans, quality
 from fareweather.functions.clock import Period
-from tests.builders import archived, at, document, fetched, trip
-from tests.comparing import column_of
+from tests.builders import archived, at, deliver, document, fetched, trip
+from tests.comparing import column_of, rows_of
 
 
 def test_resent_and_refunded_rides_are_taken_out_of_revenue(spark, inputs):
@@ -128,3 +129,65 @@ def test_a_trip_that_ends_as_another_starts_does_not_overlap_it(spark, inputs):
     load = analytics.cabs_in_service(spark, inputs(trips=trips))
     assert column_of(load, "peak_trips") == [1, 1]
     assert column_of(load, "occupied_minutes") == [10, 20]
+
+
+@pytest.mark.parametrize("split", [(11, 11), (23, 23), (7, 19, 3)])
+def test_a_constant_has_no_slope_however_the_files_are_split(spark, inputs, split):
+    days = [at("2022-01-01") + timedelta(days=day) for day in range(23)]
+    weather = [document(day, ("Clear", "Rain", "Snow")[n % 3], 12.7, n % 5) for n, day in enumerate(days)]
+    same_distance, same_temperature = inputs(), inputs(archive=archived(*weather))
+    for size in split:
+        varied = [
+            trip(day, 5 + n, 1 + n % 7, tip_amount=n % 4, fare_amount=9.0 + n)
+            for n, day in enumerate(days[:size])
+        ]
+        deliver(same_temperature, trips=varied)
+        deliver(same_distance, trips=[record | {"trip_distance": 1.0} for record in varied])
+    lines = analytics.distance_tip_correlation(spark, same_distance).collect()
+    assert [line[2:] for line in lines] == [(None, None, None)] * 2
+    assert column_of(analytics.monthly_tariff(spark, same_distance), "per_km") == [None]
+    fit = learning.weather_effect_regression(spark, same_temperature)
+    assert set(column_of(fit, "coefficient")) == {None}
+
+
+def test_kelvin_readings_join_their_celsius_band(spark, inputs):
+    readings = [document(f"2022-01-03 0{hour}", temp=temp) for hour, temp in enumerate((7, 280, 900))]
+    bands = analytics.temperature_demand_curve(spark, inputs(archive=archived(*readings)))
+    assert bands.select("band_start", "num_hours").collect() == [(5, 2)]
+
+
+def test_small_files_raise_few_alarms_and_a_dearer_tariff_raises_one(spark, city):
+    village = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    assert quality.trip_measure_drift(spark, village).where("drifted").count() <= 3
+    alarms = quality.trip_measure_drift(spark, city).where("drifted")
+    assert alarms.select("file_month", "measure").collect() == [(date(2023, 1, 1), "fare_amount")]
+
+
+def test_an_hour_is_anomalous_against_the_median_of_eight_weeks(spark, inputs):
+    mondays = [at("2022-01-03 08:00") + timedelta(weeks=week) for week in range(9)]
+    counts = [1, 1, 1, 2, 3, 3, 3, 90, 9]
+    trips = [trip(monday) for monday, count in zip(mondays, counts) for _ in range(count)]
+    data = inputs(trips=trips, archive=archived(document(mondays[-1], "Snow")))
+    (found,) = rows_of(analytics.demand_anomalies(spark, data))
+    assert list(found.values()) == [mondays[-1], 9, 2.5, "high", "Snow"]
+
+
+def test_rain_lift_counts_dry_hours_without_trips_and_no_rain_without_peers(spark, inputs):
+    weather = {"01-03": "Rain", "01-04": "Clear", "01-05": "Clouds", "02-01": "Rain"}
+    days = ["01-03"] * 6 + ["01-04"] * 3 + ["02-01"] * 50
+    data = inputs(
+        trips=[trip(f"2022-{day} 08:30") for day in days],
+        archive=archived(*(document(f"2022-{day} 08:00", kind) for day, kind in weather.items())),
+    )
+    assert analytics.rain_demand_lift(spark, data).collect() == [(1, 6, 1.5, 4.0)]
+
+
+def test_a_run_of_months_ends_with_another_segment_or_a_gap(spark, inputs):
+    counts = {1: 3, 2: 4, 3: 5, 5: 6, 6: 1}
+    data = inputs(trips=[trip(f"2022-0{month}-09") for month in counts for _ in range(counts[month])])
+    runs = sorted(analytics.customer_segment_history(spark, data).collect())
+    assert [(run.first_month.month, run.last_month.month, *run[-2:]) for run in runs] == [
+        (1, 2, "Regular Customer", 7),
+        (3, 3, "High Value Customer", 5),
+        (5, 5, "High Value Customer", 6),
+    ]
