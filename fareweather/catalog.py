@@ -5,18 +5,22 @@ from __future__ import annotations
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from fareweather import views
 from fareweather.sources import tables
 from fareweather.sources.warehouse import Table, Warehouse
 
 
-def sql(spark: SparkSession, location: str, *, statement: str = "SHOW TABLES") -> DataFrame:
-    """Run a SQL statement over the tables that a warehouse has stored.
-
-    Each table becomes a view of the session, as it is published now.
-    """
+def attach(spark: SparkSession, location: str) -> None:
+    """Let the session query a warehouse's tables and views by name, as they are published now."""
     warehouse = Warehouse(spark, location)
     for table in _stored_tables(warehouse):
         warehouse.read(table).createOrReplaceTempView(table.name)
+    views.restore(warehouse)
+
+
+def sql(spark: SparkSession, location: str, *, statement: str = "SHOW TABLES") -> DataFrame:
+    """Run a SQL statement over the tables and views that a warehouse has stored."""
+    attach(spark, location)
     return spark.sql(statement)
 
 

@@ -11,6 +11,7 @@ from datetime import date
 from types import UnionType
 
 from fareweather import catalog
+from fareweather.datasets import WAREHOUSE_SETTING
 from fareweather.errors import JobError
 from fareweather.functions.clock import Period
 from fareweather.jobs import JOBS, Job
@@ -31,6 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     settings = object_store_settings(options.s3_endpoint) if options.s3_endpoint else {}
+    if options.from_warehouse:
+        settings[WAREHOUSE_SETTING] = options.from_warehouse
     spark = build_session(options.job, options.master, settings | dict(options.conf))
     job = _COMMANDS[options.job]
     chosen = {name: getattr(options, name) for name in _own(job)}
@@ -51,6 +54,7 @@ def parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     common.add_argument("--save-result", metavar="DIR", help="new folder for the result as Parquet")
+    common.add_argument("--from-warehouse", metavar="DIR", help="report on these stored tables")
     common.add_argument("--master", help="Spark master; by default that of spark-submit")
     common.add_argument("--s3-endpoint", metavar="URL", help="store behind s3a:// paths")
     common.add_argument(

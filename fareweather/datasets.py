@@ -1,31 +1,58 @@
-"""The cleaned inputs that most jobs start from, read lazily from a data folder."""
+"""The cleaned inputs that most jobs start from, read lazily from a data folder.
+
+If the session's ``spark.fareweather.warehouse`` names a warehouse, valid trips and their weather
+come from its stored tables instead, so reports see applied reissues and fetched files. The data
+folder then supplies only the zone and payment lookups. Audits of raw files are not affected.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fareweather.errors import SettingError
+from fareweather.functions import clock
 from fareweather.operators import documents, trips, weather
 from fareweather.sources import inputs
+from fareweather.sources.tables import DIM_WEATHER, FACT_TRIPS
+from fareweather.sources.warehouse import Table, Warehouse
+
+WAREHOUSE_SETTING = "spark.fareweather.warehouse"
 
 
 def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips that pass validation, repeats included, with their derived measures."""
+    """The trips that pass validation, repeats included, with their derived measures.
+
+    The fact table keeps only the names of payment codes, so there an unlisted code is null.
+    """
+    if (stored := _stored(spark, FACT_TRIPS)) is not None:
+        return trips.with_payment_code(stored, inputs.read_payment_types(spark, data_dir))
     return trips.valid_trips(inputs.read_trips(spark, data_dir))
 
 
 def fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid trips in the fact table's columns."""
+    if (stored := _stored(spark, FACT_TRIPS)) is not None:
+        return stored
     records = inputs.read_trips(spark, data_dir)
     return trips.fact_rows(records, inputs.read_payment_types(spark, data_dir))
 
 
+def fetched_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat form of every document in the landing folder, with a timestamp or without."""
+    return documents.flat_documents(inputs.read_weather_files(spark, data_dir))
+
+
 def fetched_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One observation per document in the landing folder."""
+    """Those of the fetched documents that fall on some hour of the calendar."""
     return documents.file_observations(inputs.read_weather_files(spark, data_dir))
 
 
 def archived_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One observation per archived document."""
+    """One observation per archived document; without an archive, per fetched one."""
+    if (stored := _stored(spark, DIM_WEATHER)) is not None:
+        return stored.where(clock.has_calendar("timestamp")).select(*documents.FLAT_COLUMNS)
+    if not inputs.has_weather_archive(spark, data_dir):
+        return fetched_observations(spark, data_dir)
     return documents.archive_observations(inputs.read_weather_archive(spark, data_dir))
 
 
@@ -43,3 +70,12 @@ def trips_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid trips with the archive's weather of their pickup hour, null where it has none."""
     hours = archived_hours(spark, data_dir)
     return weather.with_pickup_hour_weather(valid_trips(spark, data_dir), hours)
+
+
+def _stored(spark: SparkSession, table: Table) -> DataFrame | None:
+    if not (location := spark.conf.get(WAREHOUSE_SETTING, None)):
+        return None
+    warehouse = Warehouse(spark, location)
+    if not warehouse.exists(table):
+        raise SettingError(f"{WAREHOUSE_SETTING} names {location}, which has no {table.name}")
+    return warehouse.read(table)

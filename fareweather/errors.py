@@ -18,7 +18,7 @@ class SettingError(JobError):
 
 
 class TableInUseError(JobError):
-    """A stream would append rows to a table that another job has filled from the same files."""
+    """Another job has written a stream's table, so the stream cannot tell what it holds."""
 
 
 class ModelRunError(JobError):

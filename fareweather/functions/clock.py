@@ -19,6 +19,14 @@ WEEK = 7 * DAY
 
 SUNDAY, SATURDAY = 1, 7
 
+# No timestamp lies further from the epoch.
+LARGEST_SECOND = (2**63 - 1) // 1_000_000
+
+
+def has_calendar(moment: Column | str) -> Column:
+    """Whether a timestamp can also hold the hours and days around ``moment``."""
+    return F.abs(F.unix_seconds(moment)) < LARGEST_SECOND - 5 * WEEK
+
 
 def floor_time(moment: Column | str, step_seconds: int) -> Column:
     """The latest multiple of ``step_seconds`` since the epoch that is not after ``moment``."""

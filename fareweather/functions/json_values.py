@@ -12,7 +12,7 @@ import operator
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -52,6 +52,14 @@ _STANDARD_JSON = {
 _OTHER_TYPE_AS_TEXT = r"\A(?:[\[{]|(?:-?\d[-+.\deE]*|true|false)\z)"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let variants take the last value of a repeated key, as ``from_json`` does.
+
+    Spark offers this only as a session setting, which it reads when a query runs; so it stays set.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_object(text: Column | str, shape: StructType) -> Column:
     """``text`` as a struct of ``shape``; null unless it is exactly one JSON object.
 

@@ -1,7 +1,9 @@
 """From the text of weather files to typed documents and flat observations.
 
-A *document* is a file whose body is one JSON object with an integer ``dt``. An *observation* is
-its flat form: ``file_path``, ``timestamp`` and the five :data:`READING` columns.
+A *document* is a file whose body is one JSON object with an integer ``dt``; where a key repeats,
+its last value counts. Its flat form has the :data:`FLAT_COLUMNS`. A ``dt`` that no timestamp holds,
+such as one in microseconds, is kept as ``stray_dt`` beside a null ``timestamp``. All other flat
+documents are *observations*, which is what jobs that work by the clock use.
 """
 
 from __future__ import annotations
@@ -12,38 +14,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fareweather.functions.json_values import parse_object, parse_variant
+from fareweather.functions import clock
+from fareweather.functions.json_values import accept_repeated_keys, parse_object, parse_variant
 from fareweather.functions.weather import UNKNOWN
 from fareweather.sources.schemas import FLAT_WEATHER_FIELDS, WEATHER_DOCUMENT, WEATHER_ESSENTIALS
 
 READING = ("temperature", "humidity", "wind_speed", "weather_condition", "weather_description")
+TIME = ("timestamp", "stray_dt")
+FLAT_COLUMNS = ("file_path", *TIME, *READING)
 
 # The rescue load's time for a file that states none.
 FALLBACK_TIME = "2023-01-01 00:00:00"
 
-# Beyond this many seconds from the epoch there is no timestamp, so such a dt counts as mistyped.
-_LARGEST_DT = 9_000_000_000_000
-
 # A value of the wrong type in one of these fields puts a document in quarantine.
 _TYPE_CHECKED = ("main.temp", "main.humidity", "wind.speed", "weather")
 
 
+def flat_documents(files: DataFrame) -> DataFrame:
+    """One row per document; other files give no row."""
+    return flattened(_parsed(files, WEATHER_ESSENTIALS))
+
+
+def flattened(typed: DataFrame) -> DataFrame:
+    """The flat form of each already typed document that has a ``dt``."""
+    return typed.where(F.isnotnull("dt")).withColumns(_nested_values()).select(*FLAT_COLUMNS)
+
+
 def file_observations(files: DataFrame) -> DataFrame:
-    """One observation per document; other files give no row."""
-    return archive_observations(_parsed(files, WEATHER_ESSENTIALS))
+    return flat_documents(files).where(clock.has_calendar("timestamp"))
 
 
 def archive_observations(archive: DataFrame) -> DataFrame:
-    """One observation per already typed document that has a ``dt``."""
-    dated = archive.where(_has_dt()).withColumns(_nested_values())
-    return dated.select("file_path", "timestamp", *READING)
+    return flattened(archive).where(clock.has_calendar("timestamp"))
+
+
+def stated_dt() -> Column:
+    """The ``dt`` of a flat row; null exactly for a file that is no document."""
+    return F.coalesce(F.unix_seconds("timestamp"), "stray_dt")
 
 
 def read_bodies(files: DataFrame) -> DataFrame:
-    """Every file with its observation columns and its first ``problem``, if it has one.
+    """Every file with its flat columns and its first ``problem``, if it has one.
 
-    ``timestamp`` is null exactly for the files that are no document. Columns that the caller
-    does not select are never computed.
+    Columns that the caller does not select are never computed.
     """
     added = {**_nested_values(), "problem": _problem()}
     return _parsed(files, WEATHER_ESSENTIALS).withColumns(added).select(*files.columns, *added)
@@ -53,10 +66,12 @@ def rescue_bodies(files: DataFrame) -> DataFrame:
     """:func:`read_bodies` for a mix of layouts, with defaults for what a file does not give.
 
     Each column takes its first candidate that is there and rightly typed, file by file.
-    ``timestamp`` is null exactly for the files that are no JSON object.
+    :func:`stated_dt` is null exactly for the files that are no JSON object.
     """
+    written_time = F.coalesce(_utc_time(F.col("timestamp")), _utc_time(F.lit(FALLBACK_TIME)))
     later_candidates = {
-        "timestamp": [_utc_time(F.col("timestamp")), _utc_time(F.lit(FALLBACK_TIME))],
+        "timestamp": [F.when(F.isnull("dt"), written_time)],
+        "stray_dt": [],
         "temperature": ["temp", "temperature", F.lit(0.0)],
         "humidity": ["humidity", F.lit(0)],
         "wind_speed": ["wind_speed", F.lit(0.0)],
@@ -72,13 +87,14 @@ def rescue_bodies(files: DataFrame) -> DataFrame:
 
 
 def type_bodies(files: DataFrame) -> DataFrame:
-    """Every file with all declared fields and its ``problem``. Only documents have a ``dt``."""
-    added = {"dt": F.when(_has_dt(), F.col("dt")), "problem": _problem()}
+    """Every file with all declared fields, ``timestamp`` and ``problem``. Documents have a ``dt``."""
+    added = {"timestamp": _nested_values()["timestamp"], "problem": _problem()}
     return _parsed(files, WEATHER_DOCUMENT).withColumns(added).drop("is_object")
 
 
 def _parsed(files: DataFrame, layout: StructType) -> DataFrame:
     """Add the layout's top-level fields as columns, and whether the body ``is_object``."""
+    accept_repeated_keys(files.sparkSession)
     parsed = files.select("*", _body_as(layout).alias("json"))
     return parsed.selectExpr(*files.columns, "json.*", "json IS NOT NULL AS is_object")
 
@@ -88,13 +104,11 @@ def _body_as(layout: StructType) -> Column:
     return parse_object("body", layout)
 
 
-def _has_dt() -> Column:
-    return F.col("dt").between(-_LARGEST_DT, _LARGEST_DT)
-
-
 def _nested_values() -> dict[str, Column]:
+    fits = F.col("dt").between(-clock.LARGEST_SECOND, clock.LARGEST_SECOND)
     return {
-        "timestamp": F.when(_has_dt(), F.timestamp_seconds("dt")),
+        "timestamp": F.when(fits, F.timestamp_seconds("dt")),
+        "stray_dt": F.when(~fits, F.col("dt")),
         "temperature": F.col("main.temp"),
         "humidity": F.col("main.humidity"),
         "wind_speed": F.col("wind.speed"),
@@ -112,9 +126,9 @@ def _problem() -> Column:
         .when(parse_variant(body).isNull(), "not_json")
         .otherwise("not_object")
     )
-    problem = F.when(~F.col("is_object"), unreadable).when(~_has_dt().eqNullSafe(True), "no_dt")
+    problem = F.when(~F.col("is_object"), unreadable).when(F.isnull("dt"), "no_dt")
     for path in _TYPE_CHECKED:
-        is_given = F.get_json_object(body, f"$.{path}").isNotNull()
+        is_given = F.try_variant_get(parse_variant(body), f"$.{path}", "string").isNotNull()
         problem = problem.when(F.isnull(path) & is_given, "wrong_type")
     return problem
 

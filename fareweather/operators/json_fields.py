@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fareweather.functions.json_values import json_type, parse_variant
+from fareweather.functions.json_values import accept_repeated_keys, json_type, parse_variant
 from fareweather.functions.numbers import total
 from fareweather.session import cut_lineage
 
@@ -18,14 +18,19 @@ _MEMBER_VALUE = (
     r'(?:-?(?:0|[1-9]\d*+)(?:\.\d++)?(?=[,}\s])|(")[^"\\\x00-\x1f]*+")'
 )
 
+_GROUP = ("group", "files", "first_landed", "last_landed")
+_FIRST_STEPS, _MOST_STEPS = 6, 32
+
 
 def field_census(files: DataFrame) -> DataFrame:
     """Per ``field_path`` and ``json_type``, the files that have such a value and when they landed.
 
     Only bodies that are one JSON object count. A path joins keys with '.', and '[]' stands for
     an array's elements. Files are first grouped by their outline, the text without its values,
-    and only the outlines are parsed and taken apart, one level of nesting per step.
+    and only the outlines are parsed and taken apart. A step opens one level of nesting, and each
+    job takes more steps than the last, so even a very deep file costs only a few jobs.
     """
+    accept_repeated_keys(files.sparkSession)
     counted = Observation()
     level = (
         files.groupBy(_outline(F.col("body")).alias("outline"))
@@ -37,20 +42,20 @@ def field_census(files: DataFrame) -> DataFrame:
         .withColumns({"group": F.monotonically_increasing_id(), "value": parse_variant("outline")})
         .where(json_type(F.col("value")) == "object")
         .observe(counted, total("files").alias("files"))
-        .withColumn("field_path", F.lit(None).cast("string"))
+        .withColumns({"field_path": F.lit(None).cast("string"), "json_type": F.lit("object")})
     )
-    levels = []
+    passes, steps, opened = [], _FIRST_STEPS, F.inline(_opened())
     while True:
+        for _ in range(steps):
+            level = level.select(*_GROUP, opened)
         seen = Observation()
-        level = level.select("group", "files", "first_landed", "last_landed", F.inline(_children()))
-        level = level.withColumn("json_type", json_type(F.col("value")))
-        nested = F.count_if(F.col("json_type").isin("object", "array")).alias("nested")
-        level = cut_lineage(level.observe(seen, nested))
-        levels.append(level.drop("value"))
-        if not seen.get["nested"]:
+        level = cut_lineage(level.observe(seen, F.count("value").alias("unopened")))
+        passes.append(level.where("value IS NULL AND field_path IS NOT NULL").drop("value"))
+        if not seen.get["unopened"]:
             break
+        level, steps = level.where("value IS NOT NULL"), min(4 * steps, _MOST_STEPS)
     return (
-        reduce(DataFrame.union, levels)
+        reduce(DataFrame.union, passes)
         .distinct()
         .groupBy("field_path", "json_type")
         .agg(
@@ -67,20 +72,23 @@ def _outline(text: Column) -> Column:
     return F.regexp_replace(text, _MEMBER_VALUE, r":$1\0$1")
 
 
-def _children() -> Column:
-    """The ``field_path`` and ``value`` of everything directly inside a row's ``value``."""
+def _opened() -> Column:
+    """A row without its ``value``, and a row for everything directly inside that value."""
     path, value = F.col("field_path"), F.col("value")
+
+    def row(own_path: Column, kind: Column, content: Column) -> Column:
+        return F.struct(own_path.alias("field_path"), kind.alias("json_type"), content.alias("value"))
+
+    def child(own_path: Column, content: Column) -> Column:
+        kind = json_type(content)
+        return row(own_path, kind, F.when(kind.isin("object", "array"), content))
+
     members = F.transform(
         F.map_entries(value.try_cast("map<string, variant>")),
-        lambda member: F.struct(
-            F.concat_ws(".", path, member["key"]).alias("field_path"),
-            member["value"].alias("value"),
-        ),
+        lambda member: child(F.concat_ws(".", path, member["key"]), member["value"]),
     )
     elements = F.transform(
-        value.try_cast("array<variant>"),
-        lambda element: F.struct(
-            F.concat(path, F.lit("[]")).alias("field_path"), element.alias("value")
-        ),
+        value.try_cast("array<variant>"), lambda element: child(F.concat(path, F.lit("[]")), element)
     )
-    return F.coalesce(members, elements)
+    itself = F.array(row(path, F.col("json_type"), F.lit(None).cast("variant")))
+    return F.coalesce(F.concat(itself, F.coalesce(members, elements)), itself)

@@ -33,6 +33,15 @@ def with_payment_name(trips: DataFrame, payment_types: DataFrame) -> DataFrame:
     return join_lookup(coded, names, "payment_code")
 
 
+def with_payment_code(facts: DataFrame, payment_types: DataFrame) -> DataFrame:
+    """Turn the name in ``payment_type`` back into its code."""
+    codes = payment_types.groupBy(F.col("payment_type_desc").alias("payment_name")).agg(
+        F.min("payment_type_id").alias("payment_type")
+    )
+    named = facts.withColumnRenamed("payment_type", "payment_name")
+    return join_lookup(named, codes, "payment_name").drop("payment_name")
+
+
 def with_pickup_zone(rows: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``zone_name``, ``district`` and ``is_airport``, null if the zone is not listed."""
     listed = zones.withColumnRenamed("location_id", "pickup_location_id")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fareweather.functions import clock
 from fareweather.functions.weather import STANDARD_CATEGORIES, CategoryMap, categorise
-from fareweather.operators.documents import READING
+from fareweather.operators.documents import READING, TIME
 from fareweather.operators.joins import join_as_of, join_lookup
 
 # How long an observation still speaks for the weather.
@@ -27,9 +27,9 @@ def latest_fetches(observations: DataFrame, columns: Sequence[str] = READING) ->
     counted = "num_fetches" in observations.columns
     fetches = F.sum("num_fetches") if counted else F.count("*")
     return (
-        observations.groupBy("timestamp")
+        observations.groupBy(*TIME)
         .agg(_latest("file_path", *columns).alias("latest"), fetches.alias("num_fetches"))
-        .select("timestamp", "latest.*", "num_fetches")
+        .select(*TIME, "latest.*", "num_fetches")
     )
 
 

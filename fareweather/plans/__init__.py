@@ -4,7 +4,8 @@ Each takes a session, a data folder and, as ``output``, the warehouse folder. Wi
 in a new folder under ``spark.checkpoint.dir``. Each can be stopped anywhere and run again.
 """
 
-from fareweather.plans.export import warehouse_database_export
+from fareweather.plans.appending import fact_table_append
+from fareweather.plans.export import database_export_trial, warehouse_database_export
 from fareweather.plans.incremental import daily_summary_incremental, trip_incremental_load
 from fareweather.plans.models import (
     high_value_customers,
@@ -14,6 +15,7 @@ from fareweather.plans.models import (
     warehouse_full_refresh,
     warehouse_model_run,
 )
+from fareweather.plans.stored_report import stored_warehouse_report
 from fareweather.plans.trip_loads import (
     fact_trip_ids,
     trip_batch_load,
@@ -30,9 +32,12 @@ from fareweather.plans.weather_loads import (
 
 __all__ = [
     "daily_summary_incremental",
+    "database_export_trial",
+    "fact_table_append",
     "fact_trip_ids",
     "high_value_customers",
     "staged_trip_sample",
+    "stored_warehouse_report",
     "trip_batch_load",
     "trip_batch_load_sampled",
     "trip_enriched",

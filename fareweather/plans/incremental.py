@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from fareweather.functions import clock
 from fareweather.functions import trips as trip
 from fareweather.functions.numbers import total
-from fareweather.plans.trip_loads import load_monthly_files
-from fareweather.sources import inputs
+from fareweather.plans.trip_loads import load_changed_files
+from fareweather.sources import editions, inputs
 from fareweather.sources.tables import DAILY_CONTRIBUTIONS, DAILY_SUMMARY, TRIP_FILE_LEDGER
 from fareweather.sources.warehouse import Warehouse
 
@@ -21,24 +22,21 @@ log = logging.getLogger(__name__)
 HISTORY_END = "trips_2023"
 
 
-def load_new_files(
-    warehouse: Warehouse, records: DataFrame, payment_types: DataFrame, after_run: int = 0
-) -> set[str]:
-    """Add the monthly files that the ledger lacks to the fact table, and return their names."""
-    loaded = [name for (name,) in warehouse.read(TRIP_FILE_LEDGER).select("source_file").collect()]
-    new_records = records.where(~F.col("source_file").isin(loaded))
-    return load_monthly_files(warehouse, new_records, payment_types, after_run)
-
-
-def update_daily_summary(warehouse: Warehouse, delivery: DataFrame) -> None:
+def update_daily_summary(
+    warehouse: Warehouse, delivery: DataFrame, marks: Mapping[str, str] | None = None
+) -> None:
     """Bring the day-by-zone summary up to date with whole monthly files, new or re-published.
 
     A maximum cannot be taken back, so what each file adds is kept beside the summary. The dates
     that the files have now, or had before, are added up again from those contributions; no
     other date is recomputed and no earlier trip is read. The summary is published first: after a
-    stop in between, the old contributions still lead a retry to the same dates.
+    stop in between, the old contributions still lead a retry to the same dates. ``marks`` names
+    the files' editions, and is stored with their contributions.
     """
-    draft = warehouse.draft(DAILY_CONTRIBUTIONS, _contributions(delivery))
+    mark_of = F.create_map(*(F.lit(text) for entry in (marks or {}).items() for text in entry))
+    edition = F.try_element_at(mark_of.cast("map<string, string>"), "source_file")
+    contributions = _contributions(delivery).withColumn("edition", edition)
+    draft = warehouse.draft(DAILY_CONTRIBUTIONS, contributions)
     if not draft.row_count:
         return
     arriving = warehouse.read_draft(draft)
@@ -65,18 +63,21 @@ def update_daily_summary(warehouse: Warehouse, delivery: DataFrame) -> None:
 def trip_incremental_load(
     spark: SparkSession, data_dir: str, *, output: str | None = None, history_end: str = HISTORY_END
 ) -> DataFrame:
-    """Load the monthly files that are not loaded yet, and return the ledger of all files.
+    """Load the monthly files that are new or have changed, and return the ledger of all files.
 
     The history before ``history_end`` is a run of its own, so a first backfill keeps it even if
-    the rest fails. Runs over all files follow, until one finds that nothing more has landed.
+    the rest fails. Runs over all files follow, until one finds that nothing more has landed. A
+    month that gains a part is loaded again whole. A run with nothing new opens no trip file.
     """
     warehouse = Warehouse(spark, output)
     payment_types = inputs.read_payment_types(spark, data_dir)
-    history = inputs.read_trips(spark, data_dir).where(F.col("source_file") < history_end)
-    load_new_files(warehouse, history, payment_types)
-    while load_new_files(warehouse, inputs.read_trips(spark, data_dir), payment_types, after_run=1):
+    history = editions.landed(warehouse, data_dir).before(history_end)
+    load_changed_files(warehouse, history, payment_types)
+    while load_changed_files(
+        warehouse, editions.landed(warehouse, data_dir), payment_types, after_run=1
+    ):
         log.info("looking for files that landed in the meantime")
-    return warehouse.read(TRIP_FILE_LEDGER)
+    return warehouse.read(TRIP_FILE_LEDGER).drop("edition")
 
 
 def daily_summary_incremental(
@@ -85,15 +86,17 @@ def daily_summary_incremental(
     """Merge the folder's new trip files into the day-by-zone summary, and return it.
 
     They go in as three deliveries: the history before ``history_end``, the later files, and the
-    re-published ones. First editions that an earlier run merged are not read again.
+    re-published ones. A file is read again only if its edition has changed since it was merged.
     """
     warehouse = Warehouse(spark, output)
-    merged = F.col("source_file").isin(sorted(warehouse.partitions(DAILY_CONTRIBUTIONS)))
-    records = inputs.read_trips(spark, data_dir).where(~merged)
-    in_history = F.col("source_file") < history_end
-    update_daily_summary(warehouse, records.where(in_history))
-    update_daily_summary(warehouse, records.where(~in_history))
-    update_daily_summary(warehouse, inputs.read_reissues(spark, data_dir))
+    stored = warehouse.read(DAILY_CONTRIBUTIONS).select("source_file", "edition")
+    merged = dict(stored.distinct().collect())
+    trips = editions.landed(warehouse, data_dir)
+    reissues = editions.landed(warehouse, data_dir, inputs.REISSUES)
+    for offered in trips.before(history_end), trips, reissues:
+        if delivery := offered.newer_than(merged):
+            update_daily_summary(warehouse, delivery.records(), delivery.marks)
+            merged |= delivery.marks
     return warehouse.read(DAILY_SUMMARY)
 
 

@@ -28,9 +28,17 @@ def merge(
     A stream's ``batch`` is recorded in the same step that publishes the rows, and skipped when it
     comes again, so ``combine`` may add to running totals.
     """
-    if warehouse.has_taken(table, batch):
-        return
+    if not warehouse.has_taken(table, batch):
+        _rewrite(warehouse, table, changes, combine, batch)
 
+
+def _rewrite(
+    warehouse: Warehouse,
+    table: Table,
+    changes: DataFrame,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    batch: Batch | None,
+) -> None:
     def rewrite(partitions: set[str] | None) -> None:
         merged = combine(warehouse.read(table, partitions), changes)
         warehouse.publish(warehouse.draft(table, merged, compact=True), partitions, batch)
@@ -43,11 +51,16 @@ def merge(
 
 
 def upsert(
-    warehouse: Warehouse, table: Table, changes: DataFrame, delete_if: Column | None = None
+    warehouse: Warehouse,
+    table: Table,
+    changes: DataFrame,
+    delete_if: Column | None = None,
+    batch: Batch | None = None,
 ) -> None:
     """Let each changed row take the place of the stored row with its key, or delete it.
 
-    Applying the same changes again leaves the table as it is.
+    Applying the same changes again leaves the table as it is. So a stream's ``batch`` is recorded
+    but never skipped, which lets a replayed batch bring the stream's own state up to date.
     """
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -57,4 +70,4 @@ def upsert(
         return without_keys(stored, incoming, table.key).unionByName(table.conform(staying))
 
     with cached(changes):
-        merge(warehouse, table, changes, combine)
+        _rewrite(warehouse, table, changes, combine, batch)

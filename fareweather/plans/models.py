@@ -21,9 +21,9 @@ from fareweather.errors import ModelRunError
 from fareweather.functions.clock import Period
 from fareweather.operators import marts, weather
 from fareweather.operators.sampling import HeadSample, head_sample
-from fareweather.plans.trip_loads import load_fact_table
+from fareweather.plans.trip_loads import reload_files
 from fareweather.plans.weather_loads import backfill_dimension
-from fareweather.sources import inputs
+from fareweather.sources import editions, inputs
 from fareweather.sources.tables import (
     DIM_WEATHER,
     FACT_COLUMNS,
@@ -34,12 +34,10 @@ from fareweather.sources.tables import (
     WEATHER_COLUMNS,
 )
 from fareweather.sources.warehouse import Warehouse
+from fareweather.views import STAGED_TRIPS_VIEW, STAGED_WEATHER_VIEW, stage_trips, stage_weather
 
 log = logging.getLogger(__name__)
 
-STAGED_TRIPS_VIEW = "source_fact_taxi_trips"
-STAGED_WEATHER_VIEW = "source_dim_weather"
-
 RELATIONS = (
     FACT_TRIPS.name,
     DIM_WEATHER.name,
@@ -51,24 +49,6 @@ RELATIONS = (
 )
 
 
-def stage_trips(facts: DataFrame, sample: HeadSample | None) -> DataFrame:
-    """Publish the trips that the models work on, a sample or all, as a view."""
-    staged = facts.to(FACT_COLUMNS)
-    if sample:
-        staged = head_sample(staged, sample)
-    staged.createOrReplaceTempView(STAGED_TRIPS_VIEW)
-    return staged
-
-
-def stage_weather(spark: SparkSession) -> DataFrame:
-    """Publish the dimension's measures as a view that follows later loads of ``dim_weather``."""
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY VIEW {STAGED_WEATHER_VIEW} "
-        f"AS SELECT {', '.join(WEATHER_COLUMNS.names)} FROM {DIM_WEATHER.name}"
-    )
-    return spark.table(STAGED_WEATHER_VIEW)
-
-
 def run_models(
     warehouse: Warehouse, facts: DataFrame, dimension: DataFrame, sample: HeadSample | None
 ) -> None:
@@ -105,8 +85,8 @@ def run_models(
     def segment(trips: DataFrame) -> DataFrame:
         return warehouse.replace(HIGH_VALUE_CUSTOMERS, marts.customer_mart(trips))
 
-    staged_trips = build(STAGED_TRIPS_VIEW, lambda: stage_trips(facts, sample))
-    staged_weather = build(STAGED_WEATHER_VIEW, lambda: stage_weather(warehouse.spark))
+    staged_trips = build(STAGED_TRIPS_VIEW, lambda: stage_trips(warehouse, sample))
+    staged_weather = build(STAGED_WEATHER_VIEW, lambda: stage_weather(warehouse))
     enriched = build(TRIP_ENRICHED.name, enrich, staged_trips, staged_weather)
     build(HOURLY_SUMMARY.name, summarise, enriched)
     build(HIGH_VALUE_CUSTOMERS.name, segment, enriched)
@@ -132,7 +112,10 @@ def staged_trip_sample(
     kept_slices: int = HeadSample.kept_slices,
 ) -> DataFrame:
     """The staging view: per hour and weekday of the period, the earliest slices of its trips."""
-    return stage_trips(datasets.fact_rows(spark, data_dir), HeadSample(period, slices, kept_slices))
+    facts = datasets.fact_rows(spark, data_dir).to(FACT_COLUMNS)
+    staged = head_sample(facts, HeadSample(period, slices, kept_slices))
+    staged.createOrReplaceTempView(STAGED_TRIPS_VIEW)
+    return staged
 
 
 def trip_enriched(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -196,8 +179,8 @@ def warehouse_full_refresh(
     Every stage replaces its table whole, so a run that stopped is simply started again.
     """
     warehouse = Warehouse(spark, output)
-    records = inputs.read_trips(spark, data_dir)
-    load_fact_table(warehouse, records, inputs.read_payment_types(spark, data_dir))
-    backfill_dimension(warehouse, datasets.fetched_observations(spark, data_dir))
+    payment_types = inputs.read_payment_types(spark, data_dir)
+    reload_files(warehouse, editions.landed(warehouse, data_dir), payment_types)
+    backfill_dimension(warehouse, datasets.fetched_documents(spark, data_dir))
     run_models(warehouse, warehouse.read(FACT_TRIPS), warehouse.read(DIM_WEATHER), sample=None)
     return relation_counts(spark)

@@ -1,4 +1,4 @@
-WITH dimension AS (SELECT * FROM fetched WHERE latest_of_time),
+WITH dimension AS (SELECT * FROM fetched_documents WHERE latest_of_time),
 typical AS (
     SELECT
         hour_of_day AS pickup_hour, day_of_week AS pickup_day_of_week,

@@ -1,12 +1,11 @@
 WITH rescued AS (
     SELECT
         file_path,
-        coalesce(
-            make_timestamp(dt * 1000000),
+        if(dt IS NOT NULL, try(make_timestamp(dt * 1000000)), coalesce(
             if(regexp_full_match(doc ->> '$.timestamp', '\d{4}-\d\d-\d\d \d\d:\d\d:\d\d'),
                 try_strptime(doc ->> '$.timestamp', '%Y-%m-%d %H:%M:%S'), NULL),
             TIMESTAMP '2023-01-01'
-        ) AS "timestamp",
+        )) AS "timestamp",
         -- As JSON text a string keeps its quotes, so only true numbers can be cast.
         coalesce(
             temperature,

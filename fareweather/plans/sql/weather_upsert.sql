@@ -1,6 +1,6 @@
 WITH candidates AS (
     SELECT *, (temperature, humidity, wind_speed, weather_condition, weather_description) AS reading
-    FROM observations
+    FROM documents
     WHERE latest_of_time
 )
 SELECT
@@ -11,5 +11,5 @@ SELECT
         WHEN count(DISTINCT reading) OVER same_time = 1 THEN 'unchanged'
         ELSE 'updated' END AS "action"
 FROM candidates
-WINDOW same_time AS (PARTITION BY "timestamp")
+WINDOW same_time AS (PARTITION BY dt)
 QUALIFY NOT archived OR count(*) OVER same_time = 1

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather.errors import DataCheckError
-from fareweather.functions.numbers import total
 from fareweather.functions.trips import is_valid, measures
 from fareweather.operators import sampling
 from fareweather.operators.copies import with_stable_id
 from fareweather.operators.trips import fact_rows, with_payment_name
-from fareweather.sources import inputs
+from fareweather.sources import editions, inputs
+from fareweather.sources.editions import Delivery
 from fareweather.sources.inputs import MonthlyFiles
 from fareweather.sources.tables import (
     FACT_COLUMNS,
@@ -72,28 +72,37 @@ def load_fact_table(
     return report
 
 
-def load_monthly_files(
-    warehouse: Warehouse, records: DataFrame, payment_types: DataFrame, after_run: int = 0
+def reload_files(warehouse: Warehouse, delivery: Delivery, payment_types: DataFrame) -> None:
+    """:func:`load_fact_table` from whole monthly files, with a ledger that later loads go by."""
+    load_fact_table(warehouse, delivery.records(), payment_types)
+    entries = _ledger_entries(warehouse.read(FACT_TRIPS), delivery, run=1)
+    warehouse.replace_entries(TRIP_FILE_LEDGER, entries)
+
+
+def load_changed_files(
+    warehouse: Warehouse, offered: Delivery, payment_types: DataFrame, after_run: int = 0
 ) -> set[str]:
-    """Load whole monthly files in place of what is stored of them, and return their names.
+    """Load the monthly files whose edition the ledger lacks, and return their names.
 
-    A file without a valid trip ends up empty, and other files' rows are not rewritten. The ledger
-    entries follow the rows, so a stop in between has a file loaded again, but never twice. The run
-    is numbered after those in the ledger, and after ``after_run`` if that left no entry.
+    Each takes the place of what is stored of it, and ends up empty without a valid trip. Other
+    files' rows are not rewritten, and if no file has changed nothing is written. The ledger entries
+    follow the rows, so a stop in between has a file loaded again, but never twice. The run is
+    numbered after those in the ledger, and after ``after_run`` if that left no entry.
     """
-    rows_read = dict(records.groupBy("source_file").count().collect())
-    if not rows_read:
+    ledger = warehouse.entries(TRIP_FILE_LEDGER)
+    delivery = offered.newer_than({entry.source_file: entry.edition for entry in ledger})
+    if not delivery:
         log.info("%s: no file to load", FACT_TRIPS.name)
         return set()
-    ledger = warehouse.read(TRIP_FILE_LEDGER)
-    run = F.greatest(ledger.select(F.max("load_run")).scalar(), F.lit(after_run)) + 1
-    draft = warehouse.draft(FACT_TRIPS, fact_rows(records, payment_types))
-    entries = _ledger_entries(warehouse.read_draft(draft), rows_read).withColumn("load_run", run)
-    other_entries = ledger.where(~F.col("source_file").isin(list(rows_read)))
-    warehouse.publish(draft, replacing=rows_read.keys())
-    warehouse.replace(TRIP_FILE_LEDGER, other_entries.unionByName(entries))
-    log.info("%s: %d rows loaded from %d files", FACT_TRIPS.name, draft.row_count, len(rows_read))
-    return set(rows_read)
+    names = set(delivery.editions)
+    draft = warehouse.draft(FACT_TRIPS, fact_rows(delivery.records(), payment_types))
+    run = max([after_run, *(entry.load_run for entry in ledger)]) + 1
+    entries = _ledger_entries(warehouse.read_draft(draft), delivery, run)
+    entries += [entry.asDict() for entry in ledger if entry.source_file not in names]
+    warehouse.publish(draft, replacing=names)
+    warehouse.replace_entries(TRIP_FILE_LEDGER, entries)
+    log.info("%s: %d rows loaded from %d files", FACT_TRIPS.name, draft.row_count, len(names))
+    return names
 
 
 def load_keyed_fact_table(warehouse: Warehouse, keyed_rows: DataFrame) -> DataFrame:
@@ -118,14 +127,19 @@ def trip_batch_load(
 ) -> DataFrame:
     """Rebuild the fact table from the monthly trip files, and return it.
 
-    All files are read, unless ``year`` and perhaps ``months`` choose some.
+    All files are read, unless ``year`` and perhaps ``months`` choose some. A sample leaves the
+    ledger empty, so that an incremental load goes on to load its files whole.
     """
     if months and year is None:
         raise ValueError("months can only be chosen together with a year")
     files = None if year is None else MonthlyFiles(year, months or range(1, 13))
     warehouse = Warehouse(spark, output)
-    records = inputs.read_trips(spark, data_dir, files, with_origin=fraction != 1)
-    load_fact_table(warehouse, records, inputs.read_payment_types(spark, data_dir), fraction, seed)
+    payment_types = inputs.read_payment_types(spark, data_dir)
+    if fraction == 1:
+        reload_files(warehouse, editions.landed(warehouse, data_dir, files=files), payment_types)
+    else:
+        records = inputs.read_trips(spark, data_dir, files, with_origin=True)
+        load_fact_table(warehouse, records, payment_types, fraction, seed)
     return warehouse.read(FACT_TRIPS).select(FACT_COLUMNS.names)
 
 
@@ -148,9 +162,9 @@ def trip_file_replace(
     warehouse = Warehouse(spark, output)
     payment_types = inputs.read_payment_types(spark, data_dir)
     if warehouse.is_empty(FACT_TRIPS):
-        first_editions = fact_rows(inputs.read_trips(spark, data_dir), payment_types)
-        warehouse.replace(FACT_TRIPS, first_editions)
-    load_monthly_files(warehouse, inputs.read_reissues(spark, data_dir), payment_types)
+        load_changed_files(warehouse, editions.landed(warehouse, data_dir), payment_types)
+    reissues = editions.landed(warehouse, data_dir, inputs.REISSUES)
+    load_changed_files(warehouse, reissues, payment_types)
     return warehouse.read(FACT_TRIPS)
 
 
@@ -163,19 +177,11 @@ def fact_trip_ids(spark: SparkSession, data_dir: str, *, output: str | None = No
     return load_keyed_fact_table(Warehouse(spark, output), facts)
 
 
-def _ledger_entries(loaded: DataFrame, rows_read: dict[str, int]) -> DataFrame:
-    sizes = F.map_from_arrays(F.lit(list(rows_read)), F.lit(list(rows_read.values())))
-    files = loaded.sparkSession.range(1, numPartitions=1).select(
-        F.explode(sizes).alias("source_file", "size")
-    )
-    read, stored = F.max("size"), F.count("fare_amount")
-    return (
-        files.unionByName(loaded.select("source_file", "fare_amount"), allowMissingColumns=True)
-        .groupBy("source_file")
-        .agg(
-            read.alias("rows_read"),
-            stored.alias("rows_loaded"),
-            (read - stored).alias("rows_rejected"),
-            total("fare_amount").alias("fare_total"),
-        )
-    )
+def _ledger_entries(loaded: DataFrame, delivery: Delivery, run: int) -> list[dict]:
+    per_file = loaded.groupBy("source_file").agg(F.struct(F.count("*"), F.sum("fare_amount")))
+    totals, entries = dict(per_file.collect()), []
+    for name, edition in delivery.editions.items():
+        rows, fares = totals.get(name, (0, 0.0))
+        values = name, run, edition.rows, rows, edition.rows - rows, fares, edition.mark
+        entries.append(dict(zip(TRIP_FILE_LEDGER.schema.names, values, strict=True)))
+    return entries

@@ -24,7 +24,7 @@ from fareweather.sources.tables import (
     WEATHER_MERGE_LOG,
     WEATHER_SKIPPED_FILES,
 )
-from fareweather.sources.warehouse import Warehouse
+from fareweather.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,7 @@ log = logging.getLogger(__name__)
 class BackfillReport:
     documents: int
     observation_times: int
+    without_timestamp: int = 0
 
 
 @dataclass(frozen=True)
@@ -47,10 +48,12 @@ def backfill_dimension(
 ) -> BackfillReport:
     """Replace the dimension with the latest fetch of each observation time."""
     fetches = Observation()
-    rows = weather.weather_dimension(observations).observe(fetches, F.sum("num_fetches").alias("n"))
+    rows = weather.weather_dimension(observations).observe(
+        fetches, F.sum("num_fetches").alias("all"), F.count("stray_dt").alias("stray")
+    )
     draft = warehouse.draft(DIM_WEATHER, rows).require_rows()
     warehouse.publish(draft)
-    report = BackfillReport(fetches.get["n"], draft.row_count)
+    report = BackfillReport(fetches.get["all"], draft.row_count, fetches.get["stray"])
     log.info("%s: %s", DIM_WEATHER.name, report)
     if draft.row_count != expected_rows:
         log.warning(
@@ -67,7 +70,7 @@ def rescue_into_dimension(warehouse: Warehouse, files: DataFrame) -> RescueRepor
 
     The other files are recorded in ``weather_skipped_files``.
     """
-    usable, is_first_load = F.isnotnull("timestamp"), warehouse.is_empty(DIM_WEATHER)
+    usable, is_first_load = documents.stated_dt().isNotNull(), warehouse.is_empty(DIM_WEATHER)
     read = documents.rescue_bodies(files)
     if not is_first_load:
         stored = warehouse.read(DIM_WEATHER).selectExpr("file_path AS stored_path")
@@ -83,31 +86,40 @@ def rescue_into_dimension(warehouse: Warehouse, files: DataFrame) -> RescueRepor
         raise EmptyLoadError(f"none of {found} weather files is usable")
     upsert(warehouse, WEATHER_SKIPPED_FILES, unusable)
     warehouse.publish(draft, replacing=())
+    warn_of_stray_times(warehouse, draft)
     report = RescueReport(found, found - skipped, skipped)
     log.info("%s: %s", DIM_WEATHER.name, report)
     return report
 
 
+def warn_of_stray_times(warehouse: Warehouse, draft: Draft) -> None:
+    """Say how many rows of a draft of the dimension have a ``dt`` that no timestamp holds."""
+    if stray := warehouse.read_draft(draft).where("stray_dt IS NOT NULL").count():
+        log.warning("%s: %d rows have a dt that no timestamp holds", DIM_WEATHER.name, stray)
+
+
 def merge_into_dimension(warehouse: Warehouse, observations: DataFrame) -> DataFrame:
     """Let the latest incoming fetch of each time replace its stored row, or add it.
 
     Returns the whole dimension, with the ``action`` that the merge took on each row.
     """
     reading = F.struct(*WEATHER_COLUMNS.names[1:])
+    dt = documents.stated_dt().alias("dt")
     # Some loads keep repeated fetches; an incoming row is compared with the latest of them.
-    stored = warehouse.read(DIM_WEATHER).groupBy("timestamp")
+    stored = warehouse.read(DIM_WEATHER).groupBy(dt)
     stored = stored.agg(F.max_by(reading, "file_path").alias("stored"))
     action = (
         F.when(F.isnull("stored"), "inserted")
         .when(F.col("stored") == reading, "unchanged")
         .otherwise("updated")
     )
-    incoming = weather.weather_dimension(observations).join(stored, "timestamp", "left")
+    incoming = weather.weather_dimension(observations).select("*", dt).join(stored, "dt", "left")
     changes = warehouse.replace(WEATHER_MERGE_LOG, incoming.withColumn("action", action))
     upsert(warehouse, DIM_WEATHER, changes.where("action != 'unchanged'"))
     return (
         warehouse.read(DIM_WEATHER)
-        .join(changes.select("timestamp", "action"), "timestamp", "left")
+        .select("*", dt)
+        .join(changes.select(dt, "action"), "dt", "left")
         .select(*WEATHER_COLUMNS.names, F.coalesce("action", F.lit("kept")).alias("action"))
     )
 
@@ -124,7 +136,7 @@ def weather_batch_load(
     Warns if that is not ``expected_rows``, by default one for each hour of the feed's two years.
     """
     warehouse = Warehouse(spark, output)
-    backfill_dimension(warehouse, datasets.fetched_observations(spark, data_dir), expected_rows)
+    backfill_dimension(warehouse, datasets.fetched_documents(spark, data_dir), expected_rows)
     return warehouse.read(DIM_WEATHER).select(WEATHER_COLUMNS.names)
 
 
@@ -133,10 +145,11 @@ def weather_hourly_load(
 ) -> DataFrame:
     """Reload the weather dimension with one row per document and the storm-aware categories."""
     warehouse = Warehouse(spark, output)
-    observations = datasets.fetched_observations(spark, data_dir)
+    observations = datasets.fetched_documents(spark, data_dir)
     rows = weather.dimension_rows(observations, STORM_AWARE_CATEGORIES)
     draft = warehouse.draft(DIM_WEATHER, rows)
     warehouse.publish(draft.require_rows())
+    warn_of_stray_times(warehouse, draft)
     log.info("%s: %d rows written", DIM_WEATHER.name, draft.row_count)
     return warehouse.read(DIM_WEATHER).select(WEATHER_COLUMNS.names)
 
@@ -156,10 +169,10 @@ def weather_upsert(spark: SparkSession, data_dir: str, *, output: str | None = N
     An empty dimension is filled from the archive beforehand.
     """
     warehouse = Warehouse(spark, output)
-    if warehouse.is_empty(DIM_WEATHER):
-        archived = datasets.archived_observations(spark, data_dir)
+    if warehouse.is_empty(DIM_WEATHER) and inputs.has_weather_archive(spark, data_dir):
+        archived = documents.flattened(inputs.read_weather_archive(spark, data_dir))
         warehouse.replace(DIM_WEATHER, weather.weather_dimension(archived))
-    return merge_into_dimension(warehouse, datasets.fetched_observations(spark, data_dir))
+    return merge_into_dimension(warehouse, datasets.fetched_documents(spark, data_dir))
 
 
 def weather_archive_compaction(
@@ -171,7 +184,7 @@ def weather_archive_compaction(
     """
     warehouse = Warehouse(spark, output)
     typed = documents.type_bodies(inputs.read_weather_files(spark, data_dir))
-    month = clock.month_label(clock.utc_date(F.timestamp_seconds("dt")))
+    month = clock.month_label(clock.utc_date("timestamp"))
     archive, rejects = warehouse.draft_usable(
         WEATHER_ARCHIVE,
         typed.withColumn("observed_month", month),
@@ -182,4 +195,4 @@ def weather_archive_compaction(
     warehouse.replace(WEATHER_ARCHIVE_REJECTS, rejects)
     warehouse.publish(archive)
     log.info("%s: %d documents written", WEATHER_ARCHIVE.name, archive.row_count)
-    return warehouse.read(WEATHER_ARCHIVE)
+    return warehouse.read(WEATHER_ARCHIVE).replace("", None, "observed_month")

@@ -2,7 +2,7 @@ WITH arrivals AS (
     SELECT
         *,
         floor(epoch(landed_at))::BIGINT - dt AS delay,
-        strftime(make_timestamp(dt * 1000000), '%Y%m%d_%H%M%S.json') AS expected_ending
+        strftime(try(make_timestamp(dt * 1000000)), '%Y%m%d_%H%M%S.json') AS expected_ending
     FROM typed_files
 )
 SELECT
@@ -13,6 +13,6 @@ SELECT
     count(*) FILTER (delay > 3600) AS over_one_hour,
     count(*) FILTER (delay > 86400) AS over_one_day,
     max(delay) AS max_delay_seconds,
-    count(*) FILTER (NOT ends_with(file_path, expected_ending)) AS misnamed
+    count(dt) FILTER (ends_with(file_path, expected_ending) IS NOT TRUE) AS misnamed
 FROM arrivals
 GROUP BY ALL

@@ -4,6 +4,6 @@ SELECT
     weather_category AS batch_category,
     storm_aware_category != weather_category AS differs,
     count(*) AS num_documents,
-    count(DISTINCT "timestamp") AS distinct_times
-FROM fetched
+    count(DISTINCT dt) AS distinct_times
+FROM fetched_documents
 GROUP BY ALL

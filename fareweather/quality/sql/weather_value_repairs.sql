@@ -14,8 +14,10 @@ SELECT
     temperature,
     CASE WHEN abs(temperature) <= 60 THEN temperature
         WHEN abs(temperature - 273.15) <= 60 THEN temperature - 273.15 END AS repaired_temperature,
+    humidity,
+    wind_speed,
     weather_condition,
     listed AS repaired_condition
-FROM fetched
+FROM fetched_documents
 LEFT JOIN conditions ON lower(trim(weather_condition)) = lower(listed)
 WHERE faults != ''

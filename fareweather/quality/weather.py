@@ -11,9 +11,11 @@ from fareweather.functions.clock import FEED_PERIOD, Period
 from fareweather.functions.numbers import total
 from fareweather.functions.weather import (
     CONDITIONS,
+    PLAUSIBLE_RANGES,
     STANDARD_CATEGORIES,
     STORM_AWARE_CATEGORIES,
     categorise,
+    in_celsius,
 )
 from fareweather.operators import documents, series
 from fareweather.operators.json_fields import field_census
@@ -21,11 +23,6 @@ from fareweather.sources import inputs
 from fareweather.sources.tables import WEATHER_QUARANTINE
 from fareweather.sources.warehouse import Warehouse
 
-# What a city's station can measure: degrees Celsius, percent, and metres per second.
-PLAUSIBLE_RANGES = {"temperature": (-60, 60), "humidity": (0, 100), "wind_speed": (0, 75)}
-
-_FREEZING_IN_KELVIN = 273.15
-
 
 def weather_bad_files(
     spark: SparkSession, data_dir: str, *, output: str | None = None
@@ -117,17 +114,15 @@ def weather_value_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     plausible = {name: F.col(name).between(*limits) for name, limits in PLAUSIBLE_RANGES.items()}
     plausible["weather_condition"] = condition.isin(*CONDITIONS)
     faults = [F.when(~holds, name) for name, holds in plausible.items()]
-    in_celsius = [
-        F.when(reading.between(*PLAUSIBLE_RANGES["temperature"]), reading)
-        for reading in (temperature, temperature - _FREEZING_IN_KELVIN)
-    ]
     respelled = [F.when(F.lower(F.trim(condition)) == name.lower(), name) for name in CONDITIONS]
-    checked = datasets.fetched_observations(spark, data_dir).select(
+    checked = datasets.fetched_documents(spark, data_dir).select(
         "file_path",
         F.col("timestamp").alias("observed_at"),
         F.concat_ws(",", *faults).alias("faults"),
         temperature,
-        F.coalesce(*in_celsius).alias("repaired_temperature"),
+        in_celsius(temperature).alias("repaired_temperature"),
+        "humidity",
+        "wind_speed",
         condition,
         F.coalesce(*respelled).alias("repaired_condition"),
     )
@@ -140,33 +135,37 @@ def weather_category_comparison(spark: SparkSession, data_dir: str) -> DataFrame
     hourly = categorise(condition, STORM_AWARE_CATEGORIES)
     batch = categorise(condition, STANDARD_CATEGORIES)
     return (
-        datasets.fetched_observations(spark, data_dir)
+        datasets.fetched_documents(spark, data_dir)
         .groupBy(condition)
         .agg(
             hourly.alias("hourly_category"),
             batch.alias("batch_category"),
             (hourly != batch).alias("differs"),
             F.count("*").alias("num_documents"),
-            F.count_distinct("timestamp").alias("distinct_times"),
+            F.count_distinct(documents.stated_dt()).alias("distinct_times"),
         )
     )
 
 
 def weather_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per landing day: files, bytes, late documents, and names that contradict the content."""
-    delay = F.unix_seconds("landed_at") - F.unix_seconds("timestamp")
+    """Per landing day: files, bytes, late documents, and names that contradict the content.
+
+    A ``dt`` that no timestamp holds contradicts any name.
+    """
+    dt = documents.stated_dt()
+    delay = F.unix_seconds("landed_at") - dt.cast("decimal(19, 0)")
     expected_ending = F.concat(clock.file_stamp("timestamp"), F.lit(".json"))
-    misnamed = F.isnotnull("timestamp") & ~F.col("file_path").endswith(expected_ending)
+    misnamed = dt.isNotNull() & ~F.col("file_path").endswith(expected_ending).eqNullSafe(True)
     return (
         documents.read_bodies(inputs.read_weather_files(spark, data_dir))
         .groupBy(clock.utc_date("landed_at").alias("landing_date"))
         .agg(
             F.count("*").alias("num_files"),
             total(F.octet_length("body")).alias("total_bytes"),
-            F.count("timestamp").alias("num_documents"),
+            F.count(dt).alias("num_documents"),
             F.count_if(delay > clock.HOUR).alias("over_one_hour"),
             F.count_if(delay > clock.DAY).alias("over_one_day"),
-            F.max(delay).alias("max_delay_seconds"),
+            F.max(delay).try_cast("bigint").alias("max_delay_seconds"),
             F.count_if(misnamed).alias("misnamed"),
         )
     )

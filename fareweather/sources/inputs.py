@@ -12,11 +12,12 @@ from __future__ import annotations
 
 import operator
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -38,6 +39,9 @@ STANDARD_PAYMENT_TYPES = {
 CARD = STANDARD_PAYMENT_TYPES[1]
 
 _LEAST_BYTES_PER_CORE = 1 << 20
+_FOOTERS_AT_ONCE = 16
+_ARCHIVE = "weather_obs.parquet"
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 _TRIP_RENAMES = {
     "vendorid": "vendor_id",
@@ -65,6 +69,34 @@ class MonthlyFiles:
         return tuple(f"{self.year:04d}-{month:02d}.parquet" for month in self.months)
 
 
+class TripParts:
+    """The Parquet files of one trip feed, for jobs that read only some of them."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, name: str) -> None:
+        self._spark, self._folder, self._name = spark, Folder(spark, data_dir), name
+        self._is_landed = self._folder.exists(name)
+        self._layouts: dict[str, str] = {}
+        self.name_of = self._folder.name_of
+
+    def listing(self, files: MonthlyFiles | None = None) -> dict[str, str]:
+        """Each part's name and stamp. A data folder need not have any re-published files."""
+        if self._is_landed:
+            roots = _monthly_names(self._folder, self._name, files)
+        else:
+            packed = f"{self._name}.parquet"
+            roots = [packed] if self._name == TRIPS or self._folder.exists(packed) else []
+        return reduce(operator.or_, map(self._folder.files_under, roots), {})
+
+    def read(self, parts: Collection[str]) -> DataFrame:
+        """:func:`read_trips` of these parts, with the URI of each record's ``part``."""
+        paths = sorted(map(self._folder.path, parts))
+        self._layouts |= _layouts_of(self._spark, set(paths) - self._layouts.keys())
+        layouts = {path: self._layouts[path] for path in paths}
+        scans = _scan_by_layout(self._spark, self._name if self._is_landed else None, layouts)
+        part = F.col("_metadata.file_path").alias("part")
+        return reduce(DataFrame.union, (_named(scan).select("*", part) for scan in scans))
+
+
 def read_trips(
     spark: SparkSession,
     data_dir: str,
@@ -79,7 +111,8 @@ def read_trips(
     """
     folder = Folder(spark, data_dir)
     if folder.exists(name):
-        scans = _scan_monthly_files(spark, folder, name, files)
+        paths = list(map(folder.path, _monthly_names(folder, name, files)))
+        scans = _scan_by_layout(spark, name, _layouts_of(spark, paths))
         return reduce(DataFrame.union, (_named(scan, with_origin) for scan in scans))
     trips = spark.read.schema(schemas.TRIP_TABLE).parquet(folder.path(f"{name}.parquet"))
     if files:
@@ -94,14 +127,40 @@ def read_reissues(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_trips(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
-    """:func:`read_trips` as a stream that takes up each arriving file once."""
+    """:func:`read_trips` as a stream that takes up each arriving file once.
+
+    No one reader takes ``passenger_count`` both as a double and as a 64-bit integer. So two watch
+    the folder, and each opens only its own files. A 64-bit file that lands in the moment of the
+    start fails that run, and is taken up by the next.
+    """
     folder = Folder(spark, data_dir)
-    reader = _stream_reader(spark, files_per_batch)
-    if folder.exists(TRIPS):
-        reader = reader.schema(schemas.TRIP_FILE)
-        landed = reader.parquet(folder.path(TRIPS), recursiveFileLookup=True)
-        return _named(landed.withColumn("source_file", _monthly_file_in(TRIPS)))
-    return _named(reader.schema(schemas.TRIP_TABLE).parquet(_packed_pattern(folder, TRIPS)))
+    is_landed = folder.exists(TRIPS)
+    if is_landed:
+        names, unit = _monthly_names(folder, TRIPS, None), _monthly_file_in(TRIPS)
+    else:
+        names, unit = folder.files_under(f"{TRIPS}.parquet"), F.col("_metadata.file_name")
+    layouts = _layouts_of(spark, list(map(folder.path, names)))
+    wide = [path for path, layout in layouts.items() if "passenger_count bigint" in layout]
+    # Spark folds a test against no names into a constant, which would not keep files unopened.
+    is_wide = unit.isin("", *(path.rpartition("/")[2] for path in wide))
+
+    def watch(count: str, own: Column) -> DataFrame:
+        reader = _stream_reader(spark, files_per_batch).schema(_layout({"passenger_count": count}))
+        path = folder.path(TRIPS) if is_landed else _packed_pattern(folder, TRIPS)
+        scan = reader.parquet(path, recursiveFileLookup=is_landed).where(own)
+        return _named(_as_declared(scan, TRIPS if is_landed else None))
+
+    return watch("double", ~is_wide).union(watch("bigint", is_wide))
+
+
+def stream_trip_arrivals(
+    spark: SparkSession, data_dir: str, files_per_batch: int | None
+) -> DataFrame:
+    """The ``path`` of each arriving Parquet part of both trip feeds; none of them is opened."""
+    feeds = ",".join(f"{name},{name}.parquet" for name in (TRIPS, REISSUES))
+    reader = _stream_reader(spark, files_per_batch).format("binaryFile").schema(_LISTING)
+    arrivals = reader.load(Folder(spark, data_dir).path(f"{{{feeds}}}"), recursiveFileLookup=True)
+    return arrivals.select(F.col("_metadata.file_path").alias("path"))
 
 
 def read_weather_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,9 +180,13 @@ def stream_weather_files(
     return _weather_files(_stream_reader(spark, files_per_batch), Folder(spark, data_dir))
 
 
+def has_weather_archive(spark: SparkSession, data_dir: str) -> bool:
+    return Folder(spark, data_dir).exists(_ARCHIVE)
+
+
 def read_weather_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earlier weather documents, already typed with the declared nested schema."""
-    return spark.read.schema(schemas.WEATHER_ARCHIVE).parquet(f"{data_dir}/weather_obs.parquet")
+    return spark.read.schema(schemas.WEATHER_ARCHIVE).parquet(f"{data_dir}/{_ARCHIVE}")
 
 
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,26 +217,38 @@ def _named(scan: DataFrame, with_origin: bool = False) -> DataFrame:
     return scan.selectExpr(columns)
 
 
-def _scan_monthly_files(
-    spark: SparkSession, folder: Folder, name: str, files: MonthlyFiles | None
+def _monthly_names(folder: Folder, name: str, files: MonthlyFiles | None) -> list[str]:
+    ending = files.endings if files else ".parquet"
+    return [f"{name}/{own}" for own in folder.names_in(name) if own.endswith(ending)]
+
+
+def _scan_by_layout(
+    spark: SparkSession, folder_name: str | None, layouts: Mapping[str, str]
 ) -> list[DataFrame]:
     """One scan per layout, since a single scan fails on a column that changed its number type."""
     paths_by_layout = defaultdict(list)
-    for file_name in folder.names_in(name):
-        if file_name.endswith(files.endings if files else ".parquet"):
-            path = folder.path(f"{name}/{file_name}")
-            paths_by_layout[_layout_of(spark, path)].append(path)
-    declared = [
-        _monthly_file_in(name).alias("source_file"),
-        *(F.col(field.name).try_cast(field.dataType) for field in schemas.TRIP_FILE),
-    ]
+    for path, layout in layouts.items():
+        paths_by_layout[layout].append(path)
     scans = [
-        spark.read.schema(layout).parquet(*paths).select(declared)
+        _as_declared(spark.read.schema(layout).parquet(*paths), folder_name)
         for layout, paths in paths_by_layout.items()
     ]
     return scans or [spark.read.schema(schemas.TRIP_TABLE).parquet()]
 
 
+def _as_declared(scan: DataFrame, folder_name: str | None) -> DataFrame:
+    """Without the name of a landing folder, the records name their monthly file themselves."""
+    return scan.select(
+        _monthly_file_in(folder_name).alias("source_file") if folder_name else "source_file",
+        *(F.col(field.name).try_cast(field.dataType) for field in schemas.TRIP_FILE),
+    )
+
+
+def _layouts_of(spark: SparkSession, paths: Collection[str]) -> dict[str, str]:
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        return dict(zip(paths, pool.map(partial(_layout_of, spark), paths), strict=True))
+
+
 def _monthly_file_in(folder_name: str) -> Column:
     """The name of the scanned file, or of the month's folder if it is one of several parts."""
     parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
@@ -184,9 +259,13 @@ def _layout_of(spark: SparkSession, path: str) -> str:
     """The declared trip columns as DDL, with numbers typed as in this file's footer."""
     stored = {name.lower(): kind for name, kind in spark.read.parquet(path).dtypes}
     numbers = {name: kind for name, kind in stored.items() if not kind.startswith("timestamp")}
+    return _layout(numbers)
+
+
+def _layout(numbers: Mapping[str, str]) -> str:
     return ", ".join(
         f"{field.name} {numbers.get(field.name, field.dataType.simpleString())}"
-        for field in schemas.TRIP_FILE
+        for field in schemas.TRIP_TABLE
     )
 
 

@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import date
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, DecimalType, StructField, StructType
 
@@ -25,8 +24,9 @@ from fareweather.sources.warehouse import Table
 _TWO_PLACES = DecimalType(10, 2)
 
 # Stray dates beyond these days share their partitions, instead of making a tiny file each. They
-# are part of the stored layout: after a change, the partitioned tables must be rebuilt.
-_FIRST_PARTITION_DAY, _LAST_PARTITION_DAY = date(2021, 12, 31), date(2100, 1, 1)
+# are part of the stored layout: after a change, a table refuses merges until it is rebuilt.
+PARTITION_DAYS_SETTING = "spark.fareweather.partitionDays"
+_PARTITION_DAYS = "2021-12-31..2100-01-01"
 
 
 def _columns(*shared: StructField, **own: tuple[DataType, str]) -> StructType:
@@ -40,8 +40,13 @@ def _pick(schema: StructType, *names: str) -> list[StructField]:
     return [schema[name] for name in names]
 
 
+def _partition_days() -> str:
+    return SparkSession.active().conf.get(PARTITION_DAYS_SETTING, _PARTITION_DAYS)
+
+
 def _partition_day(day: Column | str) -> Column:
-    return F.least(F.greatest(day, F.lit(_FIRST_PARTITION_DAY)), F.lit(_LAST_PARTITION_DAY))
+    days = clock.Period.parse(_partition_days())
+    return F.least(F.greatest(day, F.lit(days.start)), F.lit(days.end))
 
 
 def _year_of(moment: str) -> Column:
@@ -53,6 +58,7 @@ def _month_of(day: Column | str) -> Column:
 
 
 _SOURCE_FILE = _columns(source_file=(STRING, "Monthly file that the record came in"))
+_EDITION = (STRING, "Feed, size and checksum of the edition that was read")
 _FILE_PATH = _columns(file_path=(STRING, "Weather file that the row came from"))
 
 FACT_COLUMNS = _columns(
@@ -130,6 +136,40 @@ TRIP_FILE_LEDGER = Table(
         rows_loaded=(BIGINT, "Its valid trips, as stored"),
         rows_rejected=(BIGINT, "Its other records"),
         fare_total=(DOUBLE, "Sum of the stored fares"),
+        edition=_EDITION,
+    ),
+    key=("source_file",),
+)
+
+LANDED_PARTS = Table(
+    "landed_trip_parts",
+    "What each Parquet part of the trip feeds holds of each monthly file",
+    _columns(
+        *_SOURCE_FILE,
+        part=(STRING, "Path of the part in the data folder"),
+        stamp=(STRING, "Its data folder, size and time of change when it was read"),
+        rows=(BIGINT, "Its records of the monthly file; null for a part without records"),
+        checksum=(BIGINT, "Sum of those records' hashes"),
+    ),
+    key=("part", "source_file"),
+)
+
+SERIAL_FACT_TRIPS = Table(
+    "fact_taxi_trips_serial",
+    "One row per valid trip, numbered in the order in which files were appended",
+    _columns(*_columns(id=(BIGINT, "Primary key; later files have greater ones")), *FACT_COLUMNS),
+    key=("id",),
+)
+
+APPENDED_FILES = Table(
+    "appended_trip_files",
+    "The monthly files appended to fact_taxi_trips_serial",
+    _columns(
+        *_SOURCE_FILE,
+        edition=_EDITION,
+        rows_appended=(BIGINT, "The file's valid trips"),
+        table_version=(BIGINT, "Version of the fact table that is to bring the rows"),
+        folder=(STRING, "Their folder; the entry counts only if that version lists it"),
     ),
     key=("source_file",),
 )
@@ -149,17 +189,23 @@ SCREENED_TRIPS = Table(
 DIM_WEATHER = Table(
     "dim_weather",
     "Weather observations",
-    _columns(*_FILE_PATH, *WEATHER_COLUMNS, num_fetches=(BIGINT, "Documents the row stands for")),
-    key=("timestamp",),
+    _columns(
+        *_FILE_PATH,
+        *WEATHER_COLUMNS,
+        num_fetches=(BIGINT, "Documents the row stands for"),
+        stray_dt=(BIGINT, "The document's dt if no timestamp holds it, else null"),
+    ),
+    key=("timestamp", "stray_dt"),
     partition_by="observed_year",
     partition_value=lambda: _year_of("timestamp"),
+    layout=_partition_days,
 )
 
 WEATHER_MERGE_LOG = Table(
     "dim_weather_last_merge",
     "The incoming rows of the latest merge into dim_weather",
     _columns(*DIM_WEATHER.schema, action=(STRING, "'inserted', 'updated' or 'unchanged'")),
-    key=("timestamp",),
+    key=("timestamp", "stray_dt"),
 )
 
 WEATHER_QUARANTINE = Table(
@@ -184,7 +230,7 @@ WEATHER_ARCHIVE = Table(
     "weather_archive",
     "Every weather document, typed with the feed's full nested schema",
     _columns(
-        *_columns(*_FILE_PATH, observed_month=(STRING, "UTC month of dt, as yyyy-MM")),
+        *_columns(*_FILE_PATH, observed_month=(STRING, "UTC month of dt as yyyy-MM, or blank")),
         *WEATHER_DOCUMENT,
     ),
     key=("file_path",),
@@ -253,6 +299,7 @@ DAILY_SUMMARY = Table(
     key=("pickup_date", "pickup_location_id"),
     partition_by="month",
     partition_value=lambda: _month_of("pickup_date"),
+    layout=_partition_days,
 )
 
 DAILY_CONTRIBUTIONS = Table(
@@ -263,6 +310,7 @@ DAILY_CONTRIBUTIONS = Table(
         *_DAY_AND_ZONE_TOTALS,
         minutes_total=(DOUBLE, "Sum of minutes"),
         max_fare=(DOUBLE, "Highest fare"),
+        edition=_EDITION,
     ),
     key=("source_file", "pickup_date", "pickup_location_id"),
     partition_by="source_file",
@@ -293,6 +341,7 @@ HOURLY_WEATHER = Table(
     key=("hour_start",),
     partition_by="year",
     partition_value=lambda: _year_of("hour_start"),
+    layout=_partition_days,
 )
 
 LIVE_DEMAND = Table(
@@ -309,6 +358,7 @@ LIVE_DEMAND = Table(
     key=("hour_start",),
     partition_by="year",
     partition_value=lambda: _year_of("hour_start"),
+    layout=_partition_days,
 )
 
 ZONE_DEMAND = Table(
@@ -324,6 +374,7 @@ ZONE_DEMAND = Table(
     key=("window_start", "pickup_location_id"),
     partition_by="month",
     partition_value=lambda: _month_of(clock.utc_date("window_start")),
+    layout=_partition_days,
 )
 
 RAIN_SPELLS = Table(

@@ -21,11 +21,13 @@ from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StringType, StructField, StructType
 
-from fareweather.errors import EmptyLoadError
+from fareweather.errors import EmptyLoadError, SettingError
 from fareweather.session import WRITE_SETTINGS, scratch_folder, settings_changed
 from fareweather.sources.filesystem import Folder
 
@@ -40,7 +42,8 @@ class Table:
     """A declared table.
 
     ``partition_by`` names a text column that is never null: a declared one, or one that
-    ``partition_value`` derives from them. ``key`` identifies a row in merges.
+    ``partition_value`` derives from them, by the settings that ``layout`` returns. ``key``
+    identifies a row in merges.
     """
 
     name: str
@@ -49,6 +52,7 @@ class Table:
     key: tuple[str, ...] = ()
     partition_by: str | None = None
     partition_value: Callable[[], Column] | None = None
+    layout: Callable[[], str] | None = None
 
     def partition(self) -> Column:
         return self.partition_value() if self.partition_value else F.col(self.partition_by)
@@ -59,7 +63,11 @@ class Table:
 
 
 class Batch(NamedTuple):
-    """A numbered batch of a stream. A table remembers the last one it took from each stream."""
+    """A numbered batch of a stream.
+
+    A table remembers the last one it took from each stream, until a job that is no stream changes
+    its rows. From then on no stream can tell what the table holds.
+    """
 
     stream: str
     number: int
@@ -88,6 +96,8 @@ class _Version:
     number: int = 0
     folders: list[str] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
+    layout: str | None = None
+    view: dict | None = None
 
 
 class Warehouse:
@@ -111,6 +121,29 @@ class Warehouse:
     def exists(self, table: Table) -> bool:
         return self._current(table).number > 0
 
+    def version(self, table: Table) -> int:
+        """How often the table has been published."""
+        return self._current(table).number
+
+    def has_published(self, table: Table, version: int, folder: str) -> bool:
+        """Whether that version came about, and with that folder unless it is blank."""
+        if version > self.version(table):
+            return False
+        return not folder or folder in self._numbered(table.name, version).folders
+
+    def last_stream(self, table: Table) -> str | None:
+        """The stream that changed the table last, if a stream did."""
+        return next(reversed(self._current(table).batches), None)
+
+    def define_view(self, name: str, definition: dict) -> None:
+        """Store what a later session needs to create a view again."""
+        before = self._latest(name)
+        if before.view != definition:
+            self._store(name, _Version(before.number + 1, view=definition))
+
+    def view_definition(self, name: str) -> dict | None:
+        return self._latest(name).view
+
     def is_empty(self, table: Table) -> bool:
         return not self._current(table).folders
 
@@ -123,6 +156,14 @@ class Warehouse:
         self.publish(self.draft(table, rows))
         return self.read(table)
 
+    def entries(self, table: Table) -> list[Row]:
+        """All rows of a bookkeeping table, which has about one for each input file."""
+        return [] if self.is_empty(table) else self.read(table).collect()
+
+    def replace_entries(self, table: Table, entries: list[dict]) -> None:
+        listed = pa.Table.from_pylist(entries, to_arrow_schema(table.schema))
+        self.replace(table, self.spark.createDataFrame(listed).coalesce(1))
+
     def append(
         self, table: Table, rows: DataFrame, batch: Batch | None = None, compact: bool = False
     ) -> None:
@@ -132,14 +173,15 @@ class Warehouse:
 
     def compact(self, table: Table) -> None:
         """Rewrite into few files the partitions that appends have spread over several folders."""
-        folders = self._current(table).folders
+        before = self._current(table)
         if table.partition_by:
-            counts = Counter(map(_partition_of, folders))
+            counts = Counter(map(_partition_of, before.folders))
             spread = {partition for partition, count in counts.items() if count > 1}
             if spread:
-                self.publish(self.draft(table, self.read(table, spread), compact=True), spread)
-        elif len(folders) > 1:
-            self.publish(self.draft(table, self.read(table), compact=True))
+                draft = self.draft(table, self.read(table, spread), compact=True)
+                self._switch(draft, spread, before.batches)
+        elif len(before.folders) > 1:
+            self._switch(self.draft(table, self.read(table), compact=True), None, before.batches)
 
     def clear(self, table: Table) -> None:
         if not self.is_empty(table):
@@ -199,16 +241,12 @@ class Warehouse:
         end up empty if the draft has no rows for them. The view named after the table moves
         along, and with it every SQL view built on that one.
         """
-        table, before = draft.table, self._current(draft.table)
-        kept = []
-        if replacing is not None:
-            kept = [name for name in before.folders if _partition_of(name) not in replacing]
-        content = {
-            "folders": kept + draft.folders,
-            "batches": before.batches | ({batch.stream: batch.number} if batch else {}),
-        }
-        self.folder.create_text(_pointer(table, before.number + 1), json.dumps(content))
-        self._scan(table, content["folders"]).createOrReplaceTempView(table.name)
+        batches = {}
+        if batch:
+            taken = self._current(draft.table).batches
+            batches = {stream: last for stream, last in taken.items() if stream != batch.stream}
+            batches[batch.stream] = batch.number
+        self._switch(draft, replacing, batches)
 
     def superseded_folders(self, table: Table) -> list[str]:
         """Folders that the table no longer uses, for a retention job to clear while none runs."""
@@ -218,11 +256,34 @@ class Warehouse:
             unused += parts - used if parts & used else [write]
         return [self.folder.path(f"{table.name}/{name}") for name in sorted(unused)]
 
+    def _switch(
+        self, draft: Draft, replacing: Collection[str] | None, batches: dict[str, int]
+    ) -> None:
+        table, before = draft.table, self._current(draft.table)
+        kept, layout = [], table.layout and table.layout()
+        if replacing is not None:
+            if before.folders and before.layout not in (None, layout):
+                raise SettingError(f"{table.name} is partitioned for {before.layout}, not {layout}")
+            kept = [name for name in before.folders if _partition_of(name) not in replacing]
+        after = _Version(before.number + 1, kept + draft.folders, batches, layout)
+        self._store(table.name, after)
+        self._scan(table, after.folders).createOrReplaceTempView(table.name)
+
+    def _store(self, name: str, version: _Version) -> None:
+        content = {key: value for key, value in vars(version).items() if key != "number"}
+        self.folder.create_text(_pointer(name, version.number), json.dumps(content))
+
+    def _numbered(self, name: str, number: int) -> _Version:
+        return _Version(number, **json.loads(self.folder.read_text(_pointer(name, number))))
+
     def _current(self, table: Table) -> _Version:
+        return self._latest(table.name)
+
+    def _latest(self, name: str) -> _Version:
         """Versions are numbered without gaps, so the last of thousands takes a few probes."""
 
         def is_unused(number: int) -> bool:
-            return not self.folder.exists(_pointer(table, number))
+            return not self.folder.exists(_pointer(name, number))
 
         unused = 1
         while not is_unused(unused):
@@ -230,7 +291,7 @@ class Warehouse:
         if unused == 1:
             return _Version()
         last = bisect.bisect_left(range(unused), True, lo=unused // 2 + 1, key=is_unused) - 1
-        return _Version(last, **json.loads(self.folder.read_text(_pointer(table, last))))
+        return self._numbered(name, last)
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         """Written folders never change, so the last scan of each table is kept and reused."""
@@ -253,8 +314,8 @@ class Warehouse:
         return table.conform(rows)
 
 
-def _pointer(table: Table, number: int) -> str:
-    return f"{table.name}/_published/{number:010d}.json"
+def _pointer(name: str, number: int) -> str:
+    return f"{name}/_published/{number:010d}.json"
 
 
 def _partition_of(folder: str) -> str:

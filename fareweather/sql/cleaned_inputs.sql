@@ -109,9 +109,9 @@ readings AS (
         o.weather[1].main, o.weather[1].description
     FROM weather_obs o
 ),
-observations AS (
+documents AS (
     SELECT
-        archived, file_path, make_timestamp(dt * 1000000) AS "timestamp",
+        archived, file_path, dt, try(make_timestamp(dt * 1000000)) AS "timestamp",
         temperature, humidity, wind_speed, weather_condition, weather_description,
         CASE WHEN weather_condition = 'Clear' THEN 'Clear'
             WHEN weather_condition IN ('Rain', 'Drizzle', 'Thunderstorm') THEN 'Rainy'
@@ -126,6 +126,8 @@ observations AS (
     FROM readings
     WHERE dt IS NOT NULL
 ),
+observations AS (SELECT * FROM documents WHERE "timestamp" IS NOT NULL),
+fetched_documents AS (SELECT * FROM documents WHERE NOT archived),
 fetched AS (SELECT * FROM observations WHERE NOT archived),
 archived_hours AS (
     SELECT

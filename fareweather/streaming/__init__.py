@@ -8,6 +8,7 @@ reads only new files, and after a failure it loses and doubles nothing.
 from fareweather.streaming.trips import (
     stream_customer_segments,
     stream_trip_enrich,
+    stream_trip_load,
     stream_trip_weather_join,
     stream_zone_demand,
 )
@@ -24,6 +25,7 @@ __all__ = [
     "stream_hourly_weather",
     "stream_rain_spells",
     "stream_trip_enrich",
+    "stream_trip_load",
     "stream_trip_weather_join",
     "stream_weather_dedupe",
     "stream_weather_ingest",

@@ -47,10 +47,37 @@ def catch_up(
         query.stop()
 
 
-def require_own_table(warehouse: Warehouse, table: Table, name: str) -> None:
-    """A new stream begins with the oldest file, so the table that it appends to must be empty."""
-    if not warehouse.is_empty(table) and not warehouse.has_taken(table, Batch(name, 0)):
-        raise TableInUseError(f"another job has filled {table.name}; {name} would double its rows")
+def checkpoint_name(warehouse: Warehouse, table: Table, stream: str) -> str:
+    """The name under which ``stream`` is to run into a table that other jobs may write as well.
+
+    If the stream made the last change, it goes on where it stopped. Otherwise its checkpoint says
+    nothing about the table any more, and it gets a new one, which begins with the oldest file.
+    """
+    last = warehouse.last_stream(table)
+    if last and last.partition("@")[0] == stream:
+        return last
+    return f"{stream}@{warehouse.version(table)}"
+
+
+def holds_foreign_rows(warehouse: Warehouse, table: Table, stream: str) -> bool:
+    """Whether the table has rows, and another job than ``stream`` made the last change."""
+    is_own = checkpoint_name(warehouse, table, stream) == warehouse.last_stream(table)
+    return not is_own and not warehouse.is_empty(table)
+
+
+def claim(warehouse: Warehouse, table: Table, stream: str, rebuild: bool) -> str:
+    """:func:`checkpoint_name` for a stream that must have written all of its table.
+
+    Rows of another job stop it with ``TableInUseError``, or with ``rebuild`` make way for its own.
+    """
+    if holds_foreign_rows(warehouse, table, stream):
+        if not rebuild:
+            raise TableInUseError(
+                f"another job has written {table.name}, so {stream} would lose or double rows; "
+                "with the option rebuild it fills the table anew"
+            )
+        warehouse.clear(table)
+    return checkpoint_name(warehouse, table, stream)
 
 
 def _state_partitions(spark: SparkSession) -> int:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,12 @@ from fareweather.operators import documents, marts
 from fareweather.operators.trips import fact_rows, valid_trips
 from fareweather.operators.weather import with_typical_weather
 from fareweather.plans.merging import merge, upsert
+from fareweather.plans.trip_loads import load_changed_files
 from fareweather.session import materialize
-from fareweather.sources import inputs
+from fareweather.sources import editions, inputs
+from fareweather.sources.editions import Delivery
 from fareweather.sources.tables import (
+    FACT_TRIPS,
     HIGH_VALUE_CUSTOMERS,
     LIVE_DEMAND,
     TRIP_ENRICHED,
@@ -23,7 +28,38 @@ from fareweather.sources.tables import (
     ZONE_DEMAND,
 )
 from fareweather.sources.warehouse import Batch, Warehouse
-from fareweather.streaming.runner import catch_up, require_own_table
+from fareweather.streaming.runner import catch_up, claim
+
+
+def stream_trip_load(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+) -> DataFrame:
+    """Keep the fact table current as monthly files, their parts and re-published ones arrive.
+
+    The stream carries the names of arriving parts. Each batch loads the monthly files in them
+    whole, in whatever layout they have, under the ledger that the batch loads keep too. So a
+    re-published file wins even if it came first, and what another job has dropped is restored.
+    """
+    warehouse = Warehouse(spark, output)
+    payment_types = inputs.read_payment_types(spark, data_dir)
+
+    def load(choose: Callable[[Delivery], Delivery]) -> None:
+        for feed in inputs.REISSUES, inputs.TRIPS:
+            offered = editions.landed(warehouse, data_dir, feed)
+            load_changed_files(warehouse, choose(offered), payment_types)
+
+    def store(arrivals: DataFrame, _: Batch) -> None:
+        paths = [path for (path,) in arrivals.collect()]
+        load(lambda offered: offered.with_part_among(paths))
+
+    arrivals = inputs.stream_trip_arrivals(spark, data_dir, files_per_batch)
+    catch_up(warehouse, "trip_load", arrivals, store)
+    load(lambda offered: offered)
+    return warehouse.read(FACT_TRIPS)
 
 
 def stream_trip_enrich(
@@ -32,10 +68,14 @@ def stream_trip_enrich(
     *,
     output: str | None = None,
     files_per_batch: int | None = None,
+    rebuild: bool = False,
 ) -> DataFrame:
-    """Append arriving valid trips to the enriched table, with their hour's typical weather."""
+    """Append arriving valid trips to the enriched table, with their hour's typical weather.
+
+    After another job has written that table, it stops unless it may ``rebuild`` it.
+    """
     warehouse = Warehouse(spark, output)
-    require_own_table(warehouse, TRIP_ENRICHED, "trip_enrich")
+    name = claim(warehouse, TRIP_ENRICHED, "trip_enrich", rebuild)
     records = inputs.stream_trips(spark, data_dir, files_per_batch)
     facts = fact_rows(records, inputs.read_payment_types(spark, data_dir))
     # Stored, the profile is worked out once per run instead of once per batch.
@@ -45,7 +85,7 @@ def stream_trip_enrich(
     def store(trips: DataFrame, batch: Batch) -> None:
         warehouse.append(TRIP_ENRICHED, trips, batch)
 
-    catch_up(warehouse, "trip_enrich", enriched, store)
+    catch_up(warehouse, name, enriched, store)
     return warehouse.read(TRIP_ENRICHED).select(
         *TRIP_OUTLINE.names, "trip_duration_minutes", "distance_km", *TYPICAL_WEATHER.names
     )
@@ -96,18 +136,21 @@ def stream_customer_segments(
     *,
     output: str | None = None,
     files_per_batch: int | None = None,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Keep the customer mart current: customers enter, change segment and leave as trips arrive.
 
-    Running totals are stream state, also for customers outside the mart, who may return.
+    Running totals are stream state, also for customers outside the mart, who may return. After
+    another job has written the mart, the stream stops unless it may ``rebuild`` it.
     """
     warehouse = Warehouse(spark, output)
+    name = claim(warehouse, HIGH_VALUE_CUSTOMERS, "customer_segments", rebuild)
     customers = marts.with_segment(marts.customer_totals(_trips(spark, data_dir, files_per_batch)))
 
-    def store(changed: DataFrame, _: Batch) -> None:
-        upsert(warehouse, HIGH_VALUE_CUSTOMERS, changed, delete_if=F.isnull("customer_category"))
+    def store(changed: DataFrame, batch: Batch) -> None:
+        upsert(warehouse, HIGH_VALUE_CUSTOMERS, changed, F.isnull("customer_category"), batch)
 
-    catch_up(warehouse, "customer_segments", customers, store)
+    catch_up(warehouse, name, customers, store)
     return warehouse.read(HIGH_VALUE_CUSTOMERS)
 
 

@@ -14,8 +14,10 @@ from fareweather.functions.weather import (
     categorise,
 )
 from fareweather.operators import documents, series, weather
-from fareweather.operators.documents import READING
+from fareweather.operators.documents import READING, TIME
+from fareweather.operators.joins import without_keys
 from fareweather.plans.merging import merge, partitions_of, upsert
+from fareweather.plans.weather_loads import warn_of_stray_times
 from fareweather.session import cached
 from fareweather.sources import inputs
 from fareweather.sources.tables import (
@@ -26,7 +28,7 @@ from fareweather.sources.tables import (
     WEATHER_SKIPPED_FILES,
 )
 from fareweather.sources.warehouse import Batch, Warehouse
-from fareweather.streaming.runner import catch_up, require_own_table
+from fareweather.streaming.runner import catch_up, checkpoint_name, claim, holds_foreign_rows
 
 # Rain that pauses for longer than this begins a new spell.
 MAX_RAIN_PAUSE = 2 * clock.HOUR
@@ -38,20 +40,27 @@ def stream_weather_ingest(
     *,
     output: str | None = None,
     files_per_batch: int | None = None,
+    rebuild: bool = False,
 ) -> DataFrame:
-    """Append each new document to the weather dimension, and set unusable files aside."""
-    warehouse, name = Warehouse(spark, output), "weather_ingest"
-    require_own_table(warehouse, DIM_WEATHER, name)
+    """Append each new document to the weather dimension, and set unusable files aside.
+
+    After another job has written the dimension, it stops unless it may ``rebuild`` the table.
+    """
+    warehouse = Warehouse(spark, output)
+    name = claim(warehouse, DIM_WEATHER, "weather_ingest", rebuild)
+    if not warehouse.has_taken(WEATHER_SKIPPED_FILES, Batch(name, 0)):
+        warehouse.clear(WEATHER_SKIPPED_FILES)
 
     def store(files: DataFrame, batch: Batch) -> None:
         if warehouse.has_taken(DIM_WEATHER, batch):
             return
         rows = weather.dimension_rows(documents.read_bodies(files), STORM_AWARE_CATEGORIES)
         draft, unusable = warehouse.draft_usable(
-            DIM_WEATHER, rows, F.isnotnull("timestamp"), aside=WEATHER_SKIPPED_FILES
+            DIM_WEATHER, rows, documents.stated_dt().isNotNull(), aside=WEATHER_SKIPPED_FILES
         )
         warehouse.append(WEATHER_SKIPPED_FILES, unusable, batch)
         warehouse.publish(draft, replacing=(), batch=batch)
+        warn_of_stray_times(warehouse, draft)
 
     catch_up(warehouse, name, inputs.stream_weather_files(spark, data_dir, files_per_batch), store)
     return warehouse.read(DIM_WEATHER).select("file_path", *WEATHER_COLUMNS.names)
@@ -73,17 +82,17 @@ def stream_weather_dedupe(
 
     def store(observations: DataFrame, batch: Batch) -> None:
         earliest = F.min_by(F.struct("file_path", *READING), "file_path").alias("earliest")
-        sightings = observations.groupBy("timestamp").agg(earliest)
-        sightings = sightings.select("timestamp", "earliest.*")
+        sightings = observations.groupBy(*TIME).agg(earliest).select(*TIME, "earliest.*")
         if warehouse.is_empty(DIM_WEATHER):
             warehouse.append(DIM_WEATHER, weather.dimension_rows(sightings), batch)
             return
         with cached(sightings):
             seen = warehouse.read(DIM_WEATHER, partitions_of(DIM_WEATHER, sightings))
-            unseen = sightings.join(seen, "timestamp", "left_anti")
+            unseen = without_keys(sightings, seen, TIME)
             warehouse.append(DIM_WEATHER, weather.dimension_rows(unseen), batch, compact=True)
 
-    catch_up(warehouse, "weather_dedupe", _observations(spark, data_dir, files_per_batch), store)
+    name = checkpoint_name(warehouse, DIM_WEATHER, "weather_dedupe")
+    catch_up(warehouse, name, _documents(spark, data_dir, files_per_batch), store)
     return warehouse.read(DIM_WEATHER).select("file_path", *WEATHER_COLUMNS.names)
 
 
@@ -96,11 +105,11 @@ def stream_weather_upsert(
 ) -> DataFrame:
     """Keep the dimension at the latest fetch of each time, in whatever order fetches arrive.
 
-    Rows of an earlier load stay, but their ``num_fetches`` starts again from 0, since a new stream
-    reads every file.
+    Rows that another job has written stay. The stream then reads every file again, and so counts
+    ``num_fetches`` again from 0.
     """
-    warehouse, name = Warehouse(spark, output), "weather_upsert"
-    if not warehouse.is_empty(DIM_WEATHER) and not warehouse.has_taken(DIM_WEATHER, Batch(name, 0)):
+    warehouse, stream = Warehouse(spark, output), "weather_upsert"
+    if holds_foreign_rows(warehouse, DIM_WEATHER, stream):
         loaded = warehouse.read(DIM_WEATHER)
         warehouse.replace(DIM_WEATHER, loaded.withColumn("num_fetches", F.lit(0)))
 
@@ -110,8 +119,9 @@ def stream_weather_upsert(
     def store(observations: DataFrame, batch: Batch) -> None:
         merge(warehouse, DIM_WEATHER, weather.latest_fetches(observations), latest_of_both, batch)
 
-    catch_up(warehouse, name, _observations(spark, data_dir, files_per_batch), store)
-    return warehouse.read(DIM_WEATHER)
+    name = checkpoint_name(warehouse, DIM_WEATHER, stream)
+    catch_up(warehouse, name, _documents(spark, data_dir, files_per_batch), store)
+    return warehouse.read(DIM_WEATHER).drop("stray_dt")
 
 
 def stream_hourly_weather(
@@ -183,6 +193,10 @@ def stream_rain_spells(
     return warehouse.read(RAIN_SPELLS)
 
 
+def _documents(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
+    return documents.flat_documents(inputs.stream_weather_files(spark, data_dir, files_per_batch))
+
+
 def _observations(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
     files = inputs.stream_weather_files(spark, data_dir, files_per_batch)
     return documents.file_observations(files)

@@ -112,6 +112,8 @@ _ODD_DOCUMENTS = [
     # Pauses of exactly two hours, and of one second more.
     *(document(f"2022-08-01 {time}", "Rain") for time in ("01:00:00", "03:00:00", "05:00:01")),
     document(dt=None),
+    # In microseconds, so that no timestamp holds them.
+    *(document(dt=1641196800000000 + step, temp=step) for step in (0, 0, 1)),
 ]
 
 _BROKEN_BODIES = [

@@ -47,11 +47,13 @@ def test_report_can_be_saved(spark, odd, tmp_path):
 def test_stored_tables_can_be_queried_and_described_in_a_later_session(spark, inputs, output):
     plans.trip_batch_load(spark, inputs(trips=[trip(), trip()]), output=output)
     later = spark.newSession()
-    assert column_of(catalog.sql(later, output), "tableName") == ["fact_taxi_trips"]
+    names = column_of(catalog.sql(later, output), "tableName")
+    assert names == ["fact_taxi_trips", "landed_trip_parts", "trip_file_ledger"]
     fares = catalog.sql(later, output, statement="SELECT sum(fare_amount) FROM fact_taxi_trips")
     assert fares.collect() == [(40,)]
     described = catalog.describe(later, output).collect()
-    assert [row.column_name for row in described] == [None, *FACT_TRIPS.schema.names]
+    columns = [row.column_name for row in described if row.table_name == FACT_TRIPS.name]
+    assert columns == [None, *FACT_TRIPS.schema.names]
     assert all(row.description for row in described)
 
 

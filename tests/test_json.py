@@ -6,12 +6,14 @@ from collections import Counter
 
 import pytest
 
-from fareweather import quality
+from fareweather import datasets, plans, quality, streaming
 from fareweather.functions.json_values import parse_object
+from fareweather.operators import json_fields
+from fareweather.plans.weather_loads import BackfillReport, backfill_dimension
 from fareweather.sources.inputs import read_weather_files
 from fareweather.sources.schemas import WEATHER_DOCUMENT, WEATHER_ESSENTIALS
 from tests.builders import document, fetched
-from tests.comparing import parsed_by_python, rows_of
+from tests.comparing import column_of, parsed_by_python, rows_of
 
 STRAY_VALUES = [None, True, 7, -0.5, 2**40, "", "12", "NaN", "true", "[x", 'a": 5,', [], [{}], {}]
 
@@ -67,3 +69,33 @@ def test_field_census_equals_a_walk_through_every_object(spark, inputs, bodies):
     census = quality.weather_schema_survey(spark, inputs(files=fetched(*bodies))).collect()
     assert {(row.field_path, row.json_type): row.num_files for row in census} == expected
     assert all(row.file_share == row.num_files / len(objects) for row in census)
+
+
+def test_a_dt_in_microseconds_still_makes_a_document(spark, inputs, warehouse, output):
+    stray = [document(dt=1641196800000000 + step) for step in (0, 0, 1)]
+    data = inputs(files=fetched(document(), *stray))
+    assert quality.weather_bad_files(spark, data).isEmpty()
+    assert quality.weather_category_comparison(spark, data).first()[-2:] == (4, 3)
+    assert quality.weather_arrival_report(spark, data).first()[3:] == (4, 0, 0, 3600, 3)
+    report = backfill_dimension(warehouse, datasets.fetched_documents(spark, data))
+    assert report == BackfillReport(documents=4, observation_times=3, without_timestamp=2)
+    months = column_of(plans.weather_archive_compaction(spark, data), "observed_month")
+    assert months == [None, None, None, "2022-01"]
+    assert streaming.stream_weather_dedupe(spark, data, output=output).count() == 3
+
+
+def test_the_last_value_of_a_repeated_key_counts(spark, inputs):
+    body = '{"dt":1,"dt":1641196800,"x":1,"x":"2","main":{"temp":"5","humidity":60}}'
+    data = inputs(files=fetched(body))
+    assert column_of(quality.weather_bad_files(spark, data), "problem") == ["wrong_type"]
+    assert plans.weather_batch_load(spark, data).select("humidity", "hour_of_day").first() == (60, 8)
+    census = quality.weather_schema_survey(spark, data).where("field_path = 'x'")
+    assert column_of(census, "json_type") == ["string"]
+
+
+def test_a_deep_file_takes_few_passes(spark, inputs, monkeypatch):
+    passes, cut = [], json_fields.cut_lineage
+    monkeypatch.setattr(json_fields, "cut_lineage", lambda rows: passes.append(rows) or cut(rows))
+    data = inputs(files=fetched('{"a":' * 60 + "1" + "}" * 60))
+    assert quality.weather_schema_survey(spark, data).count() == 60
+    assert len(passes) <= 3

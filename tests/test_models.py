@@ -4,13 +4,14 @@ from datetime import date
 
 import pytest
 
-from fareweather import plans, statements
+from fareweather import analytics, catalog, datasets, plans, statements
 from fareweather.errors import EmptyLoadError, ModelRunError
 from fareweather.functions.clock import Period
 from fareweather.operators import marts, weather
 from fareweather.plans import models
+from fareweather.session import settings_changed
 from fareweather.sources import tables
-from tests.builders import archived, document, fetched, stopped, trip
+from tests.builders import archived, document, fetched, stopped, trip, write_inputs
 from tests.comparing import assert_same_rows, column_of, run_sql
 
 
@@ -92,3 +93,42 @@ def test_marts_are_presented_in_order(spark, odd):
     assert hours == sorted(hours, key=lambda row: (row.pickup_hour, -row.num_trips))
     customers = plans.high_value_customers(spark, odd).collect()
     assert customers == sorted(customers, key=lambda row: -row.total_spent)
+
+
+def test_a_new_session_finds_the_staging_views_as_they_were_last_defined(spark, data, output):
+    counts = "SELECT count(*) FROM source_fact_taxi_trips UNION SELECT count(*) FROM source_dim_weather"
+    for job, trips in (plans.warehouse_full_refresh, 10), (plans.warehouse_model_run, 3):
+        job(spark, data, output=output)
+        found = catalog.sql(spark.newSession(), output, statement=counts)
+        assert sorted(found.collect()) == [(1,), (trips,)]
+
+
+@pytest.fixture(scope="module")
+def reissued(spark, tmp_path_factory):
+    """A warehouse with an applied reissue, its data folder, and raw files that equal its content."""
+    folder = tmp_path_factory.mktemp("reissued")
+    final = [trip(minutes=n, km=n % 4 + 1, fare_amount=9.0 + n, pulocationid=n % 2) for n in range(1, 13)]
+    snow = document(condition="Snow")
+    data = write_inputs(folder / "data", trips=[trip()], reissues=final, files=fetched(snow))
+    plans.stored_warehouse_report(spark, data, output=str(folder / "warehouse"))
+    equal = write_inputs(folder / "equal", trips=final, archive=archived(snow), files=fetched(snow))
+    return str(folder / "warehouse"), data, equal
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        plans.trip_enriched,
+        plans.trip_summary_per_hour,
+        plans.high_value_customers,
+        analytics.weather_tips,
+        analytics.payment_mix,
+        analytics.key_zones,
+        analytics.trip_weather_asof,
+    ],
+)
+def test_reports_on_a_warehouse_see_reissues_and_fetched_weather(spark, reissued, job):
+    location, data, equal = reissued
+    with settings_changed(spark, {datasets.WAREHOUSE_SETTING: location}):
+        from_warehouse = job(spark, data)
+    assert_same_rows(from_warehouse, job(spark, equal))

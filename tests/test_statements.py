@@ -12,12 +12,14 @@ STATEMENTS = statements.load_all()
 REFUSE_EMPTY_INPUT = {
     "trip_batch_load",
     "trip_batch_load_sampled",
-    "warehouse_database_export",
+    "database_export_trial",
     "warehouse_full_refresh",
     "weather_batch_load",
     "weather_hourly_load",
     "weather_tolerant_load",
 }
+NEED_A_DATABASE = {"warehouse_database_export"}
+OTHER_JOBS = sorted(JOBS.keys() - STATEMENTS.keys() - REFUSE_EMPTY_INPUT - NEED_A_DATABASE)
 
 
 @pytest.mark.parametrize("data", ["city", "odd"])
@@ -38,7 +40,7 @@ def test_load_refuses_empty_tables(spark, empty, name):
         JOBS[name](spark, empty)
 
 
-@pytest.mark.parametrize("name", sorted(JOBS.keys() - STATEMENTS.keys() - REFUSE_EMPTY_INPUT))
+@pytest.mark.parametrize("name", OTHER_JOBS)
 def test_other_jobs_accept_empty_tables(spark, empty, name):
     fixed_rows = {"sampled_hourly_estimates": 24, "weather_effect_regression": 6}
     assert len(JOBS[name](spark, empty).collect()) == fixed_rows.get(name, 0)

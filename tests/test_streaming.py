@@ -1,6 +1,7 @@
 """Streams give their batch result whatever the arrival order, batch size and restarts."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -58,8 +59,9 @@ def test_dedupe_keeps_one_whole_document_per_time(spark, inputs, output):
     job = streaming.stream_weather_dedupe
     kept = rows_of(run_with_two_stops(spark, job, tables.DIM_WEATHER, data, output))
     documents = rows_of(run_sql(data, STATEMENTS["stream_weather_ingest"]))
-    times = {row["timestamp"] for row in documents}
-    assert sorted(row["timestamp"] for row in kept) == sorted(times)
+    one_per_time = rows_of(run_sql(data, STATEMENTS["weather_batch_load"]))
+    times, expected = (Counter(row["timestamp"] for row in rows) for rows in (kept, one_per_time))
+    assert times == expected
     by_path = {row["file_path"]: row for row in documents}
     for row in kept:
         assert row == by_path[row["file_path"]] | {"weather_category": row["weather_category"]}
@@ -138,3 +140,45 @@ def test_a_watermark_closes_old_hours_only_when_asked_for(spark, inputs, output)
     deliver(data, files=fetched(document("2022-01-01"), document("2022-06-01"), first=2))
     hours = streaming.stream_hourly_weather(spark, data, output=output, max_lateness="2 days")
     assert [row.num_documents for row in hours.orderBy("hour_start").collect()] == [1, 2]
+
+
+@pytest.mark.parametrize(
+    ("name", "batch_job"),
+    [
+        ("stream_weather_ingest", plans.weather_hourly_load),
+        ("stream_weather_ingest", plans.weather_tolerant_load),
+        ("stream_weather_ingest", streaming.stream_weather_upsert),
+        ("stream_trip_enrich", plans.warehouse_model_run),
+        ("stream_customer_segments", plans.warehouse_model_run),
+    ],
+)
+def test_stream_stops_or_rebuilds_after_another_job_wrote_its_table(
+    spark, inputs, output, name, batch_job
+):
+    data = inputs(trips=[trip()] * 49, files=fetched(document()))
+    JOBS[name](spark, data, output=output)
+    deliver(data, trips=[trip()], files=fetched(document(), first=1))
+    batch_job(spark, data, output=output)
+    with pytest.raises(TableInUseError):
+        JOBS[name](spark, data, output=output)
+    JOBS[name](spark, data, output=output, rebuild=True)
+    deliver(data, trips=[trip()], files=fetched(document(), first=2))
+    assert_same_rows(JOBS[name](spark, data, output=output), run_sql(data, STATEMENTS[name]))
+
+
+def test_upsert_counts_each_fetch_once_across_a_full_refresh(spark, inputs, output):
+    data = inputs(trips=[trip()], files=fetched(document()))
+    streaming.stream_weather_upsert(spark, data, output=output)
+    deliver(data, files=fetched(document(temp=9), first=1))
+    plans.warehouse_full_refresh(spark, data, output=output)
+    stored = streaming.stream_weather_upsert(spark, data, output=output)
+    assert stored.select("temperature", "num_fetches").collect() == [(9, 2)]
+
+
+def test_trip_load_keeps_early_reissues_and_restores_what_another_job_dropped(spark, inputs, output):
+    data, job = inputs(reissues=ODD_INPUTS["reissues"]), streaming.stream_trip_load
+    facts = run_with_two_stops(spark, job, tables.FACT_TRIPS, data, output)
+    expected = run_sql(data, STATEMENTS["stream_trip_load"])
+    assert_same_rows(facts, expected)
+    plans.trip_batch_load(spark, data, output=output, year=2022)
+    assert_same_rows(job(spark, data, output=output), expected)

@@ -2,16 +2,18 @@
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from fareweather import datasets, plans, quality, statements
-from fareweather.errors import DataCheckError, EmptyLoadError
+from fareweather.errors import DataCheckError, EmptyLoadError, SettingError
 from fareweather.plans.incremental import update_daily_summary
 from fareweather.plans.trip_loads import TripLoadReport, load_fact_table, load_keyed_fact_table
+from fareweather.session import settings_changed
 from fareweather.sources import tables
-from fareweather.sources.inputs import read_payment_types, read_reissues, read_trips
+from fareweather.sources.inputs import TripParts, read_payment_types, read_reissues, read_trips
 from tests.builders import at, deliver, stopped, trip
 from tests.comparing import assert_same_rows, column_of, rows_of, run_sql
 
@@ -205,3 +207,74 @@ def test_quarantined_and_valid_records_make_up_the_input(spark, odd, warehouse,
     assert_same_rows(stored.select(columns), read_trips(spark, odd).select(columns))
     valid = warehouse.read(tables.SCREENED_TRIPS, ["valid"])
     assert valid.count() == datasets.valid_trips(spark, odd).count()
+
+
+def stored_files(output):
+    return set(Path(output).rglob("*"))
+
+
+def test_a_month_that_arrives_in_parts_ends_up_whole(spark, inputs, output):
+    data = inputs()
+    for count in 3, 5:
+        deliver(data, trips=[trip()] * count)
+        ledger = plans.trip_incremental_load(spark, data, output=output)
+        summary = plans.daily_summary_incremental(spark, data, output=output)
+    assert ledger.select("rows_read", "rows_loaded").collect() == [(8, 8)]
+    assert column_of(summary, "num_trips") == [8]
+
+
+def test_runs_with_nothing_new_open_no_trip_file_and_write_nothing(spark, odd, output, monkeypatch):
+    plans.trip_batch_load(spark, odd, output=output)
+    loaded = stored_files(output)
+    plans.trip_incremental_load(spark, odd, output=output)
+    assert stored_files(output) == loaded
+
+    jobs = plans.trip_file_replace, plans.daily_summary_incremental, plans.trip_incremental_load
+    for job in jobs:
+        job(spark, odd, output=output)
+    current = stored_files(output)
+    monkeypatch.delattr(TripParts, "read")
+    for job in jobs:
+        job(spark, odd, output=output)
+    assert stored_files(output) == current
+
+
+def test_repacked_months_are_loaded_again_only_if_their_records_differ(spark, inputs, output):
+    plans.trip_incremental_load(spark, inputs(trips=[trip(), trip(source_file=LATER_FILE)]), output=output)
+    repacked = inputs(trips=[trip(source_file=LATER_FILE, fare_amount=9.0), trip()])
+    ledger = plans.trip_incremental_load(spark, repacked, output=output)
+    assert sorted(ledger.select("load_run", "fare_total").collect()) == [(1, 20), (3, 9)]
+
+
+def test_serial_table_holds_exactly_the_fact_rows_under_unique_ids(spark, odd):
+    stored = plans.fact_table_append(spark, odd)
+    assert_same_rows(stored.drop("id"), run_sql(odd, STATEMENTS["trip_batch_load"]))
+    ids = column_of(stored, "id")
+    assert ids[0] > 0 and len(set(ids)) == len(ids)
+
+
+@pytest.mark.parametrize("published", [False, True])
+def test_append_to_another_jobs_table_survives_a_stop(spark, inputs, warehouse, output, published):
+    data = inputs(trips=[trip(fare_amount=1.0)])
+    theirs = datasets.fact_rows(spark, data).withColumn("id", F.lit(70))
+    warehouse.replace(tables.SERIAL_FACT_TRIPS, theirs)
+    later = [trip(source_file=f"trips_2023-0{n}.parquet", fare_amount=float(n)) for n in (3, 2, 3, 2)]
+    deliver(data, trips=later)
+    with stopped(tables.SERIAL_FACT_TRIPS, published):
+        plans.fact_table_append(spark, data, output=output)
+    warehouse.compact(tables.SERIAL_FACT_TRIPS)
+    for _ in range(2):
+        rows = plans.fact_table_append(spark, data, output=output).orderBy("id").collect()
+    assert rows[0].id == 70
+    assert [row.fare_amount for row in rows] == [1, 2, 2, 3, 3]
+    assert column_of(warehouse.read(tables.APPENDED_FILES), "rows_appended") == [2, 2]
+
+
+def test_partition_days_are_a_setting_that_merges_must_keep(spark, inputs, warehouse, output):
+    data = inputs(trips=[trip("2015-01-05"), trip("2016-01-05")])
+    with settings_changed(spark, {tables.PARTITION_DAYS_SETTING: "2009-01-01..2030-01-01"}):
+        plans.daily_summary_incremental(spark, data, output=output)
+    assert warehouse.partitions(tables.DAILY_SUMMARY) == {"2015-01", "2016-01"}
+    deliver(data, trips=[trip("2015-01-05", source_file=LATER_FILE)])
+    with pytest.raises(SettingError):
+        plans.daily_summary_incremental(spark, data, output=output)

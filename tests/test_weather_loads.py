@@ -102,7 +102,7 @@ def test_archive_holds_every_document_and_sets_the_rest_aside(
     set_aside = warehouse.read(tables.WEATHER_ARCHIVE_REJECTS)
     assert_same_rows(set_aside.select("file_path", "body"), rejects)
     folders = [path.split("/")[-2] for path in archive.inputFiles()]
-    months = set(column_of(archive, "observed_month"))
+    months = {month or "__HIVE_DEFAULT_PARTITION__" for month in column_of(archive, "observed_month")}
     assert sorted(folders) == sorted(f"observed_month={month}" for month in months)
 
 
@@ -118,12 +118,12 @@ def test_hostile_bodies_are_quarantined_untouched(spark, inputs, warehouse, outp
         '{"dt": 1, "main": {"temp": NaN}}': "not_json",
         "[" * 5000: "not_json",
         '{"dt": 1e9}': "no_dt",
-        '{"dt": 9000000000000000000}': "no_dt",
         '{"dt": 99999999999999999999999}': "no_dt",
         '{"dt": 1, "main": {"humidity": 3000000000}}': "wrong_type",
         '{"dt": 1, "weather": "[]"}': "wrong_type",
     }
-    quality.weather_bad_files(spark, inputs(files=fetched(*problems, document())), output=output)
+    sound = document(), '{"dt": 9000000000000000000}'
+    quality.weather_bad_files(spark, inputs(files=fetched(*problems, *sound)), output=output)
     stored = warehouse.read(tables.WEATHER_QUARANTINE)
     assert dict(stored.select("body", "problem").collect()) == problems
 
