@@ -8,16 +8,18 @@ transaction then moves its rows over. The target is never dropped, so views on i
 from __future__ import annotations
 
 import logging
+import math
 import uuid
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareweather.errors import DataCheckError, EmptyLoadError, SettingError
-from fareweather.operators.joins import join_lookup
+from fareweather.operators.joins import without_keys
 from fareweather.session import materialize, process_folder, runs_in_one_process
 
 log = logging.getLogger(__name__)
@@ -25,63 +27,103 @@ log = logging.getLogger(__name__)
 # Session settings under this prefix describe the database: url, and JDBC properties such as user.
 SETTINGS_PREFIX = "spark.fareweather.jdbc."
 
+# Lists the units, such as monthly files, that each table holds. Tables need no column for that.
+EXPORTED_UNITS = "exported_units"
+_UNIT_COLUMNS = "table_name VARCHAR(200), unit VARCHAR(1000)"
+
+# The products known to have standard identity columns, and a TRUNCATE that can be rolled back.
+_FULLY_STANDARD = ("PostgreSQL", "Apache Derby")
+
+_UNIT, _ROW_NUMBER = "_unit", "row_number"
+
 
 @dataclass(frozen=True)
 class ExportReport:
     rows_added: int
     rows_in_table: int
+    values_nulled: int = 0
 
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC address with the caller's credentials. Table names must need no quoting."""
+    """A JDBC address with the caller's credentials. Table names must need no quoting.
+
+    A table that is absent is created with text columns of any length and, where the product
+    allows, a serial ``id``. An existing one may have more columns than are sent.
+    """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
-    text_length: int = 2000
+
+    @staticmethod
+    def is_named_by(spark: SparkSession) -> bool:
+        return bool(spark.conf.get(f"{SETTINGS_PREFIX}url", None))
 
     @classmethod
     def of_session(cls, spark: SparkSession) -> Database:
-        """The database that the session's settings name.
-
-        A local session without one gets an embedded Derby database for a trial run. It opens no
-        port, and only this process can see it.
-        """
+        """The database that the session's settings name."""
+        if not cls.is_named_by(spark):
+            raise SettingError(f"set {SETTINGS_PREFIX}url to a database all executors can reach")
         properties = {
             name.removeprefix(SETTINGS_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS_PREFIX)
         }
-        if "url" in properties:
-            return cls(properties.pop("url"), properties)
+        return cls(properties.pop("url"), properties)
+
+    @classmethod
+    def throwaway(cls, spark: SparkSession) -> Database:
+        """An embedded Derby database for a trial. It opens no port, and ends with the process."""
         if not runs_in_one_process(spark):
-            raise SettingError(f"set {SETTINGS_PREFIX}url to a database all executors can reach")
-        log.warning("%surl is not set; using a trial database in this process", SETTINGS_PREFIX)
+            raise SettingError(f"executors cannot see a trial database; set {SETTINGS_PREFIX}url")
+        log.warning("using a throwaway database in this process; nothing is published")
         system = getattr(spark._jvm, "java.lang.System")
         system.setProperty("derby.stream.error.file", f"{process_folder()}/derby.log")
         return cls(f"jdbc:derby:{process_folder()}/database-{uuid.uuid4().hex};create=true")
 
-    def refill(self, table: str, rows: DataFrame, optional: Collection[str] = ()) -> ExportReport:
-        """Make ``rows`` the table's content, creating it if absent. Refuses to leave it empty.
+    def refill(self, table: str, rows: DataFrame, unit: str | None = None) -> ExportReport:
+        """Make ``rows`` the table's content in one transaction. Refuses to leave it empty.
 
-        An existing table may lack the ``optional`` columns, and may have more, such as a serial id.
+        The column ``unit`` is not sent; its values are listed for :meth:`append_units`.
         """
-        rows = _portable(rows)
-        self._write(rows.limit(0), table, "ignore")
-        rows = rows.drop(*set(optional) - set(self.read(rows.sparkSession, table).columns))
-        return self._publish(table, rows, empty_first=True)
-
-    def append(self, table: str, rows: DataFrame, unit: str) -> ExportReport:
-        """Add the rows whose ``unit``, a column such as their file, the table does not have yet."""
-        rows = _portable(rows)
-        self._write(rows.limit(0), table, "ignore")
-        with self.connect(rows.sparkSession) as connection:
-            units = f"(SELECT DISTINCT {connection.quote(unit)} FROM {table}) units"
-        present = materialize(self.read(rows.sparkSession, units), "exported-units")
-        marked = join_lookup(rows, present.withColumn("_present", F.lit(True)), unit)
-        missing = marked.where("_present IS NULL").select(rows.columns)
-        return self._publish(table, missing, empty_first=False)
+        rows, sizes, nulled = self._prepared(table, rows, unit)
+        if not sizes:
+            raise EmptyLoadError(f"no row for {table}; it is left as it was")
+
+        def make_room(connection: Connection) -> None:
+            connection.empty(table)
+            if unit:
+                connection.forget_units(table)
+                connection.list_units(table, sizes)
+
+        self._publish(table, rows.drop(_UNIT), sum(sizes.values()), make_room)
+        return self._report(rows.sparkSession, table, sizes, nulled)
+
+    def append_units(self, table: str, rows: DataFrame, unit: str) -> ExportReport:
+        """Add the rows of each value of ``unit`` that is not listed yet, in ascending order.
+
+        Each unit and its entry in the list arrive in one transaction of their own.
+        """
+        self._create_unit_list(rows.sparkSession)
+        listed = self.read(rows.sparkSession, EXPORTED_UNITS).where(F.col("table_name") == table)
+        new = rows.where(~F.col(unit).isin([entry.unit for entry in listed.collect()]))
+        new, sizes, nulled = self._prepared(table, new, unit)
+        for name in sorted(sizes):
+            own = new.where(F.col(_UNIT) == name).drop(_UNIT)
+            enter = partial(Connection.list_units, table=table, units=[name])
+            self._publish(table, own, sizes[name], enter)
+        return self._report(rows.sparkSession, table, sizes, nulled)
+
+    def append_missing(self, table: str, rows: DataFrame, key: str) -> ExportReport:
+        """Add the rows whose ``key`` the table does not have yet; null equals null."""
+        rows = _zoneless(rows)
+        self._create(table, rows)
+        present = materialize(self.read(rows.sparkSession, table).select(key), "exported-keys")
+        new, sizes, nulled = self._prepared(table, without_keys(rows, present, [key]), None)
+        if sizes:
+            self._publish(table, new.drop(_UNIT), sum(sizes.values()), lambda connection: None)
+        return self._report(rows.sparkSession, table, sizes, nulled)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         reader = spark.read.option("preferTimestampNTZ", True)
@@ -101,38 +143,70 @@ class Database:
             jdbc.rollback()
             jdbc.close()
 
-    def _publish(self, table: str, rows: DataFrame, empty_first: bool) -> ExportReport:
+    def _prepared(
+        self, table: str, rows: DataFrame, unit: str | None
+    ) -> tuple[DataFrame, dict[str, int], int]:
+        """The rows as they will be sent, the size of each unit, and the values made null.
+
+        They are stored with row numbers: a retried task sends the same ones again, which tells its
+        rows from true repeats. Many databases refuse NaN and infinity, so those become null.
+        """
+        rows = _zoneless(rows)
+        rows = rows.withColumnRenamed(unit, _UNIT) if unit else rows.withColumn(_UNIT, F.lit(""))
+        self._create(table, rows.drop(_UNIT))
+        if unit:
+            self._create_unit_list(rows.sparkSession)
+        rows = materialize(rows.withColumn(_ROW_NUMBER, F.monotonically_increasing_id()), "export")
+        finite = {name: F.abs(name) < math.inf for name, kind in rows.dtypes if kind == "double"}
+        unfit = sum((F.count_if(~holds) for holds in finite.values()), F.lit(0))
+        units = rows.groupBy(_UNIT).agg(F.count("*"), unfit).collect()
+        rows = rows.withColumns({name: F.when(holds, F.col(name)) for name, holds in finite.items()})
+        return rows, {name: size for name, size, _ in units}, sum(nulled for *_, nulled in units)
+
+    def _publish(
+        self, table: str, rows: DataFrame, row_count: int, first: Callable[[Connection], None]
+    ) -> None:
+        """Stage ``rows`` in parallel; then run ``first`` and move them over, as one transaction."""
         spark, token = rows.sparkSession, uuid.uuid4().hex[:16]
         staging = f"{table}_{token}"
-        # A retried task sends the same row numbers again, which tells its rows from true repeats.
         # Null text travels as the token, since Spark cannot bind it to a VARCHAR in every dialect.
-        staged = rows.fillna(token).withColumn("row_number", F.monotonically_increasing_id())
-        staged = materialize(staged, "export")
-        row_count = staged.count()
-        if empty_first and not row_count:
-            raise EmptyLoadError(f"no row for {table}; it is left as it was")
-        self._write(staged.limit(0), staging, "errorifexists")
+        staged = rows.fillna(token)
+        self._write(staged.limit(0), staging, "errorifexists", _fitted_text_types(staged))
         try:
             self._write(staged, staging, "append")
             with self.connect(spark) as connection:
                 resent = connection.count(staging) != row_count
                 source = f"(SELECT DISTINCT * FROM {staging}) once" if resent else staging
-                if empty_first:
-                    connection.execute(f"DELETE FROM {table}")
-                added = connection.copy(source, table, rows.dtypes, null_text=token)
+                first(connection)
+                added = connection.copy(source, table, rows.drop(_ROW_NUMBER).dtypes, token)
                 if added != row_count:
                     raise DataCheckError(f"sent {row_count} rows for {table}, but {added} arrived")
-                return ExportReport(added, connection.count(table))
         finally:
             with self.connect(spark) as connection:
                 connection.execute(f"DROP TABLE {staging}")
 
-    def _write(self, rows: DataFrame, table: str, mode: str) -> None:
+    def _report(
+        self, spark: SparkSession, table: str, sizes: Mapping[str, int], nulled: int
+    ) -> ExportReport:
+        with self.connect(spark) as connection:
+            return ExportReport(sum(sizes.values()), connection.count(table), nulled)
+
+    def _create(self, table: str, rows: DataFrame) -> None:
+        with self.connect(rows.sparkSession) as connection:
+            if connection.has_table(table):
+                return
+        self._write(rows.limit(0), table, "errorifexists")
+        with self.connect(rows.sparkSession) as connection:
+            connection.add_serial_id(table)
+
+    def _create_unit_list(self, spark: SparkSession) -> None:
+        no_entries = spark.range(0).selectExpr("'' AS table_name", "'' AS unit")
+        self._write(no_entries, EXPORTED_UNITS, "ignore", _UNIT_COLUMNS)
+
+    def _write(self, rows: DataFrame, table: str, mode: str, column_types: str = "") -> None:
         writer = rows.write.options(numPartitions=self.max_connections, batchsize=10_000)
-        texts = [name for name, kind in rows.dtypes if kind == "string"]
-        if texts:
-            widths = ", ".join(f"{name} VARCHAR({self.text_length})" for name in texts)
-            writer = writer.option("createTableColumnTypes", widths)
+        if column_types:
+            writer = writer.option("createTableColumnTypes", column_types)
         writer.jdbc(self.url, table, mode, dict(self.properties))
 
 
@@ -140,15 +214,40 @@ class Connection:
     """The few statements that Spark's JDBC source cannot run itself."""
 
     def __init__(self, jdbc) -> None:
+        self._jdbc = jdbc
         self._statement = jdbc.createStatement()
+        self._is_standard = jdbc.getMetaData().getDatabaseProductName() in _FULLY_STANDARD
         self._quote_mark = jdbc.getMetaData().getIdentifierQuoteString()
 
     def quote(self, column: str) -> str:
         return f"{self._quote_mark}{column}{self._quote_mark}"
 
-    def execute(self, statement: str) -> int:
-        """Run a statement, and return the number of rows that it changed."""
-        return self._statement.executeLargeUpdate(statement)
+    def execute(self, statement: str, *texts: str) -> int:
+        """Run a statement with ``texts`` for its marks, and return the rows that it changed."""
+        prepared = self._jdbc.prepareStatement(statement)
+        for place, text in enumerate(texts, start=1):
+            prepared.setString(place, text)
+        return prepared.executeLargeUpdate()
+
+    def has_table(self, table: str) -> bool:
+        about = self._jdbc.getMetaData()
+        name = table.upper() if about.storesUpperCaseIdentifiers() else table
+        return about.getTables(self._jdbc.getCatalog(), self._jdbc.getSchema(), name, None).next()
+
+    def add_serial_id(self, table: str) -> None:
+        if self._is_standard:
+            column = f"{self.quote('id')} BIGINT NOT NULL GENERATED BY DEFAULT AS IDENTITY"
+            self.execute(f"ALTER TABLE {table} ADD COLUMN {column} PRIMARY KEY")
+
+    def empty(self, table: str) -> None:
+        self.execute(f"TRUNCATE TABLE {table}" if self._is_standard else f"DELETE FROM {table}")
+
+    def list_units(self, table: str, units: Iterable[str]) -> None:
+        for unit in units:
+            self.execute(f"INSERT INTO {EXPORTED_UNITS} VALUES (?, ?)", table, unit)
+
+    def forget_units(self, table: str) -> None:
+        self.execute(f"DELETE FROM {EXPORTED_UNITS} WHERE {self.quote('table_name')} = ?", table)
 
     def copy(self, source: str, target: str, dtypes: list[tuple[str, str]], null_text: str) -> int:
         """Insert the source's rows into the target, with ``null_text`` turned back into null."""
@@ -167,15 +266,17 @@ class Connection:
         return result.getLong(1)
 
 
-def _portable(rows: DataFrame) -> DataFrame:
-    """Times as zoneless UTC, and NaN and infinity, which many databases refuse, as null."""
+def _fitted_text_types(rows: DataFrame) -> str:
+    """A VARCHAR just wide enough for each text column; not every database compares longer types."""
+    lengths = [F.max(F.octet_length(name)).alias(name) for name, kind in rows.dtypes if kind == "string"]
+    longest = rows.agg(*lengths).first().asDict() if lengths else {}
+    return ", ".join(f"{name} VARCHAR({length or 1})" for name, length in longest.items())
 
-    def convert(name: str, kind: str) -> Column:
-        if kind == "timestamp":
-            epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
-            return F.timestamp_add("microsecond", F.unix_micros(name), epoch)
-        if kind == "double":
-            return F.when(F.abs(name) < float("inf"), F.col(name))
-        return F.col(name)
 
-    return rows.select([convert(name, kind).alias(name) for name, kind in rows.dtypes])
+def _zoneless(rows: DataFrame) -> DataFrame:
+    """Times as UTC without a zone, whatever the zones of the session and the database."""
+    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+    return rows.withColumns(
+        {name: F.timestamp_add("microsecond", F.unix_micros(name), epoch) for name in times}
+    )

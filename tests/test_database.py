@@ -2,7 +2,7 @@
 
 import pytest
 
-from fareweather import plans
+from fareweather import cli, plans
 from fareweather.errors import DataCheckError, EmptyLoadError, SettingError
 from fareweather.sources.database import SETTINGS_PREFIX, Connection, Database, ExportReport
 from tests.builders import deliver, document, fetched, trip
@@ -11,7 +11,7 @@ from tests.comparing import assert_same_rows, column_of
 
 @pytest.fixture
 def database(spark):
-    embedded = Database.of_session(spark)
+    embedded = Database.throwaway(spark)
     spark.conf.set(f"{SETTINGS_PREFIX}url", embedded.url)
     yield embedded
     spark.conf.unset(f"{SETTINGS_PREFIX}url")
@@ -26,8 +26,8 @@ def test_exported_rows_read_back_unchanged(spark, odd, database):
     for _ in range(2):
         report = plans.warehouse_database_export(spark, odd)
     facts, weather = plans.trip_batch_load(spark, odd), plans.weather_batch_load(spark, odd)
-    assert_same_rows(database.read(spark, "fact_taxi_trips").drop("source_file"), facts)
-    assert_same_rows(database.read(spark, "dim_weather"), weather)
+    assert_same_rows(database.read(spark, "fact_taxi_trips").drop("id"), facts)
+    assert_same_rows(database.read(spark, "dim_weather").drop("id"), weather)
     assert [row.rows_in_table for row in report.collect()] == [facts.count(), weather.count()]
 
 
@@ -40,9 +40,9 @@ def test_append_adds_only_new_files_and_times(spark, inputs, database):
         files=fetched(document(), document("2022-03-13 02:30"), first=1),
     )
     added = plans.warehouse_database_export(spark, data, append=True)
-    assert added.collect() == [("fact_taxi_trips", 1, 3), ("dim_weather", 1, 2)]
+    assert added.collect() == [("fact_taxi_trips", 1, 3, 0), ("dim_weather", 1, 2, 0)]
     retried = plans.warehouse_database_export(spark, data, append=True)
-    assert retried.collect() == [("fact_taxi_trips", 0, 3), ("dim_weather", 0, 2)]
+    assert retried.collect() == [("fact_taxi_trips", 0, 3, 0), ("dim_weather", 0, 2, 0)]
 
 
 def test_refill_keeps_dependent_views(spark, database):
@@ -53,19 +53,19 @@ def test_refill_keeps_dependent_views(spark, database):
     assert column_of(database.read(spark, "large"), "number") == [2, 2]
 
 
-def test_refill_fits_a_table_with_a_serial_id_and_without_an_optional_column(spark, database):
+def test_refill_fits_a_table_with_a_serial_id_and_without_a_unit_column(spark, database):
     with database.connect(spark) as connection:
         connection.execute('CREATE TABLE own ("id" INT GENERATED ALWAYS AS IDENTITY, "number" INT)')
-    database.refill("own", numbers(spark, 1).selectExpr("*", "'a' AS note"), optional=["note"])
+    database.refill("own", numbers(spark, 1).selectExpr("*", "'a' AS note"), unit="note")
     assert sorted(database.read(spark, "own").collect()) == [(1, 0), (2, 0)]
 
 
 def test_rows_of_a_retried_task_arrive_once(spark, database, monkeypatch):
     write = Database._write
 
-    def write_twice(self, rows, table, mode):
+    def write_twice(self, rows, table, mode, *types):
         for _ in range(2 if mode == "append" else 1):
-            write(self, rows, table, mode)
+            write(self, rows, table, mode, *types)
 
     monkeypatch.setattr(Database, "_write", write_twice)
     assert database.refill("numbers", numbers(spark, 2)) == ExportReport(4, 4)
@@ -85,10 +85,43 @@ def test_failed_or_empty_refill_keeps_the_old_rows_and_no_staging_table(
     assert column_of(tables, "TABLENAME") == ["NUMBERS"]
 
 
+def test_files_are_appended_one_by_one_to_a_table_that_another_job_filled(
+    spark, inputs, database, monkeypatch
+):
+    data = inputs(trips=[trip(source_file=f"trips_2022-0{month}.parquet") for month in (1, 2, 3, 3)])
+    database.refill("fact_taxi_trips", plans.trip_batch_load(spark, data, year=2022, months=[1]))
+    copy, copies = Connection.copy, iter([True, False])
+    options = {"append": True, "first_file": "trips_2022-02"}
+    with monkeypatch.context() as patch, pytest.raises(DataCheckError):
+        patch.setattr(Connection, "copy", lambda *values: copy(*values) * next(copies))
+        plans.warehouse_database_export(spark, data, **options)
+    assert column_of(database.read(spark, "fact_taxi_trips"), "id") == [1, 2]
+    retried = plans.warehouse_database_export(spark, data, **options)
+    assert retried.first() == ("fact_taxi_trips", 2, 4, 0)
+
+
+def test_long_text_survives_and_values_that_do_not_are_counted(spark, database):
+    database.refill("notes", spark.sql("SELECT nullif('short', '') AS note, nullif(1D, 0) AS value"))
+    rows = [("é" * 9000, float("nan")), (None, float("-inf")), ("", 2.0)]
+    report = database.refill("notes", spark.createDataFrame(rows, "note string, value double"))
+    assert report == ExportReport(rows_added=3, rows_in_table=3, values_nulled=2)
+    stored = database.read(spark, "notes").drop("id").collect()
+    assert set(stored) == {("é" * 9000, None), (None, None), ("", 2.0)}
+
+
+def test_only_a_trial_runs_without_a_database(spark, inputs, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda *_: spark)
+    data = inputs(trips=[trip()], files=fetched(document()))
+    assert cli.main(["warehouse_database_export", data]) == 1
+    assert column_of(plans.database_export_trial(spark, data), "published") == [False, False]
+
+
 def test_a_cluster_must_name_its_database(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(SettingError):
         Database.of_session(spark)
+    with pytest.raises(SettingError):
+        Database.throwaway(spark)
 
 
 def test_credentials_do_not_show_in_logs():
