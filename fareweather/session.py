@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from functools import cache
+from contextvars import ContextVar, copy_context
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fareweather.errors import SettingError
+from fareweather.sources.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -35,6 +37,9 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The tables that ``materialize`` has written inside the innermost ``passing_tables`` block.
+_passing: ContextVar[list[Folder]] = ContextVar("passing_tables")
+
 
 def build_session(
     app_name: str = "fareweather",
@@ -114,9 +119,28 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(spark, purpose)
     with settings_changed(spark, WRITE_SETTINGS):
         rows.write.parquet(folder)
+    if (made := _passing.get(None)) is not None:
+        made.append(Folder(spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def passing_tables() -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove, at the end of the block, the tables that ``materialize`` wrote inside it.
+
+    It yields a function like ``materialize`` for the results that are to outlast the block.
+    """
+    made: list[Folder] = []
+    outside = copy_context()
+    token = _passing.set(made)
+    try:
+        yield partial(outside.run, materialize)
+    finally:
+        _passing.reset(token)
+        for folder in made:
+            folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the length of a block that uses them more than once."""

@@ -1,16 +1,17 @@
 """Reading monthly Parquet files and JSON files as they land, and the session's settings."""
 
 import json
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from fareweather import plans, quality, session, streaming
+from fareweather import analytics, plans, quality, session, streaming
 from fareweather.errors import EmptyLoadError, SettingError
 from fareweather.sources.inputs import MonthlyFiles, read_trips
 from tests.builders import REISSUE_LAYOUT, TRIP_LAYOUT, at, document, trip
-from tests.comparing import column_of
+from tests.comparing import assert_same_rows, column_of
 
 
 def write_month(folder, month, layout, names=None, **columns):
@@ -85,6 +86,24 @@ def test_landed_files_can_be_streamed(spark, landed):
     assert column_of(streaming.stream_zone_demand(spark, str(landed)), "num_trips") == [1] * 4
 
 
+def test_one_stream_takes_party_sizes_of_every_number_type(spark, landed, output):
+    data = str(landed)
+    jobs = streaming.stream_trip_load, streaming.stream_customer_segments
+    for job in jobs:
+        job(spark, data, output=output)
+    wide = TRIP_LAYOUT.set(4, pa.field("passenger_count", pa.int64()))
+    for month in "2023-01", "2023-02":
+        write_month(landed, month, wide, passenger_count=2)
+    facts, customers = (job(spark, data, output=output) for job in jobs)
+    assert_same_rows(facts.drop("source_file"), plans.trip_batch_load(spark, data))
+    assert customers.select("passenger_count", "num_trips").collect() == [(2, 3)]
+
+
+def test_reports_use_the_fetched_files_where_there_is_no_archive(spark, landed):
+    assert column_of(analytics.weather_profile(spark, str(landed)), "avg_temperature") == [2]
+    assert sum(column_of(analytics.weather_tips(spark, str(landed)), "num_trips")) == 2
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert all(shared in path for path in session.materialize(spark.range(3), "x").inputFiles())
@@ -92,6 +111,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_a_block_removes_its_own_intermediate_tables_and_no_others(spark):
+    earlier = session.materialize(spark.range(3), "x")
+    with session.passing_tables() as keep:
+        passing = session.materialize(earlier, "x")
+        result = keep(passing, "x")
+    assert earlier.count() == result.count() == 3
+    assert not Path(passing.inputFiles()[0].removeprefix("file:")).parent.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(session, "SHARED_FOLDER_SETTING", "spark.not.set")
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
