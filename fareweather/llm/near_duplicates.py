@@ -35,7 +35,7 @@ from fareweather.llm.components import connected_components, stars
 from fareweather.llm.frames import document_key, join_stored, whole_row
 from fareweather.llm.tasks import Columns, computed, flat_mapped, lists, mapped_by_group
 from fareweather.llm.words import Words, bounds_of, combined, ngram_hashes, owners, run_bounds
-from fareweather.session import materialize
+from fareweather.session import materialize, passing_tables
 
 # Below its region, a node's path in a tree goes on for this many levels of one hex digit each.
 _TAIL_LEVELS = 16
@@ -107,6 +107,11 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
 
 
 def _grouped(docs: DataFrame, forest: Forest) -> DataFrame:
+    with passing_tables() as keep:
+        return keep(_with_group_names(docs, forest), "duplicate-groups")
+
+
+def _with_group_names(docs: DataFrame, forest: Forest) -> DataFrame:
     texts = docs.select(document_key().alias("key"), "text")
     signature = computed(
         partial(_signatures, forest),

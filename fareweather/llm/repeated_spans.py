@@ -38,7 +38,7 @@ from fareweather.llm.words import (
     sums,
     window_minima,
 )
-from fareweather.session import materialize
+from fareweather.session import materialize, passing_tables
 
 WINDOW_WORDS = 50
 
@@ -99,10 +99,12 @@ def _repeats(docs: DataFrame, k: int) -> DataFrame:
     if k < 1:
         raise ValueError(f"a window has at least one word, got {k}")
     is_repeat = F.coalesce(F.col("source_doc_id") < F.col("key.doc_id"), F.lit(False))
-    walks = _with_source(_walks(docs, k))
-    paths = _with_source(_nonbranching_paths(walks.where(~is_repeat), k))
     columns = "key", "first", "end", "source_doc_id"
-    return walks.where(is_repeat).select(*columns).union(paths.where(is_repeat).select(*columns))
+    with passing_tables() as keep:
+        walks = _with_source(_walks(docs, k))
+        paths = _with_source(_nonbranching_paths(walks.where(~is_repeat), k))
+        stretches = walks.select(*columns).union(paths.select(*columns))
+        return keep(stretches.where(is_repeat), "repeats")
 
 
 def _walks(docs: DataFrame, k: int) -> DataFrame:

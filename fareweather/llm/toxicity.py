@@ -32,7 +32,7 @@ from fareweather.llm.frames import join_stored, whole_row
 from fareweather.llm.lexicon import STEM_MARK, Lexicon
 from fareweather.llm.tasks import Columns, computed, flat_mapped
 from fareweather.llm.words import Words, combined, run_bounds
-from fareweather.session import materialize
+from fareweather.session import materialize, passing_tables
 
 THRESHOLD = 0.5
 
@@ -121,7 +121,8 @@ def learn(
         .limit(max_examples)
     )
     examples = join_stored(docs.select("doc_id", "text"), sample, "doc_id")
-    model = Model(_learned_lexicon(examples.select("text", "toxic")), context)
+    with passing_tables():
+        model = Model(_learned_lexicon(examples.select("text", "toxic")), context)
     per_example = (
         examples.select("doc_id", "toxic", _hits(model))
         .where("hits.n_hits > 0")
