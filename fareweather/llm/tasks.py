@@ -23,7 +23,8 @@ from fareweather.sources.filesystem import Folder
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 4 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _PACKAGE = Path(__file__).parents[1]
 _supplied_contexts: WeakSet = WeakSet()
 
@@ -33,7 +34,7 @@ def computed(compute: Callable[..., Columns], schema: str, *inputs: Column | str
 
     Only the inputs travel to Python; the rest of the row stays in the JVM.
     """
-    _supply_package(SparkSession.active())
+    _prepare(SparkSession.active())
     fields = StructType.fromDDL(schema)
     layout = to_arrow_schema(fields)
 
@@ -55,7 +56,7 @@ def mapped_by_task(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterator[Columns]], schema: str
 ) -> DataFrame:
     """Like ``flat_mapped``, for code that keeps state over all the rows of its task."""
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     layout = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches):
@@ -69,7 +70,7 @@ def mapped_by_group(
     rows: DataFrame, key: str, compute: Callable[[pa.Table], pa.Table], schema: StructType
 ) -> DataFrame:
     """``compute`` on the rows of each key. The caller bounds the size of the groups."""
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.groupBy(key).applyInArrow(lambda group: compute(group), schema)
 
 
@@ -81,6 +82,7 @@ def slices(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
     for start, end in pairwise(run_bounds(np.cumsum(sizes) // _SLICE_BYTES)):
         yield rows.slice(start, end - start)
+    pa.default_memory_pool().release_unused()
 
 
 def lists(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.ListArray:
@@ -92,6 +94,16 @@ def _batch(columns: Columns, layout: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict(dict(columns), schema=layout)
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Unless the session says otherwise, have it send small batches from now on.
+
+    Both the JVM, outside its heap, and Python hold several copies of each batch.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _SLICE_BYTES // 2)
+    _supply_package(spark)
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Send this library to the executors, once, so that they need not have it installed."""
     context = spark.sparkContext
