@@ -99,7 +99,8 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFram
         .where("NOT kept OR rows > 1")
     )
     doubtful = materialize(doubtful, "duplicates")
-    judged = join_stored(docs.select(whole_row(), document_key().alias("key")), doubtful, "key", "left")
+    keyed = docs.select(whole_row(), document_key().alias("key"))
+    judged = join_stored(keyed, doubtful, "key", "left")
     survivors = judged.where(F.isnull("kept"))
     if not doubtful.where("kept").isEmpty():
         survivors = survivors.unionByName(judged.where("kept").dropDuplicates(["key"]))
@@ -124,6 +125,7 @@ def _with_group_names(docs: DataFrame, forest: Forest) -> DataFrame:
         signed.where("n_shingles > 0")
         .groupBy("digest", F.col("n_shingles").alias("size"))
         .agg(
+            F.count("*").alias("copies"),
             F.min("key.doc_id").alias("first_id"),
             *(F.any_value(name).alias(name) for name in ("key", "regions", "tails")),
         )
@@ -131,8 +133,13 @@ def _with_group_names(docs: DataFrame, forest: Forest) -> DataFrame:
     )
     nodes = materialize(nodes, "shingle-sets")
 
-    members = _with_component(
-        nodes.select("node", "digest", "first_id"), _components(nodes, texts, forest)
+    # Most documents have neither a copy nor a link, and are their own group without any lookup.
+    linked = _components(nodes, texts, forest)
+    linked = linked.union(linked.select("component", "component").distinct())
+    members = (
+        join_stored(nodes.select("node", "digest", "copies", "first_id"), linked, "node", "left")
+        .where("copies > 1 OR component IS NOT NULL")
+        .withColumn("component", F.coalesce("component", "node"))
     )
     names = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = join_stored(members, names, "component").select("digest", "component_id")
@@ -328,7 +335,9 @@ def _signatures(forest: Forest, texts: pa.Array) -> Columns:
     }
 
 
-def _shingle_rows(forest: Forest, nodes: pa.Array, components: pa.Array, texts: pa.Array) -> Columns:
+def _shingle_rows(
+    forest: Forest, nodes: pa.Array, components: pa.Array, texts: pa.Array
+) -> Columns:
     sets = _shingle_sets(forest, texts)
     sizes = [len(shingles) for shingles in sets]
     return {
@@ -352,7 +361,9 @@ def _overlaps(forest: Forest, texts: pa.Array, other_texts: pa.Array) -> Columns
 
 def _merge_tile(forest: Forest, tile: pa.Table) -> pa.Table:
     sets = _shingle_sets(forest, tile["text"].combine_chunks())
-    block, partner, component = (tile[name].to_numpy() for name in ("block", "partner", "component"))
+    block, partner, component = (
+        tile[name].to_numpy() for name in ("block", "partner", "component")
+    )
     sizes = np.array([len(shingles) for shingles in sets])
     ours, theirs = np.flatnonzero(block <= partner), np.flatnonzero(block >= partner)
 
