@@ -32,15 +32,13 @@ class Mix:
 
     ``schedules`` maps names to schedules, and leaves out sources that it does not name. Or it is a
     list that the sources take in turn, ordered by code point with null last. No source gives more
-    than ``max_epochs`` times its size; the others share the excess by weight. Each source's
-    stream is summed in ``2 ** part_bits`` parts, so that no task holds a whole source.
+    than ``max_epochs`` times its size; the others share the excess by weight.
     """
 
     schedules: Sequence[Schedule] | Mapping[str | None, Schedule] = FADING_LEAD
     budget: float = 1.5
     max_epochs: int = 2
     seed: int = 0
-    part_bits: int = 12
 
     def __post_init__(self) -> None:
         listed = self.schedules.values() if isinstance(self.schedules, Mapping) else self.schedules
@@ -51,8 +49,9 @@ class Mix:
 
 
 def allot_words(docs: DataFrame, mix: Mix = Mix()) -> DataFrame:
-    """Per row: ``doc_id``, ``source``, ``size``, ``source_size``, ``target``, ``taken``, ``positions``.
+    """Per row, the words that the mix takes of a document, and at which ``positions``.
 
+    The other columns are ``doc_id``, ``source``, ``size``, ``source_size`` and ``target``.
     Documents are taken whole, once per position between 0 and 1, so a source's ``taken`` words miss
     its ``target`` by half a document at most. Null is a source like any other. A null or empty
     text has size 0 and is never taken. Repeated rows all count. No rows give no rows.
@@ -93,8 +92,12 @@ def _measures(mix: Mix) -> list[Column]:
 
 
 def _scheduled(sized: DataFrame, mix: Mix) -> DataFrame:
-    """Add each document's ``positions``, and its source's ``source_size`` and ``target``."""
-    sized = sized.withColumn("part", F.shiftright("draw", 64 - mix.part_bits))
+    """Add each document's ``positions``, and its source's ``source_size`` and ``target``.
+
+    A stream is summed in parts, several for each shuffle task, so a large source is spread evenly.
+    """
+    tasks = int(sized.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sized = sized.withColumn("part", F.shiftright("draw", 64 - (8 * tasks).bit_length()))
     parts = materialize(sized.groupBy("origin", "part").agg(F.sum("size").alias("size")), "parts")
     sources = _with_targets(parts.groupBy("origin").agg(F.sum("size").alias("source_size")), mix)
     part_start = _sum_before("size", Window.partitionBy("origin").orderBy("part"))
@@ -145,7 +148,7 @@ def _schedule_of(source: Column, mix: Mix) -> Column:
 
 
 def _integrated(schedule: Schedule) -> Column:
-    """The ``knots``, the ``areas`` under them up to each, in steps of 1, and the mean ``weight``."""
+    """The ``knots``, the ``areas`` up to each at unit spacing, and the mean ``weight``."""
     knots = [float(weight) for weight in schedule] * (2 if len(schedule) == 1 else 1)
     areas = list(accumulate(((a + b) / 2 for a, b in pairwise(knots)), initial=0.0))
     return F.struct(

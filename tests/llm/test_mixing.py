@@ -27,7 +27,7 @@ def test_excess_of_full_sources_is_shared_again_by_weight(spark, either_join):
 
 def test_positions_follow_the_integral_of_each_schedule(spark):
     docs = even_corpus(spark, {"rising": 200, "late": 100, "flat": 200, "unnamed": 9})
-    mix = Mix({"rising": (0, 2), "late": (0, 0, 2), "flat": (1,)}, budget=5000 / 5090, part_bits=3)
+    mix = Mix({"rising": (0, 2), "late": (0, 0, 2), "flat": (1,)}, budget=5000 / 5090)
     due = {"rising": lambda t: t * t, "late": lambda t: (2 * t - 1) ** 2, "flat": lambda t: t}
     rows = allot_words(docs, mix).collect()
     for source, share_by in due.items():
@@ -36,7 +36,9 @@ def test_positions_follow_the_integral_of_each_schedule(spark):
         assert list(map(share_by, positions)) == pytest.approx(middles)
     planned = sorted((p, row.source, row.doc_id) for row in rows for p in row.positions)
     assert len(planned) == 500
-    assert [row.doc_id for row in curriculum(docs, mix).collect()] == [entry[2] for entry in planned]
+    assert [
+        row.doc_id for row in curriculum(docs, mix).collect()
+    ] == [entry[2] for entry in planned]
 
 
 def test_odd_rows_are_mixed_with_their_columns_and_without_python(spark):
