@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from types import UnionType
 
@@ -26,16 +26,16 @@ _COMMANDS = JOBS | _WAREHOUSE_TOOLS
 _READERS = {date: date.fromisoformat, Period: Period.parse}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, commands: Mapping[str, Job] = _COMMANDS) -> int:
     """Run one job. The exit status is 0 only if it did all of its work."""
-    options = parse(arguments)
+    options = parse(arguments, commands)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     settings = object_store_settings(options.s3_endpoint) if options.s3_endpoint else {}
     if options.from_warehouse:
         settings[WAREHOUSE_SETTING] = options.from_warehouse
     spark = build_session(options.job, options.master, settings | dict(options.conf))
-    job = _COMMANDS[options.job]
+    job = commands[options.job]
     chosen = {name: getattr(options, name) for name in _own(job)}
     try:
         result = job(spark, options.folder, **chosen)
@@ -50,7 +50,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
-def parse(arguments: Sequence[str] | None) -> argparse.Namespace:
+def parse(
+    arguments: Sequence[str] | None, commands: Mapping[str, Job] = _COMMANDS
+) -> argparse.Namespace:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")
     common.add_argument("--save-result", metavar="DIR", help="new folder for the result as Parquet")
@@ -60,12 +62,12 @@ def parse(arguments: Sequence[str] | None) -> argparse.Namespace:
     common.add_argument(
         "--conf", type=_setting, action="append", default=[], metavar="K=V", help="Spark setting"
     )
-    parser = argparse.ArgumentParser(prog="fareweather", description="Trip and weather jobs.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in _COMMANDS.items():
+    parser = argparse.ArgumentParser(prog="fareweather", description="Run one job.")
+    choices = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in commands.items():
         purpose = inspect.getdoc(job)
         summary = purpose.splitlines()[0].replace("%", "%%")
-        command = commands.add_parser(name, parents=[common], help=summary, description=purpose)
+        command = choices.add_parser(name, parents=[common], help=summary, description=purpose)
         content = "warehouse" if name in _WAREHOUSE_TOOLS else "raw inputs"
         command.add_argument("folder", help=f"folder of the {content}")
         hints = typing.get_type_hints(job)
