@@ -169,7 +169,7 @@ def _decoded(payload: bytes, content_type: str) -> str:
     """By the byte-order mark, the HTTP field or the page's own declaration; else as UTF-8."""
     if payload.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
         return payload.decode("utf-16", "replace")
-    declared = _CHARSET.search(content_type.encode()) or _CHARSET.search(payload, 0, _DECLARATION_BYTES)
+    declared = _CHARSET.search(content_type.encode() + b";" + payload[:_DECLARATION_BYTES])
     if declared and not payload.startswith(codecs.BOM_UTF8):
         with suppress(LookupError, UnicodeError):
             return payload.decode(declared[1].decode(), "replace")

@@ -92,8 +92,8 @@ def judge_fertility(
 
     judged = measured
     for kind in "lang", "script":
-        own = bands.where(F.col("kind") == kind).select("peers", "bands").toDF(kind, f"{kind}_bands")
-        judged = join_stored(judged, own, kind, "left")
+        own = bands.where(F.col("kind") == kind).select("peers", "bands")
+        judged = join_stored(judged, own.toDF(kind, f"{kind}_bands"), kind, "left")
 
     def if_outside(name: str) -> Column:
         band = F.try_element_at(F.coalesce("lang_bands", "script_bands"), F.lit(name))

@@ -49,7 +49,7 @@ def phrase_fingerprints(texts: Mapping[str, Column | str], size: int = SIGNATURE
 
 
 def likeness(signature: Column | str, other: Column | str, size: int = SIGNATURE_SIZE) -> Column:
-    """From 0 to 1: how many of the smallest hashes of the union both have. 1 for two empty texts."""
+    """The share of the union's smallest hashes that both have; 1 for two empty texts."""
     smallest = F.slice(F.sort_array(F.array_union(signature, other)), 1, size)
     in_both = F.array_intersect(smallest, F.array_intersect(signature, other))
     return F.coalesce(F.try_divide(F.size(in_both), F.size(smallest)), F.lit(1.0))

@@ -69,7 +69,10 @@ def pack(
 
 
 def cut_documents(
-    docs: DataFrame, vocabulary: Vocabulary, limits: Limits = Limits(), end_id: int = END_OF_DOCUMENT
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    limits: Limits = Limits(),
+    end_id: int = END_OF_DOCUMENT,
 ) -> DataFrame:
     """Encode each text, add ``end_id``, and cut only what is too long for one sequence.
 
@@ -108,7 +111,8 @@ def assemble(placed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> D
     """Per ``sequence_id``: the ``ids`` of its pieces, padded, and their ``segment_lengths``."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
-    padded = F.call_function("rpad", ids, F.lit(4 * limits.tokens), F.lit(pad_id.to_bytes(4, "little")))
+    padding = F.lit(pad_id.to_bytes(4, "little"))
+    padded = F.call_function("rpad", ids, F.lit(4 * limits.tokens), padding)
     return (
         placed.where(F.isnotnull("sequence_id"))
         .groupBy("sequence_id")

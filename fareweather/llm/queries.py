@@ -54,12 +54,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the documents whose sets of three-word shingles overlap by 85%, and keep one of each."""
+    """Group the documents that share 85% of their three-word shingles, and keep one of each."""
     forest = near_duplicates.Forest(shingle_words=3, percent=85)
     return near_duplicates.duplicate_groups(read_documents(spark, data_dir), forest)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, *, tokenizers: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, *, tokenizers: str | None = None
+) -> DataFrame:
     """Lay out all documents in sequences of 4096 tokens, with a checksum of each piece's ids."""
     vocabulary = Vocabulary.load(spark, TRAINING_VOCABULARY, tokenizers)
     pieces = packing.cut_documents(read_documents(spark, data_dir), vocabulary)

@@ -149,8 +149,9 @@ def _nonbranching_paths(walks: DataFrame, k: int) -> DataFrame:
     )
     outer = F.array(F.lit(0), F.col("end") - F.col("first"))
     borders = F.sort_array(F.array_union(outer, F.coalesce("cuts", outer)))
+    marked = join_stored(walks, cuts, "walk", "left")
     paths = flat_mapped(
-        join_stored(walks, cuts, "walk", "left").select("key", "first", "words", borders.alias("borders")),
+        marked.select("key", "first", "words", borders.alias("borders")),
         partial(_split_walks, k),
         f"{_STRETCH}, digest binary",
     )
@@ -168,7 +169,7 @@ def _with_source(stretches: DataFrame) -> DataFrame:
 
 
 def _merged(stretches: DataFrame) -> DataFrame:
-    """Per document, the ``firsts`` and ``ends`` of its disjoint stretches, joined where they touch."""
+    """Per document, the ``firsts`` and ``ends`` of disjoint stretches, joined where they touch."""
     firsts, ends = F.collect_set("first"), F.collect_set("end")
     return stretches.groupBy("key").agg(
         F.sort_array(F.array_except(firsts, ends)).alias("firsts"),
@@ -209,7 +210,9 @@ def _runs_in_several_documents(
     return {"key": keys.filter(kept), "first": firsts.filter(kept), "end": ends.filter(kept)}
 
 
-def _read_words(k: int, keys: pa.Array, texts: pa.Array, firsts: pa.Array, ends: pa.Array) -> Columns:
+def _read_words(
+    k: int, keys: pa.Array, texts: pa.Array, firsts: pa.Array, ends: pa.Array
+) -> Columns:
     words = Words.of(texts)
     rows, first, end = _flattened(firsts, ends)
     lengths = end - first + k - 1
@@ -262,7 +265,8 @@ def _remove_windows(k: int, texts: pa.Array, firsts: pa.Array, ends: pa.Array) -
     # In ``words.data``, one byte that is not part of the text follows each text.
     text_ends = words.text_starts[1:] - 1
     next_starts = np.append(words.starts, len(words.data))[end_word]
-    gone = _covered(len(words.data), words.starts[first_word], np.minimum(next_starts, text_ends[rows]))
+    byte_ends = np.minimum(next_starts, text_ends[rows])
+    gone = _covered(len(words.data), words.starts[first_word], byte_ends)
     gone[text_ends] = True
     kept = strings_at(words.data[~gone], bounds_of(sums(~gone, words.text_starts)))
     return {

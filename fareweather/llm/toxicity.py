@@ -135,7 +135,9 @@ def learn(
     return replace(model, calibration=_calibrated(model.calibration, values[:, 1:], values[:, 0]))
 
 
-def _calibrated(prior: Sequence[float], figures: np.ndarray, toxic: np.ndarray) -> tuple[float, ...]:
+def _calibrated(
+    prior: Sequence[float], figures: np.ndarray, toxic: np.ndarray
+) -> tuple[float, ...]:
     """Logistic regression that stays near ``prior`` unless the examples say otherwise."""
     factors = np.array(prior)
     for _ in range(_NEWTON_STEPS):

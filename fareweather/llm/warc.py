@@ -61,9 +61,10 @@ def parse_record(content: bytes) -> tuple[Message, str | None]:
 
 
 def format_record(fields: Iterable[tuple[str, str | None]], block: bytes) -> bytes:
-    """A WARC 1.1 record with its block digest and length added. Fields without a value are left out.
+    """A WARC 1.1 record with its block digest and length added.
 
-    Line breaks in a value are percent-encoded, so that no value can add a field.
+    Fields without a value are left out. Line breaks in a value are percent-encoded, so that no
+    value can add a field.
     """
     fields = [*fields, ("WARC-Block-Digest", digest(block)), ("Content-Length", str(len(block)))]
     lines = (
@@ -86,7 +87,8 @@ def digest_matches(stated: str | None, content: bytes) -> bool | None:
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
     actual = hashlib.new(algorithm, content).digest()
-    return value.rstrip("=") in (actual.hex(), base64.b32encode(actual).decode().lower().rstrip("="))
+    in_base_32 = base64.b32encode(actual).decode().lower()
+    return value.rstrip("=") in (actual.hex(), in_base_32.rstrip("="))
 
 
 def record_id(name: str) -> str:

@@ -97,8 +97,12 @@ def test_a_faulty_record_gets_metadata_only(spark):
 @pytest.mark.parametrize("compression", ["none", "gzip"])
 def test_archives_give_back_their_records_byte_for_byte(spark, tmp_path, compression):
     nested = response(response(b"inner") * 2)
-    records = [response(bytes(range(256)) * 9000), nested, response(b"\r\n\r\n"), response(b""), nested]
-    warc.write_archives(table(spark, [*records, None]).coalesce(2), str(tmp_path / "a"), compression)
+    records = [
+        response(bytes(range(256)) * 9000), nested, response(b"\r\n\r\n"), response(b""), nested
+    ]
+    warc.write_archives(
+        table(spark, [*records, None]).coalesce(2), str(tmp_path / "a"), compression
+    )
     read = warc.read_archives(spark, str(tmp_path / "a")).collect()
     assert sorted(bytes(row.record) for row in read) == sorted(records)
 

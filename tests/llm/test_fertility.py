@@ -27,7 +27,9 @@ def plain_counts(text):
     repeated = {start + n for start, run in enumerate(runs) if times[run] > 1 for n in range(3)}
     lines = [line for line in text.split("\n") if words_of(line)]
     symbols = re.findall("[#*$%&|<>]", text)
-    return len(words), sum(map(len, words)), len(symbols), len(lines) - len(set(lines)), len(repeated)
+    return len(words), sum(
+        map(len, words)
+    ), len(symbols), len(lines) - len(set(lines)), len(repeated)
 
 
 def plain_entropy(ids):
@@ -38,7 +40,9 @@ def plain_entropy(ids):
 
 
 def test_measures_equal_plain_counting(spark, vocabularies, plain_tokenizer):
-    texts = [*HARD_TEXTS, "a a a a", "a a a", "x|y\n \nx|y\n \nx|y \n#", "a b c d a b c", prose(1, 300)]
+    texts = [
+        *HARD_TEXTS, "a a a a", "a a a", "x|y\n \nx|y\n \nx|y \n#", "a b c d a b c", prose(1, 300)
+    ]
     for row in judge_fertility(documents(spark, texts).coalesce(1), vocabularies).collect():
         text = texts[row.doc_id] or ""
         counts = row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words
@@ -47,7 +51,9 @@ def test_measures_equal_plain_counting(spark, vocabularies, plain_tokenizer):
         measures = row.v_chars_per_token, row.v_fallback_share, row.v_entropy
         if ids := plain_tokenizer(NAME)(text):
             fallbacks = sum(token in IDS_OF_HIGH_BYTES for token in ids)
-            assert measures == pytest.approx((len(text) / len(ids), fallbacks / len(ids), plain_entropy(ids)))
+            assert measures == pytest.approx(
+                (len(text) / len(ids), fallbacks / len(ids), plain_entropy(ids))
+            )
         else:
             assert measures == (None, None, None)
 
@@ -70,7 +76,9 @@ def test_each_script_has_its_own_bands_and_copies_do_not_move_them(spark, vocabu
 
 def test_verdicts_agree_with_labels_that_they_never_saw(spark, corpus):
     labels = spark.read.parquet(f"{corpus}/labels.parquet")
-    judged = queries.fertility_verdicts(spark, corpus).where("NOT base_failed").join(labels, "doc_id")
+    judged = queries.fertility_verdicts(spark, corpus).where(
+        "NOT base_failed"
+    ).join(labels, "doc_id")
     kept = dict(judged.selectExpr("quality", "int(kept)").groupBy("quality").avg("kept").collect())
     assert kept[1] > 0.98
     assert kept[0] < 0.05
@@ -78,4 +86,6 @@ def test_verdicts_agree_with_labels_that_they_never_saw(spark, corpus):
 
 def test_odd_rows_all_get_a_verdict(spark, vocabularies):
     verdicts = judge_fertility(awkward(spark), vocabularies).select("doc_id", "kept").collect()
-    assert Counter(verdicts) == {(0, False): 1, (1, False): 1, (2, True): 1, (3, True): 3, (None, True): 1}
+    assert Counter(verdicts) == {
+        (0, False): 1, (1, False): 1, (2, True): 1, (3, True): 3, (None, True): 1
+    }

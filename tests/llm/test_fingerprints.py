@@ -2,7 +2,12 @@
 
 import pytest
 
-from fareweather.llm.fingerprints import as_text, fingerprint_documents, likeness, phrase_fingerprint
+from fareweather.llm.fingerprints import (
+    as_text,
+    fingerprint_documents,
+    likeness,
+    phrase_fingerprint,
+)
 from tests.llm.corpora import HARD_TEXTS, awkward, prose, reworded
 
 

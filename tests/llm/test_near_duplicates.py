@@ -49,8 +49,12 @@ def test_groups_equal_those_of_all_pairs(spark, either_join, monkeypatch):
     for n in range(300):
         gone = random.Random(n).sample(range(0, 70, 4), 3 + n % 3)
         rivals.append(" ".join(word for place, word in enumerate(words) if place not in gone))
-    chain = list(itertools.accumulate(range(40), lambda t, n: reworded(t, n, 4), initial=prose(3, 200)))
-    short = ["Two words", "two  WORDS", "Él dijo", "él dijo", "a b c", "a b c a b c a b c", "b c a b c"]
+    chain = list(
+        itertools.accumulate(range(40), lambda t, n: reworded(t, n, 4), initial=prose(3, 200))
+    )
+    short = [
+        "Two words", "two  WORDS", "Él dijo", "él dijo", "a b c", "a b c a b c a b c", "b c a b c"
+    ]
     texts = [*crowd, *rivals, *chain, *short, *HARD_TEXTS * 2, *(prose(n, n) for n in range(9, 60))]
     random.Random(1).shuffle(texts)
     groups = duplicate_groups(documents(spark, texts), Forest(shingle_words=3, percent=85))
@@ -58,7 +62,8 @@ def test_groups_equal_those_of_all_pairs(spark, either_join, monkeypatch):
 
 
 def test_a_pair_right_at_the_threshold_is_linked_and_one_below_is_not(spark):
-    texts = [" ".join(f"{stem}{n}" for n in range(words)) for stem, words in zip("aabb", (104, 84, 104, 83))]
+    shapes = ("a", 104), ("a", 84), ("b", 104), ("b", 83)
+    texts = [" ".join(f"{stem}{n}" for n in range(words)) for stem, words in shapes]
     kept = drop_near_duplicates(documents(spark, texts))
     assert sorted(row.doc_id for row in kept.collect()) == [0, 2, 3]
 
@@ -78,7 +83,9 @@ def test_odd_rows_keep_their_columns_and_a_repeated_row_stays_once(spark):
 
 def test_a_null_id_never_names_a_group(spark):
     docs = documents(spark, ["same text", "same text", "other"], doc_id=[None, 7, None])
-    assert set(duplicate_groups(docs).collect()) == {(None, 1, 7, False), (7, 1, 7, True), (None, 1, None, True)}
+    assert set(duplicate_groups(docs).collect()) == {
+        (None, 1, 7, False), (7, 1, 7, True), (None, 1, None, True)
+    }
 
 
 def test_depth_keeps_the_miss_chance():

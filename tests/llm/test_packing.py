@@ -39,7 +39,9 @@ def test_a_corpus_is_packed_whole_with_little_padding(spark, corpus, plain_token
 
 def test_assembled_sequences_give_back_the_documents(spark, plain_tokenizer):
     limits, texts = Limits(64, 4, 64), [*HARD_TEXTS, *(prose(n, n) for n in range(60))]
-    placed = pack(cut_documents(documents(spark, texts), Vocabulary.load(spark, NAME), limits), limits)
+    placed = pack(
+        cut_documents(documents(spark, texts), Vocabulary.load(spark, NAME), limits), limits
+    )
     assembled = assemble(placed, limits, pad_id=7).collect()
     sequences = {row.sequence_id: np.frombuffer(row.ids, "<u4").tolist() for row in assembled}
     for row in assembled:
@@ -53,7 +55,9 @@ def test_assembled_sequences_give_back_the_documents(spark, plain_tokenizer):
 
 def test_examples_that_complement_each_other_share_a_sequence(spark):
     # Taken by length alone, the first ten would pair up and the others need a sequence each.
-    examples = spark.createDataFrame([(50, 5)] * 10 + [(50, 45)] * 10, "length int, loss_tokens int")
+    examples = spark.createDataFrame(
+        [(50, 5)] * 10 + [(50, 45)] * 10, "length int, loss_tokens int"
+    )
     limits = Limits(100, 8, 50)
     assert len(sequences_of(pack(examples, limits).collect(), limits)) == 10
 
@@ -87,4 +91,6 @@ def test_null_counts_are_zero_and_oversized_examples_are_reported(spark):
     rows = [(None, None, "mine", 5), (9, 1, "mine", 5), (3, 3, "mine", 5), (4, -1, "mine", 5)]
     examples = spark.createDataFrame(rows, "length int, loss_tokens int, pool string, offset int")
     placed = pack(examples, Limits(4, 4, 2)).select("length", "pool", "sequence_id")
-    assert set(placed.collect()) == {(None, "mine", 0), (9, "mine", None), (3, "mine", None), (4, "mine", 0)}
+    assert set(placed.collect()) == {
+        (None, "mine", 0), (9, "mine", None), (3, "mine", None), (4, "mine", 0)
+    }

@@ -24,7 +24,9 @@ def test_planted_cases_are_caught_and_clean_documents_stay(spark, corpus, plain_
     clean, distinct, cut, mixed = (sorted(stage.collect()) for stage in stages)
     assert [row.doc_id for row in clean] == [0, 2, 3, 4]
     assert [row.doc_id for row in distinct] == [0, 4]
-    assert [(row.text, row.n_chars) for row in cut] == [(first, len(first)), (f"{own} ", len(own) + 1)]
+    assert [(row.text, row.n_chars) for row in cut] == [
+        (first, len(first)), (f"{own} ", len(own) + 1)
+    ]
     assert len(mixed) == 3 and set(mixed) == set(cut)
     ids = [np.frombuffer(piece.ids, "<u4").tolist() for piece in sorted(packed.collect())]
     assert ids == [[*plain_tokenizer(queries.TRAINING_VOCABULARY)(row.text), 2] for row in mixed]

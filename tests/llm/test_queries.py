@@ -4,7 +4,9 @@ import duckdb
 import pyarrow as pa
 import pytest
 
+from fareweather import cli
 from fareweather.llm import queries, statements
+from fareweather.llm.__main__ import COMMANDS
 from tests.comparing import assert_same_rows
 
 
@@ -22,17 +24,11 @@ def test_query_equals_its_statement(spark, corpus, query, statement):
         assert_same_rows(query(spark, corpus), pa.table(database.sql(statement)))
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.toxicity_scores,
-        queries.near_duplicate_groups,
-        queries.packed_pieces,
-        queries.fertility_verdicts,
-        queries.importance_sample,
-        queries.repeated_span_removal,
-        queries.source_mix,
-    ],
-)
-def test_no_documents_give_no_rows(spark, no_corpus, query):
-    assert query(spark, no_corpus).collect() == []
+@pytest.mark.parametrize("name", COMMANDS)
+def test_no_documents_give_no_rows(spark, no_corpus, name):
+    assert COMMANDS[name](spark, no_corpus).collect() == []
+
+
+def test_the_command_line_takes_a_querys_options():
+    options = cli.parse(["packed_pieces", "data", "--tokenizers", "s3a://files"], COMMANDS)
+    assert options.tokenizers == "s3a://files"

@@ -27,7 +27,9 @@ def test_long_passages_go_as_every_window_says(spark, either_join):
     pick, passage = random.Random(6), prose(1, 300)
     words = passage.split()
     texts = [reworded(passage, n, n % 5) for n in range(40)]
-    texts += [f"{prose(n, n)}\n{'  '.join(words[n : 2 * n])} {prose(n + 99, 9)}" for n in range(45, 70)]
+    texts += [
+        f"{prose(n, n)}\n{'  '.join(words[n : 2 * n])} {prose(n + 99, 9)}" for n in range(45, 70)
+    ]
     texts += ["la " * n for n in (49, 50, 51, 400)] + ["la li " * 60, "li la " * 25, *HARD_TEXTS]
     pick.shuffle(texts)
     assert cut(spark, texts, 50) == list(by_every_window(texts, 50))

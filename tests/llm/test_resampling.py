@@ -2,7 +2,6 @@
 
 import math
 
-import numpy as np
 import pytest
 
 from fareweather.llm import queries
@@ -17,7 +16,9 @@ def test_weight_is_the_ratio_of_the_two_models(spark):
     ratios = log_ratios(ngram_counts(docs.where("doc_id = 0")), ngram_counts(docs), smoothing=1)
     rows = sorted(resample(docs, ratios, 0.5).collect())
     assert [row.n_ngrams for row in rows] == [3, 3]
-    assert [row.log_weight for row in rows] == pytest.approx([2 * math.log(2 / 1.5), 2 * math.log(1 / 1.5)])
+    assert [row.log_weight for row in rows] == pytest.approx(
+        [2 * math.log(2 / 1.5), 2 * math.log(1 / 1.5)]
+    )
 
 
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):

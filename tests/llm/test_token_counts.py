@@ -42,7 +42,9 @@ def test_counts_follow_random_edits_over_two_sessions(spark, plain_tokenizer, na
         before, log = list(texts), []
         for doc_id in range(len(texts)):
             for number in range(doc_id % 25):
-                start = pick.choice([0, len(texts[doc_id]), *[pick.randint(0, len(texts[doc_id]))] * 8])
+                start = pick.choice(
+                    [0, len(texts[doc_id]), *[pick.randint(0, len(texts[doc_id]))] * 8]
+                )
                 removed = pick.choice([0, 0, 0, 1, 1, 2, 9, 300])
                 inserted = scramble(pick, pick.choice([0, 0, 1, 1, 2, 5, 600]))
                 texts[doc_id] = texts[doc_id][:start] + inserted + texts[doc_id][start + removed :]
@@ -66,7 +68,9 @@ def test_a_small_edit_to_a_long_text_encodes_little_and_odd_rows_count(spark, pl
 
 def test_edits_beyond_the_text_are_clipped_and_null_ones_do_nothing(spark):
     vocabulary = Vocabulary.load(spark, FILES[3])
-    log = [(0, 0, -4, 2, None), (1, 0, 99, -1, "!"), (2, None, None, None, None), (None, 0, 0, 9, "")]
+    log = [
+        (0, 0, -4, 2, None), (1, 0, 99, -1, "!"), (2, None, None, None, None), (None, 0, 0, 9, "")
+    ]
     trees = token_trees(documents(spark, ["a cab"] * 4), vocabulary)
     edited = replay_log(trees, spark.createDataFrame(log, LOG), vocabulary).orderBy("doc_id")
     assert [row.text for row in edited.collect()] == ["cab", "a cab!", "a cab", "a cab"]

@@ -81,7 +81,9 @@ def test_learning_needs_different_contexts_and_ignores_null_labels(spark):
     copies = [f"dunderhead {prose(300, 9)} bystander {prose(301, 9)}"] * 12
     labels = [*zip(itertools.count(), [0] * 200 + [1] * 24), (None, 1), (0, None), (200, 0)]
     model = learn(documents(spark, clean + toxic + copies), spark.createDataFrame(labels, LABELS))
-    verdicts = scores(spark, ["a Dunderhead.", "you dunderhed", "a bystander", '"dunderhead"'], model)
+    verdicts = scores(
+        spark, ["a Dunderhead.", "you dunderhed", "a bystander", '"dunderhead"'], model
+    )
     assert [score >= 0.5 for score in verdicts] == [True, True, False, False]
 
 
