@@ -39,7 +39,9 @@ class Family:
     trips: Callable[[Column], Column] = lambda mean: F.lit(1.0)
 
 
-GAUSSIAN = Family(link=lambda mean: mean, mean=lambda terms: terms, variance=lambda mean: F.lit(1.0))
+GAUSSIAN = Family(
+    link=lambda mean: mean, mean=lambda terms: terms, variance=lambda mean: F.lit(1.0)
+)
 BINOMIAL = Family(
     link=lambda mean: F.log(mean / (1 - mean)),
     mean=lambda terms: 1 / (1 + F.exp(-clamp(terms, -_LARGEST_LOG_ODDS, _LARGEST_LOG_ODDS))),
@@ -69,7 +71,8 @@ class LinearModel:
         cells = materialize(cells, "training-cells")
         # One made-up cell at the fallback keeps the link finite, even if all labels are equal.
         overall = F.try_divide(F.expr("sum(weight * label)") + self.fallback, F.sum("weight") + 1)
-        (intercept,) = cells.agg(self.family.link(F.coalesce(overall, F.lit(self.fallback)))).first()
+        overall = F.coalesce(overall, F.lit(self.fallback))
+        (intercept,) = cells.agg(self.family.link(overall)).first()
         fitted = FittedModel(self, {INTERCEPT: intercept, **dict.fromkeys(self.numeric, 0.0)})
         for _ in range(self.sweeps):
             if self.numeric:
@@ -117,7 +120,10 @@ class LinearModel:
             .groupBy(name)
             .agg((self.family.link(observed) - self.family.link(expected)).alias("effect"))
             .selectExpr(
-                f"'{name}' AS term", f"string({name}) AS level", f"xxhash64({name}) AS key", "effect"
+                f"'{name}' AS term",
+                f"string({name}) AS level",
+                f"xxhash64({name}) AS key",
+                "effect",
             )
         )
         return replace(fitted, effects=others | {name: materialize(effects, "effects")})
@@ -144,7 +150,9 @@ class FittedModel:
 
     def terms(self, spark: SparkSession) -> DataFrame:
         """The whole model as a table: per ``term`` and ``level``, its ``effect``."""
-        own = pa.table({"term": list(self.coefficients), "effect": list(self.coefficients.values())})
+        own = pa.table(
+            {"term": list(self.coefficients), "effect": list(self.coefficients.values())}
+        )
         effects = reduce(DataFrame.unionByName, self.effects.values())
         return effects.unionByName(spark.createDataFrame(own), allowMissingColumns=True)
 

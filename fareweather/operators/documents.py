@@ -87,7 +87,7 @@ def rescue_bodies(files: DataFrame) -> DataFrame:
 
 
 def type_bodies(files: DataFrame) -> DataFrame:
-    """Every file with all declared fields, ``timestamp`` and ``problem``. Documents have a ``dt``."""
+    """Every file with the declared fields, ``timestamp`` and ``problem``; documents have a dt."""
     added = {"timestamp": _nested_values()["timestamp"], "problem": _problem()}
     return _parsed(files, WEATHER_DOCUMENT).withColumns(added).drop("is_object")
 

@@ -89,9 +89,9 @@ def thinned_to_keys(
 ) -> DataFrame:
     """Every row whose key is in ``wanted``, and perhaps others: a cheap filter before a shuffle.
 
-    Null equals null. The keys go into a Bloom filter of at most ``broadcast_limit`` bytes, four bits
-    in one 64-bit word each. With the default it lets 1% of the other rows through at ten million
-    keys and a tenth at twenty-five million; however full, it never loses a wanted row.
+    Null equals null. The keys go into a Bloom filter of at most ``broadcast_limit`` bytes, as four
+    bits in one 64-bit word each. With the default it lets 1% of the other rows through at ten
+    million keys and a tenth at twenty-five million; however full, it never loses a wanted row.
     """
     hashed = fingerprint(keys)
     word = F.pmod(F.shiftright(hashed, 24), F.lit(max(1, broadcast_limit // 8)))

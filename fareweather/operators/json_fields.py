@@ -77,7 +77,9 @@ def _opened() -> Column:
     path, value = F.col("field_path"), F.col("value")
 
     def row(own_path: Column, kind: Column, content: Column) -> Column:
-        return F.struct(own_path.alias("field_path"), kind.alias("json_type"), content.alias("value"))
+        return F.struct(
+            own_path.alias("field_path"), kind.alias("json_type"), content.alias("value")
+        )
 
     def child(own_path: Column, content: Column) -> Column:
         kind = json_type(content)
@@ -88,7 +90,8 @@ def _opened() -> Column:
         lambda member: child(F.concat_ws(".", path, member["key"]), member["value"]),
     )
     elements = F.transform(
-        value.try_cast("array<variant>"), lambda element: child(F.concat(path, F.lit("[]")), element)
+        value.try_cast("array<variant>"),
+        lambda element: child(F.concat(path, F.lit("[]")), element),
     )
     itself = F.array(row(path, F.col("json_type"), F.lit(None).cast("variant")))
     return F.coalesce(F.concat(itself, F.coalesce(members, elements)), itself)

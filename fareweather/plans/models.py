@@ -31,7 +31,6 @@ from fareweather.sources.tables import (
     HIGH_VALUE_CUSTOMERS,
     HOURLY_SUMMARY,
     TRIP_ENRICHED,
-    WEATHER_COLUMNS,
 )
 from fareweather.sources.warehouse import Warehouse
 from fareweather.views import STAGED_TRIPS_VIEW, STAGED_WEATHER_VIEW, stage_trips, stage_weather

@@ -160,7 +160,9 @@ class Database:
         finite = {name: F.abs(name) < math.inf for name, kind in rows.dtypes if kind == "double"}
         unfit = sum((F.count_if(~holds) for holds in finite.values()), F.lit(0))
         units = rows.groupBy(_UNIT).agg(F.count("*"), unfit).collect()
-        rows = rows.withColumns({name: F.when(holds, F.col(name)) for name, holds in finite.items()})
+        rows = rows.withColumns(
+            {name: F.when(holds, F.col(name)) for name, holds in finite.items()}
+        )
         return rows, {name: size for name, size, _ in units}, sum(nulled for *_, nulled in units)
 
     def _publish(
@@ -268,7 +270,9 @@ class Connection:
 
 def _fitted_text_types(rows: DataFrame) -> str:
     """A VARCHAR just wide enough for each text column; not every database compares longer types."""
-    lengths = [F.max(F.octet_length(name)).alias(name) for name, kind in rows.dtypes if kind == "string"]
+    lengths = [
+        F.max(F.octet_length(name)).alias(name) for name, kind in rows.dtypes if kind == "string"
+    ]
     longest = rows.agg(*lengths).first().asDict() if lengths else {}
     return ", ".join(f"{name} VARCHAR({length or 1})" for name, length in longest.items())
 

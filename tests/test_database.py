@@ -88,7 +88,9 @@ def test_failed_or_empty_refill_keeps_the_old_rows_and_no_staging_table(
 def test_files_are_appended_one_by_one_to_a_table_that_another_job_filled(
     spark, inputs, database, monkeypatch
 ):
-    data = inputs(trips=[trip(source_file=f"trips_2022-0{month}.parquet") for month in (1, 2, 3, 3)])
+    data = inputs(
+        trips=[trip(source_file=f"trips_2022-0{month}.parquet") for month in (1, 2, 3, 3)]
+    )
     database.refill("fact_taxi_trips", plans.trip_batch_load(spark, data, year=2022, months=[1]))
     copy, copies = Connection.copy, iter([True, False])
     options = {"append": True, "first_file": "trips_2022-02"}
@@ -101,7 +103,9 @@ def test_files_are_appended_one_by_one_to_a_table_that_another_job_filled(
 
 
 def test_long_text_survives_and_values_that_do_not_are_counted(spark, database):
-    database.refill("notes", spark.sql("SELECT nullif('short', '') AS note, nullif(1D, 0) AS value"))
+    database.refill(
+        "notes", spark.sql("SELECT nullif('short', '') AS note, nullif(1D, 0) AS value")
+    )
     rows = [("é" * 9000, float("nan")), (None, float("-inf")), ("", 2.0)]
     report = database.refill("notes", spark.createDataFrame(rows, "note string, value double"))
     assert report == ExportReport(rows_added=3, rows_in_table=3, values_nulled=2)

@@ -88,7 +88,9 @@ def test_the_last_value_of_a_repeated_key_counts(spark, inputs):
     body = '{"dt":1,"dt":1641196800,"x":1,"x":"2","main":{"temp":"5","humidity":60}}'
     data = inputs(files=fetched(body))
     assert column_of(quality.weather_bad_files(spark, data), "problem") == ["wrong_type"]
-    assert plans.weather_batch_load(spark, data).select("humidity", "hour_of_day").first() == (60, 8)
+    assert plans.weather_batch_load(spark, data).select(
+        "humidity", "hour_of_day"
+    ).first() == (60, 8)
     census = quality.weather_schema_survey(spark, data).where("field_path = 'x'")
     assert column_of(census, "json_type") == ["string"]
 

@@ -96,7 +96,8 @@ def test_marts_are_presented_in_order(spark, odd):
 
 
 def test_a_new_session_finds_the_staging_views_as_they_were_last_defined(spark, data, output):
-    counts = "SELECT count(*) FROM source_fact_taxi_trips UNION SELECT count(*) FROM source_dim_weather"
+    names = "source_fact_taxi_trips", "source_dim_weather"
+    counts = " UNION ".join(f"SELECT count(*) FROM {name}" for name in names)
     for job, trips in (plans.warehouse_full_refresh, 10), (plans.warehouse_model_run, 3):
         job(spark, data, output=output)
         found = catalog.sql(spark.newSession(), output, statement=counts)
@@ -105,9 +106,11 @@ def test_a_new_session_finds_the_staging_views_as_they_were_last_defined(spark,
 
 @pytest.fixture(scope="module")
 def reissued(spark, tmp_path_factory):
-    """A warehouse with an applied reissue, its data folder, and raw files that equal its content."""
+    """A warehouse with an applied reissue, its data folder, and raw files of equal content."""
     folder = tmp_path_factory.mktemp("reissued")
-    final = [trip(minutes=n, km=n % 4 + 1, fare_amount=9.0 + n, pulocationid=n % 2) for n in range(1, 13)]
+    final = [
+        trip(minutes=n, km=n % 4 + 1, fare_amount=9.0 + n, pulocationid=n % 2) for n in range(1, 13)
+    ]
     snow = document(condition="Snow")
     data = write_inputs(folder / "data", trips=[trip()], reissues=final, files=fetched(snow))
     plans.stored_warehouse_report(spark, data, output=str(folder / "warehouse"))

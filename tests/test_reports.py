@@ -134,7 +134,9 @@ def test_a_trip_that_ends_as_another_starts_does_not_overlap_it(spark, inputs):
 @pytest.mark.parametrize("split", [(11, 11), (23, 23), (7, 19, 3)])
 def test_a_constant_has_no_slope_however_the_files_are_split(spark, inputs, split):
     days = [at("2022-01-01") + timedelta(days=day) for day in range(23)]
-    weather = [document(day, ("Clear", "Rain", "Snow")[n % 3], 12.7, n % 5) for n, day in enumerate(days)]
+    weather = [
+        document(day, ("Clear", "Rain", "Snow")[n % 3], 12.7, n % 5) for n, day in enumerate(days)
+    ]
     same_distance, same_temperature = inputs(), inputs(archive=archived(*weather))
     for size in split:
         varied = [
@@ -151,7 +153,9 @@ def test_a_constant_has_no_slope_however_the_files_are_split(spark, inputs, spli
 
 
 def test_kelvin_readings_join_their_celsius_band(spark, inputs):
-    readings = [document(f"2022-01-03 0{hour}", temp=temp) for hour, temp in enumerate((7, 280, 900))]
+    readings = [
+        document(f"2022-01-03 0{hour}", temp=temp) for hour, temp in enumerate((7, 280, 900))
+    ]
     bands = analytics.temperature_demand_curve(spark, inputs(archive=archived(*readings)))
     assert bands.select("band_start", "num_hours").collect() == [(5, 2)]
 
@@ -184,7 +188,9 @@ def test_rain_lift_counts_dry_hours_without_trips_and_no_rain_without_peers(spar
 
 def test_a_run_of_months_ends_with_another_segment_or_a_gap(spark, inputs):
     counts = {1: 3, 2: 4, 3: 5, 5: 6, 6: 1}
-    data = inputs(trips=[trip(f"2022-0{month}-09") for month in counts for _ in range(counts[month])])
+    data = inputs(
+        trips=[trip(f"2022-0{month}-09") for month in counts for _ in range(counts[month])]
+    )
     runs = sorted(analytics.customer_segment_history(spark, data).collect())
     assert [(run.first_month.month, run.last_month.month, *run[-2:]) for run in runs] == [
         (1, 2, "Regular Customer", 7),

@@ -175,7 +175,9 @@ def test_upsert_counts_each_fetch_once_across_a_full_refresh(spark, inputs, outp
     assert stored.select("temperature", "num_fetches").collect() == [(9, 2)]
 
 
-def test_trip_load_keeps_early_reissues_and_restores_what_another_job_dropped(spark, inputs, output):
+def test_trip_load_keeps_early_reissues_and_restores_what_another_job_dropped(
+    spark, inputs, output
+):
     data, job = inputs(reissues=ODD_INPUTS["reissues"]), streaming.stream_trip_load
     facts = run_with_two_stops(spark, job, tables.FACT_TRIPS, data, output)
     expected = run_sql(data, STATEMENTS["stream_trip_load"])

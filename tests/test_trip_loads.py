@@ -240,7 +240,9 @@ def test_runs_with_nothing_new_open_no_trip_file_and_write_nothing(spark, odd, o
 
 
 def test_repacked_months_are_loaded_again_only_if_their_records_differ(spark, inputs, output):
-    plans.trip_incremental_load(spark, inputs(trips=[trip(), trip(source_file=LATER_FILE)]), output=output)
+    plans.trip_incremental_load(
+        spark, inputs(trips=[trip(), trip(source_file=LATER_FILE)]), output=output
+    )
     repacked = inputs(trips=[trip(source_file=LATER_FILE, fare_amount=9.0), trip()])
     ledger = plans.trip_incremental_load(spark, repacked, output=output)
     assert sorted(ledger.select("load_run", "fare_total").collect()) == [(1, 20), (3, 9)]
@@ -258,7 +260,9 @@ def test_append_to_another_jobs_table_survives_a_stop(spark, inputs, warehouse,
     data = inputs(trips=[trip(fare_amount=1.0)])
     theirs = datasets.fact_rows(spark, data).withColumn("id", F.lit(70))
     warehouse.replace(tables.SERIAL_FACT_TRIPS, theirs)
-    later = [trip(source_file=f"trips_2023-0{n}.parquet", fare_amount=float(n)) for n in (3, 2, 3, 2)]
+    later = [
+        trip(source_file=f"trips_2023-0{n}.parquet", fare_amount=float(n)) for n in (3, 2, 3, 2)
+    ]
     deliver(data, trips=later)
     with stopped(tables.SERIAL_FACT_TRIPS, published):
         plans.fact_table_append(spark, data, output=output)

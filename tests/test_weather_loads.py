@@ -102,7 +102,9 @@ def test_archive_holds_every_document_and_sets_the_rest_aside(
     set_aside = warehouse.read(tables.WEATHER_ARCHIVE_REJECTS)
     assert_same_rows(set_aside.select("file_path", "body"), rejects)
     folders = [path.split("/")[-2] for path in archive.inputFiles()]
-    months = {month or "__HIVE_DEFAULT_PARTITION__" for month in column_of(archive, "observed_month")}
+    months = {
+        month or "__HIVE_DEFAULT_PARTITION__" for month in column_of(archive, "observed_month")
+    }
     assert sorted(folders) == sorted(f"observed_month={month}" for month in months)
 
 
