@@ -77,12 +77,11 @@ def cut_documents(
     """Encode each text, add ``end_id``, and cut only what is too long for one sequence.
 
     Per piece: ``doc_id``, ``start``, ``length``, ``loss_tokens`` (all of them), ``doc_tokens``,
-    ``ids`` as little-endian unsigned 32-bit integers, and ``shard``, which sorts as the input
-    files do. A null or empty text is ``end_id`` alone. Every row is cut, whatever its id.
+    ``ids`` as little-endian unsigned 32-bit integers, and the ``shard`` that keeps the order of a
+    stored table. A null or empty text is ``end_id`` alone. Every row is cut, whatever its id.
     """
-    shard = F.format_string("%s %020d", F.input_file_name(), F.input_file_block_start())
     return flat_mapped(
-        docs.select(F.col("doc_id").cast("long"), shard.alias("shard"), "text"),
+        docs.select(F.col("doc_id").cast("long"), _stored_order(docs).alias("shard"), "text"),
         partial(_pieces, vocabulary, min(limits.tokens, limits.loss_tokens), end_id),
         "doc_id long, start long, length long, loss_tokens long, doc_tokens long, ids binary, "
         "shard string",
@@ -121,6 +120,13 @@ def assemble(placed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> D
     )
 
 
+def _stored_order(docs: DataFrame) -> Column:
+    """Spark reads a folder's files by size, so the order they were written in needs their names."""
+    if len({path.rpartition("/")[0] for path in docs.inputFiles()}) != 1:
+        return F.lit("")
+    return F.format_string("%s %020d", F.input_file_name(), F.input_file_block_start())
+
+
 def _pieces(
     vocabulary: Vocabulary,
     longest: int,

@@ -14,6 +14,8 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import batched
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -57,16 +59,18 @@ class Vocabulary:
     def load(cls, spark: SparkSession, name: str, folder: str | None = None) -> Vocabulary:
         """Read a ``.json`` (tokenizers), ``.tiktoken`` or ``.model`` (SentencePiece) file.
 
-        ``folder`` is any place that Spark can read; by default, the one in ``TOKENIZER_DIR``.
+        ``folder`` is a path on this machine or a URI that Spark can read; by default, the one in
+        ``TOKENIZER_DIR``.
         """
-        if folder is None:
-            if FOLDER_VARIABLE not in os.environ:
-                raise SettingError(f"name the folder of {name}, or set {FOLDER_VARIABLE}")
-            folder = f"file://{os.path.abspath(os.environ[FOLDER_VARIABLE])}"
-        suffix = os.path.splitext(name)[1]
-        if suffix not in _READERS:
+        if not (folder := folder or os.environ.get(FOLDER_VARIABLE)):
+            raise SettingError(f"name the folder of {name}, or set {FOLDER_VARIABLE}")
+        if (suffix := Path(name).suffix) not in _READERS:
             raise ValueError(f"{name} is not a file of type {', '.join(_READERS)}")
-        content = bytes(spark.read.format("binaryFile").load(f"{folder}/{name}").first().content)
+        if urlsplit(folder).scheme:
+            stored = spark.read.format("binaryFile").load(f"{folder}/{name}")
+            content = bytes(stored.first().content)
+        else:
+            content = Path(folder, name).read_bytes()
         digest = hashlib.sha256(content).hexdigest()
         return cls(suffix, digest, spark.sparkContext.broadcast(content))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fareweather.llm import queries
 from fareweather.llm.packing import Limits, assemble, cut_documents, measure_conversations, pack
 from fareweather.llm.vocabularies import Vocabulary
+from fareweather.session import materialize
 from tests.llm.corpora import HARD_TEXTS, awkward, documents, prose
 
 NAME = queries.TRAINING_VOCABULARY
@@ -80,6 +81,17 @@ def test_pools_follow_the_shards_and_ignore_the_partitions(spark):
     assert tens == [{3}, {2}, {1}, {0}]
 
 
+def test_a_sorted_table_keeps_its_order_whether_stored_or_joined(spark):
+    docs = documents(spark, [prose(n, n) for n in range(60)])
+    stored = materialize(docs.repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id"), "x")
+    joined = stored.join(materialize(docs.select("doc_id"), "x"), "doc_id").orderBy("doc_id")
+    for ordered in stored, joined:
+        pieces = cut_documents(ordered, Vocabulary.load(spark, NAME))
+        placed = pack(pieces, shard=F.col("shard"), pool_size=5)
+        pools = [piece.doc_id // 5 for piece in placed.orderBy("sequence_id").collect()]
+        assert pools == sorted(pools)
+
+
 def test_odd_rows_are_all_placed(spark):
     pieces = pack(cut_documents(awkward(spark), Vocabulary.load(spark, NAME))).collect()
     sequences_of(pieces, Limits())

@@ -1,5 +1,6 @@
 """Encoders and edited trees against encoding each whole text anew."""
 
+import os
 import random
 
 import pyarrow as pa
@@ -75,3 +76,8 @@ def test_edits_beyond_the_text_are_clipped_and_null_ones_do_nothing(spark):
     edited = replay_log(trees, spark.createDataFrame(log, LOG), vocabulary).orderBy("doc_id")
     assert [row.text for row in edited.collect()] == ["cab", "a cab!", "a cab", "a cab"]
     assert replay_log(trees.limit(0), spark.createDataFrame([], LOG), vocabulary).collect() == []
+
+
+def test_a_vocabulary_can_lie_in_a_store(spark):
+    stored = Vocabulary.load(spark, FILES[3], f"file://{os.environ['TOKENIZER_DIR']}")
+    assert stored.digest == Vocabulary.load(spark, FILES[3]).digest
