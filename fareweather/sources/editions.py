@@ -53,8 +53,7 @@ class Delivery:
     def before(self, name: str) -> Delivery:
         return self.only([own for own in self.editions if own < name])
 
-    def with_part_among(self, uris: Collection[str]) -> Delivery:
-        parts = set(map(self.feed.name_of, uris))
+    def with_part_among(self, parts: set[str]) -> Delivery:
         return self.only([name for name, own in self.editions.items() if own.parts & parts])
 
     def newer_than(self, stored_marks: Mapping[str, str | None]) -> Delivery:
@@ -84,9 +83,9 @@ def landed(
     known = warehouse.entries(LANDED_PARTS)
     current = [row.asDict() for row in known if stamps.get(row.part) == row.stamp]
     if unknown := stamps.keys() - {entry["part"] for entry in current}:
-        surveyed = _survey(feed, unknown)
-        surveyed += [{"part": part} for part in unknown - {entry["part"] for entry in surveyed}]
-        current += [entry | {"stamp": stamps[entry["part"]]} for entry in surveyed]
+        found = _inventory(feed, unknown)
+        found += [{"part": part} for part in unknown - {entry["part"] for entry in found}]
+        current += [entry | {"stamp": stamps[entry["part"]]} for entry in found]
         entries = current + [row.asDict() for row in known if row.part not in stamps]
         warehouse.replace_entries(LANDED_PARTS, entries)
 
@@ -97,13 +96,13 @@ def landed(
     return Delivery(feed, {file: _edition(name, by_file[file]) for file in sorted(by_file)})
 
 
-def _survey(feed: TripParts, parts: Collection[str]) -> list[dict]:
+def _inventory(feed: TripParts, parts: Collection[str]) -> list[dict]:
     """One entry per part and monthly file."""
     check = F.shiftright(fingerprint(TRIP_RECORD.names), 64 - _CHECKSUM_BITS)
     entries = feed.read(parts).groupBy("part", "source_file").agg(
         F.count("*").alias("rows"), F.sum(check).alias("checksum")
     )
-    return [row.asDict() | {"part": feed.name_of(row.part)} for row in entries.collect()]
+    return [row.asDict() for row in entries.collect()]
 
 
 def _edition(feed_name: str, entries: list[dict]) -> Edition:

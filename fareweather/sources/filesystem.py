@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import uuid
-from functools import cached_property
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -32,29 +30,6 @@ class Folder:
         names = (entries[index].getPath().getName() for index in range(len(entries)))
         return sorted(entry for entry in names if not entry.startswith(("_", ".")))
 
-    def files_under(self, name: str) -> dict[str, str]:
-        """Each visible file at or below ``name``, with a stamp that changes when the file does."""
-        found = {}
-        waiting = [(name, self._storage.getFileStatus(self._resolve(name)))]
-        while waiting:
-            path, status = waiting.pop()
-            if status.isFile():
-                found[path] = f"{self.location} {status.getLen()} {status.getModificationTime()}"
-                continue
-            entries = self._storage.listStatus(status.getPath())
-            for entry in (entries[index] for index in range(len(entries))):
-                if not (own := entry.getPath().getName()).startswith(("_", ".")):
-                    waiting.append((f"{path}/{own}", entry))
-        return found
-
-    def name_of(self, uri: str) -> str:
-        """The name in this folder of a file that a scan reports by its URI."""
-        return unquote(urlsplit(uri).path).removeprefix(self._absolute_path).lstrip("/")
-
-    @cached_property
-    def _absolute_path(self) -> str:
-        return self._storage.makeQualified(self._hadoop_path(self.location)).toUri().getPath()
-
     def read_text(self, name: str) -> str:
         stream = self._storage.open(self._resolve(name))
         try:

@@ -13,10 +13,12 @@ from __future__ import annotations
 import operator
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -39,7 +41,6 @@ STANDARD_PAYMENT_TYPES = {
 CARD = STANDARD_PAYMENT_TYPES[1]
 
 _LEAST_BYTES_PER_CORE = 1 << 20
-_FOOTERS_AT_ONCE = 16
 _ARCHIVE = "weather_obs.parquet"
 _LISTING = "path string, modificationTime timestamp, length long, content binary"
 
@@ -70,29 +71,40 @@ class MonthlyFiles:
 
 
 class TripParts:
-    """The Parquet files of one trip feed, for jobs that read only some of them."""
+    """The Parquet files of one trip feed by URI, for jobs that read only some of them."""
 
     def __init__(self, spark: SparkSession, data_dir: str, name: str) -> None:
         self._spark, self._folder, self._name = spark, Folder(spark, data_dir), name
-        self._is_landed = self._folder.exists(name)
+        self.landing_folder = name if self._folder.exists(name) else None
         self._layouts: dict[str, str] = {}
-        self.name_of = self._folder.name_of
 
     def listing(self, files: MonthlyFiles | None = None) -> dict[str, str]:
-        """Each part's name and stamp. A data folder need not have any re-published files."""
-        if self._is_landed:
+        """Each part with its size and time of change. There need not be any re-published files."""
+        if self.landing_folder:
             roots = _monthly_names(self._folder, self._name, files)
         else:
             packed = f"{self._name}.parquet"
             roots = [packed] if self._name == TRIPS or self._folder.exists(packed) else []
-        return reduce(operator.or_, map(self._folder.files_under, roots), {})
+        if not roots:
+            return {}
+        reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        found = reader.load(list(map(self._folder.path, roots))).selectExpr(
+            "_metadata.file_path", "concat_ws(' ', length, unix_millis(modificationTime))"
+        )
+        return dict(found.collect())
+
+    def layouts(self, parts: Collection[str]) -> dict[str, str]:
+        """The layout of each part, by its path."""
+        paths = set(map(unquote, parts))
+        self._layouts |= _layouts_of(self._spark, sorted(paths - self._layouts.keys()))
+        return {path: self._layouts[path] for path in sorted(paths)}
 
     def read(self, parts: Collection[str]) -> DataFrame:
-        """:func:`read_trips` of these parts, with the URI of each record's ``part``."""
-        paths = sorted(map(self._folder.path, parts))
-        self._layouts |= _layouts_of(self._spark, set(paths) - self._layouts.keys())
-        layouts = {path: self._layouts[path] for path in paths}
-        scans = _scan_by_layout(self._spark, self._name if self._is_landed else None, layouts)
+        """:func:`read_trips` of these parts, with the ``part`` of each record."""
+        reader = self._spark.read
+        if any("/source_file=" in part for part in parts):
+            reader = reader.option("basePath", self._folder.path(f"{self._name}.parquet"))
+        scans = _scan_by_layout(reader, self.landing_folder, self.layouts(parts))
         part = F.col("_metadata.file_path").alias("part")
         return reduce(DataFrame.union, (_named(scan).select("*", part) for scan in scans))
 
@@ -112,7 +124,7 @@ def read_trips(
     folder = Folder(spark, data_dir)
     if folder.exists(name):
         paths = list(map(folder.path, _monthly_names(folder, name, files)))
-        scans = _scan_by_layout(spark, name, _layouts_of(spark, paths))
+        scans = _scan_by_layout(spark.read, name, _layouts_of(spark, paths))
         return reduce(DataFrame.union, (_named(scan, with_origin) for scan in scans))
     trips = spark.read.schema(schemas.TRIP_TABLE).parquet(folder.path(f"{name}.parquet"))
     if files:
@@ -134,21 +146,18 @@ def stream_trips(spark: SparkSession, data_dir: str, files_per_batch: int | None
     start fails that run, and is taken up by the next.
     """
     folder = Folder(spark, data_dir)
-    is_landed = folder.exists(TRIPS)
-    if is_landed:
-        names, unit = _monthly_names(folder, TRIPS, None), _monthly_file_in(TRIPS)
-    else:
-        names, unit = folder.files_under(f"{TRIPS}.parquet"), F.col("_metadata.file_name")
-    layouts = _layouts_of(spark, list(map(folder.path, names)))
-    wide = [path for path, layout in layouts.items() if "passenger_count bigint" in layout]
+    feed = TripParts(spark, data_dir, TRIPS)
+    parts, landing = feed.listing(), feed.landing_folder
+    layouts = feed.layouts(parts)
+    wide = (part for part in parts if "passenger_count bigint" in layouts[unquote(part)])
     # Spark folds a test against no names into a constant, which would not keep files unopened.
-    is_wide = unit.isin("", *(path.rpartition("/")[2] for path in wide))
+    is_wide = F.col("_metadata.file_path").isin("", *wide)
 
     def watch(count: str, own: Column) -> DataFrame:
         reader = _stream_reader(spark, files_per_batch).schema(_layout({"passenger_count": count}))
-        path = folder.path(TRIPS) if is_landed else _packed_pattern(folder, TRIPS)
-        scan = reader.parquet(path, recursiveFileLookup=is_landed).where(own)
-        return _named(_as_declared(scan, TRIPS if is_landed else None))
+        path = folder.path(landing) if landing else _packed_pattern(folder, TRIPS)
+        scan = reader.parquet(path, recursiveFileLookup=bool(landing)).where(own)
+        return _named(_as_declared(scan, landing))
 
     return watch("double", ~is_wide).union(watch("bigint", is_wide))
 
@@ -223,17 +232,17 @@ def _monthly_names(folder: Folder, name: str, files: MonthlyFiles | None) -> lis
 
 
 def _scan_by_layout(
-    spark: SparkSession, folder_name: str | None, layouts: Mapping[str, str]
+    reader: DataFrameReader, folder_name: str | None, layouts: Mapping[str, str]
 ) -> list[DataFrame]:
     """One scan per layout, since a single scan fails on a column that changed its number type."""
     paths_by_layout = defaultdict(list)
     for path, layout in layouts.items():
         paths_by_layout[layout].append(path)
     scans = [
-        _as_declared(spark.read.schema(layout).parquet(*paths), folder_name)
+        _as_declared(reader.schema(layout).parquet(*paths), folder_name)
         for layout, paths in paths_by_layout.items()
     ]
-    return scans or [spark.read.schema(schemas.TRIP_TABLE).parquet()]
+    return scans or [reader.schema(schemas.TRIP_TABLE).parquet()]
 
 
 def _as_declared(scan: DataFrame, folder_name: str | None) -> DataFrame:
@@ -244,22 +253,28 @@ def _as_declared(scan: DataFrame, folder_name: str | None) -> DataFrame:
     )
 
 
-def _layouts_of(spark: SparkSession, paths: Collection[str]) -> dict[str, str]:
-    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
-        return dict(zip(paths, pool.map(partial(_layout_of, spark), paths), strict=True))
-
-
 def _monthly_file_in(folder_name: str) -> Column:
     """The name of the scanned file, or of the month's folder if it is one of several parts."""
     parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     return F.when(parent == folder_name, F.col("_metadata.file_name")).otherwise(parent)
 
 
-def _layout_of(spark: SparkSession, path: str) -> str:
-    """The declared trip columns as DDL, with numbers typed as in this file's footer."""
-    stored = {name.lower(): kind for name, kind in spark.read.parquet(path).dtypes}
-    numbers = {name: kind for name, kind in stored.items() if not kind.startswith("timestamp")}
-    return _layout(numbers)
+def _layouts_of(spark: SparkSession, paths: Sequence[str]) -> dict[str, str]:
+    """For each path, the declared trip columns as DDL, with numbers typed as in its footer.
+
+    One job reads all footers. Only where they disagree is each half looked at again.
+    """
+    if not paths:
+        return {}
+    try:
+        stored = spark.read.parquet(*paths, mergeSchema=True, recursiveFileLookup=True).dtypes
+    except (Py4JJavaError, PySparkException) as error:
+        if len(paths) == 1 or "CANNOT_MERGE" not in str(error):
+            raise
+        half = len(paths) // 2
+        return _layouts_of(spark, paths[:half]) | _layouts_of(spark, paths[half:])
+    numbers = {name.lower(): kind for name, kind in stored if not kind.startswith("timestamp")}
+    return dict.fromkeys(paths, _layout(numbers))
 
 
 def _layout(numbers: Mapping[str, str]) -> str:

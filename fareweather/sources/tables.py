@@ -146,8 +146,8 @@ LANDED_PARTS = Table(
     "What each Parquet part of the trip feeds holds of each monthly file",
     _columns(
         *_SOURCE_FILE,
-        part=(STRING, "Path of the part in the data folder"),
-        stamp=(STRING, "Its data folder, size and time of change when it was read"),
+        part=(STRING, "URI of the part"),
+        stamp=(STRING, "Its size and time of change when it was read"),
         rows=(BIGINT, "Its records of the monthly file; null for a part without records"),
         checksum=(BIGINT, "Sum of those records' hashes"),
     ),

@@ -53,7 +53,7 @@ def stream_trip_load(
             load_changed_files(warehouse, choose(offered), payment_types)
 
     def store(arrivals: DataFrame, _: Batch) -> None:
-        paths = [path for (path,) in arrivals.collect()]
+        paths = {path for (path,) in arrivals.collect()}
         load(lambda offered: offered.with_part_among(paths))
 
     arrivals = inputs.stream_trip_arrivals(spark, data_dir, files_per_batch)

@@ -48,7 +48,8 @@ def stream_weather_ingest(
     """
     warehouse = Warehouse(spark, output)
     name = claim(warehouse, DIM_WEATHER, "weather_ingest", rebuild)
-    if not warehouse.has_taken(WEATHER_SKIPPED_FILES, Batch(name, 0)):
+    if name not in map(warehouse.last_stream, (DIM_WEATHER, WEATHER_SKIPPED_FILES)):
+        # A stream that begins with the oldest file will meet all unusable ones again.
         warehouse.clear(WEATHER_SKIPPED_FILES)
 
     def store(files: DataFrame, batch: Batch) -> None:

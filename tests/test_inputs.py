@@ -10,6 +10,7 @@ import pytest
 from fareweather import analytics, plans, quality, session, streaming
 from fareweather.errors import EmptyLoadError, SettingError
 from fareweather.sources.inputs import MonthlyFiles, read_trips
+from fareweather.sources.tables import TRIP_FILE_LEDGER
 from tests.builders import REISSUE_LAYOUT, TRIP_LAYOUT, at, document, trip
 from tests.comparing import assert_same_rows, column_of
 
@@ -99,6 +100,22 @@ def test_one_stream_takes_party_sizes_of_every_number_type(spark, landed, output
     assert customers.select("passenger_count", "num_trips").collect() == [(2, 3)]
 
 
+def test_the_trip_load_stream_stores_each_batch_by_itself(spark, landed, warehouse, output):
+    streaming.stream_trip_load(spark, str(landed), output=output, files_per_batch=1)
+    assert column_of(warehouse.read(TRIP_FILE_LEDGER), "load_run") == [1, 2]
+
+
+def test_a_packed_table_may_be_partitioned_by_file_under_any_path(spark, tmp_path):
+    records = [trip(source_file=name) for name in ("é 2022-01.parquet", "a%b 2022-02.parquet")]
+    data = tmp_path / "raw files"
+    packed = spark.createDataFrame(pa.Table.from_pylist(records, TRIP_LAYOUT))
+    packed.write.parquet(str(data / "taxi_trips.parquet"), partitionBy="source_file")
+    ledger = plans.trip_incremental_load(spark, str(data))
+    assert set(ledger.select("source_file", "rows_loaded").collect()) == {
+        (record["source_file"], 1) for record in records
+    }
+
+
 def test_reports_use_the_fetched_files_where_there_is_no_archive(spark, landed):
     assert column_of(analytics.weather_profile(spark, str(landed)), "avg_temperature") == [2]
     assert sum(column_of(analytics.weather_tips(spark, str(landed)), "num_trips")) == 2

@@ -135,3 +135,8 @@ def test_reports_on_a_warehouse_see_reissues_and_fetched_weather(spark, reissued
     with settings_changed(spark, {datasets.WAREHOUSE_SETTING: location}):
         from_warehouse = job(spark, data)
     assert_same_rows(from_warehouse, job(spark, equal))
+
+
+def test_hourly_summary_can_leave_out_thin_groups(spark, inputs):
+    enriched = plans.trip_enriched(spark, inputs(trips=[trip(), trip(), trip("2022-01-03 09:00")]))
+    assert column_of(marts.hourly_summary(enriched, min_trips=2), "pickup_hour") == [8]
