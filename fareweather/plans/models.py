@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from fareweather.operators import marts, weather
 from fareweather.operators.sampling import HeadSample, head_sample
 from fareweather.plans.trip_loads import reload_files
 from fareweather.plans.weather_loads import backfill_dimension
+from fareweather.session import WRITE_SETTINGS, settings_changed
 from fareweather.sources import editions, inputs
 from fareweather.sources.tables import (
     DIM_WEATHER,
@@ -87,10 +89,13 @@ def run_models(
     staged_trips = build(STAGED_TRIPS_VIEW, lambda: stage_trips(warehouse, sample))
     staged_weather = build(STAGED_WEATHER_VIEW, lambda: stage_weather(warehouse))
     enriched = build(TRIP_ENRICHED.name, enrich, staged_trips, staged_weather)
-    build(HOURLY_SUMMARY.name, summarise, enriched)
-    build(HIGH_VALUE_CUSTOMERS.name, segment, enriched)
+    # The marts are built side by side. Their write settings stay in force until both are done.
+    with settings_changed(warehouse.spark, WRITE_SETTINGS), ThreadPoolExecutor() as pool:
+        pool.submit(build, HOURLY_SUMMARY.name, summarise, enriched)
+        build(HIGH_VALUE_CUSTOMERS.name, segment, enriched)
     if failed:
-        raise ModelRunError(list(failed), skipped) from next(iter(failed.values()))
+        names = (sorted(found, key=RELATIONS.index) for found in (failed, skipped))
+        raise ModelRunError(*names) from next(iter(failed.values()))
 
 
 def relation_counts(spark: SparkSession, names: Sequence[str] = RELATIONS) -> DataFrame:
