@@ -68,8 +68,13 @@ def _large_star(links: DataFrame) -> DataFrame:
 
 
 def _small_star(links: DataFrame) -> DataFrame:
-    """Point every node and its smaller neighbours to the smallest of them."""
+    """Point every node and its smaller neighbours to the smallest of them, each link once.
+
+    Copies of a link would be dealt to different tasks, and so keep its star unsettled for ever.
+    """
     smallest = links.groupBy("node").agg(F.min("component").alias("smallest"))
-    return join_stored(links, smallest, "node").selectExpr(
-        "if(component = smallest, node, component) AS node", "smallest AS component"
+    return (
+        join_stored(links, smallest, "node")
+        .selectExpr("if(component = smallest, node, component) AS node", "smallest AS component")
+        .distinct()
     )

@@ -6,7 +6,7 @@ import string
 
 import pytest
 
-from fareweather.llm import near_duplicates
+from fareweather.llm import components, near_duplicates
 from fareweather.llm.components import connected_components
 from fareweather.llm.near_duplicates import Forest, drop_near_duplicates, duplicate_groups
 from tests.comparing import assert_same_rows
@@ -76,6 +76,19 @@ def test_components_of_long_chains_and_hubs_over_many_tasks(spark):
     assert sorted(found.collect()) == sorted(pair for pair in label.items() if pair[0] != pair[1])
 
 
+def test_links_that_many_tasks_repeat_settle_in_a_few_passes(spark, either_join, monkeypatch):
+    passes, small_star = itertools.count(1), components._small_star
+
+    def counted(links):
+        assert next(passes) <= 5
+        return small_star(links)
+
+    monkeypatch.setattr(components, "_small_star", counted)
+    links = [*itertools.combinations(range(20), 2), *[(31, 30)] * 50]
+    found = connected_components(spark.createDataFrame(links, "a long, b long"), links_per_task=12)
+    assert sorted(found.collect()) == [*((node, 0) for node in range(1, 20)), (31, 30)]
+
+
 def test_odd_rows_keep_their_columns_and_a_repeated_row_stays_once(spark):
     docs = awkward(spark)
     assert_same_rows(drop_near_duplicates(docs), docs.distinct())
