@@ -59,3 +59,30 @@ def numbered(rows: DataFrame, shard: Column | None = None) -> DataFrame:
         .select("run", (rows_before - F.col("first")).alias("shift"))
     )
     return join_stored(stored, shifts, "run").selectExpr("row", "arrival + shift AS number")
+
+
+def in_parts(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """Per ``key`` and ``part`` from 0, the next ``size`` of its rows at most, as ``members``.
+
+    Members are structs of the other columns, and are sorted by those. Null is a key like any other.
+    A range sort spreads a key over many tasks, so it may hold any share of the rows.
+    """
+    others = rows.drop(key).columns
+    # The input task breaks ties, so that even equal rows spread out.
+    ordered = rows.withColumn("_task", F.spark_partition_id()).orderBy(key, *others, "_task")
+    members = numbered(ordered.drop("_task")).select(
+        F.struct(f"row.{key}").alias("owner"),
+        F.struct(*(f"row.{name}" for name in others)).alias("member"),
+        "number",
+    )
+    long_ones = (
+        members.groupBy("owner")
+        .agg(F.min("number").alias("first"), F.count("*").alias("members"))
+        .where(F.col("members") > size)
+    )
+    part = F.expr(f"coalesce((number - first) div {size}, 0)").alias("part")
+    return (
+        join_stored(members, long_ones.drop("members"), "owner", "left")
+        .groupBy(F.col(f"owner.{key}").alias(key), part)
+        .agg(F.sort_array(F.collect_list("member")).alias("members"))
+    )

@@ -19,10 +19,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareweather.llm.frames import join_stored
+from fareweather.llm.frames import in_parts, join_stored
 from fareweather.llm.tasks import Columns, computed, flat_mapped
 from fareweather.llm.vocabularies import SAFE_CUT, Encoder, Vocabulary
 from fareweather.llm.words import filled
+from fareweather.session import materialize
 
 _LEAF_PRETOKENS = 32
 _TREE = "n_tokens long, char_sums array<int>, token_sums array<int>"
@@ -46,22 +47,53 @@ def apply_edits(trees: DataFrame, edits: Column | str, vocabulary: Vocabulary) -
     the text, null fields are 0 or empty, and a null edit or array does nothing. A null text
     becomes empty. The result also has ``n_tokens_before`` and ``n_chars_encoded``, the work done.
     """
-    return flat_mapped(
-        trees.select(F.col("doc_id").cast("long"), "text", "char_sums", "token_sums", edits),
-        partial(_edit, vocabulary),
-        f"doc_id long, text string, {_TREE}, n_tokens_before long, n_chars_encoded long",
-    )
+    return _edited(_unedited(trees, edits), vocabulary)
 
 
-def replay_log(trees: DataFrame, log: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def replay_log(
+    trees: DataFrame, log: DataFrame, vocabulary: Vocabulary, edits_per_pass: int = 100_000
+) -> DataFrame:
     """``apply_edits`` from rows of ``doc_id``, ``number``, ``start``, ``removed`` and ``inserted``.
 
-    A document's edits apply by ``number``, ties by the other columns, and repeated rows once.
+    A document's edits apply by ``number``, ties by the other columns, and repeated rows once. Edits
+    of a null or unknown id do nothing. No row holds more than ``edits_per_pass`` edits: documents
+    with longer logs take further passes by themselves, which changes no result.
     """
-    edit = F.struct("number", "start", "removed", "inserted")
-    edits = log.groupBy("doc_id").agg(F.sort_array(F.collect_set(edit)).alias("edits"))
-    trees = trees.select("doc_id", "text", "char_sums", "token_sums")
-    return apply_edits(join_stored(trees, edits, "doc_id", "left"), "edits", vocabulary)
+    log = log.select("doc_id", "number", "start", "removed", "inserted").dropna(subset="doc_id")
+    parts = materialize(in_parts(log.distinct(), "doc_id", edits_per_pass), "edits")
+
+    def replayed(before: DataFrame, part: int) -> DataFrame:
+        edits = parts.where(F.col("part") == part).drop("part")
+        return _edited(join_stored(before, edits, "doc_id", "left"), vocabulary)
+
+    edited = replayed(_unedited(trees), 0)
+    if not (last_part := parts.agg(F.max("part")).first()[0]):
+        return edited
+    edited, long_logs = materialize(edited, "trees"), parts.where("part = 1").select("doc_id")
+    going_on = join_stored(edited, long_logs, "doc_id")
+    for part in range(1, last_part + 1):
+        going_on = materialize(replayed(going_on, part), "trees")
+    return join_stored(edited, long_logs, "doc_id", "left_anti").union(going_on)
+
+
+def _unedited(trees: DataFrame, *edits: Column | str) -> DataFrame:
+    """Stored trees in the columns that ``_edited`` returns, so that it can follow itself."""
+    root = F.get("token_sums", 1).cast("long")
+    return trees.select(
+        F.col("doc_id").cast("long"),
+        "text",
+        root.alias("n_tokens"),
+        "char_sums",
+        "token_sums",
+        root.alias("n_tokens_before"),
+        F.lit(0).cast("long").alias("n_chars_encoded"),
+        *edits,
+    )
+
+
+def _edited(trees_with_edits: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    schema = f"doc_id long, text string, {_TREE}, n_tokens_before long, n_chars_encoded long"
+    return flat_mapped(trees_with_edits.drop("n_tokens"), partial(_edit, vocabulary), schema)
 
 
 class SegmentTree:
@@ -127,19 +159,20 @@ def _edit(
     texts: pa.Array,
     char_sums: pa.Array,
     token_sums: pa.Array,
+    tokens_before: pa.Array,
+    earlier_work: pa.Array,
     edits: pa.Array,
 ) -> Columns:
     stored = zip(char_sums.to_numpy(False), token_sums.to_numpy(False), strict=True)
     trees = [SegmentTree(chars.tolist(), tokens.tolist()) for chars, tokens in stored]
-    before = [tree.tokens[1] for tree in trees]
     edit_one = partial(_edit_document, vocabulary.encoder())
     edited, work = zip(*map(edit_one, trees, filled(texts).to_pylist(), edits.to_pylist()))
     return {
         "doc_id": doc_ids,
         "text": list(edited),
         **_tree_columns(trees),
-        "n_tokens_before": before,
-        "n_chars_encoded": list(work),
+        "n_tokens_before": tokens_before,
+        "n_chars_encoded": earlier_work.to_numpy() + work,
     }
 
 

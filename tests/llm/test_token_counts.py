@@ -81,3 +81,21 @@ def test_edits_beyond_the_text_are_clipped_and_null_ones_do_nothing(spark):
 def test_a_vocabulary_can_lie_in_a_store(spark):
     stored = Vocabulary.load(spark, FILES[3], f"file://{os.environ['TOKENIZER_DIR']}")
     assert stored.digest == Vocabulary.load(spark, FILES[3]).digest
+
+
+def test_a_long_log_is_replayed_in_passes_with_the_same_result(spark, plain_tokenizer):
+    name, texts = "byte_bpe_50k.tiktoken", [prose(1, 80), prose(2, 80), None]
+    rows = [(0, n, 7 * n, n % 3, f" {n},") for n in range(40)] + [(1, 0, 5, 2, "x")]
+    log = spark.createDataFrame(
+        [*rows[::-1], *rows[:3], (None, 0, 0, 9, "lost"), (99, 0, 0, 9, "lost")],
+        "doc_id long, number int, start int, removed int, inserted string",
+    )
+    vocabulary = Vocabulary.load(spark, name)
+    trees = token_trees(documents(spark, texts), vocabulary)
+    in_passes = sorted(replay_log(trees, log, vocabulary, edits_per_pass=15).collect())
+    assert in_passes == sorted(replay_log(trees, log, vocabulary).collect())
+    for doc_id, _, start, removed, inserted in rows:
+        texts[doc_id] = texts[doc_id][:start] + inserted + texts[doc_id][start + removed :]
+    assert [(row.text, row.n_tokens) for row in in_passes] == [
+        (text or "", len(plain_tokenizer(name)(text or ""))) for text in texts
+    ]
