@@ -11,9 +11,10 @@ examples are, and keeps the order of a curriculum from pool to pool.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fareweather.functions.numbers import total
-from fareweather.llm.frames import numbered
+from fareweather.llm.frames import in_parts, numbered
 from fareweather.llm.tasks import Columns, computed, flat_mapped, mapped_by_group
 from fareweather.llm.vocabularies import Vocabulary
 from fareweather.llm.words import bounds_of, owners, strings_at
@@ -106,17 +107,60 @@ def measure_conversations(
     )
 
 
+def cut_conversations(
+    turns: DataFrame,
+    vocabulary: Vocabulary,
+    limits: Limits = Limits(),
+    loss_roles: Sequence[str] = ("assistant",),
+    end_id: int = END_OF_DOCUMENT,
+) -> DataFrame:
+    """Encode conversations, with ``end_id`` after each turn, into pieces that keep every limit.
+
+    A conversation that fits a sequence is one piece. Any other is cut after the last turn that
+    fits, and inside a turn only if that alone is too large. Per piece: ``conv_id``, ``part`` and
+    ``start``, by which its pieces follow each other, ``length``, ``loss_tokens``, ``ids``, and a
+    ``loss_mask`` with a byte per id that is 1 in turns of ``loss_roles``. A part has as many turns
+    as a sequence has tokens, so no task holds more of a conversation than that.
+
+    Turns go by ``turn``, null first, and ties by ``role`` and ``text``; repeated rows all stay.
+    Null ids form one conversation, a null role bears no loss, and a null or empty text is
+    ``end_id`` alone. No rows give no rows.
+    """
+    turns = turns.select(F.col("conv_id").cast("long"), "turn", "role", "text")
+    bear_loss = F.transform("members.role", lambda role: role.isin(*loss_roles).eqNullSafe(True))
+    parts = in_parts(turns, "conv_id", limits.tokens)
+    return flat_mapped(
+        parts.select("conv_id", "part", "members.text", bear_loss.alias("bear_loss")),
+        partial(_conversation_pieces, vocabulary, limits, end_id),
+        "conv_id long, part long, start long, length long, loss_tokens long, ids binary, "
+        "loss_mask binary",
+    )
+
+
 def assemble(placed: DataFrame, limits: Limits = Limits(), pad_id: int = 0) -> DataFrame:
-    """Per ``sequence_id``: the ``ids`` of its pieces, padded, and their ``segment_lengths``."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
-    ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
-    padding = F.lit(pad_id.to_bytes(4, "little"))
-    padded = F.call_function("rpad", ids, F.lit(4 * limits.tokens), padding)
+    """Per ``sequence_id``: its pieces' ``ids`` and ``loss_mask``, padded, and ``segment_lengths``.
+
+    The mask has a byte per id, and is 0 for padding. Pieces without a mask bear loss throughout.
+    """
+    if "loss_mask" not in placed.columns:
+        placed = placed.withColumn("loss_mask", F.expr("rpad(X'', int(length), X'01')"))
+    pieces = F.sort_array(F.collect_list(F.struct("offset", "length", "ids", "loss_mask")))
+
+    def padded(name: str, padding: bytes) -> Column:
+        joined = F.aggregate(f"pieces.{name}", F.lit(b""), lambda head, tail: F.concat(head, tail))
+        size = F.lit(len(padding) * limits.tokens)
+        return F.call_function("rpad", joined, size, F.lit(padding)).alias(name)
+
     return (
         placed.where(F.isnotnull("sequence_id"))
         .groupBy("sequence_id")
         .agg(pieces.alias("pieces"))
-        .select("sequence_id", padded.alias("ids"), F.col("pieces.length").alias("segment_lengths"))
+        .select(
+            "sequence_id",
+            padded("ids", pad_id.to_bytes(4, "little")),
+            padded("loss_mask", b"\0"),
+            F.col("pieces.length").alias("segment_lengths"),
+        )
     )
 
 
@@ -153,6 +197,46 @@ def _pieces(
     }
 
 
+def _conversation_pieces(
+    vocabulary: Vocabulary,
+    limits: Limits,
+    end_id: int,
+    conv_ids: pa.Array,
+    parts: pa.Array,
+    texts: pa.Array,
+    bear_loss: pa.Array,
+) -> Columns:
+    encoded = vocabulary.encoder().encode(texts.flatten())
+    ids = np.insert(encoded.ids, encoded.id_bounds[1:], end_id).astype("<u4")
+    turn_bounds = bounds_of(np.diff(encoded.id_bounds) + 1)
+    part_bounds = turn_bounds[bounds_of(texts.value_lengths().to_numpy())]
+    mask = np.repeat(bear_loss.flatten().to_numpy(False), np.diff(turn_bounds))
+    loss_before = bounds_of(mask)
+    cuts = np.array([0, *_piece_ends(limits, part_bounds, turn_bounds, loss_before)])
+    rows = np.searchsorted(part_bounds, cuts[:-1], "right") - 1
+    return {
+        "conv_id": conv_ids.take(rows),
+        "part": parts.take(rows),
+        "start": cuts[:-1] - part_bounds[rows],
+        "length": np.diff(cuts),
+        "loss_tokens": np.diff(loss_before[cuts]),
+        "ids": strings_at(ids.view(np.uint8), 4 * cuts).view(pa.binary()),
+        "loss_mask": strings_at(mask.view(np.uint8), cuts).view(pa.binary()),
+    }
+
+
+def _piece_ends(
+    limits: Limits, part_bounds: np.ndarray, turn_bounds: np.ndarray, loss_before: np.ndarray
+) -> Iterator[int]:
+    for start, end in pairwise(part_bounds):
+        while start < end:
+            loss_end = loss_before.searchsorted(loss_before[start] + limits.loss_tokens, "right")
+            furthest = min(end, start + limits.tokens, loss_end - 1)
+            turn_end = turn_bounds[turn_bounds.searchsorted(furthest, "right") - 1]
+            start = turn_end if turn_end > start else furthest
+            yield start
+
+
 def _pack_pool(limits: Limits, pool: pa.Table) -> pa.Table:
     pool = pool.sort_by("number")
     lengths = pool["length"].to_numpy()

@@ -1,13 +1,21 @@
 """Packed sequences keep every limit, and give back every document's ids."""
 
 import zlib
+from collections import defaultdict
 from itertools import accumulate, groupby
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from fareweather.llm import queries
-from fareweather.llm.packing import Limits, assemble, cut_documents, measure_conversations, pack
+from fareweather.llm.packing import (
+    Limits,
+    assemble,
+    cut_conversations,
+    cut_documents,
+    measure_conversations,
+    pack,
+)
 from fareweather.llm.vocabularies import Vocabulary
 from fareweather.session import materialize
 from tests.llm.corpora import HARD_TEXTS, awkward, documents, prose
@@ -48,6 +56,7 @@ def test_assembled_sequences_give_back_the_documents(spark, plain_tokenizer):
     for row in assembled:
         used = sum(row.segment_lengths)
         assert sequences[row.sequence_id][used:] == [7] * (64 - used)
+        assert list(row.loss_mask) == [1] * used + [0] * (64 - used)
     restored = [[] for _ in texts]
     for piece in sorted(placed.collect()):
         restored[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length]
@@ -74,6 +83,40 @@ def test_conversations_keep_all_three_limits(spark, corpus):
         assert 0 < sum(piece.loss_tokens for piece in pieces) <= limits.loss_tokens
 
 
+def test_sequences_give_back_every_conversation_with_its_loss_mask(
+    spark, either_join, plain_tokenizer
+):
+    # These chat turns are made up for the test.
+    rows = [
+        (None, 0, "assistant", "nobody's"),
+        *[(1, None, None, None), (1, 0, "user", "hello"), *[(1, 1, "assistant", "")] * 2],
+        *[(2, 0, "user", prose(1, 90)), (2, 1, "assistant", prose(2, 90))],
+        *((3, n, ("user", "assistant")[n % 2], "yes " * (n % 5)) for n in range(300)),
+    ]
+    turns = spark.createDataFrame(rows[::-1], "conv_id long, turn int, role string, text string")
+    turns = turns.withColumns(dict.fromkeys(["part", "members", "row"], F.lit("mine")))
+    limits, vocabulary = Limits(64, 4, 24), Vocabulary.load(spark, NAME)
+    placed = materialize(pack(cut_conversations(turns, vocabulary, limits), limits), "placed")
+
+    sequences = {}
+    for row in assemble(placed, limits).collect():
+        assert sum(row.loss_mask) == sum(row.loss_mask[: sum(row.segment_lengths)]) <= 24
+        sequences[row.sequence_id] = [*zip(np.frombuffer(row.ids, "<u4"), row.loss_mask)]
+    pieces = placed.orderBy("part", "start").collect()
+    sequences_of(pieces, limits)
+    expected, restored = defaultdict(list), defaultdict(list)
+    for conv_id, _, role, text in rows:
+        ids = [*plain_tokenizer(NAME)(text or ""), 2]
+        expected[conv_id] += [(token, role == "assistant") for token in ids]
+    for piece in pieces:
+        restored[piece.conv_id] += sequences[piece.sequence_id][piece.offset :][: piece.length]
+        assert piece.conv_id == 2 or restored[piece.conv_id][-1][0] == 2
+    assert restored == expected
+    assert sum(piece.conv_id == 1 for piece in pieces) == 1
+    assert {piece.part for piece in pieces if piece.conv_id == 3} == set(range(5))
+    assert cut_conversations(turns.limit(0), vocabulary).collect() == []
+
+
 def test_pools_follow_the_shards_and_ignore_the_partitions(spark):
     examples = spark.range(40, numPartitions=20).selectExpr("*", "1 AS length", "1 AS loss_tokens")
     placed = pack(examples, shard=F.expr("-(id div 10)"), pool_size=10).collect()
