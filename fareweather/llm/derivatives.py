@@ -12,6 +12,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from contextlib import suppress
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,14 +37,13 @@ _CHARSET = re.compile(rb"""(?i)charset\s*=\s*["']?([\w.:-]+)""")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9A-Fa-f]{1,15})[^\n]*\n")
 # HTML must declare its encoding within this many bytes.
 _DECLARATION_BYTES = 1024
-_LARGEST_UNPACKED_BYTES = 256 << 20
 
 
 class _Unreadable(ValueError):
     """The payload cannot be turned into text; the message names the fault."""
 
 
-def derive(records: DataFrame) -> DataFrame:
+def derive(records: DataFrame, max_unpacked_bytes: int = 256 << 20) -> DataFrame:
     """For each response in the binary column ``record``: a metadata and a conversion record.
 
     Per derived record: ``record_type``, ``record_id``, ``refers_to``, ``target_uri``,
@@ -53,20 +53,20 @@ def derive(records: DataFrame) -> DataFrame:
     outcome of checking its digests, and a page's title and links. The conversion record holds
     the text in UTF-8, which may be empty. A response without text gets the metadata record alone,
     with one of these faults: "truncated", "not_http", "digest_mismatch", "not_text",
-    "bad_encoding", or "too_large" for a payload that unpacks to over 256 MB. So does a null or
-    malformed record, as "not_warc". Other types of record give nothing. Repeated rows give equal
-    records with equal ids, and no rows give no rows. Nothing is shuffled.
+    "bad_encoding", or "too_large" for a compressed payload of over ``max_unpacked_bytes``. So does
+    a null or malformed record, as "not_warc". Other types of record give nothing. Repeated rows
+    give equal records with equal ids, and no rows give no rows. Nothing is shuffled.
     """
     schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
-    return flat_mapped(records.select("record"), _derive_all, schema)
+    return flat_mapped(records.select("record"), partial(_derive_all, max_unpacked_bytes), schema)
 
 
-def _derive_all(records: pa.Array) -> Columns:
-    rows = [row for record in records.to_pylist() for row in _derive_one(record or b"")]
+def _derive_all(max_bytes: int, records: pa.Array) -> Columns:
+    rows = [row for record in records.to_pylist() for row in _derive_one(record or b"", max_bytes)]
     return {name: [row[place] for row in rows] for place, name in enumerate(_COLUMNS)}
 
 
-def _derive_one(content: bytes) -> Iterator[tuple]:
+def _derive_one(content: bytes, max_bytes: int) -> Iterator[tuple]:
     source, fault = warc.parse_record(content)
     if fault != "not_warc" and source.get("WARC-Type") != "response":
         return
@@ -78,7 +78,7 @@ def _derive_one(content: bytes) -> Iterator[tuple]:
     page = None
     try:
         if not fault:
-            page = _read(response, is_intact=False not in checks.values())
+            page = _read(response, max_bytes, is_intact=False not in checks.values())
     except _Unreadable as error:
         fault = str(error)
 
@@ -121,7 +121,7 @@ def _payload_matches(stated: str | None, response: Message) -> bool | None:
     return warc.digest_matches(stated, _unchunked(response)) if matches is False else matches
 
 
-def _read(response: Message, is_intact: bool) -> Page:
+def _read(response: Message, max_bytes: int, is_intact: bool) -> Page:
     if not response.first_line.startswith("HTTP/"):
         raise _Unreadable("not_http")
     if not is_intact:
@@ -129,7 +129,8 @@ def _read(response: Message, is_intact: bool) -> Page:
     content_type = (response.get("Content-Type") or _HTML_TYPES[0]).lower()
     if not content_type.startswith((*_HTML_TYPES, "text/")):
         raise _Unreadable("not_text")
-    payload = _unpacked(_unchunked(response), (response.get("Content-Encoding") or "").lower())
+    encoding = (response.get("Content-Encoding") or "").lower()
+    payload = _unpacked(_unchunked(response), encoding, max_bytes)
     text = _decoded(payload, content_type)
     return read_page(text) if content_type.startswith(_HTML_TYPES) else Page(text, None, [])
 
@@ -147,7 +148,7 @@ def _unchunked(response: Message) -> bytes:
     return response.body
 
 
-def _unpacked(payload: bytes, encoding: str) -> bytes:
+def _unpacked(payload: bytes, encoding: str, max_bytes: int) -> bytes:
     if encoding in ("", "identity") or not payload:
         return payload
     if encoding in ("gzip", "x-gzip", "deflate"):
@@ -155,13 +156,13 @@ def _unpacked(payload: bytes, encoding: str) -> bytes:
         for window in zlib.MAX_WBITS | 32, -zlib.MAX_WBITS:
             stream = zlib.decompressobj(window)
             try:
-                unpacked = stream.decompress(payload, _LARGEST_UNPACKED_BYTES)
+                unpacked = stream.decompress(payload, max_bytes + 1)
             except zlib.error:
                 continue
+            if len(unpacked) > max_bytes:
+                raise _Unreadable("too_large")
             if stream.eof:
                 return unpacked
-            if stream.unconsumed_tail:
-                raise _Unreadable("too_large")
     raise _Unreadable("bad_encoding")
 
 

@@ -100,14 +100,30 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """One binary ``record`` for each record in the plain or gzipped archives at ``path``.
 
     Files are streamed, and plain ones are split between tasks. A record whose block itself holds
-    records is put together again by its stated length. If such a record lies across a split, it
-    arrives in parts, the first of them truncated; gzipped files are never split.
+    records is put together again by its stated length. A task cannot tell whether its split begins
+    inside such a record, so a first scan of the plain files finds those that have one. Each of them
+    is streamed from its start by one task, as gzipped files are.
     """
-    parts = spark.read.text(path, lineSep=_BETWEEN_RECORDS.decode()).select(
-        F.col("value").cast("binary"),
-        F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+    parts = spark.read.text(path, lineSep=_BETWEEN_RECORDS.decode()).select("value", "_metadata.*")
+    file, is_split = F.col("file_path"), F.col("file_block_length") < F.col("file_size")
+    nesting = parts.where(~file.endswith(".gz") & is_split & _is_unfinished(F.col("value")))
+    names = [name for (name,) in nesting.select(file).distinct().collect()]
+
+    def records(chosen: DataFrame, start: Column) -> DataFrame:
+        split = F.struct(file, start.alias("file_block_start")).alias("split")
+        chosen = chosen.select(F.col("value").cast("binary"), split)
+        return mapped_by_task(chosen, _reassembled, "record binary")
+
+    by_split = records(parts.where(~file.isin(names)), F.col("file_block_start"))
+    if not names:
+        return by_split
+    in_order = (
+        parts.where(file.isin(names))
+        .withColumn("arrival", F.monotonically_increasing_id())
+        .repartition(len(names), file)
+        .sortWithinPartitions(file, "file_block_start", "arrival")
     )
-    return mapped_by_task(parts, _reassembled, "record binary")
+    return by_split.union(records(in_order, F.lit(0)))
 
 
 def write_archives(records: DataFrame, path: str, compression: str = "gzip") -> None:
@@ -119,6 +135,13 @@ def write_archives(records: DataFrame, path: str, compression: str = "gzip") ->
     lines.write.text(path, compression=compression, lineSep=_BLANK_LINE.decode())
 
 
+def _is_unfinished(part: Column) -> Column:
+    """Whether a part states a longer block than it has."""
+    head = F.substring_index(part, _BLANK_LINE.decode(), 1)
+    stated = F.regexp_extract(head, r"(?i)\nContent-Length:[ \t]*(\d+)", 1).try_cast("long")
+    return stated > F.octet_length(part) - F.octet_length(head) - len(_BLANK_LINE)
+
+
 def _block_span(content: bytes) -> tuple[int, int] | None:
     head_end = content.startswith(_VERSION_START) and _HEAD_END.search(content)
     length = head_end and _LENGTH.search(content, 0, head_end.end())
@@ -137,7 +160,8 @@ def _reassembled(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
             records += _closed(parts, missing)
             opens_file = split != last_split and not split["file_block_start"]
             parts, last_split = [part if opens_file else _VERSION_START + part], split
-            span = _block_span(parts[0])
+            # If the block begins with a record, the separator took the header's blank line.
+            span = _block_span(parts[0]) or _block_span(parts[0] + _BLANK_LINE)
             missing = span[1] - len(parts[0]) if span else 0
         yield {"record": records}
     yield {"record": _closed(parts, missing)}

@@ -116,6 +116,24 @@ def test_plain_archives_are_split_and_gzip_members_are_joined(spark, tmp_path):
     assert sorted(bytes(row.record) for row in read) == sorted(records * 2)
 
 
+def test_a_record_of_records_stays_whole_across_splits(spark, tmp_path):
+    plain = [response(bytes(range(256)), number=n) for n in range(40)]
+    nested = response(b"".join(plain))
+    bare = warc.format_record([("WARC-Type", "resource")], b"".join(plain))
+    files = {"a b.warc": [*plain, nested, *plain], "c.warc": [bare, nested], "d.warc": plain}
+    for name, records in files.items():
+        (tmp_path / name).write_bytes(b"".join(records))
+    with settings_changed(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        read = warc.read_archives(spark, str(tmp_path)).collect()
+    assert sorted(bytes(row.record) for row in read) == sorted(sum(files.values(), []))
+
+
+def test_the_bound_on_unpacked_payloads_is_the_callers(spark):
+    sources = table(spark, [response(gzip.compress(b"a" * 5000), "Content-Encoding: gzip")])
+    for bound, faults in (4999, ["too_large"]), (5000, [None, None]):
+        assert [row.fault for row in derive(sources, max_unpacked_bytes=bound).collect()] == faults
+
+
 def test_a_value_cannot_add_a_field():
     record = warc.format_record([("WARC-Target-URI", "a\r\nWARC-Type: forged")], b"")
     assert "WARC-Type" not in taken_apart(record)[0]
