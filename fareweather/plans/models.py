@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +23,8 @@ from fareweather.operators import marts, weather
 from fareweather.operators.sampling import HeadSample, head_sample
 from fareweather.plans.trip_loads import reload_files
 from fareweather.plans.weather_loads import backfill_dimension
-from fareweather.session import WRITE_SETTINGS, settings_changed
-from fareweather.sources import editions, inputs
+from fareweather.session import side_by_side
+from fareweather.sources import inputs
 from fareweather.sources.tables import (
     DIM_WEATHER,
     FACT_COLUMNS,
@@ -89,10 +88,11 @@ def run_models(
     staged_trips = build(STAGED_TRIPS_VIEW, lambda: stage_trips(warehouse, sample))
     staged_weather = build(STAGED_WEATHER_VIEW, lambda: stage_weather(warehouse))
     enriched = build(TRIP_ENRICHED.name, enrich, staged_trips, staged_weather)
-    # The marts are built side by side. Their write settings stay in force until both are done.
-    with settings_changed(warehouse.spark, WRITE_SETTINGS), ThreadPoolExecutor() as pool:
-        pool.submit(build, HOURLY_SUMMARY.name, summarise, enriched)
-        build(HIGH_VALUE_CUSTOMERS.name, segment, enriched)
+    side_by_side(
+        warehouse.spark,
+        lambda: build(HIGH_VALUE_CUSTOMERS.name, segment, enriched),
+        lambda: build(HOURLY_SUMMARY.name, summarise, enriched),
+    )
     if failed:
         names = (sorted(found, key=RELATIONS.index) for found in (failed, skipped))
         raise ModelRunError(*names) from next(iter(failed.values()))
@@ -184,7 +184,7 @@ def warehouse_full_refresh(
     """
     warehouse = Warehouse(spark, output)
     payment_types = inputs.read_payment_types(spark, data_dir)
-    reload_files(warehouse, editions.landed(warehouse, data_dir), payment_types)
+    reload_files(warehouse, data_dir, payment_types)
     backfill_dimension(warehouse, datasets.fetched_documents(spark, data_dir))
     run_models(warehouse, warehouse.read(FACT_TRIPS), warehouse.read(DIM_WEATHER), sample=None)
     return relation_counts(spark)

@@ -14,9 +14,10 @@ from fareweather.functions.trips import is_valid, measures
 from fareweather.operators import sampling
 from fareweather.operators.copies import with_stable_id
 from fareweather.operators.trips import fact_rows, with_payment_name
+from fareweather.session import side_by_side
 from fareweather.sources import editions, inputs
 from fareweather.sources.editions import Delivery
-from fareweather.sources.inputs import MonthlyFiles
+from fareweather.sources.inputs import MonthlyFiles, TripParts
 from fareweather.sources.tables import (
     FACT_COLUMNS,
     FACT_TRIPS,
@@ -72,9 +73,22 @@ def load_fact_table(
     return report
 
 
-def reload_files(warehouse: Warehouse, delivery: Delivery, payment_types: DataFrame) -> None:
-    """:func:`load_fact_table` from whole monthly files, with a ledger that later loads go by."""
-    load_fact_table(warehouse, delivery.records(), payment_types)
+def reload_files(
+    warehouse: Warehouse, data_dir: str, payment_types: DataFrame, files: MonthlyFiles | None = None
+) -> None:
+    """:func:`load_fact_table` from whole monthly files, with a ledger that later loads go by.
+
+    Every file is loaded whatever its edition, so the write does not wait for the inventory. Both
+    work from one listing, and a part that lands meanwhile is left to the next load.
+    """
+    feed = TripParts(warehouse.spark, data_dir, inputs.TRIPS)
+    stamps = feed.listing(files)
+    records = files.among(feed.read(stamps)) if files else feed.read(stamps)
+    _, delivery = side_by_side(
+        warehouse.spark,
+        lambda: load_fact_table(warehouse, records, payment_types),
+        lambda: editions.take_stock(warehouse, feed, stamps, files),
+    )
     entries = _ledger_entries(warehouse.read(FACT_TRIPS), delivery, run=1)
     warehouse.replace_entries(TRIP_FILE_LEDGER, entries)
 
@@ -136,7 +150,7 @@ def trip_batch_load(
     warehouse = Warehouse(spark, output)
     payment_types = inputs.read_payment_types(spark, data_dir)
     if fraction == 1:
-        reload_files(warehouse, editions.landed(warehouse, data_dir, files=files), payment_types)
+        reload_files(warehouse, data_dir, payment_types, files)
     else:
         records = inputs.read_trips(spark, data_dir, files, with_origin=True)
         load_fact_table(warehouse, records, payment_types, fraction, seed)

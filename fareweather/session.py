@@ -5,9 +5,11 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache, partial
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +42,8 @@ DEFAULT_SETTINGS = {
 # The tables that ``materialize`` has written inside the innermost ``passing_tables`` block.
 _passing: ContextVar[list[Folder]] = ContextVar("passing_tables")
 
+_First, _Second = TypeVar("_First"), TypeVar("_Second")
+
 
 def build_session(
     app_name: str = "fareweather",
@@ -86,6 +90,19 @@ def settings_changed(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(name, value)
 
 
+def side_by_side(
+    spark: SparkSession, first: Callable[[], _First], second: Callable[[], _Second]
+) -> tuple[_First, _Second]:
+    """Run two independent steps at once, so that each uses the cores that the other leaves idle.
+
+    Both have ended before an error of either is raised. The write settings are in force for the
+    whole time, since the step that ends first would otherwise take them from the other.
+    """
+    with settings_changed(spark, WRITE_SETTINGS), ThreadPoolExecutor(1) as pool:
+        later = pool.submit(second)
+        return first(), later.result()
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size for ``rows``; no job runs.
 

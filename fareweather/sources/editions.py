@@ -79,7 +79,13 @@ def landed(
 ) -> Delivery:
     """All monthly files of a feed, or the chosen ones, after bringing the inventory up to date."""
     feed = TripParts(warehouse.spark, data_dir, name)
-    stamps = feed.listing(files)
+    return take_stock(warehouse, feed, feed.listing(files), files)
+
+
+def take_stock(
+    warehouse: Warehouse, feed: TripParts, stamps: Mapping[str, str], files: MonthlyFiles | None
+) -> Delivery:
+    """:func:`landed` for just the parts of one listing, whatever has landed since."""
     known = warehouse.entries(LANDED_PARTS)
     current = [row.asDict() for row in known if stamps.get(row.part) == row.stamp]
     if unknown := stamps.keys() - {entry["part"] for entry in current}:
@@ -93,7 +99,7 @@ def landed(
     for entry in current:
         if entry.get("rows") and (not files or entry["source_file"].endswith(files.endings)):
             by_file[entry["source_file"]].append(entry)
-    return Delivery(feed, {file: _edition(name, by_file[file]) for file in sorted(by_file)})
+    return Delivery(feed, {file: _edition(feed.name, by_file[file]) for file in sorted(by_file)})
 
 
 def _inventory(feed: TripParts, parts: Collection[str]) -> list[dict]:

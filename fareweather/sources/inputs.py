@@ -69,22 +69,27 @@ class MonthlyFiles:
     def endings(self) -> tuple[str, ...]:
         return tuple(f"{self.year:04d}-{month:02d}.parquet" for month in self.months)
 
+    def among(self, records: DataFrame) -> DataFrame:
+        """The records whose ``source_file`` is one of these."""
+        chosen = [F.col("source_file").endswith(ending) for ending in self.endings]
+        return records.where(reduce(operator.or_, chosen))
+
 
 class TripParts:
     """The Parquet files of one trip feed by URI, for jobs that read only some of them."""
 
     def __init__(self, spark: SparkSession, data_dir: str, name: str) -> None:
-        self._spark, self._folder, self._name = spark, Folder(spark, data_dir), name
+        self._spark, self._folder, self.name = spark, Folder(spark, data_dir), name
         self.landing_folder = name if self._folder.exists(name) else None
         self._layouts: dict[str, str] = {}
 
     def listing(self, files: MonthlyFiles | None = None) -> dict[str, str]:
         """Each part with its size and time of change. There need not be any re-published files."""
         if self.landing_folder:
-            roots = _monthly_names(self._folder, self._name, files)
+            roots = _monthly_names(self._folder, self.name, files)
         else:
-            packed = f"{self._name}.parquet"
-            roots = [packed] if self._name == TRIPS or self._folder.exists(packed) else []
+            packed = f"{self.name}.parquet"
+            roots = [packed] if self.name == TRIPS or self._folder.exists(packed) else []
         if not roots:
             return {}
         reader = self._spark.read.format("binaryFile").option("recursiveFileLookup", True)
@@ -103,7 +108,7 @@ class TripParts:
         """:func:`read_trips` of these parts, with the ``part`` of each record."""
         reader = self._spark.read
         if any("/source_file=" in part for part in parts):
-            reader = reader.option("basePath", self._folder.path(f"{self._name}.parquet"))
+            reader = reader.option("basePath", self._folder.path(f"{self.name}.parquet"))
         scans = _scan_by_layout(reader, self.landing_folder, self.layouts(parts))
         part = F.col("_metadata.file_path").alias("part")
         return reduce(DataFrame.union, (_named(scan).select("*", part) for scan in scans))
@@ -127,10 +132,7 @@ def read_trips(
         scans = _scan_by_layout(spark.read, name, _layouts_of(spark, paths))
         return reduce(DataFrame.union, (_named(scan, with_origin) for scan in scans))
     trips = spark.read.schema(schemas.TRIP_TABLE).parquet(folder.path(f"{name}.parquet"))
-    if files:
-        chosen = [F.col("source_file").endswith(ending) for ending in files.endings]
-        trips = trips.where(reduce(operator.or_, chosen))
-    return _named(trips, with_origin)
+    return _named(files.among(trips) if files else trips, with_origin)
 
 
 def read_reissues(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -223,6 +223,31 @@ def test_a_month_that_arrives_in_parts_ends_up_whole(spark, inputs, output):
     assert column_of(summary, "num_trips") == [8]
 
 
+def test_a_part_that_lands_during_a_full_load_is_left_to_the_next(
+    spark, inputs, output, monkeypatch
+):
+    data, listing = inputs(trips=[trip()]), TripParts.listing
+
+    def overtaken(*arguments):
+        found = listing(*arguments)
+        deliver(data, trips=[trip()] * 2)
+        return found
+
+    with monkeypatch.context() as patched:
+        patched.setattr(TripParts, "listing", overtaken)
+        assert plans.trip_batch_load(spark, data, output=output).count() == 1
+    assert column_of(plans.trip_incremental_load(spark, data, output=output), "rows_loaded") == [3]
+
+
+def test_a_full_load_that_stops_at_its_inventory_doubles_nothing(spark, inputs, warehouse, output):
+    data = inputs(trips=[trip(), trip(source_file=LATER_FILE)])
+    with stopped(tables.LANDED_PARTS):
+        plans.trip_batch_load(spark, data, output=output)
+    ledger = plans.trip_incremental_load(spark, data, output=output)
+    assert column_of(ledger, "rows_loaded") == [1, 1]
+    assert warehouse.read(tables.FACT_TRIPS).count() == 2
+
+
 def test_runs_with_nothing_new_open_no_trip_file_and_write_nothing(spark, odd, output, monkeypatch):
     plans.trip_batch_load(spark, odd, output=output)
     loaded = stored_files(output)
