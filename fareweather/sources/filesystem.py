@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+_RENAMES_AT_ONCE = 32
+
 
 class Folder:
     """A folder on any storage that Spark can reach. Names are relative to it."""
@@ -52,6 +55,17 @@ class Folder:
         if self.exists(name) or not self._storage.rename(draft, self._resolve(name)):
             raise FileExistsError(self.path(name))
 
+    def change_endings(self, old: str, new: str) -> None:
+        """Rename the files that Spark has just written here, several at a time."""
+
+        def rename(name: str) -> None:
+            target = name.removesuffix(old) + new
+            if not self._storage.rename(self._resolve(name), self._resolve(target)):
+                raise OSError(f"{self.path(name)} could not be renamed to {target}")
+
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(rename, (name for name in self.names_in("") if name.endswith(old))))
+
     def remove(self) -> None:
         """Delete the folder. This is only for one that the running job has created itself."""
         self._storage.delete(self._hadoop_path(self.location), True)
