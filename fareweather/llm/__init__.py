@@ -3,6 +3,7 @@
 Rules that all of them share:
 
 - A null text is an empty text, and every text is processed whole, however long.
+- Bytes of a text that are not UTF-8 are read as the replacement character, U+FFFD.
 - An operator reads only the columns that it names, so other columns may have any name. Those
   that filter or reorder documents hand all columns back as they came.
 - Nothing is drawn at random: hashes and seeds decide, so a retried task decides alike.

@@ -31,7 +31,7 @@ from fareweather.functions.numbers import clamp, total
 from fareweather.llm.frames import join_stored, whole_row
 from fareweather.llm.lexicon import STEM_MARK, Lexicon
 from fareweather.llm.tasks import Columns, computed, flat_mapped
-from fareweather.llm.words import Words, combined, run_bounds
+from fareweather.llm.words import Words, combined, filled, run_bounds
 from fareweather.session import materialize, passing_tables
 
 THRESHOLD = 0.5
@@ -218,7 +218,7 @@ def _score(model: Model) -> Column:
 
 def _plain_words(texts: pa.Array) -> tuple[Words, pa.Array]:
     """The words, and each distinct one in lower case without marks around it."""
-    texts = pc.replace_substring_regex(texts, "[“”„«»]", '"')
+    texts = pc.replace_substring_regex(filled(texts), "[“”„«»]", '"')
     words = Words.of(pc.replace_substring_regex(texts, _OTHER_PUNCTUATION, " "), _SEPARATORS)
     return words, pc.utf8_lower(pc.ascii_trim(words.distinct, _MASKS))
 

@@ -87,8 +87,15 @@ class Words:
 
 
 def filled(texts: pa.Array) -> pa.Array:
-    """The texts, with empty ones for nulls."""
-    return texts.cast(pa.string()).fill_null("")
+    """The texts, with empty ones for nulls, and U+FFFD for bytes that are not UTF-8."""
+    texts = texts.cast(pa.string()).fill_null("")
+    try:
+        # Neither Parquet nor Spark checks the bytes of a string.
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        contents = texts.cast(pa.binary()).to_pylist()
+        return pa.array([content.decode(errors="replace") for content in contents], pa.string())
+    return texts
 
 
 def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
