@@ -13,13 +13,15 @@ import os
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import batched
+from functools import cache
+from itertools import batched, chain, cycle
 from pathlib import Path
 from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 import sentencepiece
 import tiktoken
 import tokenizers
@@ -37,6 +39,11 @@ SAFE_CUT = re.compile(r"(?<=[^\s\u2581\u180e])(?=[ \n])|(?<=[a-z])(?=[,.])")
 
 # How byte-level BPE vocabularies split a text before they merge; rank files do not store it.
 _RANK_FILE_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# tiktoken overflows its stack when that pattern meets a million blanks. So long runs, as the
+# pattern would end them, are cut out beforehand and merged without it.
+_LONG_BLANK_CHARS = 1000
+_LONG_BLANK = regex.compile(rf"(?<!\s)(\s{{{_LONG_BLANK_CHARS},}})(?!\S)")
+_NO_SPLIT = r"(?s).+"
 
 _PROBE = " It's  one of the 1234 naïve tests.\n\n  Of the  END:\n東京 ▁ x \n"
 _REMEMBERED_BYTES = 64 << 20
@@ -144,8 +151,9 @@ class Encoder:
         places[missing] = len(self._known) + np.arange(len(missing))
         new = distinct.take(missing)
         new_ids = map(self.encode_parts, map(list, batched(new.to_numpy(False), _PARTS_PER_CALL)))
-        self._known = pa.concat_arrays([self._known, new])
+        # The ids come first: if encoding fails, no pre-token is remembered without its ids.
         self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        self._known = pa.concat_arrays([self._known, new])
         return self._known_ids.take(places)
 
 
@@ -188,12 +196,22 @@ def _read_json(content: bytes) -> Encoder:
 def _read_ranks(content: bytes) -> Encoder:
     lines = map(bytes.split, content.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    tokenizer = tiktoken.Encoding(
-        "ranks", pat_str=_RANK_FILE_SPLIT, mergeable_ranks=ranks, special_tokens={}
-    )
+
+    @cache
+    def splitting_by(pattern: str) -> tiktoken.Encoding:
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+    tokenizer = splitting_by(_RANK_FILE_SPLIT)
+
+    def encode_long(part: str) -> list[int]:
+        stretches = zip(cycle([_RANK_FILE_SPLIT, _NO_SPLIT]), _LONG_BLANK.split(part))
+        ids = (splitting_by(pattern).encode_ordinary(stretch) for pattern, stretch in stretches)
+        return list(chain.from_iterable(ids))
 
     def encode(parts: list[str]) -> pa.ListArray:
-        return pa.array(map(tokenizer.encode_ordinary, parts), _ID_LISTS)
+        all_short = max(map(len, parts), default=0) < _LONG_BLANK_CHARS
+        encode_one = tokenizer.encode_ordinary if all_short else encode_long
+        return pa.array(map(encode_one, parts), _ID_LISTS)
 
     fallback_ids = _fallback_ids(tokenizer.decode, len(ranks))
     return Encoder(encode, fallback_ids).checked(tokenizer.encode_ordinary(_PROBE))

@@ -2,6 +2,7 @@
 
 import os
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -32,6 +33,29 @@ def test_encoder_gives_the_ids_of_whole_texts(spark, plain_tokenizer, monkeypatc
             assert encoded.ids[start:end].tolist() == plain_tokenizer(name)(text or ""), repr(text)
 
 
+def test_runs_of_white_space_of_any_length_are_encoded(spark, plain_tokenizer):
+    encoder, plain = Vocabulary.load(spark, FILES[2]).encoder(), plain_tokenizer(FILES[2])
+    runs = [blank * 3001 for blank in (" ", "\n", "\r\n", "\n\n ", "\xa0", "\x1c", "\n\x85\n")]
+    for run, ending in product(runs, ["", "word", " word", "'s", "\x1f", "." + "\n" * 2000]):
+        text = f"start{run}{ending}"
+        assert encoder.encode(pa.array([text])).ids.tolist() == plain(text)
+    # The tokenizer by itself fails on a run this long.
+    ids = encoder.encode(pa.array(["a" + "\n" * 1_200_001 + "b"])).ids.tolist()
+    assert ids == plain("a") + plain("\n\n") * 600_000 + plain("\nb")
+
+
+def test_an_encoder_stays_right_after_a_failed_call():
+    def lengths(parts: list[str]) -> pa.Array:
+        if "refused" in parts:
+            raise MemoryError
+        return pa.array([[len(part)] for part in parts], pa.list_(pa.int32()))
+
+    encoder = vocabularies.Encoder(lengths, [])
+    with pytest.raises(MemoryError):
+        encoder.encode(pa.array(["refused"]))
+    assert encoder.encode(pa.array(["a bc"])).ids.tolist() == [1, 3]
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_counts_follow_random_edits_over_two_sessions(spark, plain_tokenizer, name):
     vocabulary, pick = Vocabulary.load(spark, name), random.Random(2)
