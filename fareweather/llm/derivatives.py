@@ -37,6 +37,16 @@ _CHARSET = re.compile(rb"""(?i)charset\s*=\s*["']?([\w.:-]+)""")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9A-Fa-f]{1,15})[^\n]*\n")
 # HTML must declare its encoding within this many bytes.
 _DECLARATION_BYTES = 1024
+# Encodings that browsers read as a wider one, by their names in Python.
+_WIDER_ENCODINGS = {
+    "ascii": "cp1252",
+    "iso8859-1": "cp1252",
+    "iso8859-9": "cp1254",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "shift_jis": "cp932",
+    "euc_kr": "cp949",
+}
 
 
 class _Unreadable(ValueError):
@@ -170,8 +180,14 @@ def _decoded(payload: bytes, content_type: str) -> str:
     """By the byte-order mark, the HTTP field or the page's own declaration; else as UTF-8."""
     if payload.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
         return payload.decode("utf-16", "replace")
-    declared = _CHARSET.search(content_type.encode() + b";" + payload[:_DECLARATION_BYTES])
-    if declared and not payload.startswith(codecs.BOM_UTF8):
+    if payload.startswith(codecs.BOM_UTF8):
+        return payload.decode("utf-8-sig", "replace")
+    in_field = _CHARSET.search(content_type.encode())
+    in_page = _CHARSET.search(payload, 0, _DECLARATION_BYTES)
+    for declared in filter(None, (in_field, in_page)):
         with suppress(LookupError, UnicodeError):
-            return payload.decode(declared[1].decode(), "replace")
-    return payload.decode("utf-8-sig", "replace")
+            name = codecs.lookup(declared[1].decode()).name
+            # A page that spells its declaration in ASCII is not in UTF-16, whatever it says.
+            if declared is in_field or declared[0].decode(name) == declared[0].decode():
+                return payload.decode(_WIDER_ENCODINGS.get(name, name), "replace")
+    return payload.decode(errors="replace")

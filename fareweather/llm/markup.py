@@ -24,6 +24,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _TARGET = re.compile(r"""(?i)\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""")
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(frozen=True)
@@ -44,11 +45,16 @@ def read_page(markup: str) -> Page:
         if tag == "title" and title is None:
             title = _plain(text)
         if tag == "a" and (target := _TARGET.search(attributes)):
-            links.append(html.unescape(target[target.lastindex]))
+            links.append(_unescaped(target[target.lastindex]))
         blocks[-1].append(text)
     lines = map(_plain, filter(None, map("".join, blocks)))
     return Page("\n".join(filter(None, lines)), title, links)
 
 
 def _plain(text: str) -> str:
-    return " ".join(html.unescape(text).split())
+    return " ".join(_unescaped(text).split())
+
+
+def _unescaped(text: str) -> str:
+    """Python refuses to read numbers of thousands of digits; eight are beyond any code point."""
+    return html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text) if "&#" in text else text)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import uuid
@@ -11,14 +12,17 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareweather.llm.tasks import Columns, mapped_by_task
+from fareweather.llm.tasks import Columns, flat_mapped, mapped_by_task
+from fareweather.sources.filesystem import Folder
 
 _BLANK_LINE = b"\r\n\r\n"
 _VERSION_START = b"WARC/1."
 _BETWEEN_RECORDS = _BLANK_LINE + _VERSION_START
+_MEMBER_END = b"\0"
+_GZIP_LEVEL = 6
 _HEAD_END = re.compile(rb"\n\r?\n")
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _LENGTH = re.compile(rb"(?i)\nContent-Length:[ \t]*(\d{1,18})[ \t]*\r?\n")
@@ -127,12 +131,32 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_archives(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write the ``record`` column, without nulls, to a new folder: one archive for each task."""
+    """Write the ``record`` column, without nulls, to a new folder: one archive for each task.
+
+    With "gzip", every record is a gzip member of its own, as readers that seek to a record need,
+    and the finished files are renamed to end in ``.warc.gz``. With "none", they are plain and keep
+    the names that Spark gives them.
+    """
+    if compression not in ("gzip", "none"):
+        raise ValueError(f"archives are compressed with 'gzip' or 'none', got {compression!r}")
+    present, ending = records.select("record").dropna(), _BLANK_LINE
+    if compression == "gzip":
+        present, ending = flat_mapped(present, _gzip_members, "record binary"), _MEMBER_END
+    # The text writer passes any bytes through, but must add a separator: the records' own ending.
     record = F.col("record")
-    length = F.length(record) - F.when(record.endswith(F.lit(_BLANK_LINE)), 4).otherwise(0)
-    # The text writer passes any bytes through, and ends each record with the blank lines.
-    lines = records.where(record.isNotNull()).select(record.substr(F.lit(1), length).cast("string"))
-    lines.write.text(path, compression=compression, lineSep=_BLANK_LINE.decode())
+    length = F.length(record) - F.when(record.endswith(F.lit(ending)), len(ending)).otherwise(0)
+    lines = present.select(record.substr(F.lit(1), length).cast("string"))
+    lines.write.text(path, compression="none", lineSep=ending.decode())
+    if compression == "gzip":
+        Folder(records.sparkSession, path).change_endings(".txt", ".warc.gz")
+
+
+def _gzip_members(records: pa.Array) -> Columns:
+    """A member ends with the top byte of its size. Where that is not 0, an empty member follows."""
+    ended = (record.removesuffix(_BLANK_LINE) + _BLANK_LINE for record in records.to_pylist())
+    members = (gzip.compress(record, _GZIP_LEVEL, mtime=0) for record in ended)
+    empty = gzip.compress(b"", mtime=0)
+    return {"record": [one if one.endswith(_MEMBER_END) else one + empty for one in members]}
 
 
 def _is_unfinished(part: Column) -> Column:

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 
 import pytest
 
@@ -79,6 +80,18 @@ def test_payloads_are_unpacked_and_decoded(spark):
     assert [taken_apart(row.record)[1].decode() for row in texts] == ["é"] * 5 + [""]
 
 
+def test_encodings_are_read_as_browsers_read_them(spark):
+    pages = {
+        "“5 €”": response(b"\x935 \x80\x94", "Content-Type: text/html; charset=ISO-8859-1"),
+        "é": response('<meta charset="utf-16">é'.encode()),
+        "ü": response("ü".encode("utf-16-le"), "Content-Type: text/html; charset=utf-16le"),
+        "镕": response("镕".encode("gbk"), "Content-Type: text/html; charset=gb2312"),
+        "я": response(b'<meta charset="koi8-r">\xd1', "Content-Type: text/html; charset=nonsense"),
+    }
+    texts = derive(table(spark, pages.values())).where("record_type = 'conversion'").collect()
+    assert [taken_apart(row.record)[1].decode() for row in texts] == list(pages)
+
+
 def test_a_faulty_record_gets_metadata_only(spark):
     faults = [
         (None, "not_warc"),
@@ -107,6 +120,20 @@ def test_archives_give_back_their_records_byte_for_byte(spark, tmp_path, compres
     assert sorted(bytes(row.record) for row in read) == sorted(records)
 
 
+def test_each_record_of_a_gzipped_archive_is_a_member_of_its_own(spark, tmp_path):
+    records = [response(b"first"), response(b"x" * (1 << 24)), response(b"")]
+    warc.write_archives(table(spark, records).coalesce(1), str(tmp_path / "a"))
+    (archive,) = (tmp_path / "a").glob("part-*.warc.gz")
+    rest, members = archive.read_bytes(), []
+    while rest:
+        stream = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        members.append(stream.decompress(rest))
+        assert stream.eof
+        rest = stream.unused_data
+    assert list(filter(None, members)) == records
+    assert [row.record for row in warc.read_archives(spark, str(archive)).collect()] == records
+
+
 def test_plain_archives_are_split_and_gzip_members_are_joined(spark, tmp_path):
     records = [response(b"x" * n, number=n) for n in range(300)]
     (tmp_path / "plain.warc").write_bytes(b"".join(records))
@@ -142,3 +169,9 @@ def test_a_value_cannot_add_a_field():
 @pytest.mark.parametrize("opened", ["<!--", "<script>", '<a b="', "<a "])
 def test_markup_that_never_closes_takes_one_pass(opened):
     assert read_page("seen" + opened * 200_000) == Page("seen", None, [])
+
+
+def test_a_character_reference_may_have_any_number_of_digits():
+    padded, huge = f"&#{'0' * 5000}233;", f"&#{'9' * 5000};"
+    page = read_page(f'{padded} {huge} <a href="{padded}">')
+    assert page == Page("é \N{REPLACEMENT CHARACTER}", None, ["é"])
