@@ -168,7 +168,10 @@ def _stored_order(docs: DataFrame) -> Column:
     """Spark reads a folder's files by size, so the order they were written in needs their names."""
     if len({path.rpartition("/")[0] for path in docs.inputFiles()}) != 1:
         return F.lit("")
-    return F.format_string("%s %020d", F.input_file_name(), F.input_file_block_start())
+    # Spark pads a part's number to five digits only.
+    file = F.input_file_name()
+    part = F.lpad(F.regexp_extract(file, r"/part-(\d+)[^/]*$", 1), 10, "0")
+    return F.format_string("%s %s %020d", part, file, F.input_file_block_start())
 
 
 def _pieces(

@@ -5,6 +5,8 @@ from collections import defaultdict
 from itertools import accumulate, groupby
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from fareweather.llm import queries
@@ -149,3 +151,14 @@ def test_null_counts_are_zero_and_oversized_examples_are_reported(spark):
     assert set(placed.collect()) == {
         (None, "mine", 0), (9, "mine", None), (3, "mine", None), (4, "mine", 0)
     }
+
+
+def test_a_stored_order_holds_where_part_numbers_outgrow_their_padding(spark, tmp_path):
+    parts = [7, 20_000, 99_999, 100_000, 1_000_000]
+    for part in parts:
+        content = pa.table({"doc_id": [part], "text": ["word"]})
+        pq.write_table(content, tmp_path / f"part-{part:05d}-job-c000.parquet")
+    vocabulary = Vocabulary.load(spark, "byte_bpe_50k.tiktoken")
+    pieces = cut_documents(spark.read.parquet(str(tmp_path)), vocabulary)
+    placed = pack(pieces, shard=F.col("shard"), pool_size=1).orderBy("sequence_id")
+    assert [piece.doc_id for piece in placed.collect()] == parts
