@@ -54,7 +54,8 @@ _PRIOR_LOG_ODDS = math.log(1e-3)
 _PURITY = 0.95
 _LEAST_WEIGHT = 0.2
 _STEM_LETTERS = range(4, 9)
-_MOST_ENTRIES = 1_000_000
+# Together these bound the size of a learned lexicon, which every task gets whole.
+_MOST_ENTRIES, _MOST_LETTERS = 1_000_000, 64
 _SUREST = 0.999
 _NEWTON_STEPS = 50
 
@@ -111,7 +112,8 @@ def learn(
     It learns from at most ``max_examples`` labelled ids, chosen by hash. Null ids and labels are
     ignored, and an id with both labels is toxic. Without examples of both kinds the lexicon is
     empty. A word's evidence is its number of different contexts in toxic documents, so copies of
-    one document do not condemn all the words in it.
+    one document do not condemn all the words in it. A run of over 64 letters is not learned as a
+    word, though it is scored like any other.
     """
     sample = (
         labels.dropna(subset=["doc_id", "toxic"])
@@ -152,6 +154,7 @@ def _calibrated(
 def _learned_lexicon(examples: DataFrame) -> Lexicon:
     evidence = (
         flat_mapped(examples, _sightings, "word string, context long, clean long")
+        .where(F.length("word") <= _MOST_LETTERS)
         .groupBy("word")
         .agg(F.count_distinct("context").alias("toxic"), F.sum("clean").alias("clean"))
     )

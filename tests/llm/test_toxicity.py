@@ -87,6 +87,16 @@ def test_learning_needs_different_contexts_and_ignores_null_labels(spark):
     assert [score >= 0.5 for score in verdicts] == [True, True, False, False]
 
 
+def test_an_endless_run_of_letters_is_scored_but_not_learned(spark):
+    blob = "xq" * 50_000
+    toxic = [f"{prose(n, 9)} {blob} {prose(-n, 9)} dunderhead" for n in range(200, 212)]
+    docs = documents(spark, [prose(n, 40) for n in range(200)] + toxic)
+    labels = spark.createDataFrame(list(enumerate([0] * 200 + [1] * 12)), LABELS)
+    terms = learn(docs, labels).lexicon.terms
+    assert "dunderhead" in terms and max(map(len, terms)) <= 64
+    assert scores(spark, [f"scum{blob}"])[0] >= 0.5
+
+
 def test_held_out_documents_are_told_apart(spark, large_corpus):
     labels = spark.read.parquet(f"{large_corpus}/labels.parquet")
     scored = queries.toxicity_scores(spark, large_corpus).where("held_out").join(labels, "doc_id")
