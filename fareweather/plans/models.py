@@ -180,11 +180,15 @@ def warehouse_full_refresh(
 ) -> DataFrame:
     """Rebuild both loads and all models, unsampled, and count the rows of each stored relation.
 
-    Every stage replaces its table whole, so a run that stopped is simply started again.
+    The two loads run side by side, and the models only if both succeed. Every stage replaces its
+    table whole, so a run that stopped is simply started again.
     """
     warehouse = Warehouse(spark, output)
     payment_types = inputs.read_payment_types(spark, data_dir)
-    reload_files(warehouse, data_dir, payment_types)
-    backfill_dimension(warehouse, datasets.fetched_documents(spark, data_dir))
+    side_by_side(
+        spark,
+        lambda: backfill_dimension(warehouse, datasets.fetched_documents(spark, data_dir)),
+        lambda: reload_files(warehouse, data_dir, payment_types),
+    )
     run_models(warehouse, warehouse.read(FACT_TRIPS), warehouse.read(DIM_WEATHER), sample=None)
     return relation_counts(spark)
