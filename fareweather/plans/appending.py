fact_table_append: number trips without a scratch copy

Symptom: fact_table_append wrote every trip twice and read 29.1 million rows to append 4.35 million.
Evidence: To give out ids it stored a full scratch copy, read it three times (counts per file, id ranges, final write) and scanned every stored id for the greatest.
Fix: One narrow pass now stores only the id ranges and their row counts, trips go straight to the table with the same ids, and Parquet statistics skip ids too small to be the last; a row outside its range fails the append.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 729 -> 567 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.73 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2842 -> 1909 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 26.28 -> 22.48 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 696 -> 546 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 3.72 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -7,10 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fareweather.operators.joins import join_lookup
+from fareweather.operators.joins import fits_broadcast, join_lookup
 from fareweather.operators.trips import fact_rows
 from fareweather.plans.incremental import HISTORY_END
-from fareweather.session import materialize
+from fareweather.session import materialize, steady_splits
 from fareweather.sources import editions, inputs
 from fareweather.sources.editions import Delivery
 from fareweather.sources.tables import APPENDED_FILES, SERIAL_FACT_TRIPS
@@ -18,6 +18,8 @@ from fareweather.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+_RANGE_KEY = ("source_file", "task")
+
 
 def append_files(
     warehouse: Warehouse, offered: Delivery, payment_types: DataFrame
@@ -36,10 +38,14 @@ def append_files(
     if not new:
         return {}
 
-    (last_id,) = warehouse.read(SERIAL_FACT_TRIPS).agg(F.greatest(F.max("id"), F.lit(0))).first()
-    numbered = _with_serial_ids(fact_rows(new.records(), payment_types), last_id)
-    added = dict.fromkeys(new.editions, 0) | dict(numbered.groupBy("source_file").count().collect())
-    draft = warehouse.draft(SERIAL_FACT_TRIPS, numbered)
+    last_id = _last_id(warehouse, sum(entry["rows_appended"] for entry in entries))
+    with steady_splits(warehouse.spark):
+        facts = _placed_facts(new.records(), payment_types)
+        ranges = materialize(_id_ranges(facts, last_id), "id-ranges")
+        draft = warehouse.draft(SERIAL_FACT_TRIPS, _with_serial_ids(facts, ranges))
+    added = dict.fromkeys(new.editions, 0)
+    for name, rows in ranges.select("source_file", "rows").collect():
+        added[name] += rows
     write = {
         "table_version": warehouse.version(SERIAL_FACT_TRIPS) + 1,
         "folder": "".join(draft.folders),
@@ -87,15 +93,44 @@ def _appended(warehouse: Warehouse) -> list[dict]:
     return [entry.asDict() for entry in entries]
 
 
-def _with_serial_ids(facts: DataFrame, last_id: int) -> DataFrame:
-    """Tasks number their own rows, and each task's rows of a file get a range of ids."""
+def _last_id(warehouse: Warehouse, rows_appended: int) -> int:
+    """The greatest stored id, or 0 if none is positive.
+
+    Ids are unique, so it is at least ``rows_appended``, and Parquet's statistics skip the smaller
+    ones. They are read only if another job has since taken rows away.
+    """
+    if warehouse.is_empty(SERIAL_FACT_TRIPS):
+        return 0
+    latest = warehouse.read(SERIAL_FACT_TRIPS).where(F.col("id") >= rows_appended)
+    (last_id,) = latest.agg(F.max("id")).first()
+    if last_id is None and rows_appended:
+        return _last_id(warehouse, 0)
+    return last_id or 0
+
+
+def _placed_facts(records: DataFrame, payment_types: DataFrame) -> DataFrame:
+    """Fact rows with their ``task`` and their ``place`` in it, which steady splits keep fixed."""
     places = {"task": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
-    facts = materialize(facts.withColumns(places), "appended-trips")
-    run = ["source_file", "task"]
-    ids_so_far = F.sum(F.col("last") - F.col("first") + 1).over(Window.orderBy(*run))
-    shifts = (
-        facts.groupBy(run)
-        .agg(F.min("place").alias("first"), F.max("place").alias("last"))
-        .select(*run, (last_id + ids_so_far - F.col("last")).alias("shift"))
+    facts = fact_rows(records, payment_types).withColumns(places)
+    # A large lookup may shuffle the trips, and a shuffle does not give the same order twice.
+    return facts if fits_broadcast(payment_types) else materialize(facts, "appended-trips")
+
+
+def _id_ranges(facts: DataFrame, last_id: int) -> DataFrame:
+    """Each task's ``rows`` of a file get a range of ids: their places plus a ``shift``."""
+    ids_so_far = F.sum(F.col("last") - F.col("first") + 1).over(Window.orderBy(*_RANGE_KEY))
+    return (
+        facts.groupBy(*_RANGE_KEY)
+        .agg(
+            F.count("*").alias("rows"), F.min("place").alias("first"), F.max("place").alias("last")
+        )
+        .withColumn("shift", last_id + ids_so_far - F.col("last"))
     )
-    return join_lookup(facts, shifts, run).withColumn("id", F.col("place") + F.col("shift"))
+
+
+def _with_serial_ids(facts: DataFrame, ranges: DataFrame) -> DataFrame:
+    """A row outside its range fails the write, since it could take the id of another."""
+    place = F.col("place")
+    serial = F.when(place.between(F.col("first"), F.col("last")), place + F.col("shift"))
+    moved = F.raise_error("trips changed places while they were numbered; run the append again")
+    return join_lookup(facts, ranges, _RANGE_KEY).withColumn("id", serial.otherwise(moved))

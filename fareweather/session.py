@@ -90,6 +90,18 @@ def settings_changed(spark: SparkSession, settings: Mapping[str, object]) -> Ite
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def steady_splits(spark: SparkSession) -> Iterator[None]:
+    """Make every scan of a DataFrame inside the block deal its files to the same tasks.
+
+    Spark sizes splits by the number of cores, which changes as executors come and go.
+    """
+    setting = "spark.sql.leafNodeDefaultParallelism"
+    cores = spark.conf.get(setting, None) or spark.sparkContext.defaultParallelism
+    with settings_changed(spark, {setting: cores}):
+        yield
+
+
 def side_by_side(
     spark: SparkSession, first: Callable[[], _First], second: Callable[[], _Second]
 ) -> tuple[_First, _Second]:

@@ -4,21 +4,24 @@ import math
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fareweather import datasets, plans, quality, statements
 from fareweather.errors import DataCheckError, EmptyLoadError, SettingError
+from fareweather.plans import appending
 from fareweather.plans.incremental import update_daily_summary
 from fareweather.plans.trip_loads import TripLoadReport, load_fact_table, load_keyed_fact_table
-from fareweather.session import settings_changed
-from fareweather.sources import tables
+from fareweather.session import SHARED_FOLDER_SETTING, settings_changed
+from fareweather.sources import editions, tables
 from fareweather.sources.inputs import TripParts, read_payment_types, read_reissues, read_trips
 from tests.builders import at, deliver, stopped, trip
 from tests.comparing import assert_same_rows, column_of, rows_of, run_sql
 
 STATEMENTS = statements.load_all()
 LATER_FILE = "trips_2023-05.parquet"
+CARD = {"payment_type_id": 1, "payment_type_desc": "Credit card"}
 
 
 def test_fact_row_by_hand(spark, inputs):
@@ -299,6 +302,68 @@ def test_append_to_another_jobs_table_survives_a_stop(spark, inputs, warehouse,
     assert column_of(warehouse.read(tables.APPENDED_FILES), "rows_appended") == [2, 2]
 
 
+def test_an_append_keeps_no_scratch_copy_of_its_trips(spark, inputs, output):
+    shared = Path(spark.conf.get(SHARED_FOLDER_SETTING))
+    before = set(shared.rglob("*.parquet"))
+    stored = plans.fact_table_append(spark, inputs(trips=[trip()] * 50), output=output)
+    assert column_of(stored, "id") == list(range(1, 51))
+    scratch = set(shared.rglob("*.parquet")) - before
+    assert sum(pq.read_metadata(path).num_rows for path in scratch) == 1
+
+
+@pytest.mark.parametrize("small_lookup", [True, False])
+def test_ids_and_counts_of_mixed_repeated_and_invalid_records(
+    spark, inputs, warehouse, monkeypatch, small_lookup
+):
+    monkeypatch.setattr(appending, "fits_broadcast", lambda _: small_lookup)
+    data = inputs(
+        trips=[
+            trip(source_file="b", fare_amount=1.0, payment_type=None),
+            trip(source_file="c", fare_amount=None),
+            trip(source_file="", fare_amount=2.0),
+            trip(source_file="b", fare_amount=1.0, payment_type=None),
+        ],
+        payments=[CARD, CARD],
+    )
+    offered = editions.landed(warehouse, data)
+    added = appending.append_files(warehouse, offered, read_payment_types(spark, data))
+    assert added == {"": 2, "b": 2, "c": 0}
+    stored = warehouse.read(tables.SERIAL_FACT_TRIPS).select("id", "fare_amount")
+    assert sorted(stored.collect()) == [(1, 2), (2, 2), (3, 1), (6, 1)]
+
+
+def test_ids_rise_with_the_files_when_many_tasks_share_them(spark, inputs):
+    data = inputs()
+    mixed = [trip(source_file=f"trips_2023-0{n}.parquet", fare_amount=float(n)) for n in (3, 1, 2)]
+    for copies in range(1, 7):
+        deliver(data, trips=[*mixed, trip(km=0)] * copies)
+    rows = plans.fact_table_append(spark, data).orderBy("id").collect()
+    assert [row.fare_amount for row in rows] == [1] * 21 + [2] * 21 + [3] * 21
+    assert len({row.id for row in rows}) == len(rows)
+
+
+def test_trips_outside_their_id_range_are_not_published(
+    spark, inputs, warehouse, output, monkeypatch
+):
+    id_ranges = appending._id_ranges
+    monkeypatch.setattr(
+        appending, "_id_ranges", lambda facts, last_id: id_ranges(facts.where("place > 0"), last_id)
+    )
+    with pytest.raises(Exception, match="changed places"):
+        plans.fact_table_append(spark, inputs(trips=[trip()] * 3), output=output)
+    assert not warehouse.exists(tables.SERIAL_FACT_TRIPS)
+
+
+@pytest.mark.parametrize(("their_id", "next_id"), [(70, 71), (2, 3), (-5, 1), (None, 1)])
+def test_ids_go_on_from_what_another_job_left(spark, inputs, warehouse, output, their_id, next_id):
+    data = inputs(trips=[trip()] * 5)
+    theirs = plans.fact_table_append(spark, data, output=output).limit(1)
+    warehouse.replace(tables.SERIAL_FACT_TRIPS, theirs.replace(1, their_id, "id"))
+    deliver(data, trips=[trip(source_file=LATER_FILE, fare_amount=9.0)])
+    stored = plans.fact_table_append(spark, data, output=output)
+    assert column_of(stored.where("fare_amount = 9"), "id") == [next_id]
+
+
 def test_partition_days_are_a_setting_that_merges_must_keep(spark, inputs, warehouse, output):
     data = inputs(trips=[trip("2015-01-05"), trip("2016-01-05")])
     with settings_changed(spark, {tables.PARTITION_DAYS_SETTING: "2009-01-01..2030-01-01"}):
