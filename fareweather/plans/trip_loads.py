@@ -84,12 +84,12 @@ def reload_files(
     feed = TripParts(warehouse.spark, data_dir, inputs.TRIPS)
     stamps = feed.listing(files)
     records = files.among(feed.read(stamps)) if files else feed.read(stamps)
-    _, delivery = side_by_side(
+    report, delivery = side_by_side(
         warehouse.spark,
         lambda: load_fact_table(warehouse, records, payment_types),
         lambda: editions.take_stock(warehouse, feed, stamps, files),
     )
-    entries = _ledger_entries(warehouse.read(FACT_TRIPS), delivery, run=1)
+    entries = _ledger_entries(warehouse.read(FACT_TRIPS), report.rows_written, delivery, run=1)
     warehouse.replace_entries(TRIP_FILE_LEDGER, entries)
 
 
@@ -111,7 +111,7 @@ def load_changed_files(
     names = set(delivery.editions)
     draft = warehouse.draft(FACT_TRIPS, fact_rows(delivery.records(), payment_types))
     run = max([after_run, *(entry.load_run for entry in ledger)]) + 1
-    entries = _ledger_entries(warehouse.read_draft(draft), delivery, run)
+    entries = _ledger_entries(warehouse.read_draft(draft), draft.row_count, delivery, run)
     entries += [entry.asDict() for entry in ledger if entry.source_file not in names]
     warehouse.publish(draft, replacing=names)
     warehouse.replace_entries(TRIP_FILE_LEDGER, entries)
@@ -191,9 +191,13 @@ def fact_trip_ids(spark: SparkSession, data_dir: str, *, output: str | None = No
     return load_keyed_fact_table(Warehouse(spark, output), facts)
 
 
-def _ledger_entries(loaded: DataFrame, delivery: Delivery, run: int) -> list[dict]:
-    per_file = loaded.groupBy("source_file").agg(F.struct(F.count("*"), F.sum("fare_amount")))
-    totals, entries = dict(per_file.collect()), []
+def _ledger_entries(loaded: DataFrame, row_count: int, delivery: Delivery, run: int) -> list[dict]:
+    """``loaded`` is read back only if the inventory's totals do not account for all its rows."""
+    totals = {name: edition.valid for name, edition in delivery.editions.items()}
+    if None in totals.values() or sum(valid.rows for valid in totals.values()) != row_count:
+        per_file = loaded.groupBy("source_file").agg(F.struct(F.count("*"), F.sum("fare_amount")))
+        totals = dict(per_file.collect())
+    entries = []
     for name, edition in delivery.editions.items():
         rows, fares = totals.get(name, (0, 0.0))
         values = name, run, edition.rows, rows, edition.rows - rows, fares, edition.mark

@@ -10,11 +10,13 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareweather.functions.numbers import fingerprint
+from fareweather.functions.numbers import fingerprint, total
+from fareweather.functions.trips import is_valid
 from fareweather.sources import inputs
 from fareweather.sources.inputs import MonthlyFiles, TripParts
 from fareweather.sources.tables import LANDED_PARTS, TRIP_RECORD
@@ -24,13 +26,22 @@ from fareweather.sources.warehouse import Warehouse
 _CHECKSUM_BITS = 24
 
 
+class TripTotals(NamedTuple):
+    rows: int
+    fares: float
+
+
 @dataclass(frozen=True)
 class Edition:
-    """A monthly file as it has landed. Its ``mark`` changes whenever its records do."""
+    """A monthly file as it has landed. Its ``mark`` changes whenever its records do.
+
+    ``valid`` adds up its valid trips, and is known only if all its parts were read just now.
+    """
 
     mark: str
     rows: int
     parts: frozenset[str]
+    valid: TripTotals | None = None
 
     def supersedes(self, stored_mark: str | None) -> bool:
         """A first edition never takes the place of a re-published one."""
@@ -103,14 +114,24 @@ def take_stock(
 
 
 def _inventory(feed: TripParts, parts: Collection[str]) -> list[dict]:
-    """One entry per part and monthly file."""
+    """One entry per part and monthly file. Its totals of valid trips are not stored."""
     check = F.shiftright(fingerprint(TRIP_RECORD.names), 64 - _CHECKSUM_BITS)
+    valid_fare = F.when(is_valid(), F.col("fare_amount"))
     entries = feed.read(parts).groupBy("part", "source_file").agg(
-        F.count("*").alias("rows"), F.sum(check).alias("checksum")
+        F.count("*").alias("rows"),
+        F.sum(check).alias("checksum"),
+        F.count(valid_fare).alias("valid_rows"),
+        total(valid_fare).alias("valid_fares"),
     )
     return [row.asDict() for row in entries.collect()]
 
 
 def _edition(feed_name: str, entries: list[dict]) -> Edition:
-    rows, checksum = (sum(entry[name] for entry in entries) for name in ("rows", "checksum"))
-    return Edition(f"{feed_name}:{rows}:{checksum}", rows, frozenset(e["part"] for e in entries))
+    def sums(*names: str) -> list:
+        return [sum(entry[name] for entry in entries) for name in names]
+
+    rows, checksum = sums("rows", "checksum")
+    just_read = all("valid_rows" in entry for entry in entries)
+    valid = TripTotals(*sums("valid_rows", "valid_fares")) if just_read else None
+    parts = frozenset(entry["part"] for entry in entries)
+    return Edition(f"{feed_name}:{rows}:{checksum}", rows, parts, valid)

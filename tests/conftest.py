@@ -54,6 +54,20 @@ def inputs(tmp_path) -> Callable[..., str]:
     return lambda **rows: write_inputs(tmp_path / f"data{next(numbers)}", **rows)
 
 
+@pytest.fixture
+def collected_files(spark, monkeypatch) -> list[str]:
+    """The input files of every DataFrame that has been collected in the test so far."""
+    frame, files = type(spark.range(0)), []
+    collect = frame.collect
+
+    def noting_files(rows):
+        files.extend(rows.inputFiles())
+        return collect(rows)
+
+    monkeypatch.setattr(frame, "collect", noting_files)
+    return files
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "warehouse")

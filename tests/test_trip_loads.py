@@ -276,6 +276,26 @@ def test_repacked_months_are_loaded_again_only_if_their_records_differ(spark, in
     assert sorted(ledger.select("load_run", "fare_total").collect()) == [(1, 20), (3, 9)]
 
 
+@pytest.mark.parametrize("job", [plans.trip_batch_load, plans.trip_file_replace])
+@pytest.mark.parametrize("matches", [1, 2])
+def test_the_ledger_reads_trips_back_only_if_a_repeated_code_multiplies_them(
+    spark, inputs, warehouse, output, collected_files, job, matches
+):
+    data = inputs(
+        trips=[trip(), trip(fare_amount=None), trip(source_file=LATER_FILE, fare_amount=math.nan)],
+        payments=[CARD] * matches,
+    )
+    deliver(data, trips=[trip(), trip(source_file="", payment_type=None, fare_amount=0.0)])
+    job(spark, data, output=output)
+    assert any(tables.FACT_TRIPS.name in path for path in collected_files) == (matches > 1)
+    ledger = warehouse.read(tables.TRIP_FILE_LEDGER).drop("load_run", "edition")
+    assert sorted(ledger.collect()) == [
+        ("", 1, 1, 0, 0.0),
+        ("trips_2022-01.parquet", 3, 2 * matches, 3 - 2 * matches, 40.0 * matches),
+        (LATER_FILE, 1, 0, 1, 0.0),
+    ]
+
+
 def test_serial_table_holds_exactly_the_fact_rows_under_unique_ids(spark, odd):
     stored = plans.fact_table_append(spark, odd)
     assert_same_rows(stored.drop("id"), run_sql(odd, STATEMENTS["trip_batch_load"]))
