@@ -15,10 +15,14 @@ from fareweather.sources.tables import DIM_WEATHER, FACT_TRIPS
 from fareweather.sources.warehouse import Draft, Warehouse
 
 
-def monthly_weather_report(spark: SparkSession, location: str) -> DataFrame:
+def monthly_weather_report(
+    spark: SparkSession, location: str, edition_trips: DataFrame | None = None
+) -> DataFrame:
     """Trips per month and weather, from the staging views of the warehouse at ``location``.
 
     A trip has the weather last observed in its pickup hour, in the latest fetch of that time.
+    ``edition_trips`` are stored trips that list their ``editions``. They take the place of the trip
+    view and give a report per ``edition``, for which a trip in several is read and joined once.
     """
     catalog.attach(spark, location)
     category = categorise(F.col("weather_condition")).alias("weather_category")
@@ -30,21 +34,23 @@ def monthly_weather_report(spark: SparkSession, location: str) -> DataFrame:
         .agg(last.alias("last"))
         .select("hour_start", "last.*")
     )
-    return (
-        with_pickup_hour_weather(spark.table(views.STAGED_TRIPS_VIEW), hours)
-        .groupBy(
-            clock.month_start("pickup_datetime").alias("pickup_month"),
-            or_unknown("weather_category"),
-        )
-        .agg(
-            F.count("*").alias("num_trips"),
-            F.avg("trip_duration_minutes").alias("avg_trip_duration"),
-            F.avg("fare_amount").alias("avg_fare_amount"),
-            F.avg("temperature").alias("avg_temperature"),
-            F.avg("tip_percentage").alias("avg_tip_percentage"),
-        )
-        .withColumn("pickup_month", clock.month_label("pickup_month"))
-    )
+    keys = {
+        "pickup_month": clock.month_start("pickup_datetime"),
+        "weather_category": or_unknown("weather_category"),
+    }
+    trips = spark.table(views.STAGED_TRIPS_VIEW) if edition_trips is None else edition_trips
+    trips = with_pickup_hour_weather(trips, hours).withColumns(keys)
+    if edition_trips is None:
+        groups = trips.groupBy(*keys)
+    else:
+        groups = trips.withColumn("edition", F.explode("editions")).groupBy("edition", *keys)
+    return groups.agg(
+        F.count("*").alias("num_trips"),
+        F.avg("trip_duration_minutes").alias("avg_trip_duration"),
+        F.avg("fare_amount").alias("avg_fare_amount"),
+        F.avg("temperature").alias("avg_temperature"),
+        F.avg("tip_percentage").alias("avg_tip_percentage"),
+    ).withColumn("pickup_month", clock.month_label("pickup_month"))
 
 
 def stored_warehouse_report(
@@ -57,11 +63,6 @@ def stored_warehouse_report(
     """
     warehouse = Warehouse(spark, output)
     payment_types = inputs.read_payment_types(spark, data_dir)
-
-    def report(edition: str) -> DataFrame:
-        rows = monthly_weather_report(spark, warehouse.folder.location)
-        return rows.select(F.lit(edition).alias("edition"), "*")
-
     load_changed_files(warehouse, editions.landed(warehouse, data_dir), payment_types)
     if not warehouse.exists(FACT_TRIPS):
         warehouse.publish(Draft(FACT_TRIPS))
@@ -69,7 +70,16 @@ def stored_warehouse_report(
     catalog.attach(spark, warehouse.folder.location)
     views.stage_trips(warehouse, sample=None)
     views.stage_weather(warehouse)
-    first = report("first")
+    first = warehouse.read(FACT_TRIPS)
     reissues = editions.landed(warehouse, data_dir, inputs.REISSUES)
-    load_changed_files(warehouse, reissues, payment_types)
-    return first.union(report("reissued"))
+    changed_files = load_changed_files(warehouse, reissues, payment_types)
+    trips = _edition_trips(first, warehouse.read(FACT_TRIPS), changed_files)
+    return monthly_weather_report(spark, warehouse.folder.location, trips)
+
+
+def _edition_trips(first: DataFrame, reissued: DataFrame, changed_files: set[str]) -> DataFrame:
+    """The trips of two versions of the fact table. Those that both have stored come only once."""
+    changed = F.col("source_file").isin(sorted(changed_files))
+    its_editions = F.when(changed, F.lit(["first"])).otherwise(F.lit(["first", "reissued"]))
+    added = reissued.where(changed).withColumn("editions", F.lit(["reissued"]))
+    return first.withColumn("editions", its_editions).union(added)

@@ -39,6 +39,20 @@ def plan_of(rows: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+def rows_scanned(rows: DataFrame, column: str) -> int:
+    """Run ``rows``, and count the rows given by the Parquet scans that read ``column``."""
+
+    def below(step) -> int:
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        if step.nodeName().startswith("Scan parquet") and column in step.schema().fieldNames():
+            return step.metrics().apply("numOutputRows").value()
+        return sum(below(step.children().apply(n)) for n in range(step.children().size()))
+
+    rows.collect()
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[dict]:
     """Rows as dictionaries, with times as zoneless UTC whatever the machine's zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result

@@ -9,10 +9,11 @@ from fareweather.errors import EmptyLoadError, ModelRunError
 from fareweather.functions.clock import Period
 from fareweather.operators import marts, weather
 from fareweather.plans import models
+from fareweather.plans.stored_report import monthly_weather_report
 from fareweather.session import settings_changed
 from fareweather.sources import tables
 from tests.builders import archived, document, fetched, stopped, trip, write_inputs
-from tests.comparing import assert_same_rows, column_of, run_sql
+from tests.comparing import assert_same_rows, column_of, rows_scanned, run_sql
 
 
 @pytest.fixture
@@ -137,6 +138,38 @@ def test_reports_on_a_warehouse_see_reissues_and_fetched_weather(spark, reissued
     assert_same_rows(from_warehouse, job(spark, equal))
 
 
+def test_both_editions_of_the_report_share_one_scan_of_unchanged_files(spark, inputs):
+    february = {"source_file": "trips_2022-02.parquet"}
+    data = inputs(
+        trips=[trip()] * 20 + [trip(**february)] * 3,
+        reissues=[trip(**february)] * 2,
+        files=fetched(document()),
+    )
+    report = plans.stored_warehouse_report(spark, data)
+    assert rows_scanned(report, "fare_amount") == 25
+    assert column_of(report, "num_trips") == [22, 23]
+
+
+@pytest.mark.parametrize("reissued_files", [[], ["b"], ["", "b", "c"]])
+def test_report_means_weigh_repeats_and_skip_nulls_across_files(
+    spark, inputs, output, reissued_files
+):
+    data = inputs(
+        trips=[
+            *[trip(source_file="", tip_amount=None)] * 3,
+            trip(source_file="", fare_amount=0.0),
+            trip(source_file="b", fare_amount=50.0),
+            trip("2022-02-03", source_file="b", tip_amount=None),
+        ],
+        reissues=[trip(source_file=name, km=3 if name else 0) for name in reissued_files],
+        files=fetched(document(temp=None)),
+    )
+    report = plans.stored_warehouse_report(spark, data, output=output)
+    assert_same_rows(report, run_sql(data, statements.load_all()["stored_warehouse_report"]))
+    from_views = monthly_weather_report(spark.newSession(), output)
+    assert_same_rows(from_views, report.where("edition = 'reissued'").drop("edition"))
+
+
 def test_hourly_summary_can_leave_out_thin_groups(spark, inputs):
     enriched = plans.trip_enriched(spark, inputs(trips=[trip(), trip(), trip("2022-01-03 09:00")]))
     assert column_of(marts.hourly_summary(enriched, min_trips=2), "pickup_hour") == [8]
