fact_table_append: do not read back bookkeeping it just wrote

Symptom: Each time fact_table_append looked for more files, it read back the inventory and the list of appended files that it had just written.
Evidence: Four of its 33 stages only scanned those two small tables again.
Fix: A warehouse object answers with the entries it published while that version is current, and reads the table once any other version follows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 729 -> 567 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.37 -> 3.73 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 2842 -> 1909 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 26.28 -> 22.48 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 696 -> 546 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.36 -> 3.72 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -107,6 +107,7 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, location or scratch_folder(spark, "warehouse"))
         self._scans: dict[str, tuple[list[str], DataFrame]] = {}
+        self._written_entries: dict[str, tuple[int, pa.Table]] = {}
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as published now, or only some partitions. Later writes do not change it."""
@@ -157,12 +158,19 @@ class Warehouse:
         return self.read(table)
 
     def entries(self, table: Table) -> list[Row]:
-        """All rows of a bookkeeping table, which has about one for each input file."""
+        """All rows of a bookkeeping table, which has about one for each input file.
+
+        A version that :meth:`replace_entries` has just published is not read back.
+        """
+        version, written = self._written_entries.get(table.name, (None, None))
+        if version == self.version(table):
+            return [Row(**entry) for entry in written.to_pylist()]
         return [] if self.is_empty(table) else self.read(table).collect()
 
     def replace_entries(self, table: Table, entries: list[dict]) -> None:
         listed = pa.Table.from_pylist(entries, to_arrow_schema(table.schema))
         self.replace(table, self.spark.createDataFrame(listed).coalesce(1))
+        self._written_entries[table.name] = (self.version(table), listed)
 
     def append(
         self, table: Table, rows: DataFrame, batch: Batch | None = None, compact: bool = False

@@ -16,6 +16,7 @@ from fareweather.plans.trip_loads import TripLoadReport, load_fact_table, load_k
 from fareweather.session import SHARED_FOLDER_SETTING, settings_changed
 from fareweather.sources import editions, tables
 from fareweather.sources.inputs import TripParts, read_payment_types, read_reissues, read_trips
+from fareweather.sources.warehouse import Warehouse
 from tests.builders import at, deliver, stopped, trip
 from tests.comparing import assert_same_rows, column_of, rows_of, run_sql
 
@@ -384,6 +385,20 @@ def test_ids_go_on_from_what_another_job_left(spark, inputs, warehouse, output,
     assert column_of(stored.where("fare_amount = 9"), "id") == [next_id]
 
 
+def test_bookkeeping_is_read_back_only_after_another_job_wrote_it(
+    spark, warehouse, output, collected_files
+):
+    table, other_job = tables.LANDED_PARTS, Warehouse(spark, output)
+    warehouse.replace_entries(table, [{"part": "", "rows": None, "undeclared": 1}] * 2)
+    own = warehouse.entries(table)
+    assert not collected_files
+    assert [row.asDict() for row in own] == [row.asDict() for row in other_job.entries(table)]
+    other_job.replace_entries(table, [{"part": "theirs"}])
+    assert [row.part for row in warehouse.entries(table)] == ["theirs"]
+    warehouse.clear(table)
+    assert warehouse.entries(table) == []
+
+
 def test_partition_days_are_a_setting_that_merges_must_keep(spark, inputs, warehouse, output):
     data = inputs(trips=[trip("2015-01-05"), trip("2016-01-05")])
     with settings_changed(spark, {tables.PARTITION_DAYS_SETTING: "2009-01-01..2030-01-01"}):
